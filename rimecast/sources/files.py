@@ -1,0 +1,79 @@
+"""Small file operations on any file system that Spark can reach, and the shared folder for intermediate results."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class SharedPath:
+    """A file or folder on local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._path).isFile()
+
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        stream = self._files.create(self._path)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+
+    def rename(self, target: str) -> None:
+        if not self._files.rename(self._path, SharedPath(self._spark, target)._path):
+            raise OSError(f"could not rename {self._path.toString()} to {target}")
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="rimecast-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root
+
+
+def output_folder(spark: SparkSession, requested: str | None) -> str:
+    """The folder that a job writes to: the requested one, or else a new one in the shared folder."""
+    return requested or f"{checkpoint_root(spark)}/rimecast-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them in the shared folder, where they outlive any executor."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost partitions are recomputed, and no file is left."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
