@@ -1,7 +1,8 @@
-"""Local days and hours of instants, with the time zone given per row.
+"""Local days and hours of instants, on a clock that is given per row by the columns ``tz`` and ``usual_offset``.
 
 Everything here is arithmetic on epoch offsets, so no result depends on the session's time zone. Clock changes are
-taken to be one hour long and on the hour.
+taken to be one hour long and on the hour. Looking up a zone's rules costs microseconds per row, so the offset that the
+zone usually has settles whatever a clock change cannot affect.
 """
 
 from __future__ import annotations
@@ -14,21 +15,25 @@ HOUR_SECONDS = 3600
 HOUR_MICROS = HOUR_SECONDS * SECOND_MICROS
 DAY_SECONDS = 24 * HOUR_SECONDS
 
-_A_FULL_UTC_HOUR = "timestamp_ltz '2025-01-01 00:00:00Z'"
+CLOCK = ("tz", "usual_offset")
 
+_ANY_RECENT_INSTANT = "timestamp_ltz '2025-01-01 00:00:00Z'"
+# How far a zone's offset may be from its usual one: summer time, and a change of its standard time on top.
+_MAX_DRIFT_SECONDS = 2 * HOUR_SECONDS
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
 
-
-def _wall_clock(ts: Column | str, tz: Column | str) -> Column:
+def _wall_clock(ts: Column | str) -> Column:
     """The instant at which a UTC clock shows what the local clock shows at ``ts``."""
-    return F.from_utc_timestamp(ts, _column(tz))
+    return F.from_utc_timestamp(ts, F.col("tz"))
+
+
+def _date_of(seconds: Column) -> Column:
+    return F.date_from_unix_date(F.floor(seconds / DAY_SECONDS).cast("int"))
 
 
 def utc_day(ts: Column | str) -> Column:
     """The date of an instant in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / DAY_SECONDS).cast("int"))
+    return _date_of(F.unix_seconds(ts))
 
 
 def utc_midnight(day: Column | str) -> Column:
@@ -36,28 +41,28 @@ def utc_midnight(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY_SECONDS)
 
 
-def local_day(ts: Column | str, tz: Column | str = "tz") -> Column:
-    """The date of an instant on the local clock."""
-    return utc_day(_wall_clock(ts, tz))
-
+def clock_columns() -> list[Column]:
+    """The clock of a site, from its ``tz``: that name, and its ``usual_offset`` from UTC in seconds."""
+    instant = F.expr(_ANY_RECENT_INSTANT)
+    return [F.col("tz"), (F.unix_seconds(_wall_clock(instant)) - F.unix_seconds(instant)).alias("usual_offset")]
 
-def local_midnight(day: Column | str, tz: Column | str = "tz") -> Column:
-    """The first instant of a local date."""
-    return F.to_utc_timestamp(utc_midnight(day), _column(tz))
 
+def local_day(ts: Column | str) -> Column:
+    """The date of an instant on the local clock."""
+    roughly = F.unix_seconds(ts) + F.col("usual_offset")
+    near_midnight = F.pmod(roughly + _MAX_DRIFT_SECONDS, F.lit(DAY_SECONDS)) < 2 * _MAX_DRIFT_SECONDS
+    return _date_of(F.when(near_midnight, F.unix_seconds(_wall_clock(ts))).otherwise(roughly))
 
-def hour_offset(tz: Column | str = "tz") -> Column:
-    """How far into its hour the local clock is at every full UTC hour, in microseconds: 0 in most zones.
 
-    Clock changes of a whole hour leave it as it is, so it can be worked out once per site instead of once per row.
-    """
-    return F.pmod(F.unix_micros(_wall_clock(F.expr(_A_FULL_UTC_HOUR), tz)), F.lit(HOUR_MICROS))
+def local_midnight(day: Column | str) -> Column:
+    """The first instant of a local date."""
+    return _earliest_instant(utc_midnight(day))
 
 
-def local_hour(ts: Column | str, offset: Column | str = "hour_offset") -> Column:
-    """The instant at which the local clock last showed a full hour, given the zone's ``hour_offset``."""
-    micros = F.unix_micros(ts)
-    return F.timestamp_micros(micros - F.pmod(micros + _column(offset), F.lit(HOUR_MICROS)))
+def local_hour(ts: Column | str) -> Column:
+    """The instant at which the local clock last showed a full hour. In some zones that is off the UTC hour."""
+    seconds = F.unix_seconds(ts)
+    return F.timestamp_seconds(seconds - F.pmod(seconds + F.col("usual_offset"), F.lit(HOUR_SECONDS)))
 
 
 def add_hours(ts: Column | str, hours: Column | int) -> Column:
@@ -70,27 +75,31 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / HOUR_MICROS
 
 
-def day_length(day: Column | str, tz: Column | str = "tz") -> Column:
+def day_length(day: Column | str) -> Column:
     """The hours in a local date: 23, 24 or 25."""
-    return hours_between(local_midnight(day, tz), local_midnight(F.date_add(day, 1), tz)).cast("int")
+    return hours_between(local_midnight(day), local_midnight(F.date_add(day, 1))).cast("int")
+
+
+def _earliest_instant(wall: Column | str) -> Column:
+    """The first instant at which the local clock shows ``wall``; one hour on for a time that it skips."""
+    return F.to_utc_timestamp(wall, F.col("tz"))
 
 
-def wall_time_to_instant(wall: Column | str, tz: Column | str = "tz") -> Column:
+def wall_time_to_instant(wall: Column | str) -> Column:
     """The instant at which the local clock shows ``wall``, a wall time parsed as if it were UTC.
 
-    A time that the clocks skip moves to the end of the gap. A time that they show twice gives null.
+    A time that the clocks skip moves to the end of the gap. A time that they show twice gives null. The next wall hour
+    is no time away from the former, and two hours away from the latter.
     """
-    wall_micros = F.unix_micros(wall)
-    earliest = F.to_utc_timestamp(wall, _column(tz))
-    skipped = F.unix_micros(_wall_clock(earliest, tz)) != wall_micros
-    repeated = F.unix_micros(_wall_clock(add_hours(earliest, 1), tz)) == wall_micros
-    past_gap = F.when(skipped, F.pmod(wall_micros, F.lit(HOUR_MICROS))).when(~repeated, 0)
-    return F.timestamp_micros(F.unix_micros(earliest) - past_gap)
+    earliest = F.unix_micros(_earliest_instant(wall))
+    to_next_hour = ((F.unix_micros(_earliest_instant(add_hours(wall, 1))) - earliest) / HOUR_MICROS).cast("int")
+    too_late_by = F.get(F.array(F.pmod(F.unix_micros(wall), F.lit(HOUR_MICROS)), F.lit(0)), to_next_hour)
+    return F.timestamp_micros(earliest - too_late_by)
 
 
-def local_time_text(ts: Column | str, tz: Column | str = "tz") -> Column:
+def local_time_text(ts: Column | str) -> Column:
     """An instant as wall time and offset, like ``2025-01-10 09:15:00.250000+01:00``; a zero fraction is left out."""
-    wall = _wall_clock(ts, tz)
+    wall = _wall_clock(ts)
     second = F.pmod(F.unix_seconds(wall), F.lit(DAY_SECONDS))
     fraction = F.pmod(F.unix_micros(ts), F.lit(SECOND_MICROS))
     offset = F.unix_seconds(wall) - F.unix_seconds(ts)
@@ -106,11 +115,11 @@ def local_time_text(ts: Column | str, tz: Column | str = "tz") -> Column:
     )
 
 
-def utc_day_bounds(first_day: Column | str, last_day: Column | str) -> tuple[Column, Column]:
+def utc_day_bounds(first_day: Column, last_day: Column) -> tuple[Column, Column]:
     """The first and last second of a span of UTC days, as the ISO 8601 texts that a hub request takes."""
     return (
-        F.concat(_column(first_day).cast("string"), F.lit("T00:00:00Z")),
-        F.concat(_column(last_day).cast("string"), F.lit("T23:59:59Z")),
+        F.concat(first_day.cast("string"), F.lit("T00:00:00Z")),
+        F.concat(last_day.cast("string"), F.lit("T23:59:59Z")),
     )
 
 

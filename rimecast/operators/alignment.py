@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimecast.functions.clock import add_hours, local_day
-from rimecast.operators.lookup import with_site_clock
-from rimecast.operators.readings import INDOOR_MEASURES, SITE
+from rimecast.operators.lookup import site_clocks, with_site_clock
+from rimecast.operators.readings import INDOOR_MEASURES, SITE, indoor_readings
+from rimecast.operators.resample import carried_forward, hours_so_far
 from rimecast.operators.weather import (
     FORECAST_LEAD_HOURS,
     FORECAST_MEASURES,
     FORECAST_NAMES,
     WEATHER_MEASURES,
-    forecast_starts,
     is_observation,
     of_known_sites,
     weather_of_tomorrow,
@@ -53,21 +53,30 @@ def align_hours(indoor: DataFrame, weather: DataFrame, sites: DataFrame) -> Data
 
 
 def summarise_aligned_hours(
-    indoor: DataFrame, weather: DataFrame, sites: DataFrame, scope: Sequence[str] = SITE
+    readings: DataFrame, weather: DataFrame, sites: DataFrame, fill_limit: int, scope: Sequence[str] = SITE
 ) -> DataFrame:
-    """The rows of ``align_hours`` reduced to one per hour, without ever listing them.
+    """The rows of ``align_hours`` reduced to one per hour, straight from usable readings and timed weather.
 
     An hour has ``n_rows`` and, for each of the ten measures, ``<measure>_count``, ``_sum``, ``_min`` and ``_max``.
-    Each side is aggregated on its own and then weighted by the other side's row count, so the work grows with the
-    number of repeated rows and not with the number of their combinations.
+    All inputs meet in one aggregation instead of joins, and each is then weighted by the others' row counts. The work
+    thus grows with the number of repeated rows and not with the number of their combinations.
     """
+    # From here on a site has one row per hour at most, and no later step needs another shuffle.
+    by_site = _summarise_inputs(readings, weather, scope).repartition("site_id")
+    first_view = F.min(F.expr("if(n_tomorrow > 0, hour_ts, NULL)")).over(hours_so_far(scope))
+    filled = by_site.withColumns(
+        {
+            "first_weather": add_hours(first_view, FORECAST_LEAD_HOURS),
+            **{measure: carried_forward(measure, fill_limit, scope) for measure in INDOOR_MEASURES.values()},
+        }
+    )
+    # The first day of weather is nobody's tomorrow. That affects its own first hour if it is 25 hours long.
+    day_ahead = local_day(add_hours("hour_ts", FORECAST_LEAD_HOURS))
     hours = (
-        _summarise_weather(weather, scope)
-        .join(indoor.where("temp_int IS NOT NULL"), [*scope, "hour_ts"])
-        # The days and the moving averages that follow need no further shuffle.
-        .repartition(*scope)
-        .join(forecast_starts(weather, sites, scope), list(scope))
-        .withColumns({"local_day": local_day("hour_ts"), "looks_ahead": F.expr("hour_ts >= forecast_start")})
+        filled.where("temp_int IS NOT NULL AND temp_ext_count > 0")
+        .join(site_clocks(sites), "site_id")
+        .withColumn("local_day", local_day("hour_ts"))
+        .withColumn("looks_ahead", F.expr("hour_ts > first_weather") | (day_ahead > F.col("local_day")))
         .withColumn("repeats", F.expr("if(looks_ahead, greatest(n_tomorrow, 1), 1)"))
         .withColumn("n_rows", F.expr("temp_ext_count * repeats"))
     )
@@ -90,9 +99,12 @@ def summarise_aligned_hours(
     return hours.selectExpr(*scope, "hour_ts", "local_day", "n_rows", *columns)
 
 
-def _summarise_weather(weather: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Per observed hour, summaries of its observations and of the ``n_tomorrow`` rows that lie 24 hours later."""
-    roles = (
+def _summarise_inputs(readings: DataFrame, weather: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Per hour: the indoor means, and summaries of its observations and of the ``n_tomorrow`` rows 24 hours later."""
+    indoor = indoor_readings(readings).selectExpr(
+        *scope, "hour_ts", *(f"if(sensor = '{it}', reading, NULL) AS {name}" for it, name in INDOOR_MEASURES.items())
+    )
+    outdoor = (
         weather.withColumn("lead", F.explode(F.array(F.lit(0), F.lit(FORECAST_LEAD_HOURS))))
         .where((F.col("lead") > 0) | is_observation())
         .withColumn("hour_ts", add_hours("ts", -F.col("lead")))
@@ -104,8 +116,10 @@ def _summarise_weather(weather: DataFrame, scope: Sequence[str]) -> DataFrame:
             *(f"if(lead > 0, {measure}, NULL) AS {name}" for measure, name in FORECAST_NAMES.items()),
         )
     )
-    summaries = [
-        F.expr(f"{part}({name}) AS {name}_{part}") for name in WEATHER_MEASURES + FORECAST_MEASURES for part in _PARTS
+    aggregates = [
+        "count_if(lead > 0) AS n_tomorrow",
+        *(f"avg({name}) AS {name}" for name in INDOOR_MEASURES.values()),
+        *(f"{part}({name}) AS {name}_{part}" for name in WEATHER_MEASURES + FORECAST_MEASURES for part in _PARTS),
     ]
-    hours = roles.groupBy(*scope, "hour_ts").agg(F.expr("count_if(lead > 0) AS n_tomorrow"), *summaries)
-    return hours.where("temp_ext_count > 0")
+    inputs = indoor.unionByName(outdoor, allowMissingColumns=True)
+    return inputs.groupBy(*scope, "hour_ts").agg(*map(F.expr, aggregates))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from rimecast.functions.labels import cutoff_label
 from rimecast.operators.alignment import summarise_aligned_hours
 from rimecast.operators.daily import STATISTICS, average_name, moving_averages, summarise_days
-from rimecast.operators.readings import SITE, indoor_readings
-from rimecast.operators.resample import fill_gaps, hourly_means, indoor_columns
+from rimecast.operators.readings import SITE
 from rimecast.settings import DEFAULTS, Settings
 
 LABEL = "freezing_on_tomorrow"
@@ -50,8 +49,7 @@ def day_statistics(
 
     ``scope`` names the columns that keep series apart: a site, or a site and one of its runs.
     """
-    series = fill_gaps(hourly_means(indoor_readings(readings), scope), settings.fill_limit_hours, scope)
-    return summarise_days(summarise_aligned_hours(indoor_columns(series, scope), weather, sites, scope), scope)
+    return summarise_days(summarise_aligned_hours(readings, weather, sites, settings.fill_limit_hours, scope), scope)
 
 
 def daily_features(

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimecast.functions.clock import hour_offset
+from rimecast.functions.clock import clock_columns
 from rimecast.sources.files import SharedPath
 
 SALTS = 16
@@ -39,7 +39,11 @@ def look_up(facts: DataFrame, catalog: DataFrame, keys: Sequence[str], spread_by
     return dealt.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def site_clocks(sites: DataFrame) -> DataFrame:
+    """Each site with the columns that the local time functions need."""
+    return sites.select("site_id", *clock_columns())
+
+
 def with_site_clock(facts: DataFrame, sites: DataFrame, spread_by: str = "ts", how: str = "inner") -> DataFrame:
-    """Add each row's ``tz`` and ``hour_offset``. An inner join leaves out the rows of unknown sites."""
-    clocks = sites.select("site_id", "tz", hour_offset().alias("hour_offset"))
-    return look_up(facts, clocks, ["site_id"], spread_by, how)
+    """Add the clock of each row's site. An inner join leaves out the rows of unknown sites."""
+    return look_up(facts, site_clocks(sites), ["site_id"], spread_by, how)

@@ -24,9 +24,9 @@ def measured_readings(readings: DataFrame) -> DataFrame:
 
 
 def usable_readings(readings: DataFrame, sites: DataFrame) -> DataFrame:
-    """The measured rows of known sites, with ``tz``, ``local_day`` and the start of their local hour, ``hour_ts``."""
+    """The measured rows of known sites, with their clock, ``local_day`` and the start of their hour, ``hour_ts``."""
     on_clock = with_site_clock(measured_readings(readings), sites)
-    return on_clock.withColumns({"local_day": local_day("ts"), "hour_ts": local_hour("ts")}).drop("hour_offset")
+    return on_clock.withColumns({"local_day": local_day("ts"), "hour_ts": local_hour("ts")})
 
 
 def unusable_readings(readings: DataFrame, sites: DataFrame) -> DataFrame:

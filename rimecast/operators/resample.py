@@ -8,32 +8,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rimecast.functions.clock import add_hours, hours_between
-from rimecast.operators.readings import INDOOR_MEASURES, SITE
+from rimecast.operators.readings import INDOOR_MEASURES, SERIES, SITE
 
 
-def hourly_means(readings: DataFrame, scope: Sequence[str] = SITE) -> DataFrame:
+def hourly_means(readings: DataFrame) -> DataFrame:
     """The number and plain mean of each sensor's readings in every ``hour_ts`` that has any."""
-    return readings.groupBy(*scope, "sensor", "hour_ts").agg(
+    return readings.groupBy(*SERIES, "hour_ts").agg(
         F.count("*").alias("n_readings"), F.avg("reading").alias("hourly_value")
     )
 
 
-def fill_gaps(means: DataFrame, fill_limit: int, scope: Sequence[str] = SITE, dense: bool = False) -> DataFrame:
+def fill_gaps(means: DataFrame, fill_limit: int, dense: bool = False) -> DataFrame:
     """Carry each hourly mean into at most ``fill_limit`` empty hours after it, but not past the end of its series.
 
     If ``dense``, the remaining hours of longer gaps are listed too, with a null value.
     """
-    empty_hours = F.coalesce(_empty_hours_after(scope), F.lit(0))
+    empty_hours = F.coalesce(_empty_hours_after(), F.lit(0))
     listed = empty_hours if dense else F.least(empty_hours, F.lit(fill_limit))
     age = F.col("age")
     hours = means.withColumn("listed", listed).withColumn("age", F.explode(F.sequence(F.lit(0), "listed")))
     return hours.select(
-        *scope,
-        "sensor",
+        *SERIES,
         add_hours("hour_ts", age).alias("hour_ts"),
         F.when(age == 0, F.col("n_readings")).otherwise(0).alias("n_readings"),
         F.when(age <= fill_limit, F.col("hourly_value")).alias("hourly_value"),
@@ -41,33 +40,47 @@ def fill_gaps(means: DataFrame, fill_limit: int, scope: Sequence[str] = SITE, de
     )
 
 
+def hours_so_far(scope: Sequence[str]) -> WindowSpec:
+    """The rows of an hourly table up to the current one."""
+    return Window.partitionBy(*scope).orderBy("hour_ts").rowsBetween(Window.unboundedPreceding, 0)
+
+
+def carried_forward(measure: str, fill_limit: int, scope: Sequence[str] = SITE) -> Column:
+    """The values of ``fill_gaps`` for a column of hourly means, in a table that has rows for the wanted hours."""
+    measured_at = F.when(F.col(measure).isNotNull(), F.col("hour_ts"))
+    so_far = hours_so_far(scope)
+    age = hours_between(F.max(measured_at).over(so_far), "hour_ts")
+    series_end = F.max(measured_at).over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    reached = age.isin(*range(fill_limit + 1)) & (F.col("hour_ts") <= series_end)
+    return F.when(reached, F.last(measure, ignorenulls=True).over(so_far))
+
+
 def long_gaps(means: DataFrame, fill_limit: int) -> DataFrame:
     """The runs of empty hours inside each series that are too long to be filled."""
     gaps = means.select(
-        "site_id",
-        "sensor",
+        *SERIES,
         add_hours("hour_ts", 1).alias("gap_start"),
-        _next("hour_ts", SITE).alias("gap_end"),
-        _empty_hours_after(SITE).alias("n_hours"),
-        (_empty_hours_after(SITE) - fill_limit).alias("n_unfilled"),
+        _next("hour_ts").alias("gap_end"),
+        _empty_hours_after().alias("n_hours"),
+        (_empty_hours_after() - fill_limit).alias("n_unfilled"),
         F.col("hourly_value").alias("value_before"),
-        _next("hourly_value", SITE).alias("value_after"),
+        _next("hourly_value").alias("value_after"),
     )
     return gaps.where("n_unfilled > 0")
 
 
-def indoor_columns(series: DataFrame, scope: Sequence[str] = SITE) -> DataFrame:
+def indoor_columns(series: DataFrame) -> DataFrame:
     """Hourly temperature and humidity series side by side, as ``temp_int`` and ``humid_int``."""
     values = [
         F.max(F.when(F.col("sensor") == sensor, F.col("hourly_value"))).alias(measure)
         for sensor, measure in INDOOR_MEASURES.items()
     ]
-    return series.groupBy(*scope, "hour_ts").agg(*values)
+    return series.groupBy("site_id", "hour_ts").agg(*values)
 
 
-def _next(column: str, scope: Sequence[str]) -> Column:
-    return F.lead(column).over(Window.partitionBy(*scope, "sensor").orderBy("hour_ts"))
+def _next(column: str) -> Column:
+    return F.lead(column).over(Window.partitionBy(*SERIES).orderBy("hour_ts"))
 
 
-def _empty_hours_after(scope: Sequence[str]) -> Column:
-    return hours_between("hour_ts", _next("hour_ts", scope)).cast("long") - 1
+def _empty_hours_after() -> Column:
+    return hours_between("hour_ts", _next("hour_ts")).cast("long") - 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimecast.functions.clock import HOUR_MICROS, local_day, local_midnight
+from rimecast.functions.clock import CLOCK, HOUR_MICROS, local_day, local_midnight
 from rimecast.operators.readings import SITE_DAY
 
 _IS_ON = "reading != 0"
@@ -19,7 +19,7 @@ def closing_states(readings: DataFrame, sensor: str) -> DataFrame:
     # Time and state share one number, so that a plain maximum finds the day's last state and lets on win a tie.
     last_state = F.expr(f"pmod(max(unix_micros(ts) * 2 + int({_IS_ON})), 2) AS state")
     closings = readings.where(F.col("sensor") == sensor).groupBy(*SITE_DAY).agg(last_state)
-    ends = readings.groupBy("site_id", "tz").agg(local_day(F.max("ts")).alias("last_day"))
+    ends = readings.groupBy("site_id", *CLOCK).agg(local_day(F.max("ts")).alias("last_day"))
     by_day = Window.partitionBy("site_id").orderBy("local_day")
     spans = (
         closings.withColumns({"next_day": F.lead("local_day").over(by_day), "next_state": F.lead("state").over(by_day)})
@@ -58,7 +58,7 @@ def daily_runtime(readings: DataFrame, sensor: str) -> DataFrame:
 
 def _switch_hours(readings: DataFrame) -> DataFrame:
     """What happens between the first and last instant of each hour, so that no window spans a whole raw series."""
-    hour = ["site_id", "tz", "hour_ts"]
+    hour = ["site_id", *CLOCK, "hour_ts"]
     by_time = Window.partitionBy(hour).orderBy("ts")
     instants = (
         readings.groupBy(*hour, "ts")

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimecast.functions.clock import add_hours, local_day, local_midnight
 from rimecast.functions.decode import finite
-from rimecast.operators.lookup import look_up
+from rimecast.operators.lookup import look_up, site_clocks
 from rimecast.operators.ranking import keep_highest
 from rimecast.operators.readings import SITE
 from rimecast.sources.pulls import PULL_ORDER
@@ -40,22 +38,16 @@ def is_observation() -> Column:
     return F.expr("kind = 'historical' AND temp_ext IS NOT NULL")
 
 
-def forecast_starts(weather: DataFrame, sites: DataFrame, scope: Sequence[str] = SITE) -> DataFrame:
-    """Per known site, its ``tz`` and ``forecast_start``: the earliest hour that looks ahead past its first local day."""
-    firsts = weather.groupBy(*scope).agg(F.min("ts").alias("first_ts")).join(sites, "site_id")
-    second_day = local_midnight(F.date_add(local_day("first_ts"), 1))
-    return firsts.select(*scope, "tz", add_hours(second_day, -FORECAST_LEAD_HOURS).alias("forecast_start"))
-
-
 def weather_of_tomorrow(weather: DataFrame, sites: DataFrame) -> DataFrame:
-    """Timed weather of both kinds, moved back by 24 elapsed hours, without each site's first local day."""
-    moved = weather.select(
+    """Timed weather of both kinds, moved back by 24 elapsed hours, without each known site's first local day."""
+    firsts = weather.groupBy("site_id").agg(F.min("ts").alias("first_ts")).join(site_clocks(sites), "site_id")
+    second_days = firsts.select("site_id", local_midnight(F.date_add(local_day("first_ts"), 1)).alias("second_day"))
+    later = look_up(weather, second_days, SITE, spread_by="ts").where("ts >= second_day")
+    return later.select(
         "site_id",
         add_hours("ts", -FORECAST_LEAD_HOURS).alias("hour_ts"),
         *(F.col(measure).alias(name) for measure, name in FORECAST_NAMES.items()),
     )
-    with_start = look_up(moved, forecast_starts(weather, sites), SITE, spread_by="hour_ts")
-    return with_start.where("hour_ts >= forecast_start").select(moved.columns)
 
 
 def weather_candidates(weather: DataFrame, origin: str) -> DataFrame:

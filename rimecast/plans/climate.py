@@ -9,6 +9,7 @@ from rimecast.functions.clock import local_day
 from rimecast.functions.metrics import quantiles
 from rimecast.operators.daily import average_name, moving_averages
 from rimecast.operators.features import day_statistics
+from rimecast.operators.lookup import site_clocks
 from rimecast.operators.readings import SERIES, SITE_DAY, indoor_readings
 from rimecast.operators.resample import fill_gaps
 from rimecast.operators.switches import daily_runtime
@@ -34,7 +35,7 @@ def indoor_outdoor_trend(spark: SparkSession, data_dir: str, settings: Settings
     days = (
         outdoor.join(indoor, ["site_id", "hour_ts"])
         .repartition("site_id")
-        .join(read_table(spark, data_dir, "sites"), "site_id")
+        .join(site_clocks(read_table(spark, data_dir, "sites")), "site_id")
         .groupBy("site_id", local_day("hour_ts").alias("local_day"))
         .agg(
             F.sum("n_rows").alias("n_hours"),

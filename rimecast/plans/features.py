@@ -15,7 +15,6 @@ from rimecast.operators.weather import best_weather, timed_weather, weather_of_t
 from rimecast.plans.history import stored_readings
 from rimecast.plans.ingest import landed_sensor_pulls, landed_weather_pulls, stored_and_pulled_weather
 from rimecast.settings import DEFAULTS, Settings
-from rimecast.sources.files import materialize
 from rimecast.sources.pulls import RUN
 from rimecast.sources.sensor_pulls import newest_readings
 from rimecast.sources.tables import read_table
@@ -72,8 +71,8 @@ def features_with_pulls(
     """The feature table of the stored history once these decoded pulls are merged into it."""
     readings = fold_in_pulls(stored_readings(spark, data_dir), newest_readings(sensor_pulls))
     stored, pulled = stored_and_pulled_weather(spark, data_dir, weather_pulls)
-    weather = best_weather(stored.unionByName(pulled, allowMissingColumns=True)).select(stored.columns)
-    return daily_features(readings, materialize(weather), read_table(spark, data_dir, "sites"), settings)
+    weather = best_weather(stored.unionByName(pulled, allowMissingColumns=True))
+    return daily_features(readings, weather, read_table(spark, data_dir, "sites"), settings)
 
 
 def feature_table_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

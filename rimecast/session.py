@@ -14,6 +14,8 @@ _PREFERRED_OPTIONS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Tables have a folder per day or series; one listing task for each costs more than the listing.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # The type that the input tables use. Unlike the legacy default, it has statistics that scans can skip by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 

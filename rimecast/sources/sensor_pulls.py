@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimecast.functions.clock import hour_offset, local_day, local_hour
+from rimecast.functions.clock import local_day, local_hour
 from rimecast.functions.decode import decimal_number, iso_instant, switch_state
-from rimecast.operators.lookup import look_up
+from rimecast.operators.lookup import look_up, site_clocks
 from rimecast.operators.ranking import keep_highest
-from rimecast.sources.pulls import PULL_ORDER, parse_once, quarantine, succeeded
+from rimecast.sources.pulls import PULL_ORDER, parse_once, quarantine, succeeded, with_decoded
 
 _RESPONSE = "array<array<struct<entity_id string, state string, last_changed string, last_updated string>>>"
 
@@ -47,14 +47,9 @@ def decode_sensor_pulls(payloads: DataFrame, sites: DataFrame, sensors: DataFram
     Nothing is dropped. ``outcome`` is the status of a pull without records, and otherwise one of ``unrouted``,
     ``bad_time``, ``bad_state`` and ``ok``.
     """
-    routes = (
-        input_sensors(sensors)
-        .join(sites, "site_id")
-        .select("site_id", "entity_id", "sensor", "value_type", "tz", hour_offset().alias("hour_offset"))
-    )
+    routes = input_sensors(sensors).join(site_clocks(sites), "site_id")
     state = F.col("state")
     reading = F.when(F.col("value_type") == "numeric", decimal_number(state)).otherwise(switch_state(state))
-    values = F.struct(iso_instant(F.col("last_changed")).alias("ts"), reading.alias("reading"))
     outcome = (
         F.when(F.col("record_no").isNull(), F.col("status"))
         .when(F.col("sensor").isNull(), "unrouted")
@@ -63,9 +58,7 @@ def decode_sensor_pulls(payloads: DataFrame, sites: DataFrame, sensors: DataFram
         .otherwise("ok")
     )
     routed = look_up(state_records(payloads), routes, ["site_id", "entity_id"], spread_by="pull_id", how="left")
-    # A plain projection would be copied into every later filter, which would then decode each text again.
-    decoded = routed.select("*", F.inline(F.array(values)))
-    return decoded.select(
+    return with_decoded(routed, ts=iso_instant(F.col("last_changed")), reading=reading).select(
         *("pull_id", "site_id", "requested_entity", "run_date", "fetched_at", "status", "n_landed"),
         *("record_no", "sensor", "ts", "reading"),
         local_day("ts").alias("local_day"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rimecast.functions.clock import HOUR_SECONDS, local_day, wall_time_to_instant
 from rimecast.functions.decode import wall_time
 from rimecast.operators.lookup import with_site_clock
-from rimecast.sources.pulls import parse_once, quarantine, succeeded
+from rimecast.sources.pulls import parse_once, quarantine, succeeded, with_decoded
 
 # The parallel lists of a response's "hourly" object, and the types of their items.
 _LISTS = {"time": "string", "temperature_2m": "double", "relative_humidity_2m": "double", "sunshine_duration": "double"}
@@ -38,10 +38,7 @@ def decode_weather_pulls(payloads: DataFrame, sites: DataFrame) -> DataFrame:
     """
     pulls = parse_weather_pulls(with_site_clock(payloads, sites, spread_by="pull_id", how="left"))
     hours = pulls.select("*", F.posexplode_outer("hours").alias("position", "hour"))
-    # A plain projection would be copied into every later filter, which would then convert each time again.
-    timed = hours.withColumn("wall", F.explode(F.array(wall_time(F.col("hour.time"))))).withColumn(
-        "ts", F.explode(F.array(wall_time_to_instant("wall")))
-    )
+    timed = with_decoded(with_decoded(hours, wall=wall_time(F.col("hour.time"))), ts=wall_time_to_instant("wall"))
     outcome = (
         F.when(F.col("position").isNull(), F.col("status"))
         .when(F.col("tz").isNull(), "unknown_site")

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rimecast.functions.clock import add_hours, hours_between, local_day, local_hour, utc_day
+from rimecast.functions.clock import CLOCK, hours_between, local_day, local_hour, utc_day
 from rimecast.operators.lookup import with_site_clock
 from rimecast.operators.ranking import keep_highest
 from rimecast.operators.readings import (
@@ -23,6 +23,7 @@ from rimecast.operators.readings import (
     measured_readings,
     usable_readings,
 )
+from rimecast.operators.resample import fill_gaps
 from rimecast.operators.weather import is_observation, timed_weather
 from rimecast.settings import DEFAULTS, Settings
 from rimecast.sources.files import cached, output_folder
@@ -30,6 +31,7 @@ from rimecast.sources.partitioned import PartitionedTable, site_bucket, week_of
 from rimecast.sources.tables import read_table
 from rimecast.streaming.landing import BATCHES, catch_up, read_stream
 
+_HOURLY_SCHEMA = "site_id bigint, sensor string, hour_ts timestamp, n_readings bigint, reading_sum double, week date"
 _TEMPERATURE_HOURS_SCHEMA = (
     "site_id bigint, hour_ts timestamp, local_day date, n_indoor bigint, indoor_sum double, n_outdoor bigint, "
     "outdoor_sum double, week date"
@@ -47,50 +49,28 @@ def _add_up(keys: Sequence[str], rows: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
-def _hourly_table(spark: SparkSession, folder: str, fill_limit: int) -> PartitionedTable:
-    """Per series and hour, ``n_<age>`` and ``sum_<age>`` of the readings in the hour that began ``age`` hours before."""
-    sums = ", ".join(f"n_{age} bigint, sum_{age} double" for age in range(fill_limit + 1))
-    schema = f"site_id bigint, sensor string, hour_ts timestamp, {sums}, week date"
-    return PartitionedTable(spark, f"{folder}/hourly", schema, "week", (*SERIES, "hour_ts"))
+def _hourly_table(spark: SparkSession, folder: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{folder}/hourly", _HOURLY_SCHEMA, "week", ("hour_ts", *SERIES))
 
 
-def merge_hourly_batch(
-    spark: SparkSession, data_dir: str, folder: str, settings: Settings, readings: DataFrame, batch_id: int
-) -> None:
-    """Add a batch of readings to their own hours and to the hours that they may fill.
-
-    Fills are then sums as well, and a late reading corrects them without a look at any neighbouring row.
-    """
-    ages = range(settings.fill_limit_hours + 1)
-    contributions = (
+def merge_hourly_batch(spark: SparkSession, data_dir: str, folder: str, readings: DataFrame, batch_id: int) -> None:
+    """Add a batch of readings to the counts and sums of their hours."""
+    sums = (
         indoor_readings(usable_readings(readings, read_table(spark, data_dir, "sites")))
         .groupBy(*SERIES, "hour_ts")
-        .agg(F.count("*").alias("n"), F.sum("reading").alias("sum"))
-        .withColumn("age", F.explode(F.lit(list(ages))))
-        .withColumn("hour_ts", add_hours("hour_ts", F.col("age")))
+        .agg(F.count("*").alias("n_readings"), F.sum("reading").alias("reading_sum"))
         .withColumn("week", week_of(utc_day("hour_ts")))
-        .selectExpr("*", *(f"if(age = {age}, {part}, 0) AS {part}_{age}" for age in ages for part in ("n", "sum")))
     )
-    table = _hourly_table(spark, folder, settings.fill_limit_hours)
-    table.merge(contributions, partial(_add_up, [*SERIES, "hour_ts", "week"]), f"batch-{batch_id}")
+    _hourly_table(spark, folder).merge(sums, partial(_add_up, [*SERIES, "hour_ts", "week"]), f"batch-{batch_id}")
 
 
 def read_hourly_series(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The measured and filled hours of the table ``hourly``. Fills after a series' last reading are held back."""
-    hours = _hourly_table(spark, folder, settings.fill_limit_hours).read()
-    last_measured = F.max(F.when(F.col("n_0") > 0, F.col("hour_ts"))).over(Window.partitionBy(*SERIES))
-    nearest_mean = F.coalesce(*(F.try_divide(f"sum_{age}", f"n_{age}") for age in range(settings.fill_limit_hours + 1)))
-    return (
-        hours.withColumn("last_measured", last_measured)
-        .where("hour_ts <= last_measured")
-        .select(
-            *SERIES,
-            "hour_ts",
-            F.col("n_0").alias("n_readings"),
-            nearest_mean.alias("hourly_value"),
-            (F.col("n_0") == 0).alias("filled"),
-        )
-    )
+    """The measured hours of the table ``hourly``, and the hours that they fill.
+
+    Fills are derived on reading, so a late reading changes one stored row and can leave no stale fill behind.
+    """
+    means = _hourly_table(spark, folder).read().withColumn("hourly_value", F.expr("reading_sum / n_readings"))
+    return fill_gaps(means, settings.fill_limit_hours)
 
 
 def stream_hourly_resample(
@@ -103,7 +83,7 @@ def stream_hourly_resample(
     """Keep the gap-filled hourly indoor series current as readings land. Late readings revise means and fills."""
     folder = output_folder(spark, output_dir)
     readings = read_stream(spark, data_dir, "readings", folder, batches)
-    catch_up(readings, partial(merge_hourly_batch, spark, data_dir, folder, settings), folder, "hourly")
+    catch_up(readings, partial(merge_hourly_batch, spark, data_dir, folder), folder, "hourly")
     return read_hourly_series(spark, folder, settings)
 
 
@@ -119,7 +99,7 @@ def merge_temperature_batch(
     hour = F.when(F.col("indoor").isNotNull(), local_hour("ts")).otherwise(F.col("ts"))
     sums = (
         with_site_clock(temperatures, read_table(spark, data_dir, "sites"))
-        .groupBy("site_id", "tz", hour.alias("hour_ts"))
+        .groupBy("site_id", *CLOCK, hour.alias("hour_ts"))
         .agg(
             F.count("indoor").alias("n_indoor"),
             F.sum("indoor").alias("indoor_sum"),
