@@ -15,6 +15,7 @@ from rimecast.settings import Settings
 _OPTIONS = {
     "output_dir": {"metavar": "DIR", "help": "folder of the tables that the job keeps"},
     "target_date": {"metavar": "YYYY-MM-DD", "type": date.fromisoformat, "help": "handle only the runs for this date"},
+    "model_dir": {"metavar": "DIR", "help": "predict for all sites with the model that a training job saved here"},
     "batches": {"metavar": "N", "type": int, "help": "number of batches in which to work off the backlog"},
     "settings": {"metavar": "FILE", "type": Settings.from_toml, "help": "TOML file of settings"},
 }
@@ -29,13 +30,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--result", metavar="DIR", help="new folder to write the result to, instead of showing it")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                required=parameter.default is parameter.empty,
-                default=argparse.SUPPRESS,
-                **_OPTIONS[parameter.name],
-            )
+        for parameter in list(inspect.signature(job).parameters)[2:]:
+            command.add_argument(f"--{parameter.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[parameter])
     return parser
 
 

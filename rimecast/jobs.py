@@ -78,7 +78,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         training.per_site_models,
         training.model_save_reload,
         training.retrain_and_predict,
-        training.predict_with_trained_model,
         training.fit_random_forest,
         training.fit_gradient_boosting,
         training.fit_subsampled_boosting,

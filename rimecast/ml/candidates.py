@@ -28,6 +28,7 @@ from rimecast.ml.classifiers import Classifier, FourierMap, KernelModel, LinearM
 from rimecast.ml.examples import Examples, is_training
 from rimecast.ml.training_sets import TrainingSets
 from rimecast.settings import DEFAULTS, Settings
+from rimecast.sources.files import materialize
 
 TREE_CANDIDATES = ("rf", "gb", "xgb")
 CANDIDATES = ("logreg", "svm_rbf", *TREE_CANDIDATES)
@@ -70,7 +71,8 @@ def fit_trees(name: str, sets: TrainingSets, index: int, settings: Settings = DE
         .select(array_to_vector(scaler.scaled()).alias("features"), "label")
         .coalesce(math.ceil(n_rows / _MIN_ROWS_PER_TREE_TASK))
     )
-    return TreeModel(scaler, Pipeline(stages=[_tree_estimator(name, n_rows, settings)]).fit(rows))
+    # Every one of the fit's many jobs ships the lineage of its input, so a short one is worth the write.
+    return TreeModel(scaler, Pipeline(stages=[_tree_estimator(name, n_rows, settings)]).fit(materialize(rows)))
 
 
 def fit_candidates(

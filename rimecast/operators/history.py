@@ -57,13 +57,16 @@ def on_unseen_days(batch: DataFrame, history: DataFrame) -> DataFrame:
     return batch.join(series_days(history), list(SERIES_DAY), "left_anti")
 
 
-def daily_additions(batch: DataFrame, history: DataFrame, sites: DataFrame, sensors: DataFrame) -> DataFrame:
-    """The rows that a daily run stores: all unseen days on a first run, otherwise each series' last day if unseen."""
+def daily_additions(batch: DataFrame, history: DataFrame, first_run_flags: DataFrame) -> DataFrame:
+    """The rows that a daily run stores: all unseen days on a first run, otherwise each series' last day if unseen.
+
+    ``history`` needs to hold only the days of the batch.
+    """
     last_day = F.max("local_day").over(Window.partitionBy(*SERIES))
     offered = (
         series_days(batch)
         .withColumn("is_last", F.col("local_day") == last_day)
-        .join(first_runs(sites, sensors, history), "site_id")
+        .join(first_run_flags, "site_id")
         .where("first_run OR is_last")
     )
     return batch.join(on_unseen_days(offered, history), list(SERIES_DAY), "left_semi")

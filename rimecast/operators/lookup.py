@@ -25,14 +25,21 @@ def fits_broadcast(catalog: DataFrame) -> bool:
     return bool(files) and all(size <= limit for size in accumulate(SharedPath(spark, it).size() for it in files))
 
 
-def look_up(facts: DataFrame, catalog: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def look_up(
+    facts: DataFrame,
+    catalog: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    no_larger_than: DataFrame | None = None,
+) -> DataFrame:
     """Join facts to a catalog although one key may hold a large share of the facts.
 
-    The catalogs grow with the fleet, so one is broadcast only while it is small. Beyond that, the facts of each key
-    are dealt to several tasks by the column ``spread_by``. No later step can reuse that salted partitioning, which
-    leaves adaptive execution free to split whatever is still too large.
+    The catalogs grow with the fleet, so one is broadcast only while it is small, or is ``no_larger_than`` a table that
+    is. Beyond that, the facts of each key are dealt to several tasks by the column ``spread_by``. No later step can
+    reuse that salted partitioning, which leaves adaptive execution free to split whatever is still too large.
     """
-    if fits_broadcast(catalog):
+    if fits_broadcast(catalog if no_larger_than is None else no_larger_than):
         return facts.join(F.broadcast(catalog), list(keys), how)
     dealt = facts.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
     copies = catalog.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

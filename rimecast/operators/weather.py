@@ -42,7 +42,7 @@ def weather_of_tomorrow(weather: DataFrame, sites: DataFrame) -> DataFrame:
     """Timed weather of both kinds, moved back by 24 elapsed hours, without each known site's first local day."""
     firsts = weather.groupBy("site_id").agg(F.min("ts").alias("first_ts")).join(site_clocks(sites), "site_id")
     second_days = firsts.select("site_id", local_midnight(F.date_add(local_day("first_ts"), 1)).alias("second_day"))
-    later = look_up(weather, second_days, SITE, spread_by="ts").where("ts >= second_day")
+    later = look_up(weather, second_days, SITE, spread_by="ts", no_larger_than=sites).where("ts >= second_day")
     return later.select(
         "site_id",
         add_hours("ts", -FORECAST_LEAD_HOURS).alias("hour_ts"),

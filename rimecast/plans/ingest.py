@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimecast.functions.clock import utc_day, utc_day_bounds
+from rimecast.operators.history import resolve_history
 from rimecast.operators.runs import lookback_days
 from rimecast.operators.weather import WEATHER_MEASURES, best_weather, of_known_sites, weather_candidates
 from rimecast.settings import DEFAULTS, Settings
@@ -116,13 +117,18 @@ def sensor_request_plan(spark: SparkSession, data_dir: str, settings: Settings =
 def sensor_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the readings of all landed hub responses, each once, with the value of the newest pull.
 
-    Writes ``pulled_readings``, by local day, and ``quarantine/sensor_pulls``. A rerun rebuilds both.
+    Keeps ``pulled_readings``, by local day, and writes ``quarantine/sensor_pulls``. Readings stay in the table after
+    their responses have been cleared away, and a rerun adds none.
     """
     folder = output_folder(spark, output_dir)
     decoded = materialize(landed_sensor_pulls(spark, data_dir))
     quarantine_sensor_pulls(decoded, f"{folder}/quarantine/sensor_pulls/load=all")
     table = history_table(spark, folder, "pulled_readings")
-    table.overwrite(with_origin(newest_readings(decoded), "pulled"))
+    readings = with_origin(newest_readings(decoded), "pulled")
+    if table.exists():
+        table.merge(readings, resolve_history)
+    else:
+        table.overwrite(readings)
     return table.read().select("site_id", "sensor", "ts", "local_day", "reading", "pull_id")
 
 
@@ -136,7 +142,7 @@ def weather_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     quarantine_weather_pulls(decoded, f"{folder}/quarantine/weather_pulls/load=all")
     hours = good_hours(decoded).withColumn("run_week", week_of("run_date"))
     table = PartitionedTable(spark, f"{folder}/pulled_weather", _PULLED_WEATHER_SCHEMA, "run_week", ("pull_id", "hour_no"))
-    table.append(lambda stored: hours.join(stored.select("pull_id").distinct(), "pull_id", "left_anti"))
+    table.append(lambda: hours.join(table.read().select("pull_id").distinct(), "pull_id", "left_anti"))
     return table.read().drop("run_week")
 
 

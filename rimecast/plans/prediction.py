@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rimecast.ml.store import load_model
 from rimecast.operators.features import LABEL, feature_names
 from rimecast.operators.messages import service_messages
 from rimecast.operators.readings import SITE_DAY
@@ -29,11 +30,23 @@ def _score(spark: SparkSession, data_dir: str, rows: DataFrame, settings: Settin
 
 
 def predict_runs(
-    spark: SparkSession, data_dir: str, sensor_pulls: DataFrame, weather_pulls: DataFrame, settings: Settings
+    spark: SparkSession,
+    data_dir: str,
+    sensor_pulls: DataFrame,
+    weather_pulls: DataFrame,
+    settings: Settings,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """The prediction of every run among these decoded pulls that has features and whose site has a saved model."""
+    """The prediction of every run among these decoded pulls that has features.
+
+    With ``model_dir``, the model in that folder predicts for all sites, and it is an error if the runs lack one of its
+    features. Without, each site uses its saved model, and a site that has none gets no prediction.
+    """
     features = run_features(sensor_pulls, weather_pulls, read_table(spark, data_dir, "sites"), settings)
-    return run_predictions(_score(spark, data_dir, features, settings))
+    if model_dir is None:
+        return run_predictions(_score(spark, data_dir, features, settings))
+    model, _ = load_model(spark, model_dir)
+    return run_predictions(model.score(features))
 
 
 def daily_prediction_run(
@@ -41,13 +54,14 @@ def daily_prediction_run(
     data_dir: str,
     output_dir: str | None = None,
     target_date: date | None = None,
+    model_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The daily job: from landed responses to stored history, a verdict for every site and the outgoing messages.
 
-    It handles the runs for ``target_date``, or all landed runs. Bad responses go to ``quarantine`` and stop no other
-    site. Each step can be repeated, so a rerun, also after a stop midway, leaves ``history``, ``predictions`` and
-    ``outbox`` as one run would.
+    It handles the runs for ``target_date``, or all landed runs, with each site's saved model or the one that a training
+    job left in ``model_dir``. Bad responses go to ``quarantine`` and stop no other site. Each step can be repeated, so
+    a rerun, also after a stop midway, leaves ``history``, ``predictions`` and ``outbox`` as one run would.
     """
     folder = output_folder(spark, output_dir)
     sites, sensors = read_tables(spark, data_dir, "sites", "sensors")
@@ -58,7 +72,7 @@ def daily_prediction_run(
 
     append_pulled_days(open_history(spark, data_dir, folder), sensor_pulls, sites, sensors)
 
-    predictions = materialize(predict_runs(spark, data_dir, sensor_pulls, weather_pulls, settings))
+    predictions = materialize(predict_runs(spark, data_dir, sensor_pulls, weather_pulls, settings, model_dir))
     prediction_table(spark, folder).replace_partitions(predictions)
     write_outbox(service_messages(predictions, sensors), folder)
     return predictions
@@ -69,6 +83,7 @@ def prediction_publish(
     data_dir: str,
     output_dir: str | None = None,
     target_date: date | None = None,
+    model_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Write the two service messages of each run's prediction to ``outbox``, and return what waits there.
@@ -77,7 +92,7 @@ def prediction_publish(
     """
     folder = output_folder(spark, output_dir)
     pulls = landed_sensor_pulls(spark, data_dir, target_date), landed_weather_pulls(spark, data_dir, target_date)
-    predictions = materialize(predict_runs(spark, data_dir, *pulls, settings))
+    predictions = materialize(predict_runs(spark, data_dir, *pulls, settings, model_dir))
     write_outbox(service_messages(predictions, read_table(spark, data_dir, "sensors")), folder)
     return read_outbox(spark, folder)
 

@@ -14,9 +14,10 @@ from rimecast.ml.store import load_model, save_model, training_record
 from rimecast.ml.training_sets import TrainingSets
 from rimecast.operators.features import LABEL, training_features
 from rimecast.operators.readings import SITE_DAY
-from rimecast.operators.scoring import run_predictions
-from rimecast.plans.features import feature_table_build, run_feature_rows
+from rimecast.plans.features import feature_table_build
+from rimecast.plans.ingest import landed_sensor_pulls, landed_weather_pulls
 from rimecast.plans.labels import switch_labels
+from rimecast.plans.prediction import predict_runs
 from rimecast.settings import DEFAULTS, Settings
 from rimecast.sources.files import output_folder
 from rimecast.sources.outputs import PREDICTION_SCHEMA
@@ -162,24 +163,12 @@ def model_training_run(
     return small_table(spark, rows, _COMPARISON)
 
 
-def predict_with_trained_model(
-    spark: SparkSession, data_dir: str, output_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Predict every landed run with the ``model`` that a training job left in the output folder.
-
-    Fails if the runs lack a feature of the model. Writes ``model_predictions``.
-    """
-    model, _ = load_model(spark, f"{output_dir}/model")
-    predictions = run_predictions(model.score(run_feature_rows(spark, data_dir, settings)))
-    return write_table(predictions, f"{output_dir}/model_predictions")
-
-
 def retrain_and_predict(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit one logistic model on the whole stored history, save it, and predict every landed run with the saved model.
 
-    There are no predictions unless the history holds both labels.
+    Writes ``model`` and ``model_predictions``. There are no predictions unless the history holds both labels.
     """
     folder = output_folder(spark, output_dir)
     all_days = TrainingSets(stored_examples(spark, data_dir, settings), [F.lit(True)])
@@ -187,4 +176,6 @@ def retrain_and_predict(
         return write_table(small_table(spark, [], PREDICTION_SCHEMA), f"{folder}/model_predictions")
     model = fit_logistic(all_days)[0]
     save_model(spark, model, training_record("logreg", model, all_days.n_rows[0], 0, settings), f"{folder}/model")
-    return predict_with_trained_model(spark, data_dir, folder, settings)
+    pulls = landed_sensor_pulls(spark, data_dir), landed_weather_pulls(spark, data_dir)
+    predictions = predict_runs(spark, data_dir, *pulls, settings, model_dir=f"{folder}/model")
+    return write_table(predictions, f"{folder}/model_predictions")

@@ -75,8 +75,8 @@ class PartitionedTable:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall in; no other partition is scanned."""
-        touched = [row[0] for row in rows.select(self.partition).distinct().collect()]
-        return self.read().where(F.col(self.partition).isin(touched))
+        name = F.col(self.partition).cast("string")
+        return self.read().where(name.isin([row[0] for row in rows.select(name).distinct().collect()]))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -92,10 +92,10 @@ class PartitionedTable:
         replacing_partitions(self._writer(rows)).parquet(self.path)
         SharedPath(self.spark, f"{self.path}/_SUCCESS").write_text("")
 
-    def append(self, new_rows: Callable[[DataFrame], DataFrame], change_id: str | None = None) -> None:
-        """Add the rows that ``new_rows`` gives for the stored ones, without rewriting any file."""
+    def append(self, new_rows: Callable[[], DataFrame], change_id: str | None = None) -> None:
+        """Add rows without rewriting any file. ``new_rows`` is called once the table is whole, and may read it."""
         if self._begin(change_id):
-            self._apply(new_rows(self.read()), "append", change_id)
+            self._apply(new_rows(), "append", change_id)
 
     def merge(
         self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], change_id: str | None = None

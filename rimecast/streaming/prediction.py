@@ -21,7 +21,6 @@ from rimecast.sources.tables import SCHEMAS, read_table, read_tables
 from rimecast.sources.weather_pulls import decode_weather_pulls
 from rimecast.streaming.landing import BATCHES, catch_up, read_stream
 
-_VERSIONED_PREDICTION_SCHEMA = f"{PREDICTION_SCHEMA}, batch_id bigint, bucket int"
 _SITE_RUN = ("site_id", "target_date")
 
 
@@ -33,12 +32,13 @@ def _response_table(spark: SparkSession, folder: str) -> PartitionedTable:
 
 def _run_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """The outcome of every run so far. ``prediction`` is null for a run that yields none."""
-    return PartitionedTable(spark, f"{folder}/run_predictions", _VERSIONED_PREDICTION_SCHEMA, "bucket", _SITE_RUN)
+    schema = f"{PREDICTION_SCHEMA}, batch_id bigint, bucket int"
+    return PartitionedTable(spark, f"{folder}/run_predictions", schema, "bucket", _SITE_RUN)
 
 
 def current_prediction_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """One row per site: its latest run that yields a prediction, or a null ``prediction`` if none does."""
-    return PartitionedTable(spark, f"{folder}/current_predictions", _VERSIONED_PREDICTION_SCHEMA, "bucket", SITE)
+    return PartitionedTable(spark, f"{folder}/current_predictions", f"{PREDICTION_SCHEMA}, bucket int", "bucket", SITE)
 
 
 def predict_batch(
@@ -48,7 +48,7 @@ def predict_batch(
     change_id = f"batch-{batch_id}"
     stored, runs = _response_table(spark, folder), _run_table(spark, folder)
     responses = responses.withColumn("run_week", week_of("run_date"))
-    stored.append(lambda _: responses, change_id)
+    stored.append(lambda: responses, change_id)
     with cached(responses.select(*RUN, "run_week", site_bucket().alias("bucket")).distinct()) as touched:
         of_runs = stored.read_partitions_of(touched).join(touched, list(RUN), "left_semi")
         outcomes = (
@@ -57,10 +57,9 @@ def predict_batch(
             .withColumn("batch_id", F.lit(batch_id))
         )
         runs.merge(outcomes, lambda rows: keep_highest(rows, _SITE_RUN, ["batch_id"]), change_id)
-        of_sites = runs.read_partitions_of(touched).join(touched, "site_id", "left_semi")
-        latest = keep_highest(of_sites, SITE, [F.col("prediction").isNotNull(), "target_date"])
-        with cached(latest.withColumn("batch_id", F.lit(batch_id))) as standing:
-            _publish(spark, data_dir, folder, standing, batch_id)
+        of_buckets = runs.read_partitions_of(touched)
+    standing = keep_highest(of_buckets, SITE, [F.col("prediction").isNotNull(), "target_date"]).drop("batch_id")
+    _publish(spark, data_dir, folder, standing, batch_id)
 
 
 def _predict(spark: SparkSession, data_dir: str, responses: DataFrame, settings: Settings) -> DataFrame:
@@ -74,10 +73,9 @@ def _publish(spark: SparkSession, data_dir: str, folder: str, standing: DataFram
     """Write the messages of the predictions that changed, and only then the table that they are compared with."""
     current, outbox = current_prediction_table(spark, folder), f"{folder}/live_outbox/batch={batch_id}"
     if not is_written(spark, outbox):
-        shown = [name for name in current.columns if name != "batch_id"]
-        changed = standing.select(shown).subtract(current.read().select(shown)).where("prediction IS NOT NULL")
+        changed = standing.subtract(current.read()).where("prediction IS NOT NULL")
         service_messages(changed, read_table(spark, data_dir, "sensors")).write.mode("overwrite").json(outbox)
-    current.merge(standing, lambda rows: keep_highest(rows, SITE, ["batch_id"]), f"batch-{batch_id}")
+    current.replace_partitions(standing)
 
 
 def stream_prediction(

@@ -20,7 +20,7 @@ def test_options_follow_the_parameters_of_the_job():
     assert "daily_prediction_run" in parser.format_help()
     options = parser.parse_args(["daily_prediction_run", "in", "--output-dir", "out", "--target-date", "2025-01-31"])
     assert (options.output_dir, options.target_date) == ("out", day("2025-01-31"))
-    for wrong in (["forecast_error", "in", "--output-dir", "out"], ["predict_with_trained_model", "in"]):
+    for wrong in (["forecast_error", "in", "--output-dir", "out"], ["prediction_publish", "in", "--target-date", "x"]):
         with pytest.raises(SystemExit):
             parser.parse_args(wrong)
 

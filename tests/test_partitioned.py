@@ -70,8 +70,8 @@ def test_an_interrupted_append_is_finished_without_repeats_or_rewrites(table, mo
     first_files = files(table, 1)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_after_first_partition(patch)
-        table.append(lambda _: rows(table, ("b", 1, 1), ("c", 1, 2), ("c", 1, 2)))
-    table.append(lambda _: rows(table))
+        table.append(lambda: rows(table, ("b", 1, 1), ("c", 1, 2), ("c", 1, 2)))
+    table.append(lambda: rows(table))
     assert rows_of(table.read()) == [("a", 1, 1), ("b", 1, 1), ("c", 1, 2), ("c", 1, 2)]
     assert first_files < files(table, 1)
 

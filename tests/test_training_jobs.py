@@ -9,7 +9,7 @@ import pytest
 
 from rimecast import Settings
 from rimecast.operators.features import LABEL, training_features
-from rimecast.plans import evaluation, records, training
+from rimecast.plans import evaluation, prediction, records, training
 from tests.support import query, rows_of, stated_result, write_tables
 
 FEATURES = list(training_features())
@@ -171,6 +171,9 @@ def test_a_training_run_saves_its_winner_and_a_record_that_the_reports_read(spar
     assert records.rank_importances(spark, data).count() == 108
     assert json.loads(text)["config"].keys() == vars(settings).keys()
 
+    messages = prediction.prediction_publish(spark, awkward_dir, model_dir=f"{tmp_path}/model")
+    assert messages.where("site_id = 907").count() > 0, "a site without a saved model of its own is served too"
+
 
 def test_native_importances_are_ranked_shares(spark, awkward_dir):
     found = evaluation.native_importance(spark, awkward_dir, Settings(trees=3)).toArrow().to_pandas()
