@@ -6,7 +6,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from rimecast.plans import climate, evaluation, features, history, ingest, labels, prediction, quality, records, training
+from rimecast.plans import (
+    climate,
+    evaluation,
+    features,
+    history,
+    ingest,
+    labels,
+    prediction,
+    quality,
+    records,
+    training,
+)
 from rimecast.streaming import prediction as prediction_stream
 from rimecast.streaming import pulls as pull_streams
 from rimecast.streaming import readings as reading_streams

@@ -15,10 +15,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import numpy as np
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -27,6 +26,7 @@ from rimecast.ml import newton
 from rimecast.ml.classifiers import Classifier, FourierMap, KernelModel, LinearModel, TreeModel
 from rimecast.ml.examples import Examples, is_training
 from rimecast.ml.training_sets import TrainingSets
+from rimecast.session import side_by_side
 from rimecast.settings import DEFAULTS, Settings
 from rimecast.sources.files import materialize
 
@@ -34,7 +34,6 @@ TREE_CANDIDATES = ("rf", "gb", "xgb")
 CANDIDATES = ("logreg", "svm_rbf", *TREE_CANDIDATES)
 
 _KERNEL_COMPONENTS = 256
-_CONCURRENT_FITS = 16
 # Growing a tree takes a job per level, and a task with fewer rows than this is mostly overhead.
 _MIN_ROWS_PER_TREE_TASK = 4000
 
@@ -80,24 +79,20 @@ def fit_candidates(
 ) -> dict[str, list[Classifier]]:
     """Each named candidate's model for each training set.
 
-    Boosting is a long chain of short jobs that leaves a cluster mostly idle, so the tree fits run side by side.
+    Boosting is a long chain of short jobs that leaves a cluster mostly idle, so all fits run side by side.
     """
     if unknown := sorted(set(names) - set(CANDIDATES)):
         raise ValueError(f"unknown candidates: {', '.join(unknown)}")
-    in_session = inheritable_thread_target(sets.examples.rows.sparkSession)
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        growing = {
-            name: [pool.submit(in_session(fit_trees), name, sets, index, settings) for index in sets.indexes]
-            for name in names
-            if name in TREE_CANDIDATES
-        }
-        models = {}
-        if "logreg" in names:
-            models["logreg"] = fit_logistic(sets)
-        if "svm_rbf" in names:
-            models["svm_rbf"] = fit_kernel_svm(sets, settings)
-        models.update({name: [fit.result() for fit in fits] for name, fits in growing.items()})
-    return {name: models[name] for name in names}
+    spark = sets.examples.rows.sparkSession
+
+    def fit(name: str) -> list[Classifier]:
+        if name == "logreg":
+            return fit_logistic(sets)
+        if name == "svm_rbf":
+            return fit_kernel_svm(sets, settings)
+        return side_by_side(spark, *(partial(fit_trees, name, sets, index, settings) for index in sets.indexes))
+
+    return dict(zip(names, side_by_side(spark, *(partial(fit, name) for name in names))))
 
 
 def fit_on_training_rows(name: str, examples: Examples, settings: Settings = DEFAULTS) -> Classifier:

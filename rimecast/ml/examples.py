@@ -29,7 +29,9 @@ class Examples:
     features: tuple[str, ...]
 
     @classmethod
-    def of(cls, table: DataFrame, features: Sequence[str], settings: Settings = DEFAULTS, label: str = LABEL) -> Examples:
+    def of(
+        cls, table: DataFrame, features: Sequence[str], settings: Settings = DEFAULTS, label: str = LABEL
+    ) -> Examples:
         """Pack the rows of a feature table, split them, and compute them once for the many passes of training."""
         rows = table.select(
             *SITE_DAY,

@@ -74,7 +74,7 @@ def boiler_weather_response(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def fleet_monthly_climate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Indoor and outdoor conditions by time zone and month, with totals marked ``all``. Each site day weighs the same."""
+    """Indoor and outdoor conditions by time zone and month, with totals marked ``all``. Site days weigh the same."""
     sites = read_table(spark, data_dir, "sites")
     days = day_statistics(stored_readings(spark, data_dir), stored_weather(spark, data_dir), sites, settings)
     return (

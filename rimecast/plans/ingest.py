@@ -122,7 +122,7 @@ def sensor_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     folder = output_folder(spark, output_dir)
     decoded = materialize(landed_sensor_pulls(spark, data_dir))
-    quarantine_sensor_pulls(decoded, f"{folder}/quarantine/sensor_pulls/load=all")
+    quarantine_sensor_pulls(decoded, folder)
     table = history_table(spark, folder, "pulled_readings")
     readings = with_origin(newest_readings(decoded), "pulled")
     if table.exists():
@@ -139,15 +139,17 @@ def weather_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     folder = output_folder(spark, output_dir)
     decoded = materialize(landed_weather_pulls(spark, data_dir))
-    quarantine_weather_pulls(decoded, f"{folder}/quarantine/weather_pulls/load=all")
+    quarantine_weather_pulls(decoded, folder)
     hours = good_hours(decoded).withColumn("run_week", week_of("run_date"))
-    table = PartitionedTable(spark, f"{folder}/pulled_weather", _PULLED_WEATHER_SCHEMA, "run_week", ("pull_id", "hour_no"))
+    table = PartitionedTable(
+        spark, f"{folder}/pulled_weather", _PULLED_WEATHER_SCHEMA, "run_week", ("pull_id", "hour_no")
+    )
     table.append(lambda: hours.join(table.read().select("pull_id").distinct(), "pull_id", "left_anti"))
     return table.read().drop("run_week")
 
 
 def weather_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every weather response with its status, the hours it lists, those that were kept and those without temperature."""
+    """Every weather response with its status, and how many hours it lists, keeps, and keeps without a temperature."""
     return (
         landed_weather_pulls(spark, data_dir)
         .groupBy("pull_id", "site_id", "kind", "run_date", "status")

@@ -39,5 +39,7 @@ def label_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEF
         )
         .withColumns({"cutoff_label": cutoff_label(day, settings), "season_label": season_label(day, settings)})
     )
-    agreements = [f"if({it}_label = 1, n_on, n_sites - n_on) / n_sites AS {it}_agreement" for it in ("cutoff", "season")]
+    agreements = [
+        f"if({rule}_label = 1, n_on, n_sites - n_on) / n_sites AS {rule}_agreement" for rule in ("cutoff", "season")
+    ]
     return days.selectExpr("local_day", "cutoff_label", "season_label", *counts, *agreements)

@@ -16,6 +16,7 @@ from rimecast.operators.scoring import run_predictions, score_with_site_models
 from rimecast.plans.features import feature_table_build
 from rimecast.plans.history import append_pulled_days
 from rimecast.plans.ingest import landed_sensor_pulls, landed_weather_pulls
+from rimecast.session import side_by_side
 from rimecast.settings import DEFAULTS, Settings
 from rimecast.sources.files import materialize, output_folder
 from rimecast.sources.outputs import open_history, prediction_table, read_outbox, write_outbox
@@ -65,14 +66,22 @@ def daily_prediction_run(
     """
     folder = output_folder(spark, output_dir)
     sites, sensors = read_tables(spark, data_dir, "sites", "sensors")
-    sensor_pulls = materialize(landed_sensor_pulls(spark, data_dir, target_date))
-    weather_pulls = materialize(landed_weather_pulls(spark, data_dir, target_date))
-    quarantine_sensor_pulls(sensor_pulls, f"{folder}/quarantine/sensor_pulls/load={target_date or 'all'}")
-    quarantine_weather_pulls(weather_pulls, f"{folder}/quarantine/weather_pulls/load={target_date or 'all'}")
+    sensor_pulls, weather_pulls, history = side_by_side(
+        spark,
+        lambda: materialize(landed_sensor_pulls(spark, data_dir, target_date)),
+        lambda: materialize(landed_weather_pulls(spark, data_dir, target_date)),
+        lambda: open_history(spark, data_dir, folder),
+    )
+
+    def store() -> None:
+        quarantine_sensor_pulls(sensor_pulls, folder, load=str(target_date or "all"))
+        quarantine_weather_pulls(weather_pulls, folder, load=str(target_date or "all"))
+        append_pulled_days(history, sensor_pulls, sites, sensors)
 
-    append_pulled_days(open_history(spark, data_dir, folder), sensor_pulls, sites, sensors)
+    def predict() -> DataFrame:
+        return materialize(predict_runs(spark, data_dir, sensor_pulls, weather_pulls, settings, model_dir))
 
-    predictions = materialize(predict_runs(spark, data_dir, sensor_pulls, weather_pulls, settings, model_dir))
+    _, predictions = side_by_side(spark, store, predict)
     prediction_table(spark, folder).replace_partitions(predictions)
     write_outbox(service_messages(predictions, sensors), folder)
     return predictions

@@ -42,7 +42,8 @@ def hour_coverage_report(spark: SparkSession, data_dir: str, settings: Settings
     """Per site and local day, how many hours have an indoor temperature, an outdoor temperature and both."""
     temperatures = indoor_means(spark, data_dir).where("sensor = 'temperature'")
     indoor = fill_gaps(temperatures, settings.fill_limit_hours).select("site_id", "hour_ts", "filled")
-    outdoor = stored_weather(spark, data_dir).where(is_observation()).selectExpr("site_id", "ts AS hour_ts", "true AS outdoor")
+    observations = stored_weather(spark, data_dir).where(is_observation())
+    outdoor = observations.selectExpr("site_id", "ts AS hour_ts", "true AS outdoor")
     hours = (
         indoor.unionByName(outdoor, allowMissingColumns=True)
         .groupBy("site_id", "hour_ts")
@@ -184,7 +185,8 @@ def serving_feature_skew(spark: SparkSession, data_dir: str, settings: Settings
     served = run_features(*pulls, read_table(spark, data_dir, "sites"), settings).select(
         "site_id", F.col("feature_day").alias("local_day"), feature_array(names).alias("served")
     )
-    learned = features_with_pulls(spark, data_dir, *pulls, settings).select(*SITE_DAY, feature_array(names).alias("learned"))
+    refreshed = features_with_pulls(spark, data_dir, *pulls, settings)
+    learned = refreshed.select(*SITE_DAY, feature_array(names).alias("learned"))
     pairs = (
         served.join(learned, list(SITE_DAY))
         .select(F.posexplode(F.arrays_zip("served", "learned")).alias("position", "pair"))

@@ -33,9 +33,13 @@ def fold_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training run's best model by mean F1, among those with no failed fold, beside the model its owner kept."""
-    candidates = recorded_fold_scores(read_table(spark, data_dir, "training_records")).where("n_folds > 0 AND n_failed = 0")
+    models = recorded_fold_scores(read_table(spark, data_dir, "training_records"))
     entry = F.struct(-F.round("mean_f1", _COMPARED_DECIMALS), "model", "mean_f1")
-    records = candidates.groupBy("record_id", "site_id", "kept_model").agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
+    records = (
+        models.where("n_folds > 0 AND n_failed = 0")
+        .groupBy("record_id", "site_id", "kept_model")
+        .agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
+    )
     return records.selectExpr(
         "record_id",
         "site_id",

@@ -40,7 +40,7 @@ def stored_examples(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def train_test_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Split the feature rows at random but repeatably, and write them to ``examples/split=train`` and ``split=test``."""
+    """Split the feature rows at random but repeatably, and write both sets to ``examples``, by ``split``."""
     path = f"{output_folder(spark, output_dir)}/examples"
     split = random_split(SITE_DAY, settings.test_share, settings.seed)
     rows = feature_table_build(spark, data_dir, settings).withColumnRenamed(LABEL, "label").withColumn("split", split)
@@ -104,7 +104,8 @@ def logistic_coefficients(
     if all_days.has_both_labels(0):
         model = fit_logistic(all_days)[0]
         rows = [*(tuple(term.values()) for term in model.terms()), ("intercept", 0.0, 1.0, model.intercept)]
-    return write_table(small_table(spark, rows, _WEIGHTS).coalesce(1), f"{output_folder(spark, output_dir)}/coefficients")
+    terms = small_table(spark, rows, _WEIGHTS).coalesce(1)
+    return write_table(terms, f"{output_folder(spark, output_dir)}/coefficients")
 
 
 def per_site_models(

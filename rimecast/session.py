@@ -1,17 +1,35 @@
-"""Spark sessions, and the few SQL options that the jobs prefer. No result depends on any of them."""
+"""Spark sessions, and the options that the jobs prefer. No result depends on any of them."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MAX_CONCURRENT_STEPS = 20
+
+# Options that can only be chosen when a session starts.
+STARTUP_OPTIONS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One streaming batch generates more classes than the default cache holds, so each would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _PREFERRED_OPTIONS = {
     # One site may hold much of a table, so splitting its share of a join is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Hourly rows are wide and costly to sort. Hash the other side where its measured partitions are small enough.
+    # Hourly rows are costly to sort. Hash the other side of a join where its measured partitions are small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Sensor data compresses so well that a megabyte of it is seconds of work.
+    # Sensor data compresses so well that a megabyte of it is seconds of work, which should not go to one task.
     "spark.sql.files.openCostInBytes": "128k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # Many jobs share the feature stages. Without a stage number in its name, their compiled code is shared too.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Tables have a folder per day or series; one listing task for each costs more than the listing.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # The type that the input tables use. Unlike the legacy default, it has statistics that scans can skip by.
@@ -29,9 +47,15 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def build_session(name: str = "rimecast") -> SparkSession:
     """A session for the command line. Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    )
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_OPTIONS).config("spark.sql.session.timeZone", "UTC")
     return apply_defaults(builder.getOrCreate())
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that the Spark jobs of one use the executors that another leaves idle.
+
+    Returns their results in order. If a step fails, the others still run to their end before its error is raised.
+    """
+    with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -37,7 +37,7 @@ def with_decoded(rows: DataFrame, **values: Column) -> DataFrame:
     return packed.select(*rows.columns, F.inline(F.array("decoded")))
 
 
-def quarantine(decoded: DataFrame, details: list[str], path: str) -> None:
-    """Write the decoded rows whose ``outcome`` is not ``ok``, with that outcome as their reason."""
+def quarantine(decoded: DataFrame, details: list[str], table: str, load: str) -> None:
+    """Write the decoded rows whose ``outcome`` is not ``ok``, with it as their reason, replacing those of ``load``."""
     rejected = decoded.where("outcome != 'ok'").select("pull_id", *RUN, F.col("outcome").alias("reason"), *details)
-    rejected.write.mode("overwrite").parquet(path)
+    rejected.write.mode("overwrite").parquet(f"{table}/load={load}")

@@ -76,6 +76,6 @@ def newest_readings(decoded: DataFrame, scope: tuple[str, ...] = ("site_id",)) -
     return keep_highest(readings, ["ts", *scope, "sensor"], [*PULL_ORDER, "record_no"]).drop("record_no")
 
 
-def quarantine_sensor_pulls(decoded: DataFrame, path: str) -> None:
+def quarantine_sensor_pulls(decoded: DataFrame, folder: str, load: str = "all") -> None:
     """Write the unusable responses and records of ``decode_sensor_pulls``, each with its reason and raw fields."""
-    quarantine(decoded, ["record_no", "sensor", "raw.*"], path)
+    quarantine(decoded, ["record_no", "sensor", "raw.*"], f"{folder}/quarantine/sensor_pulls", load)

@@ -63,6 +63,6 @@ def good_hours(decoded: DataFrame) -> DataFrame:
     return decoded.where("outcome = 'ok'").drop("status", "outcome", "raw_time")
 
 
-def quarantine_weather_pulls(decoded: DataFrame, path: str) -> None:
+def quarantine_weather_pulls(decoded: DataFrame, folder: str, load: str = "all") -> None:
     """Write the unusable responses and hours of ``decode_weather_pulls``, each with its reason."""
-    quarantine(decoded, ["kind", "hour_no", "raw_time"], path)
+    quarantine(decoded, ["kind", "hour_no", "raw_time"], f"{folder}/quarantine/weather_pulls", load)

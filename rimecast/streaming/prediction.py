@@ -90,7 +90,8 @@ def stream_prediction(
     A late pull of an older run never displaces a later run. The messages of each batch go to ``live_outbox``.
     """
     folder = output_folder(spark, output_dir)
-    sensor, weather = (read_stream(spark, data_dir, it, folder, batches) for it in ("sensor_payloads", "weather_payloads"))
+    sensor = read_stream(spark, data_dir, "sensor_payloads", folder, batches)
+    weather = read_stream(spark, data_dir, "weather_payloads", folder, batches)
     responses = sensor.unionByName(weather, allowMissingColumns=True)
     catch_up(responses, partial(predict_batch, spark, data_dir, folder, settings), folder, "current_predictions")
     return current_prediction_table(spark, folder).read().where("prediction IS NOT NULL").drop("batch_id", "bucket")

@@ -31,7 +31,7 @@ _LATEST_WEATHER_SCHEMA = (
 def merge_sensor_batch(spark: SparkSession, data_dir: str, folder: str, payloads: DataFrame, batch_id: int) -> None:
     """Quarantine what a batch of hub responses cannot use, and merge the rest into the days of ``history``."""
     with cached(decode_sensor_pulls(payloads, *read_tables(spark, data_dir, "sites", "sensors"))) as decoded:
-        quarantine_sensor_pulls(decoded, f"{folder}/quarantine/sensor_pulls/load=batch-{batch_id}")
+        quarantine_sensor_pulls(decoded, folder, f"batch-{batch_id}")
         readings = with_origin(newest_readings(decoded), "pulled")
         history_table(spark, folder).merge(readings, resolve_history, f"batch-{batch_id}")
 
@@ -57,7 +57,7 @@ def stream_history_merge(
 
 def latest_weather_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """The newest pulled row for every site, kind and instant, by week."""
-    return PartitionedTable(spark, f"{folder}/latest_weather", _LATEST_WEATHER_SCHEMA, "week", ("site_id", "kind", "ts"))
+    return PartitionedTable(spark, f"{folder}/latest_weather", _LATEST_WEATHER_SCHEMA, "week", ("site_id", "ts"))
 
 
 def _newest_weather(rows: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def _newest_weather(rows: DataFrame) -> DataFrame:
 def merge_weather_batch(spark: SparkSession, data_dir: str, folder: str, payloads: DataFrame, batch_id: int) -> None:
     """Upsert a batch of weather responses, none of which was in an earlier batch, into ``latest_weather``."""
     with cached(decode_weather_pulls(payloads, read_table(spark, data_dir, "sites"))) as decoded:
-        quarantine_weather_pulls(decoded, f"{folder}/quarantine/weather_pulls/load=batch-{batch_id}")
+        quarantine_weather_pulls(decoded, folder, f"batch-{batch_id}")
         once_per_pull = keep_highest(good_hours(decoded), ["pull_id", "ts"], ["hour_no"])
         hours = once_per_pull.withColumns({"n_pulls": F.lit(1), "week": week_of(utc_day("ts"))})
         latest_weather_table(spark, folder).merge(hours, _newest_weather, f"batch-{batch_id}")

@@ -109,7 +109,7 @@ def merge_temperature_batch(
         .withColumn("local_day", local_day("hour_ts"))
         .withColumn("week", week_of("local_day"))
     )
-    hours = PartitionedTable(spark, f"{folder}/temperature_hours", _TEMPERATURE_HOURS_SCHEMA, "week", ("site_id", "hour_ts"))
+    hours = PartitionedTable(spark, f"{folder}/temperature_hours", _TEMPERATURE_HOURS_SCHEMA, "week", SITE_DAY)
     with cached(sums):
         hours.merge(sums, partial(_add_up, [*SITE_DAY, "hour_ts", "week"]), f"batch-{batch_id}")
         touched = hours.read_partitions_of(sums)

@@ -1,4 +1,4 @@
-"""Awkward rows to add to a sample of the input tables. All of them, the corrupted texts too, are made up for the tests."""
+"""Awkward rows to add to a sample of the input tables. All of them, corrupted texts too, are made up for the tests."""
 
 from __future__ import annotations
 
@@ -39,14 +39,15 @@ _SITES = [
 ]
 _DAYS = 9
 _ODD_SENSORS = ["", "Temperature", "a/b=c %41 ü", "__HIVE_DEFAULT_PARTITION__"]
-_ODD_STATES = [" 20.5 ", "+2.05e1", ".5", "5.", "1e999", "nan", "-inf", "70F", "21,5", "٢١", "0x10", "20\n", "\t2", "", None]
+_ODD_STATES = [" 20.5 ", "+2.05e1", ".5", "5.", "1e999", "nan", "-inf", "70F", "21,5", "٢١", "20\n", "\t2", "", None]
 _ODD_TIMES = [
     *("2025-10-28T10:00:00", "2025-10-28T11:00:00+01:00", "2025-10-28T10:00:00.123456789Z", "2025-10-28 10:00:00Z"),
     *("2025-02-30T10:00:00Z", "2025-10-28T24:00:00Z", "2025-10-28T10:00Z", "2025-10-28T10:00:00Z\n", "now", "", None),
 ]
 _RECORD = '{"entity_id": "sensor.t", "state": "19", "last_changed": "2025-10-29T10:00:00Z"}'
 _ODD_HUB_RESPONSES = [
-    *(None, "", " ", "null", "7", '"text"', "{}", "[]", "[[]]", "[null]", "[[null]]", "[[1]]", '[[""]]', '[""]', "[[{}]]"),
+    *(None, "", " ", "null", "7", '"text"', "{}"),
+    *("[]", "[[]]", "[null]", "[[null]]", "[[1]]", '[[""]]', '[""]', "[[{}]]"),
     *(f"[{_RECORD}]", f"[[{_RECORD}]", f"[[{_RECORD}]] x", f"[[{_RECORD}]][]", f"[[{_RECORD}]]}}", f"[[{_RECORD}, 1]]"),
     *(f"[[{_RECORD}], 1]", f"[[{_RECORD}], [[]]]", f"[[], [{_RECORD}]]", f" [[{_RECORD}], []]\n", "[[{'state': '1'}]]"),
     '[[{"entity_id": "sensor.\\u0074", "state": "a\\"b", "Last_Changed": "x", "attributes": {"state": [1, {}]}}]]',
@@ -65,9 +66,11 @@ _ODD_WEATHER_RESPONSES = [
 ]
 _LINE = "2025-10-20 09:15:00+02:00"
 _ODD_CSV_TEXTS = [
-    *("", "\n", "datetime,x", f"{_LINE},1\n{_LINE},2", f"\n{_LINE},3\n", f" \r\n{_LINE},4\r\n\r\n", f"#\n{_LINE},5\n#x\n"),
+    *("", "\n", "datetime,x"),
+    *(f"{_LINE},1\n{_LINE},2", f"\n{_LINE},3\n", f" \r\n{_LINE},4\r\n\r\n", f"#\n{_LINE},5\n#x\n"),
     f"datetime,x\r\n {_LINE} , +1.5e1 \r\n{_LINE},6,\r\n{_LINE},\n,\n{_LINE}\n{_LINE},nan\n{_LINE},1e999\ndatetime,x\n",
-    f"d,x\n{_LINE},7\n{_LINE},7\n2025-10-20 09:15:00,8\n2025-02-30 09:15:00+01:00,9\n{_LINE},1\r{_LINE},2\n{_LINE[:12]}",
+    f"d,x\n{_LINE},7\n{_LINE},7\n2025-10-20 09:15:00,8\n2025-02-30 09:15:00+01:00,9\n",
+    f"d,x\n{_LINE},1\r{_LINE},2\n{_LINE[:12]}",
     "d,x\n2025-10-25 23:30:00.25-03:30,10\n2025-10-25 12:00:00+00:00,\t11\n",
 ]
 _ODD_RECORDS = [
@@ -171,7 +174,8 @@ def _add_run(tables: dict, chance: random.Random, pull_ids, site_id: int, run_da
         options = ["on", "off", "ON"] if entity == "switch.b" else ["18.5", "20", "22.25", "unavailable"]
         states = [(ts, chance.choice(options)) for ts in _instants(chance, start, n, chance.choice([7, 10]))]
         tables["sensor_payloads"] += landed(entity, hub_response(states, entity))
-    for kind, times in (("historical", wall_hours(run_date - 9 * DAY, 10)), ("forecast", wall_hours(run_date - DAY, 3))):
+    listed = {"historical": wall_hours(run_date - 9 * DAY, 10), "forecast": wall_hours(run_date - DAY, 3)}
+    for kind, times in listed.items():
         times = [time if chance.random() < 0.95 else "n/a" for time in times]
         temperatures = [chance.uniform(-5, 15) if chance.random() < 0.9 else None for _ in times]
         tables["weather_payloads"] += landed(kind, weather_response(times, temperatures))

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from rimecast.session import STARTUP_OPTIONS
 from rimecast.sources.tables import SCHEMAS
 from tests.awkward import awkward_rows
 from tests.support import arrow_table, write_tables
@@ -25,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=STARTUP_OPTIONS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -54,9 +55,9 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def awkward_dir(spark: SparkSession, data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest sample tables with the awkward rows added."""
-    added = awkward_rows()
+    sample, added = data_root / "sf0.001", awkward_rows()
     tables = {
-        name: pa.concat_tables([pq.read_table(data_root / "sf0.001" / f"{name}.parquet"), arrow_table(name, added[name])])
+        name: pa.concat_tables([pq.read_table(sample / f"{name}.parquet"), arrow_table(name, added[name])])
         for name in SCHEMAS
     }
     return write_tables(tmp_path_factory.mktemp("awkward"), **tables)

@@ -97,7 +97,9 @@ def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     values = []
     for name in columns or arrow.column_names:
         column = arrow[name]
-        values.append((column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column).to_pylist())
+        if pa.types.is_timestamp(column.type):
+            column = column.cast(pa.timestamp("us", "UTC"))
+        values.append(column.to_pylist())
     return sorted(zip(*values), key=lambda row: [_sort_key(value) for value in row])
 
 

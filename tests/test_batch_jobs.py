@@ -64,7 +64,11 @@ def test_daily_runs_build_on_each_other_and_recover_from_a_stop(spark, data, out
     prediction.daily_prediction_run(spark, data, out, TUESDAY)
 
     predictions = prediction_table(spark, out).read()
-    assert rows_of(predictions, "site_id", "target_date", "prediction") == [(1, MONDAY, 1), (1, TUESDAY, 0), (2, MONDAY, 0)]
+    assert rows_of(predictions, "site_id", "target_date", "prediction") == [
+        (1, MONDAY, 1),
+        (1, TUESDAY, 0),
+        (2, MONDAY, 0),
+    ]
     pulled = history_table(spark, out).read().where("origin = 'pulled'")
     assert rows_of(pulled, "site_id", "local_day", "reading") == [
         (1, MONDAY - DAY, 20.0),
@@ -85,7 +89,9 @@ def test_daily_runs_build_on_each_other_and_recover_from_a_stop(spark, data, out
     assert reasons(spark, out, "weather_pulls") == {"malformed": 1}
 
 
-@pytest.mark.parametrize("job", [ingest.sensor_ingest, ingest.weather_ingest, ingest.weather_upsert, history.history_update])
+@pytest.mark.parametrize(
+    "job", [ingest.sensor_ingest, ingest.weather_ingest, ingest.weather_upsert, history.history_update]
+)
 def test_a_second_run_changes_nothing(spark, data, out, job):
     first = rows_of(job(spark, data, out))
     assert first
@@ -94,7 +100,7 @@ def test_a_second_run_changes_nothing(spark, data, out, job):
 
 def test_a_snapshot_replaces_the_table_is_sorted_and_accounts_for_every_row(spark, data, out, tmp_path):
     good = [(site_id, "temperature", utc(f"2025-02-01T{hour:02}:00"), 1.0) for hour in (9, 3, 7) for site_id in (2, 1)]
-    bad = [(3, "temperature", EARLIER, 1.0), (1, "boiler", None, 1.0), (1, "boiler", EARLIER, NAN), (1, "x", EARLIER, None)]
+    bad = [(3, "boiler", EARLIER, 1.0), (1, "boiler", None, 1.0), (1, "boiler", EARLIER, NAN), (1, "x", EARLIER, None)]
     history.history_snapshot_write(spark, data, out)
     history.history_snapshot_write(spark, write_tables(tmp_path / "next", **CATALOGS, readings=good + bad), out)
     (file,) = Path(out, "history").glob("local_day=*/*.parquet")
@@ -108,10 +114,14 @@ def test_a_backfill_adds_whole_unseen_days_once_and_quarantines_bad_lines(spark,
     lines = ["datetime,temp_int", "2025-01-01 09:00:00+01:00,19", "", "  ", "\r", "2025-01-02 09:00:00+01:00,20"]
     lines += ["yesterday,1", ",", "2025-01-01 10:00:00+01:00,nan", "a,b,c", "2025-01-0"]
     files = [(1, "temperature", "\n".join(lines))]
-    data = write_tables(tmp_path / "in", **CATALOGS, readings=[(1, "temperature", EARLIER, 1.0)] * 2, history_files=files)
+    stored = [(1, "temperature", EARLIER, 1.0)] * 2
+    data = write_tables(tmp_path / "in", **CATALOGS, readings=stored, history_files=files)
     for _ in range(2):
         report = history.history_csv_backfill(spark, data, out)
-        assert rows_of(report, "local_day", "added", "n_rows") == [(day("2025-01-01"), True, 1), (day("2025-01-02"), False, 2)]
+        assert rows_of(report, "local_day", "added", "n_rows") == [
+            (day("2025-01-01"), True, 1),
+            (day("2025-01-02"), False, 2),
+        ]
     assert rows_of(spark.read.parquet(f"{out}/quarantine/csv_lines"), "reason", "line") == [
         ("bad_number", "2025-01-01 10:00:00+01:00,nan"),
         ("bad_time", ","),

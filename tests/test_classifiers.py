@@ -19,6 +19,7 @@ from rimecast.sources.tables import SCHEMAS, small_table
 from tests.support import DAY, assert_same_rows, day, rows_of
 
 FEATURES = ("x", "y", "noise", "constant", "absent")
+FIRST_DAY = day("2025-01-01")
 SMALL_ENSEMBLES = Settings(trees=12)
 
 
@@ -26,10 +27,11 @@ def make_table(spark, rule):
     """1500 rows labelled by a rule on x and y, with a feature that is often null, one constant and one always null."""
     points = np.random.default_rng(3).normal(size=(1500, 3))
     rows = [
-        (index % 30, day("2025-01-01") + index // 30 * DAY, int(rule(x, y)), x, 50 + 9 * y, z if z < 1 else None, 0.1, None)
+        (index % 30, FIRST_DAY + index // 30 * DAY, int(rule(x, y)), x, 50 + 9 * y, z if z < 1 else None, 0.1, None)
         for index, (x, y, z) in enumerate(points)
     ]
-    return small_table(spark, rows, "site_id bigint, local_day date, target bigint, " + " double, ".join(FEATURES) + " double")
+    features = ", ".join(f"{name} double" for name in FEATURES)
+    return small_table(spark, rows, f"site_id bigint, local_day date, target bigint, {features}")
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +63,8 @@ def test_only_the_linear_candidate_fails_on_a_curved_boundary(disc, disc_models,
 
 def test_the_logistic_model_is_the_one_that_mllib_converges_to(half_plane):
     model = fit_on_training_rows("logreg", half_plane)
-    rows = half_plane.rows.where(is_training()).select(array_to_vector(model.scaler.scaled()).alias("features"), "label")
+    vectors = array_to_vector(model.scaler.scaled()).alias("features")
+    rows = half_plane.rows.where(is_training()).select(vectors, "label")
     other = LogisticRegression(regParam=1 / rows.count(), standardization=False, tol=1e-10).fit(rows.coalesce(1))
     np.testing.assert_allclose([*model.weights, model.intercept], [*other.coefficients, other.intercept], atol=1e-3)
     assert [(term["spread"], term["weight"]) for term in model.terms()[3:]] == [(1, 0), (1, 0)]
@@ -133,6 +136,7 @@ def test_elimination_keeps_the_smallest_set_that_still_scores_well(half_plane):
 
 def test_saved_models_beyond_one_pass_are_all_evaluated(spark, half_plane, monkeypatch):
     monkeypatch.setattr(saved, "MODELS_PER_PASS", 2)
-    models = small_table(spark, [(2**40 + index, "fixed", True, index - 2.0) for index in range(5)], SCHEMAS["saved_models"])
+    fixed = [(2**40 + index, "fixed", True, index - 2.0) for index in range(5)]
+    models = small_table(spark, fixed, SCHEMAS["saved_models"])
     metrics = saved.compare_saved_models(half_plane, models, small_table(spark, [], SCHEMAS["model_weights"]))
     assert [tp + fp for _, tp, fp in rows_of(metrics, "model_id", "tp", "fp")] == [0, 0, 0, 1500, 1500]

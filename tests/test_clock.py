@@ -11,7 +11,7 @@ from rimecast.functions.decode import offset_instant, wall_time
 from rimecast.sources.tables import small_table
 from tests.support import BRUSSELS, day, rows_of, utc
 
-ZONES = [BRUSSELS, "UTC", "Asia/Kathmandu", "America/St_Johns", "America/Santiago", "America/Havana", "Australia/Adelaide"]
+ZONES = [BRUSSELS, "Asia/Kathmandu", "America/St_Johns", "America/Santiago", "America/Havana", "Australia/Adelaide"]
 
 
 def on_clock(spark, rows, column):

@@ -25,7 +25,9 @@ def test_options_follow_the_parameters_of_the_job():
             parser.parse_args(wrong)
 
 
-@pytest.mark.parametrize("wrong", [{"folds": 1}, {"test_share": 1.0}, {"average_windows": (0,)}, {"fill_limit_hours": -1}])
+@pytest.mark.parametrize(
+    "wrong", [{"folds": 1}, {"test_share": 1.0}, {"average_windows": (0,)}, {"fill_limit_hours": -1}]
+)
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         Settings(**wrong)

@@ -40,4 +40,5 @@ def test_reporting_sites_are_counted_over_calendar_days(spark, tmp_path):
     readings = [(it, "boiler", start + offset * DAY, 1.0) for offset, sites in sites_by_day.items() for it in sites]
     found = rows_of(quality.reporting_sites_estimate(spark, write_tables(tmp_path, readings=readings)))
     assert [row[2] for row in found] == [20_000, 30_000, 3, 2]
-    np.testing.assert_allclose([row[3:] for row in found], [(20_000, 20_000), (30_000, 40_000), (3, 30_003), (1, 1)], rtol=0.05)
+    exact = [(20_000, 20_000), (30_000, 40_000), (3, 30_003), (1, 1)]
+    np.testing.assert_allclose([row[3:] for row in found], exact, rtol=0.05)

@@ -9,7 +9,8 @@ from tests.support import HOUR, day, query, rows_of, site, utc, write_tables
 
 
 def test_gaps_are_filled_with_the_hourly_mean_for_two_hours(spark, tmp_path):
-    readings = [(1, "temperature", utc(f"2025-01-10T{time}"), it) for time, it in (("00:10", 20), ("00:50", 22), ("05:30", 18))]
+    values = {"00:10": 20.0, "00:50": 22.0, "05:30": 18.0}
+    readings = [(1, "temperature", utc(f"2025-01-10T{time}"), value) for time, value in values.items()]
     data = write_tables(tmp_path, sites=[site(1)], readings=readings)
     hours = [row[1:] for row in rows_of(features.hourly_resample(spark, data), "hour_ts", "hourly_value", "filled")]
     assert hours == [(21, False), (21, True), (21, True), (None, False), (None, False), (18, False)]
@@ -31,7 +32,11 @@ def test_an_hour_needs_both_temperatures_but_no_humidity(spark, tmp_path):
 
 
 def test_an_empty_day_keeps_its_slot_in_the_averages_and_has_no_sunshine(spark, tmp_path):
-    days = {utc("2025-04-01T10:00"): (10.0, 6.0), utc("2025-04-02T10:00"): (20.0, 3.0), utc("2025-04-04T10:00"): (40.0, 9.0)}
+    days = {
+        utc("2025-04-01T10:00"): (10.0, 6.0),
+        utc("2025-04-02T10:00"): (20.0, 3.0),
+        utc("2025-04-04T10:00"): (40.0, 9.0),
+    }
     data = write_tables(
         tmp_path,
         sites=[site(1)],

@@ -33,7 +33,8 @@ def test_instants_in_any_spelling(spark):
 
 
 def test_json_must_be_complete_and_of_the_declared_type(spark):
-    expected = {"[1, null]": [1, None], " []\n": []} | dict.fromkeys(["[1, 2", "[1] 2", "[1]]", '[1, "x"]', "{}", "", None])
+    junk = ["[1, 2", "[1] 2", "[1]]", '[1, "x"]', "{}", "", None]
+    expected = {"[1, null]": [1, None], " []\n": []} | dict.fromkeys(junk)
     assert applied(spark, lambda text: decode.complete_json(text, "array<int>"), expected) == expected
 
 
@@ -46,7 +47,8 @@ def test_calendar_labels(spark):
 def test_a_southern_season_does_not_wrap_the_year(spark):
     southern = Settings(season_start=(6, 1), season_end=(8, 31), special_dates=())
     days = [day(f"2025-{it}") for it in ("01-15", "05-30", "05-31", "08-30", "08-31", "10-26")]
-    assert list(applied(spark, lambda it: labels.season_label(it, southern), days, "date").values()) == [0, 0, 1, 1, 0, 0]
+    found = applied(spark, lambda it: labels.season_label(it, southern), days, "date")
+    assert list(found.values()) == [0, 0, 1, 1, 0, 0]
 
 
 def test_verdicts_state_the_confidence_of_the_predicted_class(spark):
@@ -73,7 +75,7 @@ def test_f1_is_that_of_the_positive_class(spark, pairs, expected):
 
 def test_splits_and_folds_are_even_independent_and_seeded(spark):
     n = 100_000
-    draws = [sampling.random_split(["id"], 0.2, 42), sampling.random_split(["id"], 0.2, 43), sampling.random_fold(["id"], 5, 42)]
+    draws = [*(sampling.random_split(["id"], 0.2, seed) for seed in (42, 43)), sampling.random_fold(["id"], 5, 42)]
     cells = spark.range(n).groupBy(*draws).count().collect()
     assert len(cells) == 20
     for first, second, _, count in cells:

@@ -38,7 +38,9 @@ def test_a_catalog_is_broadcast_only_if_its_size_is_known_and_small(spark, awkwa
     assert not fits_broadcast(sites)
 
 
-@pytest.mark.parametrize("name", ["sensor_pull_audit", "weather_pull_audit", "hourly_outer_align", "saved_model_scores"])
+@pytest.mark.parametrize(
+    "name", ["sensor_pull_audit", "weather_pull_audit", "hourly_outer_align", "saved_model_scores"]
+)
 def test_results_do_not_need_any_broadcast(spark, awkward_dir, set_option, name):
     set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
     result = JOBS[name](spark, awkward_dir)

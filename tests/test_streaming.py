@@ -128,5 +128,6 @@ def test_predictions_follow_the_latest_run_that_yields_one(spark, landing, catch
     fail_after(prediction.stream_prediction, prediction, "predict_batch")
     assert current() == [(1, MONDAY, 0), (2, TUESDAY, 1)]
 
-    outbox = spark.read.schema(f"{MESSAGE_SCHEMA}, batch int").json(f"{landing.out}/live_outbox").where("message_id = 1")
+    messages = spark.read.schema(f"{MESSAGE_SCHEMA}, batch int").json(f"{landing.out}/live_outbox")
+    outbox = messages.where("message_id = 1")
     assert rows_of(outbox, "batch", "site_id", "service") == [(0, 1, "turn_on"), (0, 2, "turn_on"), (1, 1, "turn_off")]

@@ -145,7 +145,8 @@ def test_permutation_importances_match_many_plain_shuffles(spark, awkward_dir, t
         return 2 * (predicted & positive).sum(axis=-1) / (predicted.sum(axis=-1) + positive.sum())
 
     for _, model in terms.merge(found).groupby("model_id"):
-        shares = [((table[it.feature] - it.center) / it.spread * it.weight).fillna(0).to_numpy() for it in model.itertuples()]
+        scaled = (table[model.feature].to_numpy() - model.center.to_numpy()) / model.spread.to_numpy()
+        shares = np.nan_to_num(scaled * model.weight.to_numpy()).T
         margins = model.intercept.iloc[0] + sum(shares)
         for term, share in zip(model.itertuples(), shares):
             losses = f1(margins > 0) - f1(margins - share + share[orders] > 0)
@@ -165,7 +166,8 @@ def test_a_training_run_saves_its_winner_and_a_record_that_the_reports_read(spar
 
     text = Path(tmp_path, "model", "record.json").read_text()
     data = write_tables(tmp_path / "in", training_records=[(1, 1, text)])
-    loaded = rows_of(records.training_record_load(spark, data), "model_name", "accuracy", "n_test", "n_features", "is_latest")
+    summary = records.training_record_load(spark, data)
+    loaded = rows_of(summary, "model_name", "accuracy", "n_test", "n_features", "is_latest")
     assert loaded == [(winner.model, winner.test_accuracy, winner.n_test, 108, True)]
     assert records.select_best_model(spark, data).first().kept_is_best
     assert records.rank_importances(spark, data).count() == 108
