@@ -128,7 +128,7 @@ def sensor_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     if table.exists():
         table.merge(readings, resolve_history)
     else:
-        table.overwrite(readings)
+        table.replace_partitions(readings)
     return table.read().select("site_id", "sensor", "ts", "local_day", "reading", "pull_id")
 
 

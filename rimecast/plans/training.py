@@ -104,8 +104,7 @@ def logistic_coefficients(
     if all_days.has_both_labels(0):
         model = fit_logistic(all_days)[0]
         rows = [*(tuple(term.values()) for term in model.terms()), ("intercept", 0.0, 1.0, model.intercept)]
-    terms = small_table(spark, rows, _WEIGHTS).coalesce(1)
-    return write_table(terms, f"{output_folder(spark, output_dir)}/coefficients")
+    return write_table(small_table(spark, rows, _WEIGHTS), f"{output_folder(spark, output_dir)}/coefficients")
 
 
 def per_site_models(

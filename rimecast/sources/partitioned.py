@@ -45,6 +45,11 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return SharedPath(spark, f"{path}/_SUCCESS").exists()
 
 
+def mark_written(spark: SparkSession, path: str) -> None:
+    """Note that a write has run to its end. Not every committer and overwrite mode does so by itself."""
+    SharedPath(spark, f"{path}/_SUCCESS").write_text("")
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A plain Parquet table, partitioned by one column, for one writer at a time.
@@ -81,16 +86,17 @@ class PartitionedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         replacing_all(self._writer(rows)).parquet(self.path)
+        mark_written(self.spark, self.path)
 
     def create_if_missing(self, rows: DataFrame) -> None:
         """Start the table with these rows, unless an earlier run has started it."""
         if not self.exists():
-            self.overwrite(rows)
+            self.replace_partitions(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in. The rows must not be derived from this table."""
         replacing_partitions(self._writer(rows)).parquet(self.path)
-        SharedPath(self.spark, f"{self.path}/_SUCCESS").write_text("")
+        mark_written(self.spark, self.path)
 
     def append(self, new_rows: Callable[[], DataFrame], change_id: str | None = None) -> None:
         """Add rows without rewriting any file. ``new_rows`` is called once the table is whole, and may read it."""
@@ -122,7 +128,7 @@ class PartitionedTable:
 
     def _apply(self, rows: DataFrame, action: str, change_id: str | None) -> None:
         if change_id is None and not self.exists():
-            self.overwrite(rows)
+            self.replace_partitions(rows)
             return
         change_id = change_id or uuid.uuid4().hex
         self._conform(rows).write.mode("overwrite").parquet(f"{self.path}/_changes/rows")
@@ -132,6 +138,7 @@ class PartitionedTable:
     def _publish(self, rows: DataFrame, action: str, change_id: str) -> None:
         if action == "append":
             self._writer(rows).mode("append").parquet(self.path)
+            mark_written(self.spark, self.path)
         else:
             self.replace_partitions(rows)
         self._marker("pending").rename(f"{self.path}/_changes/done-{change_id}")

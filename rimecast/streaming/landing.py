@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rimecast.sources.files import SharedPath
-from rimecast.sources.partitioned import is_written
+from rimecast.sources.partitioned import is_written, mark_written
 from rimecast.sources.tables import SCHEMAS, read_table, table_path
 
 # A backlog is worked off in about this many batches.
@@ -26,6 +26,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, folder: str, batc
         path = f"{folder}/landed/{name}"
         if not is_written(spark, path):
             table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).mode("overwrite").parquet(path)
+            mark_written(spark, path)
         table = spark.read.schema(SCHEMAS[name]).parquet(path)
     files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -14,7 +14,7 @@ from rimecast.plans.prediction import predict_runs
 from rimecast.settings import DEFAULTS, Settings
 from rimecast.sources.files import cached, output_folder
 from rimecast.sources.outputs import PREDICTION_SCHEMA
-from rimecast.sources.partitioned import PartitionedTable, is_written, site_bucket, week_of
+from rimecast.sources.partitioned import PartitionedTable, is_written, mark_written, site_bucket, week_of
 from rimecast.sources.pulls import RUN
 from rimecast.sources.sensor_pulls import decode_sensor_pulls
 from rimecast.sources.tables import SCHEMAS, read_table, read_tables
@@ -75,6 +75,7 @@ def _publish(spark: SparkSession, data_dir: str, folder: str, standing: DataFram
     if not is_written(spark, outbox):
         changed = standing.subtract(current.read()).where("prediction IS NOT NULL")
         service_messages(changed, read_table(spark, data_dir, "sensors")).write.mode("overwrite").json(outbox)
+        mark_written(spark, outbox)
     current.replace_partitions(standing)
 
 
