@@ -85,4 +85,4 @@ def moving_averages(
         return f"avg({column}) {frame}"
 
     averages = [f"{average(name, window)} AS {average_name(name, window)}" for name in columns for window in windows]
-    return days.withColumn("day_number", F.unix_date("local_day")).selectExpr(*days.columns, *averages)
+    return days.withColumn("day_number", F.unix_date("local_day")).selectExpr("* EXCEPT (day_number)", *averages)

@@ -23,7 +23,7 @@ def parse_once(payloads: DataFrame, schema: str) -> DataFrame:
 
     Grouping by pull also spreads a large site's responses over all tasks before the parsing, which is most of the work.
     """
-    others = [F.first(name).alias(name) for name in payloads.columns if name != "pull_id"]
+    others = [F.expr(f"first({name}) AS {name}") for name in payloads.columns if name != "pull_id"]
     pulls = payloads.groupBy("pull_id").agg(F.count("*").alias("n_landed"), *others)
     return pulls.withColumn("body", complete_json(F.when(succeeded(), F.col("payload")), schema)).drop("payload")
 
@@ -34,7 +34,7 @@ def with_decoded(rows: DataFrame, **values: Column) -> DataFrame:
     The optimizer copies a plain projection into every later filter on it, but it pushes no filter through a generator.
     """
     packed = rows.withColumn("decoded", F.struct(*(value.alias(name) for name, value in values.items())))
-    return packed.select(*rows.columns, F.inline(F.array("decoded")))
+    return packed.selectExpr("* EXCEPT (decoded)", "inline(array(decoded))")
 
 
 def quarantine(decoded: DataFrame, details: list[str], table: str, load: str) -> None:

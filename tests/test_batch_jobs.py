@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from rimecast.plans import history, ingest, prediction
-from rimecast.sources.history_csv import read_csv_histories
+from rimecast.sources.history_csv import read_csv_histories, read_numbered_lines, write_csv_histories
 from rimecast.sources.outputs import history_table, prediction_table, read_outbox
+from rimecast.sources.tables import read_table
 from tests.fleet import CATALOGS, sensor_pull, weather_pull
-from tests.support import DAY, NAN, day, rows_of, utc, write_tables
+from tests.support import DAY, HOUR, NAN, assert_same_rows, day, rows_of, stated_result, utc, write_tables
 
 MONDAY = day("2025-01-13")
 TUESDAY = MONDAY + DAY
@@ -140,3 +141,14 @@ def test_an_export_replaces_the_last_and_survives_the_way_back(spark, data, out,
     assert file.read_text().startswith("datetime,humid_int\n2025-10-26 00:00:00+02:00,0.0\n")
     assert rows_of(lines, "line_no", "reading") == [(step + 1, step / 7) for step in range(300)]
     assert rows_of(read_csv_histories(spark, f"{out}/csv_export"), "site_id", "sensor", "ts", "reading") == readings
+
+
+def test_an_oversized_series_is_exported_in_headed_parts_with_the_same_lines(spark, out, tmp_path):
+    hours = [*range(100), *range(140, 160)]
+    readings = [(1, "boiler", EARLIER, 1.0), *((2, "humidity", EARLIER + hour * HOUR, hour / 3) for hour in hours)]
+    data = write_tables(tmp_path / "in", **CATALOGS, readings=readings)
+    write_csv_histories(history.stored_readings(spark, data), read_table(spark, data, "sensors"), out, 10)
+    texts = [file.read_text() for file in Path(out, "site_id=2").rglob("*.csv")]
+    assert len(texts) == 12
+    assert all(text.startswith("datetime,humid_int\n") for text in texts)
+    assert_same_rows(read_numbered_lines(spark, out), stated_result("history_csv_export", data))
