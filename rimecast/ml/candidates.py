@@ -22,13 +22,13 @@ from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 
+from rimecast.files import materialize
 from rimecast.ml import newton
 from rimecast.ml.classifiers import Classifier, FourierMap, KernelModel, LinearModel, TreeModel
 from rimecast.ml.examples import Examples, is_training
 from rimecast.ml.training_sets import TrainingSets
 from rimecast.session import side_by_side
 from rimecast.settings import DEFAULTS, Settings
-from rimecast.sources.files import materialize
 
 TREE_CANDIDATES = ("rf", "gb", "xgb")
 CANDIDATES = ("logreg", "svm_rbf", *TREE_CANDIDATES)

@@ -11,11 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rimecast.files import materialize
 from rimecast.functions.sampling import random_split
+from rimecast.keys import SITE_DAY
 from rimecast.operators.features import LABEL, feature_array
-from rimecast.operators.readings import SITE_DAY
 from rimecast.settings import DEFAULTS, Settings
-from rimecast.sources.files import materialize
 
 # At most this many partial sums meet in one task, or are collected.
 _FAN_IN = 32

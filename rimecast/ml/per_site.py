@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rimecast.keys import SITE_DAY
 from rimecast.ml import newton
 from rimecast.ml.classifiers import LinearModel
 from rimecast.ml.examples import as_matrix
 from rimecast.ml.scaling import Scaler, centers_from, counts_and_sums, squared_deviations
 from rimecast.operators.features import LABEL, feature_array
-from rimecast.operators.readings import SITE_DAY
 
 SITE_MODEL_SCHEMA = (
     "site_id bigint, n_rows bigint, n_positive bigint, objective double, feature_day date, p_freezing double, "

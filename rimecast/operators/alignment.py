@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimecast.functions.clock import add_hours, local_day
-from rimecast.operators.lookup import site_clocks, with_site_clock
-from rimecast.operators.readings import INDOOR_MEASURES, SITE, indoor_readings
+from rimecast.keys import SITE, SITE_HOUR
+from rimecast.operators.lookup import join_large, site_clocks, with_site_clock
+from rimecast.operators.readings import INDOOR_MEASURES, indoor_readings
 from rimecast.operators.resample import carried_forward, hours_so_far
 from rimecast.operators.weather import (
     FORECAST_LEAD_HOURS,
@@ -27,7 +28,6 @@ from rimecast.operators.weather import (
 # Each hourly difference, with its indoor and its outdoor measure.
 DIFFERENCES = {"temp_diff_int_ext": ("temp_int", "temp_ext"), "humid_diff_int_ext": ("humid_int", "humid_ext")}
 
-_SITE_HOUR = ["site_id", "hour_ts"]
 _MEASURES = (*WEATHER_MEASURES, *INDOOR_MEASURES.values(), *FORECAST_MEASURES)
 _PARTS = ("count", "sum", "min", "max")
 
@@ -35,17 +35,17 @@ _PARTS = ("count", "sum", "min", "max")
 def align_all_hours(indoor: DataFrame, weather: DataFrame, sites: DataFrame) -> DataFrame:
     """The eight measures for every hour that any input covers."""
     historical = of_known_sites(weather.where("kind = 'historical'"), sites).withColumnRenamed("ts", "hour_ts")
-    hours = historical.join(indoor, _SITE_HOUR, "full").join(weather_of_tomorrow(weather, sites), _SITE_HOUR, "full")
-    return hours.select(*_SITE_HOUR, *_MEASURES)
+    today = join_large(historical, indoor, SITE_HOUR, "full")
+    return join_large(today, weather_of_tomorrow(weather, sites), SITE_HOUR, "full").select(*SITE_HOUR, *_MEASURES)
 
 
 def align_hours(indoor: DataFrame, weather: DataFrame, sites: DataFrame) -> DataFrame:
     """The eight measures and two differences for the hours that have an indoor and an outdoor temperature."""
-    heated = with_site_clock(indoor.where("temp_int IS NOT NULL"), sites, spread_by="hour_ts")
     observed = weather.where(is_observation()).withColumnRenamed("ts", "hour_ts")
-    hours = observed.join(heated, _SITE_HOUR).join(weather_of_tomorrow(weather, sites), _SITE_HOUR, "left")
-    return hours.select(
-        *_SITE_HOUR,
+    measured = with_site_clock(indoor.where("temp_int IS NOT NULL"), sites, spread_by="hour_ts")
+    today = join_large(observed, measured, SITE_HOUR)
+    return join_large(today, weather_of_tomorrow(weather, sites), SITE_HOUR, "left").select(
+        *SITE_HOUR,
         local_day("hour_ts").alias("local_day"),
         *_MEASURES,
         *((F.col(inside) - F.col(outside)).alias(name) for name, (inside, outside) in DIFFERENCES.items()),
@@ -80,6 +80,14 @@ def summarise_aligned_hours(
         .withColumn("repeats", F.expr("if(looks_ahead, greatest(n_tomorrow, 1), 1)"))
         .withColumn("n_rows", F.expr("temp_ext_count * repeats"))
     )
+    return hours.selectExpr(*scope, "hour_ts", "local_day", "n_rows", *_weighted_summaries())
+
+
+def _weighted_summaries() -> list[str]:
+    """Each measure's count, sum, minimum and maximum over an hour's aligned rows.
+
+    Every observation is listed ``repeats`` times, and every row of tomorrow once per observation.
+    """
     parts = {}
     for name in WEATHER_MEASURES:
         parts[name] = (f"{name}_count * repeats", f"{name}_sum * repeats", f"{name}_min", f"{name}_max")
@@ -95,8 +103,7 @@ def summarise_aligned_hours(
             f"{inside} - {outside}_max",
             f"{inside} - {outside}_min",
         )
-    columns = [f"{value} AS {name}_{part}" for name, values in parts.items() for part, value in zip(_PARTS, values)]
-    return hours.selectExpr(*scope, "hour_ts", "local_day", "n_rows", *columns)
+    return [f"{value} AS {name}_{part}" for name, values in parts.items() for part, value in zip(_PARTS, values)]
 
 
 def _summarise_inputs(readings: DataFrame, weather: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimecast.operators.readings import SITE, SITE_DAY
+from rimecast.keys import SITE, SITE_DAY
 
 # Each hourly measure and the prefix of its daily statistics.
 PREFIXES = {

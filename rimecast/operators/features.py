@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimecast.functions.labels import cutoff_label
+from rimecast.keys import SITE
 from rimecast.operators.alignment import summarise_aligned_hours
 from rimecast.operators.daily import STATISTICS, average_name, moving_averages, summarise_days
-from rimecast.operators.readings import SITE
 from rimecast.settings import DEFAULTS, Settings
 
 LABEL = "freezing_on_tomorrow"

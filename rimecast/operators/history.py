@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rimecast.keys import PULL_ORDER, SERIES, SERIES_DAY
+from rimecast.operators.lookup import input_sensors, join_large
 from rimecast.operators.ranking import keep_highest
-from rimecast.operators.readings import SERIES, SERIES_DAY
-from rimecast.sources.pulls import PULL_ORDER
-from rimecast.sources.sensor_pulls import input_sensors
 
 
 def series_days(readings: DataFrame) -> DataFrame:
@@ -75,7 +74,7 @@ def daily_additions(batch: DataFrame, history: DataFrame, first_run_flags: DataF
 def fold_in_pulls(stored: DataFrame, pulled: DataFrame) -> DataFrame:
     """All stored readings, and the pulled ones for the instants that those lack."""
     instant = ["ts", *SERIES]
-    added = pulled.join(stored.select(instant).distinct(), instant, "left_anti")
+    added = join_large(pulled, stored.select(instant).distinct(), instant, "left_anti")
     return stored.unionByName(added, allowMissingColumns=True)
 
 

@@ -1,4 +1,4 @@
-"""Joins of large, skewed tables with the site, sensor and model catalogs."""
+"""Joins of large, skewed tables with each other and with the site, sensor and model catalogs."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rimecast.files import SharedPath
 from rimecast.functions.clock import clock_columns
-from rimecast.sources.files import SharedPath
 
 SALTS = 16
 
@@ -46,6 +46,19 @@ def look_up(
     return dealt.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def join_large(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the readings, by sorting, which spills to disk.
+
+    Sensor data compresses so well that Spark would otherwise take millions of rows for small enough to broadcast.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
+def input_sensors(sensors: DataFrame) -> DataFrame:
+    """The sensor catalog without the entities that predictions are published to."""
+    return sensors.where("sensor_role = 'input'")
+
+
 def site_clocks(sites: DataFrame) -> DataFrame:
     """Each site with the columns that the local time functions need."""
     return sites.select("site_id", *clock_columns())

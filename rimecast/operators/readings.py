@@ -9,11 +9,6 @@ from rimecast.functions.clock import local_day, local_hour
 from rimecast.functions.decode import finite, is_finite
 from rimecast.operators.lookup import with_site_clock
 
-SITE = ("site_id",)
-SITE_DAY = ("site_id", "local_day")
-SERIES = ("site_id", "sensor")
-SERIES_DAY = ("site_id", "sensor", "local_day")
-
 # The sensors that feed the features, and the names of their hourly measures.
 INDOOR_MEASURES = {"temperature": "temp_int", "humidity": "humid_int"}
 

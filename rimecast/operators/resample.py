@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rimecast.functions.clock import add_hours, hours_between
-from rimecast.operators.readings import INDOOR_MEASURES, SERIES, SITE
+from rimecast.keys import SERIES, SITE
+from rimecast.operators.readings import INDOOR_MEASURES
 
 
 def hourly_means(readings: DataFrame) -> DataFrame:

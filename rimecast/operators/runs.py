@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimecast.functions.clock import utc_day
+from rimecast.keys import PULL_ORDER, RUN
 from rimecast.operators.features import LABEL, daily_features
+from rimecast.operators.pulled import good_hours, newest_readings
 from rimecast.operators.ranking import keep_highest
 from rimecast.operators.weather import timed_weather
 from rimecast.settings import DEFAULTS, Settings
-from rimecast.sources.pulls import PULL_ORDER, RUN
-from rimecast.sources.sensor_pulls import newest_readings
-from rimecast.sources.weather_pulls import good_hours
 
 
 def lookback_days(settings: Settings = DEFAULTS) -> tuple[Column, Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimecast.functions.clock import CLOCK, HOUR_MICROS, local_day, local_midnight
-from rimecast.operators.readings import SITE_DAY
+from rimecast.keys import SITE_DAY
 
 _IS_ON = "reading != 0"
 

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from rimecast.functions.clock import add_hours, local_day, local_midnight
 from rimecast.functions.decode import finite
+from rimecast.keys import PULL_ORDER, SITE
 from rimecast.operators.lookup import look_up, site_clocks
 from rimecast.operators.ranking import keep_highest
-from rimecast.operators.readings import SITE
-from rimecast.sources.pulls import PULL_ORDER
 
 # Each weather measure, and its name when it is seen from one day earlier.
 FORECAST_NAMES = {

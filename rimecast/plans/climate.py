@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from rimecast.functions.clock import local_day
 from rimecast.functions.metrics import quantiles
+from rimecast.keys import SERIES, SITE_DAY, SITE_HOUR
 from rimecast.operators.daily import average_name, moving_averages
 from rimecast.operators.features import day_statistics
-from rimecast.operators.lookup import site_clocks
-from rimecast.operators.readings import SERIES, SITE_DAY, indoor_readings
+from rimecast.operators.lookup import join_large, site_clocks
+from rimecast.operators.readings import indoor_readings
 from rimecast.operators.resample import fill_gaps
 from rimecast.operators.switches import daily_runtime
 from rimecast.operators.weather import is_observation
@@ -33,7 +34,7 @@ def indoor_outdoor_trend(spark: SparkSession, data_dir: str, settings: Settings
         .agg(F.count("*").alias("n_rows"), F.sum("temp_ext").alias("outdoor_sum"))
     )
     days = (
-        outdoor.join(indoor, ["site_id", "hour_ts"])
+        join_large(outdoor, indoor, SITE_HOUR)
         .repartition("site_id")
         .join(site_clocks(read_table(spark, data_dir, "sites")), "site_id")
         .groupBy("site_id", local_day("hour_ts").alias("local_day"))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rimecast.keys import RUN
 from rimecast.operators.alignment import align_all_hours, align_hours
 from rimecast.operators.daily import TOTALS, fill_calendar
 from rimecast.operators.features import daily_features, day_statistics
 from rimecast.operators.history import fold_in_pulls
+from rimecast.operators.pulled import newest_readings
 from rimecast.operators.readings import indoor_readings
 from rimecast.operators.resample import fill_gaps, hourly_means, indoor_columns
 from rimecast.operators.runs import run_features, run_readings
@@ -15,8 +17,6 @@ from rimecast.operators.weather import best_weather, timed_weather, weather_of_t
 from rimecast.plans.history import stored_readings
 from rimecast.plans.ingest import landed_sensor_pulls, landed_weather_pulls, stored_and_pulled_weather
 from rimecast.settings import DEFAULTS, Settings
-from rimecast.sources.pulls import RUN
-from rimecast.sources.sensor_pulls import newest_readings
 from rimecast.sources.tables import read_table
 
 

@@ -7,25 +7,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rimecast.files import materialize, output_folder
 from rimecast.functions.clock import utc_day, utc_day_bounds
+from rimecast.keys import RUN
 from rimecast.operators.history import resolve_history
+from rimecast.operators.lookup import input_sensors
+from rimecast.operators.pulled import good_hours, newest_readings
 from rimecast.operators.runs import lookback_days
 from rimecast.operators.weather import WEATHER_MEASURES, best_weather, of_known_sites, weather_candidates
 from rimecast.settings import DEFAULTS, Settings
-from rimecast.sources.files import materialize, output_folder
 from rimecast.sources.outputs import history_table, with_origin
 from rimecast.sources.partitioned import PartitionedTable, week_of
-from rimecast.sources.pulls import RUN
 from rimecast.sources.sensor_pulls import (
     decode_sensor_pulls,
-    input_sensors,
-    newest_readings,
     parse_sensor_pulls,
     quarantine_sensor_pulls,
     state_records,
 )
 from rimecast.sources.tables import read_table, read_tables
-from rimecast.sources.weather_pulls import decode_weather_pulls, good_hours, quarantine_weather_pulls
+from rimecast.sources.weather_pulls import decode_weather_pulls, quarantine_weather_pulls
 
 _MEASURE_SCHEMA = "temp_ext double, humid_ext double, sunshine_duration double"
 _PULLED_WEATHER_SCHEMA = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimecast.functions.labels import cutoff_label, season_label
-from rimecast.operators.readings import SITE_DAY
+from rimecast.keys import SITE_DAY
 from rimecast.operators.switches import closing_states
 from rimecast.plans.history import stored_readings
 from rimecast.settings import DEFAULTS, Settings

@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rimecast.files import materialize, output_folder
+from rimecast.keys import SITE_DAY
 from rimecast.ml.store import load_model
 from rimecast.operators.features import LABEL, feature_names
 from rimecast.operators.messages import service_messages
-from rimecast.operators.readings import SITE_DAY
 from rimecast.operators.runs import run_features
 from rimecast.operators.scoring import run_predictions, score_with_site_models
 from rimecast.plans.features import feature_table_build
@@ -18,7 +19,6 @@ from rimecast.plans.history import append_pulled_days
 from rimecast.plans.ingest import landed_sensor_pulls, landed_weather_pulls
 from rimecast.session import side_by_side
 from rimecast.settings import DEFAULTS, Settings
-from rimecast.sources.files import materialize, output_folder
 from rimecast.sources.outputs import open_history, prediction_table, read_outbox, write_outbox
 from rimecast.sources.sensor_pulls import quarantine_sensor_pulls
 from rimecast.sources.tables import read_table, read_tables, write_table

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rimecast.files import materialize
 from rimecast.functions.clock import day_length, local_day, utc_day
 from rimecast.functions.metrics import quantiles
+from rimecast.keys import RUN, SITE_DAY
 from rimecast.ml.scaling import MIN_SPREAD
 from rimecast.operators.features import LABEL, feature_array, feature_at, feature_names
 from rimecast.operators.lookup import with_site_clock
-from rimecast.operators.readings import SITE_DAY, measured_readings
+from rimecast.operators.readings import measured_readings
 from rimecast.operators.resample import fill_gaps, long_gaps
 from rimecast.operators.runs import run_features
 from rimecast.operators.weather import WEATHER_MEASURES, is_observation
@@ -25,8 +27,6 @@ from rimecast.plans.features import (
 )
 from rimecast.plans.ingest import landed_runs, landed_sensor_pulls, landed_weather_pulls
 from rimecast.settings import DEFAULTS, Settings
-from rimecast.sources.files import materialize
-from rimecast.sources.pulls import RUN
 from rimecast.sources.tables import read_table, read_tables, small_table
 
 # Sketches with 2 ** 14 buckets have a standard error of 0.8%.

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rimecast.files import materialize
 from rimecast.operators.ranking import keep_highest
-from rimecast.sources.files import materialize
 from rimecast.sources.tables import read_table
 from rimecast.sources.training_records import record_summaries, recorded_fold_scores, recorded_importances
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rimecast.files import output_folder
 from rimecast.functions.sampling import random_split
+from rimecast.keys import SITE_DAY
 from rimecast.ml.candidates import fit_logistic, fit_on_training_rows
 from rimecast.ml.examples import Examples, is_training
 from rimecast.ml.per_site import fit_site_models
@@ -13,13 +15,11 @@ from rimecast.ml.selection import train_best_model
 from rimecast.ml.store import load_model, save_model, training_record
 from rimecast.ml.training_sets import TrainingSets
 from rimecast.operators.features import LABEL, training_features
-from rimecast.operators.readings import SITE_DAY
 from rimecast.plans.features import feature_table_build
 from rimecast.plans.ingest import landed_sensor_pulls, landed_weather_pulls
 from rimecast.plans.labels import switch_labels
 from rimecast.plans.prediction import predict_runs
 from rimecast.settings import DEFAULTS, Settings
-from rimecast.sources.files import output_folder
 from rimecast.sources.outputs import PREDICTION_SCHEMA
 from rimecast.sources.partitioned import replacing_all
 from rimecast.sources.tables import small_table, write_table

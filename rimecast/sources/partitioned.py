@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rimecast.sources.files import SharedPath, cached
+from rimecast.files import SharedPath, cached
 
 SITE_BUCKETS = 16
 
@@ -137,7 +137,9 @@ class PartitionedTable:
 
     def _publish(self, rows: DataFrame, action: str, change_id: str) -> None:
         if action == "append":
-            self._writer(rows).mode("append").parquet(self.path)
+            # A commit takes in all finished tasks of its attempt, which must not include those of a killed process.
+            attempt = uuid.uuid4().int % 2**31
+            self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(self.path)
             mark_written(self.spark, self.path)
         else:
             self.replace_partitions(rows)

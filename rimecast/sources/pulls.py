@@ -6,11 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimecast.functions.decode import complete_json
-
-RUN = ("site_id", "run_date")
-
-# Of two pulls, the one that is higher in these columns is the newer.
-PULL_ORDER = ("fetched_at", "pull_id")
+from rimecast.keys import RUN
 
 
 def succeeded() -> Column:

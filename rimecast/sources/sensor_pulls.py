@@ -7,18 +7,12 @@ from pyspark.sql import functions as F
 
 from rimecast.functions.clock import local_day, local_hour
 from rimecast.functions.decode import decimal_number, iso_instant, switch_state
-from rimecast.operators.lookup import look_up, site_clocks
-from rimecast.operators.ranking import keep_highest
-from rimecast.sources.pulls import PULL_ORDER, parse_once, quarantine, succeeded, with_decoded
+from rimecast.operators.lookup import input_sensors, look_up, site_clocks
+from rimecast.sources.pulls import parse_once, quarantine, succeeded, with_decoded
 
 _RESPONSE = "array<array<struct<entity_id string, state string, last_changed string, last_updated string>>>"
 
 
-def input_sensors(sensors: DataFrame) -> DataFrame:
-    """The catalog without the entities that predictions are published to."""
-    return sensors.where("sensor_role = 'input'")
-
-
 def parse_sensor_pulls(payloads: DataFrame) -> DataFrame:
     """One row per pull, with its ``status`` (failed, malformed, empty or ok) and the ``records`` of its first list."""
     lists_of_objects = F.forall("body", lambda inner: inner.isNotNull() & F.forall(inner, lambda it: it.isNotNull()))
@@ -68,14 +62,6 @@ def decode_sensor_pulls(payloads: DataFrame, sites: DataFrame, sensors: DataFram
     )
 
 
-def newest_readings(decoded: DataFrame, scope: tuple[str, ...] = ("site_id",)) -> DataFrame:
-    """One good reading per sensor and instant within a scope: from the newest pull, and there the last record."""
-    readings = decoded.where("outcome = 'ok'").select(
-        *scope, "sensor", "ts", "local_day", "hour_ts", "reading", *PULL_ORDER, "record_no"
-    )
-    return keep_highest(readings, ["ts", *scope, "sensor"], [*PULL_ORDER, "record_no"]).drop("record_no")
-
-
 def quarantine_sensor_pulls(decoded: DataFrame, folder: str, load: str = "all") -> None:
     """Write the unusable responses and records of ``decode_sensor_pulls``, each with its reason and raw fields."""
     quarantine(decoded, ["record_no", "sensor", "raw.*"], f"{folder}/quarantine/sensor_pulls", load)

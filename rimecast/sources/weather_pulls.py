@@ -58,11 +58,6 @@ def decode_weather_pulls(payloads: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def good_hours(decoded: DataFrame) -> DataFrame:
-    """The rows of ``decode_weather_pulls`` that are hours with an instant."""
-    return decoded.where("outcome = 'ok'").drop("status", "outcome", "raw_time")
-
-
 def quarantine_weather_pulls(decoded: DataFrame, folder: str, load: str = "all") -> None:
     """Write the unusable responses and hours of ``decode_weather_pulls``, each with its reason."""
     quarantine(decoded, ["kind", "hour_no", "raw_time"], f"{folder}/quarantine/weather_pulls", load)

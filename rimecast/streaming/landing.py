@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rimecast.sources.files import SharedPath
+from rimecast.files import SharedPath
 from rimecast.sources.partitioned import is_written, mark_written
 from rimecast.sources.tables import SCHEMAS, read_table, table_path
 

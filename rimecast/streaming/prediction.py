@@ -7,15 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rimecast.files import cached, output_folder
+from rimecast.keys import RUN, SITE
 from rimecast.operators.messages import service_messages
 from rimecast.operators.ranking import keep_highest
-from rimecast.operators.readings import SITE
 from rimecast.plans.prediction import predict_runs
 from rimecast.settings import DEFAULTS, Settings
-from rimecast.sources.files import cached, output_folder
 from rimecast.sources.outputs import PREDICTION_SCHEMA
 from rimecast.sources.partitioned import PartitionedTable, is_written, mark_written, site_bucket, week_of
-from rimecast.sources.pulls import RUN
 from rimecast.sources.sensor_pulls import decode_sensor_pulls
 from rimecast.sources.tables import SCHEMAS, read_table, read_tables
 from rimecast.sources.weather_pulls import decode_weather_pulls

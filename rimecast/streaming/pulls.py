@@ -7,18 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rimecast.files import cached, output_folder
 from rimecast.functions.clock import utc_day
+from rimecast.keys import PULL_ORDER, SERIES_DAY
 from rimecast.operators.history import resolve_history
+from rimecast.operators.pulled import good_hours, newest_readings
 from rimecast.operators.ranking import keep_highest
-from rimecast.operators.readings import SERIES_DAY
 from rimecast.operators.weather import WEATHER_MEASURES
-from rimecast.sources.files import cached, output_folder
 from rimecast.sources.outputs import history_table, open_history, with_origin
 from rimecast.sources.partitioned import PartitionedTable, week_of
-from rimecast.sources.pulls import PULL_ORDER
-from rimecast.sources.sensor_pulls import decode_sensor_pulls, newest_readings, quarantine_sensor_pulls
+from rimecast.sources.sensor_pulls import decode_sensor_pulls, quarantine_sensor_pulls
 from rimecast.sources.tables import read_table, read_tables
-from rimecast.sources.weather_pulls import decode_weather_pulls, good_hours, quarantine_weather_pulls
+from rimecast.sources.weather_pulls import decode_weather_pulls, quarantine_weather_pulls
 from rimecast.streaming.landing import BATCHES, catch_up, read_stream
 
 _WEATHER_HOUR = ("ts", "site_id", "kind", "week")

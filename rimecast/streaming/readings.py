@@ -12,21 +12,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rimecast.files import cached, output_folder
 from rimecast.functions.clock import CLOCK, hours_between, local_day, local_hour, utc_day
+from rimecast.keys import SERIES, SITE_DAY
 from rimecast.operators.lookup import with_site_clock
 from rimecast.operators.ranking import keep_highest
-from rimecast.operators.readings import (
-    INDOOR_MEASURES,
-    SERIES,
-    SITE_DAY,
-    indoor_readings,
-    measured_readings,
-    usable_readings,
-)
+from rimecast.operators.readings import INDOOR_MEASURES, indoor_readings, measured_readings, usable_readings
 from rimecast.operators.resample import fill_gaps
 from rimecast.operators.weather import is_observation, timed_weather
 from rimecast.settings import DEFAULTS, Settings
-from rimecast.sources.files import cached, output_folder
 from rimecast.sources.partitioned import PartitionedTable, site_bucket, week_of
 from rimecast.sources.tables import read_table
 from rimecast.streaming.landing import BATCHES, catch_up, read_stream

@@ -81,3 +81,12 @@ def test_an_overwrite_drops_old_partitions_whatever_the_session_prefers(table, s
     table.overwrite(rows(table, ("a", 1, 1)))
     table.overwrite(rows(table, ("b", 1, 2)))
     assert rows_of(table.read()) == [("b", 1, 2)]
+
+
+def test_an_append_ignores_task_output_that_a_killed_process_left_behind(table):
+    table.overwrite(rows(table, ("a", 1, 1)))
+    left_behind = Path(table.path, "_temporary", "0", "task_0_0000_m_000000", "part=1")
+    left_behind.mkdir(parents=True)
+    (left_behind / "stale.parquet").write_bytes(files(table, 1).pop().read_bytes())
+    table.append(lambda: rows(table, ("b", 1, 1)))
+    assert rows_of(table.read()) == [("a", 1, 1), ("b", 1, 1)]
