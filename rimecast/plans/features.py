@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rimecast.keys import RUN
+from rimecast.keys import RUN, SITE_DAY
 from rimecast.operators.alignment import align_all_hours, align_hours
 from rimecast.operators.daily import TOTALS, fill_calendar
-from rimecast.operators.features import daily_features, day_statistics
+from rimecast.operators.features import LABEL, daily_features, day_statistics, feature_names
 from rimecast.operators.history import fold_in_pulls
 from rimecast.operators.pulled import newest_readings
 from rimecast.operators.readings import indoor_readings
@@ -65,6 +65,13 @@ def feature_table_build(spark: SparkSession, data_dir: str, settings: Settings =
     return daily_features(stored_readings(spark, data_dir), stored_weather(spark, data_dir), sites, settings)
 
 
+def stored_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The feature table that the settings name, or else that of the stored history, built afresh."""
+    if settings.feature_table is None:
+        return feature_table_build(spark, data_dir, settings)
+    return spark.read.parquet(settings.feature_table).select(*SITE_DAY, LABEL, *feature_names(settings))
+
+
 def features_with_pulls(
     spark: SparkSession, data_dir: str, sensor_pulls: DataFrame, weather_pulls: DataFrame, settings: Settings
 ) -> DataFrame:

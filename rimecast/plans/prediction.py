@@ -14,7 +14,7 @@ from rimecast.operators.features import LABEL, feature_names
 from rimecast.operators.messages import service_messages
 from rimecast.operators.runs import run_features
 from rimecast.operators.scoring import run_predictions, score_with_site_models
-from rimecast.plans.features import feature_table_build
+from rimecast.plans.features import stored_features
 from rimecast.plans.history import append_pulled_days
 from rimecast.plans.ingest import landed_sensor_pulls, landed_weather_pulls
 from rimecast.session import side_by_side
@@ -108,7 +108,7 @@ def prediction_publish(
 
 def score_stored_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every row of the feature table, scored by its site's saved model."""
-    scored = _score(spark, data_dir, feature_table_build(spark, data_dir, settings), settings)
+    scored = _score(spark, data_dir, stored_features(spark, data_dir, settings), settings)
     return scored.select(
         *SITE_DAY, "model_id", F.col(LABEL).alias("label"), "margin", "prediction", "p_freezing", "confidence"
     )

@@ -18,13 +18,7 @@ from rimecast.operators.readings import measured_readings
 from rimecast.operators.resample import fill_gaps, long_gaps
 from rimecast.operators.runs import run_features
 from rimecast.operators.weather import WEATHER_MEASURES, is_observation
-from rimecast.plans.features import (
-    feature_table_build,
-    features_with_pulls,
-    indoor_means,
-    run_feature_rows,
-    stored_weather,
-)
+from rimecast.plans.features import features_with_pulls, indoor_means, run_feature_rows, stored_features, stored_weather
 from rimecast.plans.ingest import landed_runs, landed_sensor_pulls, landed_weather_pulls
 from rimecast.settings import DEFAULTS, Settings
 from rimecast.sources.tables import read_table, read_tables, small_table
@@ -139,7 +133,7 @@ def _for_every_feature(by_position: DataFrame, names: Sequence[str], counts: Seq
 def feature_label_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per feature, its missing values, range and spread, and its relation to the label."""
     names = feature_names(settings)
-    values = feature_table_build(spark, data_dir, settings).select(
+    values = stored_features(spark, data_dir, settings).select(
         F.col(LABEL).alias("label"), F.posexplode(feature_array(names)).alias("position", "value")
     )
     label_deviation = "stddev_pop(if(value IS NULL, NULL, label))"
@@ -164,7 +158,7 @@ def feature_quantiles(spark: SparkSession, data_dir: str, settings: Settings = D
     counts = feature_array([f"count({name})" for name in names])
     quartiles = F.array(*(quantiles(name, (0.25, 0.5, 0.75)) for name in names))
     return (
-        feature_table_build(spark, data_dir, settings)
+        stored_features(spark, data_dir, settings)
         .groupBy(F.col(LABEL).alias("label"))
         .agg(counts.alias("counts"), quartiles.alias("quartiles"))
         .select("*", F.posexplode("counts").alias("position", "n_values"))

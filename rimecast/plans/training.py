@@ -15,7 +15,7 @@ from rimecast.ml.selection import train_best_model
 from rimecast.ml.store import load_model, save_model, training_record
 from rimecast.ml.training_sets import TrainingSets
 from rimecast.operators.features import LABEL, training_features
-from rimecast.plans.features import feature_table_build
+from rimecast.plans.features import stored_features
 from rimecast.plans.ingest import landed_sensor_pulls, landed_weather_pulls
 from rimecast.plans.labels import switch_labels
 from rimecast.plans.prediction import predict_runs
@@ -34,7 +34,7 @@ _COMPARISON = (
 
 def stored_examples(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Examples:
     """The feature table of the stored history, ready for training."""
-    return Examples.of(feature_table_build(spark, data_dir, settings), training_features(settings), settings)
+    return Examples.of(stored_features(spark, data_dir, settings), training_features(settings), settings)
 
 
 def train_test_split(
@@ -43,7 +43,7 @@ def train_test_split(
     """Split the feature rows at random but repeatably, and write both sets to ``examples``, by ``split``."""
     path = f"{output_folder(spark, output_dir)}/examples"
     split = random_split(SITE_DAY, settings.test_share, settings.seed)
-    rows = feature_table_build(spark, data_dir, settings).withColumnRenamed(LABEL, "label").withColumn("split", split)
+    rows = stored_features(spark, data_dir, settings).withColumnRenamed(LABEL, "label").withColumn("split", split)
     replacing_all(rows.write.partitionBy("split")).parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*_EXAMPLE)
 
@@ -87,7 +87,7 @@ def fit_subsampled_boosting(spark: SparkSession, data_dir: str, settings: Settin
 
 def fit_switch_label(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train the logistic model on what the freezing switch did the next day, instead of on the calendar label."""
-    table = feature_table_build(spark, data_dir, settings).join(switch_labels(spark, data_dir), list(SITE_DAY))
+    table = stored_features(spark, data_dir, settings).join(switch_labels(spark, data_dir), list(SITE_DAY))
     examples = Examples.of(table, training_features(settings), settings, label="switch_tomorrow")
     return _fit_and_score("logreg", examples, settings)
 
@@ -111,7 +111,7 @@ def per_site_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit one logistic model per site that has both labels, write them to ``site_models``, and summarise them."""
-    models = fit_site_models(feature_table_build(spark, data_dir, settings), training_features(settings))
+    models = fit_site_models(stored_features(spark, data_dir, settings), training_features(settings))
     return write_table(models, f"{output_folder(spark, output_dir)}/site_models").drop("intercept", "terms")
 
 

@@ -16,6 +16,8 @@ class Settings:
     lookback_days: int = 8
     fill_limit_hours: int = 2
     average_windows: tuple[int, ...] = (3, 5, 7)
+    # A written result of feature_table_build, which jobs then read instead of going through the raw history again.
+    feature_table: str | None = None
 
     # The cutoff label is 1 up to the first date and from the second.
     freezing_until: date = date(2025, 4, 1)

@@ -4,8 +4,8 @@ import pytest
 
 from rimecast import Settings
 from rimecast.operators.features import LABEL, feature_names
-from rimecast.plans import features
-from tests.support import HOUR, day, query, rows_of, site, utc, write_tables
+from rimecast.plans import features, quality
+from tests.support import HOUR, assert_same_rows, day, query, rows_of, site, stated_result, utc, write_tables
 
 
 def test_gaps_are_filled_with_the_hourly_mean_for_two_hours(spark, tmp_path):
@@ -66,3 +66,10 @@ def test_fill_limit_and_windows_are_settings(spark, tmp_path, fill_limit, mean):
     table = features.feature_table_build(spark, data, settings)
     assert set(table.columns) == {"site_id", "local_day", LABEL, *feature_names(settings)}
     assert rows_of(table.select("internal_temp_mean_MA2")) == [(mean,)]
+
+
+def test_a_written_feature_table_spares_the_raw_history(spark, awkward_dir, tmp_path):
+    features.feature_table_build(spark, awkward_dir).write.parquet(f"{tmp_path}/features")
+    settings = Settings(feature_table=f"{tmp_path}/features")
+    profile = quality.feature_label_profile(spark, write_tables(tmp_path / "empty"), settings)
+    assert_same_rows(profile, stated_result("feature_label_profile", awkward_dir))

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rimecast.jobs import JOBS
@@ -7,8 +9,17 @@ from rimecast.statements import has_statement
 from tests.support import assert_same_rows, stated_result
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, awkward_dir):
+    """The selected jobs, started a few at a time: on tables this small, each spends most of its time planning."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda job: job(spark, awkward_dir).toArrow(), JOBS[name]) for name in reversed(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
-def test_job_matches_its_statement(spark, awkward_dir, name):
+def test_job_matches_its_statement(running, awkward_dir, name):
     expected = stated_result(name, awkward_dir)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, awkward_dir), expected)
+    assert_same_rows(running[name].result(), expected)
