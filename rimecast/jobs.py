@@ -29,6 +29,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         ingest.sensor_state_decode,
         ingest.sensor_pull_audit,
         ingest.sensor_request_plan,
+        ingest.weather_request_plan,
         ingest.sensor_ingest,
         ingest.weather_ingest,
         ingest.weather_pull_audit,
@@ -87,6 +88,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         training.fit_switch_label,
         training.logistic_coefficients,
         training.per_site_models,
+        training.per_site_predictions,
         training.model_save_reload,
         training.retrain_and_predict,
         training.fit_random_forest,

@@ -16,10 +16,11 @@ from pyspark.sql.types import StructType
 
 from rimecast.keys import SITE_DAY
 from rimecast.ml import newton
-from rimecast.ml.classifiers import LinearModel
+from rimecast.ml.classifiers import LinearModel, with_logistic_scores
 from rimecast.ml.examples import as_matrix
 from rimecast.ml.scaling import Scaler, centers_from, counts_and_sums, squared_deviations
 from rimecast.operators.features import LABEL, feature_array
+from rimecast.operators.scoring import linear_margin
 
 SITE_MODEL_SCHEMA = (
     "site_id bigint, n_rows bigint, n_positive bigint, objective double, feature_day date, p_freezing double, "
@@ -58,3 +59,11 @@ def fit_site_models(table: DataFrame, features: Sequence[str]) -> DataFrame:
     packed = table.select(*SITE_DAY, LABEL, feature_array(features).alias("values"))
     with_both = packed.withColumn("both", F.min(LABEL).over(site) != F.max(LABEL).over(site)).where(F.col("both"))
     return with_both.groupBy("site_id").applyInArrow(fit_site, SITE_MODEL_SCHEMA)
+
+
+def score_with_own_models(rows: DataFrame, site_models: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Score feature rows with their sites' models. There are as many models as sites, so they are joined by site."""
+    packed = rows.withColumn("values", feature_array(features)).drop(*features)
+    with_model = packed.join(site_models.select("site_id", "intercept", "terms"), "site_id")
+    scored = with_logistic_scores(with_model, linear_margin("values", "terms", F.col("intercept")))
+    return scored.drop("values", "intercept", "terms")

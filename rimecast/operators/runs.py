@@ -19,6 +19,13 @@ def lookback_days(settings: Settings = DEFAULTS) -> tuple[Column, Column]:
     return F.date_sub("run_date", settings.lookback_days), F.date_sub("run_date", 1)
 
 
+def requested_weather_days(settings: Settings = DEFAULTS) -> tuple[Column, Column]:
+    """The first and last local day for which a run wants weather of the row's ``kind``."""
+    target_date = F.when(F.col("kind") == "forecast", F.col("run_date"))
+    first_day, last_day = lookback_days(settings)
+    return target_date.otherwise(first_day), target_date.otherwise(last_day)
+
+
 def run_readings(decoded_sensor_pulls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each run's readings on the UTC days that it looks back on, one per sensor and instant."""
     return newest_readings(decoded_sensor_pulls.where(utc_day("ts").between(*lookback_days(settings))), RUN)
@@ -29,10 +36,7 @@ def run_weather(decoded_weather_pulls: DataFrame, settings: Settings = DEFAULTS)
 
     Every instant comes from the newest pull that has it. Both rows stay where a pull lists the hour that spring skips.
     """
-    day = F.col("local_day")
-    asked_for = F.when(F.col("kind") == "forecast", day == F.col("run_date")).otherwise(
-        day.between(*lookback_days(settings))
-    )
+    asked_for = F.col("local_day").between(*requested_weather_days(settings))
     hours = timed_weather(good_hours(decoded_weather_pulls)).where(asked_for)
     return keep_highest(hours, ["ts", *RUN, "kind"], PULL_ORDER, with_ties=True)
 

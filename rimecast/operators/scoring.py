@@ -33,7 +33,7 @@ def models_with_terms(saved_models: DataFrame, model_weights: DataFrame, feature
     return saved_models.join(by_name, "model_id", "left").withColumn("terms", terms).drop("by_name")
 
 
-def score_with_site_models(
+def score_with_saved_models(
     rows: DataFrame, sites: DataFrame, saved_models: DataFrame, model_weights: DataFrame, features: Sequence[str]
 ) -> DataFrame:
     """Replace the feature columns by ``model_id``, ``margin``, ``prediction``, ``p_freezing`` and ``confidence``.

@@ -13,7 +13,7 @@ from rimecast.keys import RUN
 from rimecast.operators.history import resolve_history
 from rimecast.operators.lookup import input_sensors
 from rimecast.operators.pulled import good_hours, newest_readings
-from rimecast.operators.runs import lookback_days
+from rimecast.operators.runs import lookback_days, requested_weather_days
 from rimecast.operators.weather import WEATHER_MEASURES, best_weather, of_known_sites, weather_candidates
 from rimecast.settings import DEFAULTS, Settings
 from rimecast.sources.outputs import history_table, with_origin
@@ -25,7 +25,7 @@ from rimecast.sources.sensor_pulls import (
     state_records,
 )
 from rimecast.sources.tables import read_table, read_tables
-from rimecast.sources.weather_pulls import decode_weather_pulls, quarantine_weather_pulls
+from rimecast.sources.weather_pulls import decode_weather_pulls, parse_weather_pulls, quarantine_weather_pulls
 
 _MEASURE_SCHEMA = "temp_ext double, humid_ext double, sunshine_duration double"
 _PULLED_WEATHER_SCHEMA = (
@@ -95,23 +95,38 @@ def sensor_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("n_rejected", F.expr("n_records - n_unrouted - n_decoded"))
 
 
-def sensor_request_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The hub requests that each landed run needs, with their time bounds and whether they must be sent again.
+def _with_attempts(requests: DataFrame, parsed_pulls: DataFrame, subject: str) -> DataFrame:
+    """Add how often each request was answered, and whether it is open. Any well-formed answer settles it."""
+    answers = parsed_pulls.groupBy(*RUN, subject).agg(
+        F.count("*").alias("n_attempts"), F.expr("NOT bool_or(status IN ('ok', 'empty')) AS must_retry")
+    )
+    return requests.join(answers, [*RUN, subject], "left").fillna({"n_attempts": 0, "must_retry": True})
 
-    A request is settled by any well-formed answer, even an empty one. This is the work list of a fetcher.
-    """
+
+def sensor_request_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """A fetcher's work list: the hub requests of each landed run, their UTC bounds, and which must be sent again."""
     payloads, sensors = read_tables(spark, data_dir, "sensor_payloads", "sensors")
-    answers = (
-        parse_sensor_pulls(payloads)
-        .groupBy(*RUN, F.col("requested_entity").alias("entity_id"))
-        .agg(F.count("*").alias("n_attempts"), F.expr("bool_and(status IN ('failed', 'malformed')) AS must_retry"))
-    )
-    entities = input_sensors(sensors).select("site_id", "entity_id").distinct()
-    requests = landed_runs(spark, data_dir).join(entities, "site_id").join(answers, [*RUN, "entity_id"], "left")
+    entities = input_sensors(sensors).selectExpr("site_id", "entity_id AS requested_entity").distinct()
     start_time, end_time = utc_day_bounds(*lookback_days(settings))
-    return requests.select(
-        *RUN, "entity_id", start_time.alias("start_time"), end_time.alias("end_time"), "n_attempts", "must_retry"
-    ).fillna({"n_attempts": 0, "must_retry": True})
+    requests = (
+        landed_runs(spark, data_dir)
+        .join(entities, "site_id")
+        .select(*RUN, "requested_entity", start_time.alias("start_time"), end_time.alias("end_time"))
+    )
+    return _with_attempts(requests, parse_sensor_pulls(payloads), "requested_entity")
+
+
+def weather_request_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """A fetcher's work list: the weather requests of each landed run, their place and days, and which are open."""
+    payloads, sites = read_tables(spark, data_dir, "weather_payloads", "sites")
+    start_date, end_date = requested_weather_days(settings)
+    requests = (
+        landed_runs(spark, data_dir)
+        .join(sites, "site_id")
+        .withColumn("kind", F.explode(F.lit(["historical", "forecast"])))
+        .select(*RUN, "kind", "latitude", "longitude", "tz", start_date.alias("start_date"), end_date.alias("end_date"))
+    )
+    return _with_attempts(requests, parse_weather_pulls(payloads), "kind")
 
 
 def sensor_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from rimecast.ml.store import load_model
 from rimecast.operators.features import LABEL, feature_names
 from rimecast.operators.messages import service_messages
 from rimecast.operators.runs import run_features
-from rimecast.operators.scoring import run_predictions, score_with_site_models
+from rimecast.operators.scoring import run_predictions, score_with_saved_models
 from rimecast.plans.features import stored_features
 from rimecast.plans.history import append_pulled_days
 from rimecast.plans.ingest import landed_sensor_pulls, landed_weather_pulls
@@ -27,7 +27,7 @@ from rimecast.sources.weather_pulls import quarantine_weather_pulls
 
 def _score(spark: SparkSession, data_dir: str, rows: DataFrame, settings: Settings) -> DataFrame:
     catalogs = read_tables(spark, data_dir, "sites", "saved_models", "model_weights")
-    return score_with_site_models(rows, *catalogs, feature_names(settings))
+    return score_with_saved_models(rows, *catalogs, feature_names(settings))
 
 
 def predict_runs(

@@ -10,12 +10,13 @@ from rimecast.functions.sampling import random_split
 from rimecast.keys import SITE_DAY
 from rimecast.ml.candidates import fit_logistic, fit_on_training_rows
 from rimecast.ml.examples import Examples, is_training
-from rimecast.ml.per_site import fit_site_models
+from rimecast.ml.per_site import fit_site_models, score_with_own_models
 from rimecast.ml.selection import train_best_model
 from rimecast.ml.store import load_model, save_model, training_record
 from rimecast.ml.training_sets import TrainingSets
 from rimecast.operators.features import LABEL, training_features
-from rimecast.plans.features import stored_features
+from rimecast.operators.scoring import run_predictions
+from rimecast.plans.features import run_feature_rows, stored_features
 from rimecast.plans.ingest import landed_sensor_pulls, landed_weather_pulls
 from rimecast.plans.labels import switch_labels
 from rimecast.plans.prediction import predict_runs
@@ -107,12 +108,29 @@ def logistic_coefficients(
     return write_table(small_table(spark, rows, _WEIGHTS), f"{output_folder(spark, output_dir)}/coefficients")
 
 
+def _write_site_models(spark: SparkSession, data_dir: str, folder: str, settings: Settings) -> DataFrame:
+    models = fit_site_models(stored_features(spark, data_dir, settings), training_features(settings))
+    return write_table(models, f"{folder}/site_models")
+
+
 def per_site_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit one logistic model per site that has both labels, write them to ``site_models``, and summarise them."""
-    models = fit_site_models(stored_features(spark, data_dir, settings), training_features(settings))
-    return write_table(models, f"{output_folder(spark, output_dir)}/site_models").drop("intercept", "terms")
+    return _write_site_models(spark, data_dir, output_folder(spark, output_dir), settings).drop("intercept", "terms")
+
+
+def per_site_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Predict every landed run with a model of its own site's history alone, as the owner of one house would.
+
+    Writes ``site_models`` and ``site_predictions``. A site whose history lacks one of the labels gets no prediction.
+    """
+    folder = output_folder(spark, output_dir)
+    models = _write_site_models(spark, data_dir, folder, settings)
+    scored = score_with_own_models(run_feature_rows(spark, data_dir, settings), models, training_features(settings))
+    return write_table(run_predictions(scored), f"{folder}/site_predictions")
 
 
 def model_save_reload(

@@ -162,7 +162,8 @@ def stream_sensor_status(
     )
     table = PartitionedTable(spark, f"{folder}/sensor_status", _STATUS_SCHEMA, "bucket", SERIES)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        # The rows are totals, not increments, so a replayed batch does no harm.
         table.merge(batch, partial(_current_status, settings.fill_limit_hours))
 
     catch_up(updates, upsert, folder, "sensor_status", output_mode="update")

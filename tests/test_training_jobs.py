@@ -45,6 +45,11 @@ def table(awkward_dir) -> pd.DataFrame:
     return stated_result("feature_table_build", awkward_dir).to_pandas()
 
 
+@pytest.fixture(scope="module")
+def runs(awkward_dir) -> pd.DataFrame:
+    return stated_result("run_feature_rows", awkward_dir).to_pandas().rename(columns={"run_date": "target_date"})
+
+
 def with_features(result, table: pd.DataFrame) -> pd.DataFrame:
     return result.toArrow().to_pandas().merge(table, on=KEY, validate="one_to_one")
 
@@ -126,13 +131,20 @@ def test_a_reloaded_model_scores_the_same(spark, awkward_dir, table):
     assert set(zip(rows.model_name, rows.n_features)) == {("logreg", 109)}
 
 
-def test_runs_are_predicted_by_the_retrained_model(spark, awkward_dir, table):
-    runs = stated_result("run_feature_rows", awkward_dir).to_pandas().rename(columns={"run_date": "target_date"})
+def test_runs_are_predicted_by_the_retrained_model(spark, awkward_dir, table, runs):
     rows = training.retrain_and_predict(spark, awkward_dir).toArrow().to_pandas().merge(runs, how="outer")
     assert len(rows) == len(runs)
     assert_scored_by(ExactModel(table), rows)
 
 
+def test_runs_are_predicted_by_the_model_of_their_own_site(spark, awkward_dir, table, runs):
+    rows = training.per_site_predictions(spark, awkward_dir).toArrow().to_pandas().merge(runs)
+    with_both_labels = table.groupby("site_id").filter(lambda days: days[LABEL].nunique() == 2)
+    assert len(rows) == runs.site_id.isin(with_both_labels.site_id).sum() > 0
+    for site_id, predicted in rows.groupby("site_id"):
+        assert_scored_by(ExactModel(table[table.site_id == site_id]), predicted)
+
+
 def test_permutation_importances_match_many_plain_shuffles(spark, awkward_dir, table):
     found = evaluation.permutation_importance(spark, awkward_dir).toArrow().to_pandas()
     terms = query(awkward_dir, "FROM model_weights JOIN saved_models USING (model_id)").to_pandas()
