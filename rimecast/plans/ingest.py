@@ -159,7 +159,7 @@ def weather_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     table = PartitionedTable(
         spark, f"{folder}/pulled_weather", _PULLED_WEATHER_SCHEMA, "run_week", ("pull_id", "hour_no")
     )
-    table.append(lambda: hours.join(table.read().select("pull_id").distinct(), "pull_id", "left_anti"))
+    table.append(lambda: hours.join(table.read_partitions_of(hours).select("pull_id").distinct(), "pull_id", "anti"))
     return table.read().drop("run_week")
 
 

@@ -24,15 +24,6 @@ def parse_once(payloads: DataFrame, schema: str) -> DataFrame:
     return pulls.withColumn("body", complete_json(F.when(succeeded(), F.col("payload")), schema)).drop("payload")
 
 
-def with_decoded(rows: DataFrame, **values: Column) -> DataFrame:
-    """Add columns that are costly to compute.
-
-    The optimizer copies a plain projection into every later filter on it, but it pushes no filter through a generator.
-    """
-    packed = rows.withColumn("decoded", F.struct(*(value.alias(name) for name, value in values.items())))
-    return packed.selectExpr("* EXCEPT (decoded)", "inline(array(decoded))")
-
-
 def quarantine(decoded: DataFrame, details: list[str], table: str, load: str) -> None:
     """Write the decoded rows whose ``outcome`` is not ``ok``, with it as their reason, replacing those of ``load``."""
     rejected = decoded.where("outcome != 'ok'").select("pull_id", *RUN, F.col("outcome").alias("reason"), *details)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimecast.functions.clock import local_day, local_hour
-from rimecast.functions.decode import decimal_number, iso_instant, switch_state
+from rimecast.functions.decode import decimal_number, iso_instant, switch_state, with_decoded
 from rimecast.operators.lookup import input_sensors, look_up, site_clocks
-from rimecast.sources.pulls import parse_once, quarantine, succeeded, with_decoded
+from rimecast.sources.pulls import parse_once, quarantine, succeeded
 
 _RESPONSE = "array<array<struct<entity_id string, state string, last_changed string, last_updated string>>>"
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimecast.functions.clock import HOUR_SECONDS, local_day, wall_time_to_instant
-from rimecast.functions.decode import wall_time
+from rimecast.functions.decode import wall_time, with_decoded
 from rimecast.operators.lookup import with_site_clock
-from rimecast.sources.pulls import parse_once, quarantine, succeeded, with_decoded
+from rimecast.sources.pulls import parse_once, quarantine, succeeded
 
 # The parallel lists of a response's "hourly" object, and the types of their items.
 _LISTS = {"time": "string", "temperature_2m": "double", "relative_humidity_2m": "double", "sunshine_duration": "double"}

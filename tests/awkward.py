@@ -71,6 +71,8 @@ _ODD_CSV_TEXTS = [
     f"datetime,x\r\n {_LINE} , +1.5e1 \r\n{_LINE},6,\r\n{_LINE},\n,\n{_LINE}\n{_LINE},nan\n{_LINE},1e999\ndatetime,x\n",
     f"d,x\n{_LINE},7\n{_LINE},7\n2025-10-20 09:15:00,8\n2025-02-30 09:15:00+01:00,9\n",
     f"d,x\n{_LINE},1\r{_LINE},2\n{_LINE[:12]}",
+    f"d,x\n\0\0\0\n{_LINE},12\n\0{_LINE},13\n{_LINE},14\n{_LINE},\0\n{_LINE},15\n{_LINE}\x1f16\n{_LINE},17\x1f\n",
+    f"d,x\n{',' * 30_000}\n{_LINE},18\n",
     "d,x\n2025-10-25 23:30:00.25-03:30,10\n2025-10-25 12:00:00+00:00,\t11\n",
 ]
 _ODD_RECORDS = [

@@ -8,6 +8,10 @@ import pandas as pd
 import pytest
 
 from rimecast import Settings
+from rimecast.ml.candidates import CANDIDATES, fit_candidates
+from rimecast.ml.examples import is_training
+from rimecast.ml.training_sets import TrainingSets
+from rimecast.ml.validation import holdout_metrics
 from rimecast.operators.features import LABEL, training_features
 from rimecast.plans import evaluation, prediction, records, training
 from tests.support import query, rows_of, stated_result, write_tables
@@ -196,3 +200,13 @@ def test_native_importances_are_ranked_shares(spark, awkward_dir):
         ranked = model.sort_values(["importance", "feature"], ascending=[False, True])
         assert ranked.importance.sum() == pytest.approx(1)
         assert list(ranked.importance_rank) == list(range(1, 110))
+
+
+def test_every_candidate_beats_a_temperature_threshold_on_held_out_days(spark, data_root):
+    examples = training.stored_examples(spark, str(data_root / "sf0.01"))
+    held_out = examples.where(~is_training())
+    cold = f"int(values[{FEATURES.index('external_temp_mean')}] < 8)"
+    by_threshold = held_out.rows.selectExpr(f"avg(int({cold} = label))").first()[0]
+    fitted = fit_candidates(CANDIDATES, TrainingSets(examples, [is_training()]), Settings(trees=15))
+    for name, (model,) in fitted.items():
+        assert holdout_metrics(model, held_out).first().accuracy > by_threshold, name
