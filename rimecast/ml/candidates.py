@@ -60,18 +60,19 @@ def fit_kernel_svm(sets: TrainingSets, settings: Settings = DEFAULTS) -> list[Cl
     ]
 
 
-def fit_trees(name: str, sets: TrainingSets, index: int, settings: Settings = DEFAULTS) -> Classifier:
-    """A tree candidate for one of the training sets."""
-    if not sets.has_both_labels(index):
-        return _constant(sets, index)
+def fit_trees(names: Sequence[str], sets: TrainingSets, index: int, settings: Settings = DEFAULTS) -> list[Classifier]:
+    """The named tree candidates for one of the training sets."""
+    if not names or not sets.has_both_labels(index):
+        return [_constant(sets, index) for _ in names]
     scaler, n_rows = sets.scalers[index], sets.n_rows[index]
-    rows = (
+    # Every one of the fits' many jobs ships the lineage of its input, so a short one is worth the write.
+    vectors = materialize(
         sets.examples.rows.where(sets.conditions[index])
         .select(array_to_vector(scaler.scaled()).alias("features"), "label")
         .coalesce(math.ceil(n_rows / _MIN_ROWS_PER_TREE_TASK))
     )
-    # Every one of the fit's many jobs ships the lineage of its input, so a short one is worth the write.
-    return TreeModel(scaler, Pipeline(stages=[_tree_estimator(name, n_rows, settings)]).fit(materialize(rows)))
+    fits = [partial(Pipeline(stages=[_tree_estimator(name, n_rows, settings)]).fit, vectors) for name in names]
+    return [TreeModel(scaler, trees) for trees in side_by_side(vectors.sparkSession, *fits)]
 
 
 def fit_candidates(
@@ -79,20 +80,19 @@ def fit_candidates(
 ) -> dict[str, list[Classifier]]:
     """Each named candidate's model for each training set.
 
-    Boosting is a long chain of short jobs that leaves a cluster mostly idle, so all fits run side by side.
+    Boosting is a long chain of short jobs that leaves a cluster mostly idle, so all tree fits run side by side.
     """
     if unknown := sorted(set(names) - set(CANDIDATES)):
         raise ValueError(f"unknown candidates: {', '.join(unknown)}")
-    spark = sets.examples.rows.sparkSession
-
-    def fit(name: str) -> list[Classifier]:
-        if name == "logreg":
-            return fit_logistic(sets)
-        if name == "svm_rbf":
-            return fit_kernel_svm(sets, settings)
-        return side_by_side(spark, *(partial(fit_trees, name, sets, index, settings) for index in sets.indexes))
-
-    return dict(zip(names, side_by_side(spark, *(partial(fit, name) for name in names))))
+    tree_names = [name for name in names if name in TREE_CANDIDATES]
+    fits = [partial(fit_trees, tree_names, sets, index, settings) for index in sets.indexes]
+    by_set = side_by_side(sets.examples.rows.sparkSession, *fits)
+    models = {name: [grown[position] for grown in by_set] for position, name in enumerate(tree_names)}
+    if "logreg" in names:
+        models["logreg"] = fit_logistic(sets)
+    if "svm_rbf" in names:
+        models["svm_rbf"] = fit_kernel_svm(sets, settings)
+    return {name: models[name] for name in names}
 
 
 def fit_on_training_rows(name: str, examples: Examples, settings: Settings = DEFAULTS) -> Classifier:
