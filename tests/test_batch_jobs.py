@@ -152,3 +152,8 @@ def test_an_oversized_series_is_exported_in_headed_parts_with_the_same_lines(spa
     assert len(texts) == 12
     assert all(text.startswith("datetime,humid_int\n") for text in texts)
     assert_same_rows(read_numbered_lines(spark, out), stated_result("history_csv_export", data))
+
+
+@pytest.mark.parametrize("job", [history.history_csv_export, history.history_csv_backfill, ingest.sensor_ingest])
+def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
+    assert rows_of(job(spark, write_tables(tmp_path))) == []
