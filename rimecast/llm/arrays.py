@@ -66,12 +66,13 @@ def stable_sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return packed, order
 
 
-def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The maximal runs that half-open spans cover, in order. Spans that touch are joined."""
-    starts, ends = np.sort(starts), np.sort(ends)
+def merge_spans(texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, start and end of the maximal runs that half-open spans cover, in order. Touching spans are joined."""
+    starts, ends = np.sort((texts << 32) + starts), np.sort((texts << 32) + ends)
     opens = np.ones(len(starts), bool)
     opens[1:] = starts[1:] > ends[:-1]
-    return starts[opens], ends[np.roll(opens, -1)]
+    texts, starts = np.divmod(starts[opens], 1 << 32)
+    return texts, starts, ends[np.roll(opens, -1)] - (texts << 32)
 
 
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:

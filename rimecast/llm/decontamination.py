@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimecast.llm.arrays import expand, merge_spans, owners, run_offsets, text_chunks
@@ -42,7 +42,8 @@ def find_contamination(
     Items that share an id count as one, and an item without an id hits words but is not listed. Repeated documents
     each get their row. A benchmark above ``bytes_per_pass`` is searched in several passes, with the same result.
     """
-    def cover(state, span):
+
+    def cover(state: Column, span: Column) -> Column:
         fresh = F.greatest(span["end"] - F.greatest(span["start"], state["end"]), F.lit(0))
         return F.struct((state["n"] + fresh).alias("n"), F.greatest(state["end"], span["end"]).alias("end"))
 
@@ -162,12 +163,11 @@ def _span_rows(window: int, items: Broadcast, batches: Iterable[pa.RecordBatch])
         yield pa.record_batch({"doc": chunk["doc"], **found})
 
 
-def _spans_by_text(shard: _Shard, starts: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
-    """The runs that windows cover. The text's number in the high bits keeps runs of adjacent texts apart."""
-    text = shard.text[starts]
-    places = (text << 32) + starts - shard.offsets[text]
-    starts, ends = merge_spans(places, places + length)
-    return zip((starts >> 32).tolist(), (starts & 0xFFFFFFFF).tolist(), (ends & 0xFFFFFFFF).tolist())
+def _spans_by_text(shard: _Shard, positions: np.ndarray, length: int) -> list[list[int]]:
+    """The text, first word and end of each run that windows cover."""
+    text = shard.text[positions]
+    starts = positions - shard.offsets[text]
+    return np.column_stack(merge_spans(text, starts, starts + length)).tolist()
 
 
 def _longest_rows(items: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimecast.llm import decontamination, language, line_dedup, simhash
+from rimecast.files import output_folder
+from rimecast.llm import (
+    decontamination,
+    language,
+    line_dedup,
+    neighbours,
+    ngram_model,
+    pieces,
+    repeats,
+    sharding,
+    simhash,
+    warc,
+)
+from rimecast.llm.frames import stash
 from rimecast.sources.tables import table_path
 
 
@@ -25,6 +38,44 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others found with the largest inner products."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages to a WARC archive in the new sub-folder 'archive', and describe each record as read back."""
+    folder = f"{output_folder(spark, output_dir)}/archive"
+    warc.write_archive(read_corpus_table(spark, data_dir, "pages"), folder)
+    records = stash(warc.read_archive(spark, folder).withColumn("size", F.length("payload")).drop("payload", "url"))
+    responses = records.where("record_type = 'response'").select("record_id", "page_id", "size").distinct()
+    return records.join(stash(responses.toDF("refers_to", "response", "full_size")), "refers_to", "left").select(
+        "page_id",
+        F.coalesce("size", "full_size").cast("long").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        F.col("response").alias("refers_to"),
+    )
+
+
+def hilbert_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write 16 shards clustered by language, source and size to the new sub-folder 'corpus', and list their rows."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    sized = docs.withColumn("size", F.length(content).cast("long") + 1)
+    stored = sharding.write_shards(sized, f"{output_folder(spark, output_dir)}/corpus", ["lang", "source", "size"])
+    return stored.select(
+        "doc_id",
+        "size",
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, by a model that never saw the quarter marked as held out."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
@@ -33,6 +84,26 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document goes with the 200-byte strings that occur twice, and a digest of what is left."""
+    return repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram and a unigram model of all but a held-out tenth."""
+    blocks = ngram_model.tokenize(read_corpus_table(spark, data_dir, "documents"), held_out=_in_fold(0, 10))
+    model = ngram_model.train_ngram_model(blocks)
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    scored = ngram_model.score_documents(blocks, model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat benchmark text, and from which items."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -51,3 +122,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that occurred earlier, and how many lines it lost."""
     rewritten = line_dedup.delete_repeated_runs(read_corpus_table(spark, data_dir, "documents"))
     return rewritten.select("doc_id", "n_lines", F.size("deleted_lines").cast("long").alias("n_removed"), "text")
+
+
+def piece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, their number, and whether they decode to its text."""
+    encoded = pieces.encode_documents(read_corpus_table(spark, data_dir, "documents"), model_path)
+    return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"))
