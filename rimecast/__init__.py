@@ -1,5 +1,12 @@
 """Rimecast: freezing predictions for fleets of buildings, from indoor sensors and outdoor weather, on Spark."""
 
-from rimecast.settings import DEFAULTS, Settings
+import sys
 
-__all__ = ["DEFAULTS", "Settings"]
+from pyspark import cloudpickle
+
+from rimecast.settings import DEFAULTS, Settings, TreeSettings
+
+__all__ = ["DEFAULTS", "Settings", "TreeSettings"]
+
+# Python helpers travel with the tasks that call them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,7 +31,13 @@ class SharedPath:
         return self._files.getFileStatus(self._path).isFile()
 
     def size(self) -> int:
-        return self._files.getFileStatus(self._path).getLen()
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def version(self) -> str:
+        """The size and modification time of a file, which change when it is written again."""
+        status = self._files.getFileStatus(self._path)
+        return f"{status.getLen()} {status.getModificationTime()}"
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -50,6 +58,11 @@ class SharedPath:
             raise OSError(f"could not rename {self._path.toString()} to {target}")
 
 
+def open_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system and the path behind ``SharedPath.uri``, for Python code in a task, which cannot use Spark's."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
     context = spark.sparkContext

@@ -5,8 +5,10 @@ SITE_DAY = ("site_id", "local_day")
 SITE_HOUR = ("site_id", "hour_ts")
 SERIES = ("site_id", "sensor")
 SERIES_DAY = ("site_id", "sensor", "local_day")
+SERIES_INSTANT = ("ts", "site_id", "sensor")
 
 # A run predicts for one site and target date. Each of its requests is a pull.
 RUN = ("site_id", "run_date")
+SITE_TARGET = ("site_id", "target_date")
 # Of two pulls, the one that is higher in these columns is the newer.
 PULL_ORDER = ("fetched_at", "pull_id")

@@ -1,8 +1 @@
 """Training, validating, explaining and saving classifiers."""
-
-from pyspark import cloudpickle
-
-import rimecast
-
-# The numpy helpers travel with the tasks that call them, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(rimecast)

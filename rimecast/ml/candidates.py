@@ -28,9 +28,12 @@ from rimecast.ml.classifiers import Classifier, FourierMap, KernelModel, LinearM
 from rimecast.ml.examples import Examples, is_training
 from rimecast.ml.training_sets import TrainingSets
 from rimecast.session import side_by_side
-from rimecast.settings import DEFAULTS, Settings
+from rimecast.settings import DEFAULTS, TREE_DEFAULTS, Settings, TreeSettings
 
-TREE_CANDIDATES = ("rf", "gb", "xgb")
+# A candidate is given by its name, or a tree candidate by settings of its own.
+Candidate = str | TreeSettings
+
+TREE_CANDIDATES = tuple(TREE_DEFAULTS)
 CANDIDATES = ("logreg", "svm_rbf", *TREE_CANDIDATES)
 
 _KERNEL_COMPONENTS = 256
@@ -60,7 +63,9 @@ def fit_kernel_svm(sets: TrainingSets, settings: Settings = DEFAULTS) -> list[Cl
     ]
 
 
-def fit_trees(names: Sequence[str], sets: TrainingSets, index: int, settings: Settings = DEFAULTS) -> list[Classifier]:
+def fit_trees(
+    names: Sequence[Candidate], sets: TrainingSets, index: int, settings: Settings = DEFAULTS
+) -> list[Classifier]:
     """The named tree candidates for one of the training sets."""
     if not names or not sets.has_both_labels(index):
         return [_constant(sets, index) for _ in names]
@@ -71,20 +76,20 @@ def fit_trees(names: Sequence[str], sets: TrainingSets, index: int, settings: Se
         .select(array_to_vector(scaler.scaled()).alias("features"), "label")
         .coalesce(math.ceil(n_rows / _MIN_ROWS_PER_TREE_TASK))
     )
-    fits = [partial(Pipeline(stages=[_tree_estimator(name, n_rows, settings)]).fit, vectors) for name in names]
+    fits = [partial(Pipeline(stages=[tree_estimator(name, settings)]).fit, vectors) for name in names]
     return [TreeModel(scaler, trees) for trees in side_by_side(vectors.sparkSession, *fits)]
 
 
 def fit_candidates(
-    names: Sequence[str], sets: TrainingSets, settings: Settings = DEFAULTS
-) -> dict[str, list[Classifier]]:
+    names: Sequence[Candidate], sets: TrainingSets, settings: Settings = DEFAULTS
+) -> dict[Candidate, list[Classifier]]:
     """Each named candidate's model for each training set.
 
     Boosting is a long chain of short jobs that leaves a cluster mostly idle, so all tree fits run side by side.
     """
-    if unknown := sorted(set(names) - set(CANDIDATES)):
+    if unknown := sorted(name for name in names if isinstance(name, str) and name not in CANDIDATES):
         raise ValueError(f"unknown candidates: {', '.join(unknown)}")
-    tree_names = [name for name in names if name in TREE_CANDIDATES]
+    tree_names = [name for name in names if isinstance(name, TreeSettings) or name in TREE_CANDIDATES]
     fits = [partial(fit_trees, tree_names, sets, index, settings) for index in sets.indexes]
     by_set = side_by_side(sets.examples.rows.sparkSession, *fits)
     models = {name: [grown[position] for grown in by_set] for position, name in enumerate(tree_names)}
@@ -119,13 +124,16 @@ def _constant(sets: TrainingSets, index: int) -> LinearModel:
     return LinearModel.constant(sets.scalers[index], positive=sets.n_positive[index] > 0)
 
 
-def _tree_estimator(name: str, n_rows: int, settings: Settings) -> Estimator:
-    common = {"seed": settings.seed, "predictionCol": ""}
-    if name == "rf":
-        return RandomForestClassifier(numTrees=settings.trees, maxDepth=6, **common)
-    # Among some thousand candidate splits of pure noise, the best gains about this much. Asking for more keeps the
-    # late trees from fitting noise, and each level that is not grown saves a pass over the data.
-    common.update(maxIter=settings.trees, minInfoGain=16 / n_rows)
-    if name == "gb":
-        return GBTClassifier(stepSize=0.1, maxDepth=3, **common)
-    return GBTClassifier(stepSize=0.05, maxDepth=5, subsamplingRate=0.9, featureSubsetStrategy="0.9", **common)
+def tree_estimator(candidate: Candidate, settings: Settings = DEFAULTS) -> Estimator:
+    """The MLlib estimator of a tree candidate. Its parameters come from the settings alone."""
+    trees = settings.completed(TreeSettings(candidate) if isinstance(candidate, str) else candidate)
+    common = {
+        "maxDepth": trees.depth,
+        "subsamplingRate": trees.row_share,
+        "featureSubsetStrategy": "sqrt" if trees.feature_share is None else str(float(trees.feature_share)),
+        "seed": settings.seed,
+        "predictionCol": "",
+    }
+    if trees.model == "rf":
+        return RandomForestClassifier(numTrees=trees.trees, **common)
+    return GBTClassifier(maxIter=trees.trees, stepSize=trees.learning_rate, **common)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rimecast.functions.verdict import logistic
 from rimecast.ml.examples import as_matrix
-from rimecast.ml.scaling import Scaler
+from rimecast.ml.scaling import AlreadyScaled, Scaler
 from rimecast.operators.features import feature_array
 from rimecast.operators.scoring import TERMS_TYPE, linear_margin
 
@@ -44,6 +44,11 @@ class Classifier(ABC):
         others = [name for name in rows.columns if name not in features]
         return self.score_packed(rows.select(*others, feature_array(features).alias("values"))).drop("values")
 
+    def for_scaled_values(self) -> Classifier:
+        """The same model, for values that its scaler has already filled and standardised."""
+        centers = np.zeros_like(self.scaler.centers)
+        return replace(self, scaler=AlreadyScaled(self.scaler.features, centers, centers + 1))
+
     def native_importances(self) -> dict[str, float] | None:
         """Each feature's importance by the model's own measure, if it has one."""
         return None

@@ -32,14 +32,26 @@ class Examples:
     def of(
         cls, table: DataFrame, features: Sequence[str], settings: Settings = DEFAULTS, label: str = LABEL
     ) -> Examples:
-        """Pack the rows of a feature table, split them, and compute them once for the many passes of training."""
+        """The packed rows of a feature table, computed once for the many passes of training."""
+        return cls(materialize(cls.packed(table, features, settings, label).rows), tuple(features))
+
+    @classmethod
+    def packed(
+        cls, table: DataFrame, features: Sequence[str], settings: Settings = DEFAULTS, label: str = LABEL
+    ) -> Examples:
+        """Pack the rows of a feature table and split them."""
         rows = table.select(
             *SITE_DAY,
             F.col(label).alias("label"),
             random_split(SITE_DAY, settings.test_share, settings.seed).alias("split"),
             feature_array(features).alias("values"),
         )
-        return cls(materialize(rows), tuple(features))
+        return cls(rows, tuple(features))
+
+    def unpacked(self) -> DataFrame:
+        """The rows with a column per feature in place of ``values``."""
+        columns = (f"values[{position}] AS {name}" for position, name in enumerate(self.features))
+        return self.rows.selectExpr("* EXCEPT (values)", *columns)
 
     def where(self, condition: Column) -> Examples:
         return Examples(self.rows.where(condition), self.features)

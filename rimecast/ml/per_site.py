@@ -62,8 +62,13 @@ def fit_site_models(table: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def score_with_own_models(rows: DataFrame, site_models: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Score feature rows with their sites' models. There are as many models as sites, so they are joined by site."""
+    """Score feature rows with their sites' models. There are as many models as sites, so they are joined by site.
+
+    Terms find their features by name, so a model may have been fitted with other features excluded.
+    """
+    names = F.split(F.lit(",".join(features)), ",")
+    by_term = F.transform("terms", lambda term: F.get("values", F.array_position(names, term.feature).cast("int") - 1))
     packed = rows.withColumn("values", feature_array(features)).drop(*features)
     with_model = packed.join(site_models.select("site_id", "intercept", "terms"), "site_id")
-    scored = with_logistic_scores(with_model, linear_margin("values", "terms", F.col("intercept")))
+    scored = with_logistic_scores(with_model, linear_margin(by_term, "terms", F.col("intercept")))
     return scored.drop("values", "intercept", "terms")

@@ -46,6 +46,16 @@ class Scaler:
         return F.zip_with(values, steps, lambda value, it: F.coalesce((value - it.center) * it.factor, F.lit(0.0)))
 
 
+class AlreadyScaled(Scaler):
+    """Stands in for a scaler where the values have been through it."""
+
+    def scale(self, values: np.ndarray) -> np.ndarray:
+        return values
+
+    def scaled(self, values: str = "values") -> Column:
+        return F.col(values)
+
+
 def counts_and_sums(values: np.ndarray) -> np.ndarray:
     """Per feature, the number and the sum of the values present. These add up over batches."""
     return np.stack([(~np.isnan(values)).sum(axis=0), np.nansum(values, axis=0)])

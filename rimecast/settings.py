@@ -3,14 +3,37 @@
 from __future__ import annotations
 
 import tomllib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from pathlib import Path
 
 
+@dataclass(frozen=True)
+class TreeSettings:
+    """How one of the tree candidates 'rf', 'gb' and 'xgb' is grown. A value of None leaves the model's default.
+
+    Each tree sees ``row_share`` of the rows, and each split ``feature_share`` of the features. A forest has no learning
+    rate, and by default its splits see the square root of the number of features.
+    """
+
+    model: str
+    trees: int | None = None
+    learning_rate: float | None = None
+    depth: int | None = None
+    row_share: float | None = None
+    feature_share: float | None = None
+
+
+TREE_DEFAULTS = {
+    "rf": TreeSettings("rf", depth=6, row_share=1.0),
+    "gb": TreeSettings("gb", learning_rate=0.1, depth=3, row_share=1.0, feature_share=1.0),
+    "xgb": TreeSettings("xgb", learning_rate=0.05, depth=5, row_share=0.9, feature_share=0.9),
+}
+
+
 @dataclass(frozen=True)
 class Settings:
-    """Feature, label and training settings. Sites and sensors are tables, and no credential is a setting."""
+    """Feature, label, training and table settings. Sites and sensors are tables, and no credential is a setting."""
 
     # Features.
     lookback_days: int = 8
@@ -19,6 +42,10 @@ class Settings:
     # A written result of feature_table_build, which jobs then read instead of going through the raw history again.
     feature_table: str | None = None
 
+    # Resampling at other steps than an hour.
+    step_minutes: tuple[int, ...] = (30, 180)
+    fill_limit_steps: int = 2
+
     # The cutoff label is 1 up to the first date and from the second.
     freezing_until: date = date(2025, 4, 1)
     freezing_since: date = date(2025, 10, 26)
@@ -28,31 +55,71 @@ class Settings:
     season_end: tuple[int, int] = (4, 2)
     special_dates: tuple[date, ...] = (date(2025, 10, 27),)
 
-    # Training.
+    # Training. Its window ends on training_end, or else on the latest day that has features.
     training_days: int = 365
+    training_end: date | None = None
     excluded_features: tuple[str, ...] = ()
     test_share: float = 0.2
     seed: int = 42
     folds: int = 5
     candidates: tuple[str, ...] = ("logreg", "svm_rbf", "rf", "gb", "xgb")
     trees: int = 400
+    tree_models: tuple[TreeSettings, ...] = ()
     shuffles: int = 10
 
+    # The search for tree settings: the last day of its window, and what it tries.
+    search_end: date = date(2025, 10, 27)
+    trials: tuple[TreeSettings, ...] = (
+        TreeSettings("rf"),
+        TreeSettings("gb"),
+        TreeSettings("xgb"),
+        TreeSettings("rf", trees=100),
+        TreeSettings("gb", trees=100),
+        TreeSettings("xgb", trees=100, learning_rate=0.2, depth=3, row_share=0.7, feature_share=0.7),
+    )
+
+    # Into how many folders a new table deals its sites: one with a few rows per site, and each day or week of the rest.
+    site_buckets: int = 16
+    buckets_per_period: int = 1
+
+    # Streams: the most input of one batch, and the number of batches for a table that is a single file.
+    batch_bytes: int = 4 << 30
+    batches_per_file: int = 3
+
     def __post_init__(self) -> None:
-        lowest = {"lookback_days": 1, "fill_limit_hours": 0, "training_days": 0, "folds": 2, "trees": 1, "shuffles": 1}
+        lowest = {"fill_limit_hours": 0, "fill_limit_steps": 0, "training_days": 0, "folds": 2}
+        lowest |= dict.fromkeys(("lookback_days", "trees", "shuffles", "site_buckets", "buckets_per_period"), 1)
+        lowest |= dict.fromkeys(("batch_bytes", "batches_per_file"), 1)
         for name, bound in lowest.items():
             if getattr(self, name) < bound:
                 raise ValueError(f"{name} must be at least {bound}")
-        if any(days < 1 for days in self.average_windows):
-            raise ValueError("average_windows must be at least one day long")
+        for name in ("average_windows", "step_minutes"):
+            if any(length < 1 for length in getattr(self, name)):
+                raise ValueError(f"all {name} must be at least 1")
+        for name in ("tree_models", "trials"):
+            if any(entry.model not in TREE_DEFAULTS for entry in getattr(self, name)):
+                raise ValueError(f"{name} may only name the models {', '.join(TREE_DEFAULTS)}")
         if not 0 <= self.test_share < 1:
             raise ValueError("test_share must be at least 0 and below 1")
 
+    def completed(self, wanted: TreeSettings) -> TreeSettings:
+        """Tree settings with their open values taken from ``tree_models``, or else from ``trees`` and the defaults."""
+        values = {"trees": self.trees}
+        for layer in (*(entry for entry in self.tree_models if entry.model == wanted.model), wanted):
+            values |= {name: value for name, value in vars(layer).items() if value is not None}
+        return replace(TREE_DEFAULTS[wanted.model], **values)
+
     @classmethod
     def from_toml(cls, path: str | Path) -> Settings:
         """Read settings from a TOML file whose keys are the field names; absent keys keep their defaults."""
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in values.items()})
+        return cls(**{name: _frozen(value) for name, value in values.items()})
+
+
+def _frozen(value: object) -> object:
+    if isinstance(value, dict):
+        return TreeSettings(**value)
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value
 
 
 DEFAULTS = Settings()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rimecast import Settings, __main__
+from rimecast import Settings, TreeSettings, __main__
 from tests.support import day, rows_of, site, utc, write_tables
 
 
@@ -15,6 +15,13 @@ def test_a_job_runs_with_a_settings_file_and_writes_its_result(spark, tmp_path,
     assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [(1, day("2025-07-01"), 1, 0)]
 
 
+def test_tree_settings_come_from_the_file_and_are_completed_in_layers(tmp_path):
+    file = tmp_path / "settings.toml"
+    file.write_text('trees = 50\ntree_models = [{model = "xgb", depth = 2}]\ntrials = [{model = "xgb", row_share = 1}]')
+    settings = Settings.from_toml(file)
+    assert settings.completed(settings.trials[0]) == TreeSettings("xgb", 50, 0.05, 2, 1, 0.9)
+
+
 def test_options_follow_the_parameters_of_the_job():
     parser = __main__.build_parser()
     assert "daily_prediction_run" in parser.format_help()
