@@ -63,13 +63,15 @@ def complete_json(text: Column, schema: str) -> Column:
     """A JSON document of the given DDL type, or null unless all of the text is one such document.
 
     ``from_json`` alone keeps what precedes a cut and ignores what follows the first value. Parsing the text as a field
-    of an enclosing object turns both into errors, which the ``broken`` field then reports.
+    of an enclosing object turns both into errors, which the ``broken`` field then reports. A tail that adds a member to
+    that object shows in the number of its keys. One that closes it hides the ``seal``, a hash of the text itself.
     """
-    enclosed = F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(enclosed, f"body {schema}, closed boolean, broken string", _STRICT_JSON)
+    seal = F.xxhash64(text)
+    enclosed = F.concat(F.lit('{"body":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    parsed = F.from_json(enclosed, f"body {schema}, seal bigint, broken string", _STRICT_JSON)
     # The lambda names the parsed value, so that the text is parsed once however the optimizer rewrites the plan.
-    checked = F.transform(F.array(parsed), lambda it: F.when(it.closed & it.broken.isNull(), it.body))
-    return F.get(checked, 0)
+    checked = F.transform(F.array(parsed), lambda it: F.when((it.seal == seal) & it.broken.isNull(), it.body))
+    return F.when(F.size(F.json_object_keys(enclosed)) == 2, F.get(checked, 0))
 
 
 def with_decoded(rows: DataFrame, **values: Column) -> DataFrame:

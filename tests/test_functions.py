@@ -34,6 +34,7 @@ def test_instants_in_any_spelling(spark):
 
 def test_json_must_be_complete_and_of_the_declared_type(spark):
     junk = ["[1, 2", "[1] 2", "[1]]", '[1, "x"]', "{}", "", None]
+    junk += ['[1],"error":"timeout"', '[1],"body":[2]', '[1],"seal":0}', '[1]} {"body":[2]', "[1],[2]"]
     expected = {"[1, null]": [1, None], " []\n": []} | dict.fromkeys(junk)
     assert applied(spark, lambda text: decode.complete_json(text, "array<int>"), expected) == expected
 
