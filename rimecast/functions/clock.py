@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECOND_MICROS = 1_000_000
+MINUTE_MICROS = 60 * SECOND_MICROS
 HOUR_SECONDS = 3600
 HOUR_MICROS = HOUR_SECONDS * SECOND_MICROS
 DAY_SECONDS = 24 * HOUR_SECONDS
@@ -65,6 +66,12 @@ def local_hour(ts: Column | str) -> Column:
     return F.timestamp_seconds(seconds - F.pmod(seconds + F.col("usual_offset"), F.lit(HOUR_SECONDS)))
 
 
+def quarter_hour(ts: Column | str) -> Column:
+    """The start of an instant's quarter of an hour in UTC."""
+    seconds = F.unix_seconds(ts)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(HOUR_SECONDS // 4)))
+
+
 def add_hours(ts: Column | str, hours: Column | int) -> Column:
     """Move an instant by elapsed hours, whatever the clocks do in between."""
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(hours) * HOUR_MICROS)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rimecast.functions.clock import add_hours, local_day
 from rimecast.keys import SITE, SITE_HOUR
 from rimecast.operators.lookup import join_large, site_clocks, with_site_clock
-from rimecast.operators.readings import INDOOR_MEASURES, indoor_readings
+from rimecast.operators.readings import INDOOR_MEASURES, as_totals, indoor_readings
 from rimecast.operators.resample import carried_forward, hours_so_far
 from rimecast.operators.weather import (
     FORECAST_LEAD_HOURS,
@@ -55,7 +55,7 @@ def align_hours(indoor: DataFrame, weather: DataFrame, sites: DataFrame) -> Data
 def summarise_aligned_hours(
     readings: DataFrame, weather: DataFrame, sites: DataFrame, fill_limit: int, scope: Sequence[str] = SITE
 ) -> DataFrame:
-    """The rows of ``align_hours`` reduced to one per hour, straight from usable readings and timed weather.
+    """The rows of ``align_hours`` reduced to one per hour, straight from readings or their totals and weather.
 
     An hour has ``n_rows`` and, for each of the ten measures, ``<measure>_count``, ``_sum``, ``_min`` and ``_max``.
     All inputs meet in one aggregation instead of joins, and each is then weighted by the others' row counts. The work
@@ -108,9 +108,8 @@ def _weighted_summaries() -> list[str]:
 
 def _summarise_inputs(readings: DataFrame, weather: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Per hour: the indoor means, and summaries of its observations and of the ``n_tomorrow`` rows 24 hours later."""
-    indoor = indoor_readings(readings).selectExpr(
-        *scope, "hour_ts", *(f"if(sensor = '{it}', reading, NULL) AS {name}" for it, name in INDOOR_MEASURES.items())
-    )
+    sums = (f"if(sensor = '{sensor}', reading_sum, NULL) AS {name}" for sensor, name in INDOOR_MEASURES.items())
+    indoor = as_totals(indoor_readings(readings)).selectExpr(*scope, "hour_ts", "n_readings", *sums)
     outdoor = (
         weather.withColumn("lead", F.explode(F.array(F.lit(0), F.lit(FORECAST_LEAD_HOURS))))
         .where((F.col("lead") > 0) | is_observation())
@@ -125,7 +124,7 @@ def _summarise_inputs(readings: DataFrame, weather: DataFrame, scope: Sequence[s
     )
     aggregates = [
         "count_if(lead > 0) AS n_tomorrow",
-        *(f"avg({name}) AS {name}" for name in INDOOR_MEASURES.values()),
+        *(f"sum({name}) / sum(if({name} IS NULL, NULL, n_readings)) AS {name}" for name in INDOOR_MEASURES.values()),
         *(f"{part}({name}) AS {name}_{part}" for name in WEATHER_MEASURES + FORECAST_MEASURES for part in _PARTS),
     ]
     inputs = indoor.unionByName(outdoor, allowMissingColumns=True)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimecast.functions.clock import local_day, local_hour
+from rimecast.functions.clock import local_day, local_hour, quarter_hour
 from rimecast.functions.decode import finite, is_finite
-from rimecast.operators.lookup import with_site_clock
+from rimecast.keys import SERIES
+from rimecast.operators.lookup import fits_broadcast, with_site_clock
 
 # The sensors that feed the features, and the names of their hourly measures.
 INDOOR_MEASURES = {"temperature": "temp_int", "humidity": "humid_int"}
@@ -38,3 +39,23 @@ def unusable_readings(readings: DataFrame, sites: DataFrame) -> DataFrame:
 def indoor_readings(readings: DataFrame) -> DataFrame:
     """The rows of the temperature and humidity sensors."""
     return readings.where(F.col("sensor").isin(*INDOOR_MEASURES))
+
+
+def as_totals(readings: DataFrame) -> DataFrame:
+    """Single readings in the form of ``indoor_totals``, each a total of one. Totals stay as they are."""
+    if "n_readings" in readings.columns:
+        return readings
+    return readings.withColumns({"n_readings": F.lit(1).cast("long"), "reading_sum": F.col("reading")})
+
+
+def indoor_totals(readings: DataFrame, sites: DataFrame) -> DataFrame:
+    """The usable indoor readings as ``n_readings`` and ``reading_sum``, in any number of rows per ``hour_ts``.
+
+    If the sites are too many to broadcast, readings are reduced to quarter hours before they meet their clock. Every
+    zone's hours start on one, so no raw reading has to be shuffled.
+    """
+    totals = as_totals(indoor_readings(measured_readings(readings)))
+    if not fits_broadcast(sites):
+        quarters = totals.groupBy(*SERIES, quarter_hour("ts").alias("ts"))
+        totals = quarters.agg(F.sum("n_readings").alias("n_readings"), F.sum("reading_sum").alias("reading_sum"))
+    return with_site_clock(totals, sites).withColumn("hour_ts", local_hour("ts"))

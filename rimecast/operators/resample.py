@@ -1,4 +1,4 @@
-"""From irregular readings to hourly series.
+"""From irregular readings to hourly series, and to series at other steps.
 
 Readings are reduced to hours first, with map-side aggregation. From there on a series has at most one row per hour
 of the calendar, however many readings it had, so windows over a series are safe for the busiest site too.
@@ -11,32 +11,56 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rimecast.functions.clock import add_hours, hours_between
+from rimecast.functions.clock import HOUR_MICROS, MINUTE_MICROS, add_hours, hours_between, local_day, local_midnight
 from rimecast.keys import SERIES, SITE
+from rimecast.operators.lookup import look_up, site_clocks
 from rimecast.operators.readings import INDOOR_MEASURES
 
 
-def hourly_means(readings: DataFrame) -> DataFrame:
+def hourly_means(totals: DataFrame) -> DataFrame:
     """The number and plain mean of each sensor's readings in every ``hour_ts`` that has any."""
-    return readings.groupBy(*SERIES, "hour_ts").agg(
-        F.count("*").alias("n_readings"), F.avg("reading").alias("hourly_value")
+    return totals.groupBy(*SERIES, "hour_ts").agg(
+        F.sum("n_readings").alias("n_readings"), (F.sum("reading_sum") / F.sum("n_readings")).alias("hourly_value")
     )
 
 
+def resample(readings: DataFrame, sites: DataFrame, step_minutes: Sequence[int], fill_limit: int) -> DataFrame:
+    """Dense series of measured readings at each step, counted from the local midnight before a series' first reading.
+
+    Intervals are elapsed time, so a clock change does not realign them. A step of 60 gives the dense hourly series.
+    """
+    firsts = readings.groupBy(*SERIES).agg(F.min("ts").alias("first_ts")).join(site_clocks(sites), "site_id")
+    origins = firsts.select(*SERIES, F.unix_micros(local_midnight(local_day("first_ts"))).alias("origin"))
+    micros, step = F.unix_micros("ts"), F.col("step_minutes").cast("long") * MINUTE_MICROS
+    start = F.timestamp_micros(micros - F.pmod(micros - F.col("origin"), step))
+    means = (
+        look_up(readings, origins, SERIES, spread_by="ts", no_larger_than=sites)
+        .withColumn("step_minutes", F.explode(F.lit(sorted(set(step_minutes))).cast("array<int>")))
+        .groupBy(*SERIES, "step_minutes", start.alias("interval_ts"))
+        .agg(F.count("*").alias("n_readings"), F.avg("reading").alias("interval_value"))
+    )
+    return _fill(means, (*SERIES, "step_minutes"), "interval_ts", "interval_value", step, fill_limit, dense=True)
+
+
 def fill_gaps(means: DataFrame, fill_limit: int, dense: bool = False) -> DataFrame:
     """Carry each hourly mean into at most ``fill_limit`` empty hours after it, but not past the end of its series.
 
     If ``dense``, the remaining hours of longer gaps are listed too, with a null value.
     """
-    empty_hours = F.coalesce(_empty_hours_after(), F.lit(0))
-    listed = empty_hours if dense else F.least(empty_hours, F.lit(fill_limit))
-    age = F.col("age")
-    hours = means.withColumn("listed", listed).withColumn("age", F.explode(F.sequence(F.lit(0), "listed")))
-    return hours.select(
-        *SERIES,
-        add_hours("hour_ts", age).alias("hour_ts"),
+    return _fill(means, SERIES, "hour_ts", "hourly_value", F.lit(HOUR_MICROS), fill_limit, dense)
+
+
+def _fill(
+    means: DataFrame, series: Sequence[str], time: str, value: str, step_micros: Column, fill_limit: int, dense: bool
+) -> DataFrame:
+    following, age = F.lead(time).over(Window.partitionBy(*series).orderBy(time)), F.col("age")
+    empty = F.coalesce(((F.unix_micros(following) - F.unix_micros(time)) / step_micros).cast("long") - 1, F.lit(0))
+    listed = means.withColumn("listed", empty if dense else F.least(empty, F.lit(fill_limit)))
+    return listed.withColumn("age", F.explode(F.sequence(F.lit(0), "listed"))).select(
+        *series,
+        F.timestamp_micros(F.unix_micros(time) + age * step_micros).alias(time),
         F.when(age == 0, F.col("n_readings")).otherwise(0).alias("n_readings"),
-        F.when(age <= fill_limit, F.col("hourly_value")).alias("hourly_value"),
+        F.when(age <= fill_limit, F.col(value)).alias(value),
         age.between(1, fill_limit).alias("filled"),
     )
 

@@ -15,7 +15,7 @@ from rimecast.operators.readings import indoor_readings
 from rimecast.operators.resample import fill_gaps
 from rimecast.operators.switches import daily_runtime
 from rimecast.operators.weather import is_observation
-from rimecast.plans.features import indoor_means, stored_weather
+from rimecast.plans.features import indoor_means, stored_totals, stored_weather
 from rimecast.plans.history import stored_readings
 from rimecast.settings import DEFAULTS, Settings
 from rimecast.sources.tables import read_table
@@ -77,7 +77,7 @@ def boiler_weather_response(spark: SparkSession, data_dir: str, settings: Settin
 def fleet_monthly_climate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Indoor and outdoor conditions by time zone and month, with totals marked ``all``. Site days weigh the same."""
     sites = read_table(spark, data_dir, "sites")
-    days = day_statistics(stored_readings(spark, data_dir), stored_weather(spark, data_dir), sites, settings)
+    days = day_statistics(stored_totals(spark, data_dir), stored_weather(spark, data_dir), sites, settings)
     return (
         days.join(sites, "site_id")
         .withColumn("year_month", F.substring_index(F.col("local_day").cast("string"), "-", 2))

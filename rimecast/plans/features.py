@@ -10,19 +10,24 @@ from rimecast.operators.daily import TOTALS, fill_calendar
 from rimecast.operators.features import LABEL, daily_features, day_statistics, feature_names
 from rimecast.operators.history import fold_in_pulls
 from rimecast.operators.pulled import newest_readings
-from rimecast.operators.readings import indoor_readings
-from rimecast.operators.resample import fill_gaps, hourly_means, indoor_columns
+from rimecast.operators.readings import indoor_readings, indoor_totals, measured_readings
+from rimecast.operators.resample import fill_gaps, hourly_means, indoor_columns, resample
 from rimecast.operators.runs import run_features, run_readings
 from rimecast.operators.weather import best_weather, timed_weather, weather_of_tomorrow
 from rimecast.plans.history import stored_readings
 from rimecast.plans.ingest import landed_sensor_pulls, landed_weather_pulls, stored_and_pulled_weather
 from rimecast.settings import DEFAULTS, Settings
-from rimecast.sources.tables import read_table
+from rimecast.sources.tables import read_table, read_tables
+
+
+def stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored indoor readings as counts and sums within their local hours."""
+    return indoor_totals(*read_tables(spark, data_dir, "readings", "sites"))
 
 
 def indoor_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly means of the stored indoor readings."""
-    return hourly_means(indoor_readings(stored_readings(spark, data_dir)))
+    return hourly_means(stored_totals(spark, data_dir))
 
 
 def stored_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +40,13 @@ def hourly_resample(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return fill_gaps(indoor_means(spark, data_dir), settings.fill_limit_hours, dense=True)
 
 
+def interval_resample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Dense temperature and humidity series at each of ``step_minutes``, with the first steps of each gap filled."""
+    readings, sites = read_tables(spark, data_dir, "readings", "sites")
+    indoor = indoor_readings(measured_readings(readings))
+    return resample(indoor, sites, settings.step_minutes, settings.fill_limit_steps)
+
+
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hour the weather 24 elapsed hours later, observed or forecast: the model's view of tomorrow."""
     return weather_of_tomorrow(stored_weather(spark, data_dir), read_table(spark, data_dir, "sites"))
@@ -55,14 +67,14 @@ def aligned_hours(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def daily_statistics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """34 statistics of the aligned hours per site and local day, with the empty days in between."""
     sites = read_table(spark, data_dir, "sites")
-    days = day_statistics(stored_readings(spark, data_dir), stored_weather(spark, data_dir), sites, settings)
+    days = day_statistics(stored_totals(spark, data_dir), stored_weather(spark, data_dir), sites, settings)
     return fill_calendar(days, zeros=("n_hours", *TOTALS))
 
 
 def feature_table_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 109 features and the label ``freezing_on_tomorrow`` for every stored day that has both temperatures."""
     sites = read_table(spark, data_dir, "sites")
-    return daily_features(stored_readings(spark, data_dir), stored_weather(spark, data_dir), sites, settings)
+    return daily_features(stored_totals(spark, data_dir), stored_weather(spark, data_dir), sites, settings)
 
 
 def stored_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

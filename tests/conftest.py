@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from rimecast.session import STARTUP_OPTIONS
+from rimecast.session import STARTUP_OPTIONS, apply_defaults
 from rimecast.sources.tables import SCHEMAS
 from tests.awkward import awkward_rows
 from tests.support import arrow_table, write_tables
@@ -30,7 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    return apply_defaults(session)
 
 
 @pytest.fixture
