@@ -16,7 +16,8 @@ _OPTIONS = {
     "output_dir": {"metavar": "DIR", "help": "folder of the tables that the job keeps"},
     "target_date": {"metavar": "YYYY-MM-DD", "type": date.fromisoformat, "help": "handle only the runs for this date"},
     "model_dir": {"metavar": "DIR", "help": "predict for all sites with the model that a training job saved here"},
-    "batches": {"metavar": "N", "type": int, "help": "number of batches in which to work off the backlog"},
+    "site_models_dir": {"metavar": "DIR", "help": "prefer each site's own model, which per_site_models wrote here"},
+    "folders_dir": {"metavar": "DIR", "required": True, "help": "folder with a folder of history files for each site"},
     "settings": {"metavar": "FILE", "type": Settings.from_toml, "help": "TOML file of settings"},
 }
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimecast.keys import PULL_ORDER, SERIES, SERIES_DAY
+from rimecast.keys import PULL_ORDER, SERIES, SERIES_DAY, SERIES_INSTANT
 from rimecast.operators.lookup import input_sensors, join_large
-from rimecast.operators.ranking import keep_highest
 
 
 def series_days(readings: DataFrame) -> DataFrame:
@@ -73,15 +72,17 @@ def daily_additions(batch: DataFrame, history: DataFrame, first_run_flags: DataF
 
 def fold_in_pulls(stored: DataFrame, pulled: DataFrame) -> DataFrame:
     """All stored readings, and the pulled ones for the instants that those lack."""
-    instant = ["ts", *SERIES]
-    added = join_large(pulled, stored.select(instant).distinct(), instant, "left_anti")
+    added = join_large(pulled, stored.select(*SERIES_INSTANT).distinct(), SERIES_INSTANT, "left_anti")
     return stored.unionByName(added, allowMissingColumns=True)
 
 
-def resolve_history(rows: DataFrame) -> DataFrame:
-    """Settle a mixture of stored rows, whose ``pull_id`` is null, and rows of pulls that may revise each other."""
-    newest = keep_highest(rows.where("pull_id IS NOT NULL"), ["ts", *SERIES], PULL_ORDER)
-    return fold_in_pulls(rows.where("pull_id IS NULL"), newest)
+def new_or_newer(pulled: DataFrame, history: DataFrame) -> DataFrame:
+    """The pulled readings whose instant the history lacks, or has from an older pull. Rows of no pull always stand."""
+    holders = history.groupBy(*SERIES_INSTANT).agg(
+        F.max(F.struct(*PULL_ORDER)).alias("holder"), F.expr("bool_and(pull_id IS NOT NULL) AS revisable")
+    )
+    wins = F.col("holder").isNull() | (F.col("revisable") & (F.struct(*PULL_ORDER) > F.col("holder")))
+    return join_large(pulled, holders, SERIES_INSTANT, "left").where(wins).select(pulled.columns)
 
 
 def compare_with_history(pulled: DataFrame, history: DataFrame) -> DataFrame:

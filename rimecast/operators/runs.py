@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimecast.functions.clock import utc_day
+from rimecast.functions.clock import utc_day, utc_day_bounds
 from rimecast.keys import PULL_ORDER, RUN
 from rimecast.operators.features import LABEL, daily_features
+from rimecast.operators.lookup import input_sensors
 from rimecast.operators.pulled import good_hours, newest_readings
 from rimecast.operators.ranking import keep_highest
 from rimecast.operators.weather import timed_weather
@@ -26,6 +27,21 @@ def requested_weather_days(settings: Settings = DEFAULTS) -> tuple[Column, Colum
     return target_date.otherwise(first_day), target_date.otherwise(last_day)
 
 
+def run_requests(runs: DataFrame, sensors: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For rows of sites with a ``run_date``, a request for each input entity and one for each kind of weather."""
+    entities = input_sensors(sensors).selectExpr("site_id", "'sensor' AS kind", "entity_id AS subject").distinct()
+    start, end = utc_day_bounds(*lookback_days(settings))
+    to_hubs = runs.join(entities, "site_id").select(
+        *RUN, "kind", "subject", start.alias("range_start"), end.alias("range_end")
+    )
+    start, end = (day.cast("string") for day in requested_weather_days(settings))
+    kinds = runs.selectExpr("*", "explode(array('historical', 'forecast')) AS kind", "'weather' AS subject")
+    to_weather = kinds.select(
+        *RUN, "kind", "subject", start.alias("range_start"), end.alias("range_end"), "latitude", "longitude", "tz"
+    )
+    return to_hubs.unionByName(to_weather, allowMissingColumns=True)
+
+
 def run_readings(decoded_sensor_pulls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each run's readings on the UTC days that it looks back on, one per sensor and instant."""
     return newest_readings(decoded_sensor_pulls.where(utc_day("ts").between(*lookback_days(settings))), RUN)

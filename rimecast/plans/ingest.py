@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimecast.files import materialize, output_folder
 from rimecast.functions.clock import utc_day, utc_day_bounds
-from rimecast.keys import RUN
-from rimecast.operators.history import resolve_history
+from rimecast.keys import RUN, SERIES_INSTANT
+from rimecast.operators.history import new_or_newer
 from rimecast.operators.lookup import input_sensors
 from rimecast.operators.pulled import good_hours, newest_readings
-from rimecast.operators.runs import lookback_days, requested_weather_days
+from rimecast.operators.runs import lookback_days, requested_weather_days, run_requests
 from rimecast.operators.weather import WEATHER_MEASURES, best_weather, of_known_sites, weather_candidates
+from rimecast.session import side_by_side
 from rimecast.settings import DEFAULTS, Settings
 from rimecast.sources.outputs import history_table, with_origin
 from rimecast.sources.partitioned import PartitionedTable, week_of
@@ -24,7 +25,7 @@ from rimecast.sources.sensor_pulls import (
     quarantine_sensor_pulls,
     state_records,
 )
-from rimecast.sources.tables import read_table, read_tables
+from rimecast.sources.tables import read_table, read_tables, write_table
 from rimecast.sources.weather_pulls import decode_weather_pulls, parse_weather_pulls, quarantine_weather_pulls
 
 _MEASURE_SCHEMA = "temp_ext double, humid_ext double, sunshine_duration double"
@@ -54,14 +55,15 @@ def _for_date(payloads: DataFrame, target_date: date | None) -> DataFrame:
     return payloads if target_date is None else payloads.where(F.col("run_date") == F.lit(target_date))
 
 
-def landed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run that landed a response, with its numbers of distinct sensor and weather pulls."""
+def landed_runs(spark: SparkSession, data_dir: str, target_date: date | None = None) -> DataFrame:
+    """Every run that landed a response, or those for one date, with its numbers of distinct sensor and weather pulls."""
     sensor, weather = read_tables(spark, data_dir, "sensor_payloads", "weather_payloads")
     pulls = sensor.select(*RUN, "pull_id", F.lit(True).alias("of_sensor")).union(
         weather.select(*RUN, "pull_id", F.lit(False))
     )
     return (
-        pulls.distinct()
+        _for_date(pulls, target_date)
+        .distinct()
         .groupBy(*RUN)
         .agg(F.expr("count_if(of_sensor) AS n_sensor_pulls"), F.expr("count_if(NOT of_sensor) AS n_weather_pulls"))
     )
@@ -129,7 +131,44 @@ def weather_request_plan(spark: SparkSession, data_dir: str, settings: Settings
     return _with_attempts(requests, parse_weather_pulls(payloads), "kind")
 
 
-def sensor_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def due_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target_date: date | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Every hub and weather request that each site owes for a target date, whether or not anything has landed.
+
+    Without ``target_date`` they are listed for the latest landed date and the day after it. A request is 'missing'
+    without a pull, 'done' once one brought data, and else 'retry'. Those that are not done go to ``open_requests``.
+    """
+    sites, sensors = read_tables(spark, data_dir, "sites", "sensors")
+    hub, weather = read_tables(spark, data_dir, "sensor_payloads", "weather_payloads")
+    dates = [target_date]
+    if target_date is None:
+        latest = hub.select("run_date").union(weather.select("run_date")).agg(F.max("run_date")).first()[0]
+        dates = [latest, latest + timedelta(days=1)] if latest else []
+
+    is_due, request = F.col("run_date").isin(dates), [*RUN, "kind", "subject"]
+    of_hubs = parse_sensor_pulls(hub.where(is_due)).select(*RUN, F.lit("sensor"), "requested_entity", "status")
+    of_weather = parse_weather_pulls(weather.where(is_due)).select(*RUN, "kind", F.lit("weather"), "status")
+    answers = (
+        of_hubs.union(of_weather)
+        .toDF(*request, "status")
+        .groupBy(request)
+        .agg(F.count("*").alias("n_pulls"), F.expr("if(bool_or(status = 'ok'), 'done', 'retry') AS status"))
+    )
+    runs = sites.withColumn("run_date", F.explode(F.lit(dates).cast("array<date>")))
+    owed = run_requests(runs, sensors, settings).join(answers, request, "left")
+    listed = materialize(owed.fillna({"n_pulls": 0, "status": "missing"}).withColumnRenamed("run_date", "target_date"))
+    write_table(listed.where("status != 'done'"), f"{output_folder(spark, output_dir)}/open_requests")
+    return listed
+
+
+def sensor_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store the readings of all landed hub responses, each once, with the value of the newest pull.
 
     Keeps ``pulled_readings``, by local day, and writes ``quarantine/sensor_pulls``. Readings stay in the table after
@@ -137,13 +176,13 @@ def sensor_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     folder = output_folder(spark, output_dir)
     decoded = materialize(landed_sensor_pulls(spark, data_dir))
-    quarantine_sensor_pulls(decoded, folder)
-    table = history_table(spark, folder, "pulled_readings")
+    table = history_table(spark, folder, settings, "pulled_readings")
     readings = with_origin(newest_readings(decoded), "pulled")
-    if table.exists():
-        table.merge(readings, resolve_history)
-    else:
-        table.replace_partitions(readings)
+    side_by_side(
+        spark,
+        lambda: table.upsert(lambda: new_or_newer(readings, table.read_partitions_of(readings)), SERIES_INSTANT),
+        lambda: quarantine_sensor_pulls(decoded, folder),
+    )
     return table.read().select("site_id", "sensor", "ts", "local_day", "reading", "pull_id")
 
 

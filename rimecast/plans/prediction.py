@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimecast.files import materialize, output_folder
-from rimecast.keys import SITE_DAY
+from rimecast.keys import RUN, SITE_DAY, SITE_TARGET
+from rimecast.ml.per_site import SITE_MODEL_SCHEMA, score_with_own_models
 from rimecast.ml.store import load_model
 from rimecast.operators.features import LABEL, feature_names
 from rimecast.operators.messages import service_messages
@@ -16,10 +17,10 @@ from rimecast.operators.runs import run_features
 from rimecast.operators.scoring import run_predictions, score_with_saved_models
 from rimecast.plans.features import stored_features
 from rimecast.plans.history import append_pulled_days
-from rimecast.plans.ingest import landed_sensor_pulls, landed_weather_pulls
+from rimecast.plans.ingest import landed_runs, landed_sensor_pulls, landed_weather_pulls
 from rimecast.session import side_by_side
 from rimecast.settings import DEFAULTS, Settings
-from rimecast.sources.outputs import open_history, prediction_table, read_outbox, write_outbox
+from rimecast.sources.outputs import open_history, outbox_table, prediction_table
 from rimecast.sources.sensor_pulls import quarantine_sensor_pulls
 from rimecast.sources.tables import read_table, read_tables, write_table
 from rimecast.sources.weather_pulls import quarantine_weather_pulls
@@ -37,17 +38,55 @@ def predict_runs(
     weather_pulls: DataFrame,
     settings: Settings,
     model_dir: str | None = None,
+    site_models_dir: str | None = None,
 ) -> DataFrame:
-    """The prediction of every run among these decoded pulls that has features.
+    """The prediction of every run among these decoded pulls that has features. Nothing is fitted.
 
-    With ``model_dir``, the model in that folder predicts for all sites, and it is an error if the runs lack one of its
-    features. Without, each site uses its saved model, and a site that has none gets no prediction.
+    A site with a model in ``site_models_dir`` uses that, and ``model_source`` is then added as 'own' or 'saved'. All
+    others use the model in ``model_dir``, for which it is an error if the runs lack one of its features. Without that
+    folder they use their saved models, and a site that has none gets no prediction.
     """
+
+    def by_shared_models(rows: DataFrame) -> DataFrame:
+        if model_dir is None:
+            return run_predictions(_score(spark, data_dir, rows, settings))
+        return run_predictions(load_model(spark, model_dir)[0].score(rows))
+
     features = run_features(sensor_pulls, weather_pulls, read_table(spark, data_dir, "sites"), settings)
-    if model_dir is None:
-        return run_predictions(_score(spark, data_dir, features, settings))
-    model, _ = load_model(spark, model_dir)
-    return run_predictions(model.score(features))
+    if site_models_dir is None:
+        return by_shared_models(features)
+    features, site_models = materialize(features), spark.read.schema(SITE_MODEL_SCHEMA).parquet(site_models_dir)
+    own = run_predictions(score_with_own_models(features, site_models, feature_names(settings)))
+    others = by_shared_models(features.join(site_models, "site_id", "left_anti"))
+    return own.withColumn("model_source", F.lit("own")).union(others.withColumn("model_source", F.lit("saved")))
+
+
+def _processed_runs(spark: SparkSession, data_dir: str, target_date: date | None) -> DataFrame:
+    return landed_runs(spark, data_dir, target_date).select(*RUN).toDF(*SITE_TARGET)
+
+
+def store_predictions(
+    predictions: DataFrame, data_dir: str, folder: str, target_date: date | None, settings: Settings
+) -> None:
+    """Replace the stored predictions of the landed runs, or withdraw them. Those of all other runs stay."""
+    spark = predictions.sparkSession
+    runs = _processed_runs(spark, data_dir, target_date)
+    prediction_table(spark, folder, settings).upsert(lambda: predictions, SITE_TARGET, scope=runs)
+
+
+def store_messages(
+    predictions: DataFrame, data_dir: str, folder: str, target_date: date | None, settings: Settings
+) -> None:
+    """Replace the waiting messages of the landed runs, or withdraw them. Those of all other runs stay."""
+    spark = predictions.sparkSession
+    runs = _processed_runs(spark, data_dir, target_date)
+    messages = service_messages(predictions, read_table(spark, data_dir, "sensors"))
+    outbox_table(spark, folder, settings).upsert(lambda: messages, SITE_TARGET, scope=runs)
+
+
+def waiting_messages(spark: SparkSession, data_dir: str, folder: str, target_date: date | None) -> DataFrame:
+    """The messages of the landed runs, as read back from the outbox."""
+    return outbox_table(spark, folder).read_matching(_processed_runs(spark, data_dir, target_date), SITE_TARGET)
 
 
 def daily_prediction_run(
@@ -56,13 +95,15 @@ def daily_prediction_run(
     output_dir: str | None = None,
     target_date: date | None = None,
     model_dir: str | None = None,
+    site_models_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The daily job: from landed responses to stored history, a verdict for every site and the outgoing messages.
 
-    It handles the runs for ``target_date``, or all landed runs, with each site's saved model or the one that a training
-    job left in ``model_dir``. Bad responses go to ``quarantine`` and stop no other site. Each step can be repeated, so
-    a rerun, also after a stop midway, leaves ``history``, ``predictions`` and ``outbox`` as one run would.
+    It handles the runs for ``target_date``, or all landed runs. A site uses its own model in ``site_models_dir``, else
+    the one that a training job left in ``model_dir``, else its saved model. Bad responses go to ``quarantine`` and stop
+    no other site. Each step can be repeated, so a rerun, also after a stop midway, leaves ``history``, ``predictions``
+    and ``outbox`` as one run would. What is stored for runs whose responses have been cleared away is never touched.
     """
     folder = output_folder(spark, output_dir)
     sites, sensors = read_tables(spark, data_dir, "sites", "sensors")
@@ -70,20 +111,25 @@ def daily_prediction_run(
         spark,
         lambda: materialize(landed_sensor_pulls(spark, data_dir, target_date)),
         lambda: materialize(landed_weather_pulls(spark, data_dir, target_date)),
-        lambda: open_history(spark, data_dir, folder),
+        lambda: open_history(spark, data_dir, folder, settings),
     )
 
-    def store() -> None:
-        quarantine_sensor_pulls(sensor_pulls, folder, load=str(target_date or "all"))
-        quarantine_weather_pulls(weather_pulls, folder, load=str(target_date or "all"))
-        append_pulled_days(history, sensor_pulls, sites, sensors)
-
     def predict() -> DataFrame:
-        return materialize(predict_runs(spark, data_dir, sensor_pulls, weather_pulls, settings, model_dir))
+        pulls = sensor_pulls, weather_pulls
+        return materialize(predict_runs(spark, data_dir, *pulls, settings, model_dir, site_models_dir))
 
-    _, predictions = side_by_side(spark, store, predict)
-    prediction_table(spark, folder).replace_partitions(predictions)
-    write_outbox(service_messages(predictions, sensors), folder)
+    predictions, *_ = side_by_side(
+        spark,
+        predict,
+        lambda: append_pulled_days(history, sensor_pulls, sites, sensors),
+        lambda: quarantine_sensor_pulls(sensor_pulls, folder),
+        lambda: quarantine_weather_pulls(weather_pulls, folder),
+    )
+    side_by_side(
+        spark,
+        lambda: store_predictions(predictions, data_dir, folder, target_date, settings),
+        lambda: store_messages(predictions, data_dir, folder, target_date, settings),
+    )
     return predictions
 
 
@@ -93,17 +139,19 @@ def prediction_publish(
     output_dir: str | None = None,
     target_date: date | None = None,
     model_dir: str | None = None,
+    site_models_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Write the two service messages of each run's prediction to ``outbox``, and return what waits there.
+    """Write the two service messages of each run's prediction to ``outbox``, and return them as read back.
 
-    Nothing is sent: delivery is left to whatever watches that folder.
+    A run that no longer yields a prediction loses its messages. Nothing is sent: delivery is left to whatever watches
+    that folder.
     """
     folder = output_folder(spark, output_dir)
     pulls = landed_sensor_pulls(spark, data_dir, target_date), landed_weather_pulls(spark, data_dir, target_date)
-    predictions = materialize(predict_runs(spark, data_dir, *pulls, settings, model_dir))
-    write_outbox(service_messages(predictions, read_table(spark, data_dir, "sensors")), folder)
-    return read_outbox(spark, folder)
+    predictions = materialize(predict_runs(spark, data_dir, *pulls, settings, model_dir, site_models_dir))
+    store_messages(predictions, data_dir, folder, target_date, settings)
+    return waiting_messages(spark, data_dir, folder, target_date)
 
 
 def score_stored_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

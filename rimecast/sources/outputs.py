@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from rimecast.keys import SERIES, SITE
 from rimecast.operators.messages import MESSAGE_SCHEMA
 from rimecast.operators.readings import usable_readings
-from rimecast.sources.partitioned import PartitionedTable, partitioned_writer, replacing_partitions
+from rimecast.settings import DEFAULTS, Settings
+from rimecast.sources.partitioned import PartitionedTable
 from rimecast.sources.tables import read_tables
 
 PREDICTION_SCHEMA = (
@@ -21,9 +22,38 @@ _HISTORY_SCHEMA = (
 )
 
 
-def history_table(spark: SparkSession, folder: str, name: str = "history") -> PartitionedTable:
+class HistoryTable(PartitionedTable):
+    """Readings, and a list of their series that every change keeps current, so that no job scans the years for it."""
+
+    def series(self) -> DataFrame:
+        """The (site_id, sensor) pairs that have a row. After an overwrite, the first call lists them anew."""
+        if not self._series_list.exists():
+            self._series_list.create_if_missing(self.read().select(*SERIES).distinct())
+        return self._series_list.read()
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Start the table and its list of series, unless an earlier run has."""
+        if not self.exists():
+            self._series_list.overwrite(rows.select(*SERIES).distinct())
+            self.create_if_missing(rows)
+
+    @property
+    def _series_list(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.path}/_lists/series", "site_id bigint, sensor string", None, SERIES)
+
+    def _publish(self, replacing: DataFrame, adding: DataFrame, replaced: list[str], change_id: str) -> None:
+        listed = self._series_list
+        if listed.exists():
+            listed.append(lambda: replacing.union(adding).select(*SERIES).subtract(listed.read()))
+        super()._publish(replacing, adding, replaced, change_id)
+
+
+def history_table(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, name: str = "history"
+) -> HistoryTable:
     """Readings by local day, each series in time order. ``origin`` is ``stored``, ``pulled`` or ``csv``."""
-    return PartitionedTable(spark, f"{folder}/{name}", _HISTORY_SCHEMA, "local_day", ("site_id", "sensor", "ts"))
+    path, order = f"{folder}/{name}", (*SERIES, "ts")
+    return HistoryTable(spark, path, _HISTORY_SCHEMA, "local_day", order, settings.buckets_per_period)
 
 
 def with_origin(readings: DataFrame, origin: str) -> DataFrame:
@@ -31,25 +61,23 @@ def with_origin(readings: DataFrame, origin: str) -> DataFrame:
     return readings.withColumn("origin", F.lit(origin))
 
 
-def open_history(spark: SparkSession, data_dir: str, folder: str) -> PartitionedTable:
+def open_history(spark: SparkSession, data_dir: str, folder: str, settings: Settings = DEFAULTS) -> HistoryTable:
     """The history table of an output folder. The first job to need it starts it from the usable stored readings."""
-    table = history_table(spark, folder)
-    table.create_if_missing(with_origin(usable_readings(*read_tables(spark, data_dir, "readings", "sites")), "stored"))
+    table = history_table(spark, folder, settings)
+    if not table.exists():
+        table.start_with(with_origin(usable_readings(*read_tables(spark, data_dir, "readings", "sites")), "stored"))
     return table
 
 
-def prediction_table(spark: SparkSession, folder: str) -> PartitionedTable:
+def prediction_table(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, name: str = "predictions"
+) -> PartitionedTable:
     """One prediction per site and target date, by target date."""
-    return PartitionedTable(spark, f"{folder}/predictions", PREDICTION_SCHEMA, "target_date", ("site_id",))
-
-
-def write_outbox(messages: DataFrame, folder: str) -> None:
-    """Write messages as JSON lines by target date. They replace the earlier messages for their dates."""
-    writer = partitioned_writer(messages, "target_date", ("site_id", "message_id"))
-    replacing_partitions(writer).json(f"{folder}/outbox")
+    path = f"{folder}/{name}"
+    return PartitionedTable(spark, path, PREDICTION_SCHEMA, "target_date", SITE, settings.buckets_per_period)
 
 
-def read_outbox(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages that wait in an output folder."""
-    schema = StructType.fromDDL(MESSAGE_SCHEMA)
-    return spark.read.schema(schema).json(f"{folder}/outbox").select(schema.names)
+def outbox_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> PartitionedTable:
+    """The messages that wait for delivery, as JSON lines by target date."""
+    path, order = f"{folder}/outbox", ("site_id", "message_id")
+    return PartitionedTable(spark, path, MESSAGE_SCHEMA, "target_date", order, settings.buckets_per_period, "json")

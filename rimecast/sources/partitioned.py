@@ -1,10 +1,12 @@
-"""Partitioned Parquet tables that jobs keep up to date."""
+"""Partitioned tables that jobs keep up to date."""
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,34 +14,22 @@ from pyspark.sql.types import StructType
 
 from rimecast.files import SharedPath, cached
 
-SITE_BUCKETS = 16
-
 
 def week_of(day: Column | str) -> Column:
     """The Monday of a date's week, which partitions the hourly and daily tables."""
     return F.trunc(day, "week")
 
 
-def site_bucket() -> Column:
-    """The partition of a row in the tables that have a few rows per site."""
-    return F.pmod(F.xxhash64("site_id"), F.lit(SITE_BUCKETS)).cast("int")
-
-
-def partitioned_writer(rows: DataFrame, partition: str, order: Sequence[str]) -> DataFrameWriter:
-    """A writer of sorted files: one for a small partition, and several, written in parallel, for a large one."""
-    return rows.hint("rebalance", partition).sortWithinPartitions(partition, *order).write.partitionBy(partition)
-
-
-def replacing_partitions(writer: DataFrameWriter) -> DataFrameWriter:
-    """Make a writer replace the partitions that it has rows for, and leave the others alone."""
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-
-
 def replacing_all(writer: DataFrameWriter) -> DataFrameWriter:
     """Make a writer replace the whole table, whatever the session's overwrite mode is."""
     return writer.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make a writer append, as an attempt of its own, so that its commit leaves out the tasks of a killed process."""
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a write to the folder has run to its end."""
     return SharedPath(spark, f"{path}/_SUCCESS").exists()
@@ -52,20 +42,25 @@ def mark_written(spark: SparkSession, path: str) -> None:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A plain Parquet table, partitioned by one column, for one writer at a time.
+    """A table of plain files for one writer at a time, with a folder for each value of a date or integer column.
+
+    With more than one of ``buckets``, or without that column, the rows also fall into folders by a hash of their site.
+    The number of buckets is stored with the table when it is started, and holds from then on.
 
-    Parquet has no transactions, so ``append`` and ``merge`` first write their rows to the hidden folder ``_changes``
-    and only then copy them into the table. If the job stops during the copy, the next change repeats it. A change
-    that has a ``change_id``, such as the id of a streaming batch, is applied once however often it is offered.
+    Plain files have no transactions, so a change first writes its rows to the hidden folder ``_changes`` and only then
+    copies them into the table. If the job stops during the copy, the next change repeats it. A change that has a
+    ``change_id``, such as the id of a streaming batch, is applied once however often it is offered.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    partition: str
+    partition: str | None
     order: Sequence[str]
+    buckets: int = 1
+    file_format: str = "parquet"
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
@@ -74,87 +69,155 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All rows; none if the table has not been written yet."""
-        if self.exists():
-            return self.spark.read.schema(self.schema).parquet(self.path).select(self.columns)
-        return self._no_rows()
+        return self._scan([self.path] if self.exists() else [])
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall in; no other partition is scanned."""
-        if not self.exists():
-            return self._no_rows()
-        name = F.col(self.partition).cast("string")
-        return self.read().where(name.isin([row[0] for row in rows.select(name).distinct().collect()]))
+        """The stored rows of the folders that ``rows`` fall in. No other folder is read, or even listed."""
+        return self._read_folders(self._folders_of(rows) if self.exists() else [])
+
+    def read_matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that share their folder and their keys with one of ``rows``."""
+        return self.read_partitions_of(rows).join(rows, list(keys), "left_semi")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        replacing_all(self._writer(rows)).parquet(self.path)
+        replacing_all(self._writer(rows)).save(self.path)
+        self._store_layout()
         mark_written(self.spark, self.path)
 
     def create_if_missing(self, rows: DataFrame) -> None:
         """Start the table with these rows, unless an earlier run has started it."""
         if not self.exists():
-            self.replace_partitions(rows)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in. The rows must not be derived from this table."""
-        replacing_partitions(self._writer(rows)).parquet(self.path)
-        mark_written(self.spark, self.path)
+            self._store_layout()
+            self._replace_folders(rows)
+            mark_written(self.spark, self.path)
 
     def append(self, new_rows: Callable[[], DataFrame], change_id: str | None = None) -> None:
         """Add rows without rewriting any file. ``new_rows`` is called once the table is whole, and may read it."""
         if self._begin(change_id):
-            self._apply(new_rows(), "append", change_id)
+            self._apply(new_rows(), [], change_id)
+
+    def upsert(
+        self,
+        new_rows: Callable[[], DataFrame],
+        keys: Sequence[str],
+        change_id: str | None = None,
+        scope: DataFrame | None = None,
+    ) -> None:
+        """Like ``append``, but the stored rows with the keys of ``scope`` go; by default those of the new rows.
+
+        Only the folders that lose a row are rewritten.
+        """
+        if not self._begin(change_id):
+            return
+        if not self.exists():
+            self._apply(new_rows(), [], change_id)
+            return
+        with cached(self._conform(new_rows())) as rows:
+            scope = rows if scope is None else scope
+            replaced = self._folders_of(self.read_matching(scope, keys))
+            staying = self._read_folders(replaced).join(scope, list(keys), "left_anti")
+            self._apply(staying.unionByName(rows), replaced, change_id)
 
     def merge(
         self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], change_id: str | None = None
     ) -> None:
-        """Rewrite the partitions that the updates fall in, as ``combine`` of their stored rows and the updates."""
+        """Rewrite the folders that the updates fall in, as ``combine`` of their stored rows and the updates."""
         if not self._begin(change_id):
             return
-        updates = self._conform(updates)
-        if self.exists():
-            with cached(updates):
-                self._apply(combine(self.read_partitions_of(updates).unionByName(updates)), "replace", change_id)
-        else:
-            self._apply(combine(updates), "replace", change_id)
+        if not self.exists():
+            self._apply(combine(self._conform(updates)), [], change_id)
+            return
+        with cached(self._conform(updates)) as rows:
+            touched = self._folders_of(rows)
+            self._apply(combine(self._read_folders(touched).unionByName(rows)), touched, change_id)
 
-    def _begin(self, change_id: str | None) -> bool:
-        """Finish an interrupted change, then tell whether this one has yet to be applied."""
+    def recover(self) -> None:
+        """Finish an interrupted change. Every change starts with this."""
         pending = self._marker("pending")
         if pending.exists() and (note := pending.read_text()):
-            action, interrupted = note.split(" ", 1)
-            staged = self._staged_rows()
-            missing = staged.exceptAll(self.read_partitions_of(staged)) if action == "append" else staged
-            self._publish(missing, action, interrupted)
+            replaced, interrupted = json.loads(note)
+            replacing, adding = self._staged_rows(replaced)
+            missing = adding.exceptAll(self._read_folders(self._folders_of(adding)))
+            self._publish(replacing, missing, replaced, interrupted)
+
+    def _begin(self, change_id: str | None) -> bool:
+        """Whether a change has yet to be applied."""
+        self.recover()
         return change_id is None or not self._marker(f"done-{change_id}").exists()
 
-    def _apply(self, rows: DataFrame, action: str, change_id: str | None) -> None:
+    def _apply(self, rows: DataFrame, replaced: list[str], change_id: str | None) -> None:
+        """Make ``rows`` the whole content of the ``replaced`` folders, and add those that fall elsewhere."""
         if change_id is None and not self.exists():
-            self.replace_partitions(rows)
+            self.create_if_missing(rows)
             return
         change_id = change_id or uuid.uuid4().hex
+        self._store_layout()
         self._conform(rows).write.mode("overwrite").parquet(f"{self.path}/_changes/rows")
-        self._marker("pending").write_text(f"{action} {change_id}")
-        self._publish(self._staged_rows(), action, change_id)
-
-    def _publish(self, rows: DataFrame, action: str, change_id: str) -> None:
-        if action == "append":
-            # A commit takes in all finished tasks of its attempt, which must not include those of a killed process.
-            attempt = uuid.uuid4().int % 2**31
-            self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(self.path)
-            mark_written(self.spark, self.path)
-        else:
-            self.replace_partitions(rows)
+        self._marker("pending").write_text(json.dumps([replaced, change_id]))
+        self._publish(*self._staged_rows(replaced), replaced, change_id)
+
+    def _publish(self, replacing: DataFrame, adding: DataFrame, replaced: list[str], change_id: str) -> None:
+        if replaced:
+            self._replace_folders(replacing)
+            no_rows = self._no_rows().drop(*self._levels).write.format(self.file_format).mode("overwrite")
+            for emptied in set(replaced) - set(self._folders_of(replacing)):
+                no_rows.save(f"{self.path}/{emptied}")
+        if not replaced or not adding.isEmpty():
+            appending(self._writer(adding)).save(self.path)
+        mark_written(self.spark, self.path)
         self._marker("pending").rename(f"{self.path}/_changes/done-{change_id}")
 
-    def _staged_rows(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/_changes/rows")
+    def _staged_rows(self, replaced: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of a change that fall in the replaced folders, and the others."""
+        staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/_changes/rows")
+        is_replacing = self._folder().isin(replaced)
+        return staged.where(is_replacing), staged.where(~is_replacing)
 
     def _marker(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_changes/{name}")
 
+    @cached_property
+    def _n_buckets(self) -> int:
+        stored = SharedPath(self.spark, f"{self.path}/_buckets")
+        return int(stored.exists() and stored.read_text() or self.buckets)
+
+    def _store_layout(self) -> None:
+        stored, n_buckets = SharedPath(self.spark, f"{self.path}/_buckets"), self._n_buckets
+        if not stored.exists():
+            stored.write_text(str(n_buckets))
+
+    @cached_property
+    def _levels(self) -> dict[str, Column]:
+        """The name and value of each level of folders."""
+        levels = {self.partition: F.col(self.partition)} if self.partition else {}
+        if self._n_buckets > 1 or not levels:
+            levels["bucket"] = F.pmod(F.xxhash64("site_id"), F.lit(self._n_buckets))
+        return levels
+
+    def _folder(self) -> Column:
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), it.cast("string")) for name, it in self._levels.items()))
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        return [row[0] for row in rows.select(self._folder()).distinct().collect()]
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self._scan([path for path in paths if SharedPath(self.spark, path).exists()])
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self._no_rows()
+        return self.spark.read.load(paths, self.file_format, self.schema, basePath=self.path).select(self.columns)
+
+    def _replace_folders(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return partitioned_writer(self._conform(rows), self.partition, self.order)
+        """A writer of sorted files: one for a small folder, and several, written in parallel, for a large one."""
+        placed = self._conform(rows).withColumns(self._levels).hint("rebalance", *self._levels)
+        writer = placed.sortWithinPartitions(*self._levels, *self.order).write
+        return writer.format(self.file_format).partitionBy(*self._levels)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, with null for those that they lack."""

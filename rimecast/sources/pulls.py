@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rimecast.functions.decode import complete_json
 from rimecast.keys import RUN
+from rimecast.sources.partitioned import PartitionedTable
 
 
 def succeeded() -> Column:
@@ -17,14 +18,20 @@ def succeeded() -> Column:
 def parse_once(payloads: DataFrame, schema: str) -> DataFrame:
     """One row per pull, with ``n_landed`` and ``body``: the parsed payload, null unless it succeeded and is complete.
 
-    Grouping by pull also spreads a large site's responses over all tasks before the parsing, which is most of the work.
+    Payloads are parsed where they are read, so only the declared fields are shuffled to find the repeated pulls.
     """
-    others = [F.expr(f"first({name}) AS {name}") for name in payloads.columns if name != "pull_id"]
-    pulls = payloads.groupBy("pull_id").agg(F.count("*").alias("n_landed"), *others)
-    return pulls.withColumn("body", complete_json(F.when(succeeded(), F.col("payload")), schema)).drop("payload")
+    parsed = payloads.withColumn("body", complete_json(F.when(succeeded(), F.col("payload")), schema)).drop("payload")
+    others = [F.expr(f"first({name}) AS {name}") for name in parsed.columns if name != "pull_id"]
+    return parsed.groupBy("pull_id").agg(F.count("*").alias("n_landed"), *others)
 
 
-def quarantine(decoded: DataFrame, details: list[str], table: str, load: str) -> None:
-    """Write the decoded rows whose ``outcome`` is not ``ok``, with it as their reason, replacing those of ``load``."""
-    rejected = decoded.where("outcome != 'ok'").select("pull_id", *RUN, F.col("outcome").alias("reason"), *details)
-    rejected.write.mode("overwrite").parquet(f"{table}/load={load}")
+def quarantine(decoded: DataFrame, details: list[str], path: str) -> None:
+    """Keep the decoded rows whose ``outcome`` is not ``ok``, with it as their reason, by the month of their run.
+
+    They replace what an earlier job kept of the same pulls. The rows of all other pulls stay.
+    """
+    dated = decoded.withColumns({"run_month": F.trunc("run_date", "month"), "reason": F.col("outcome")})
+    rejected = dated.where("outcome != 'ok'").select("pull_id", *RUN, "reason", *details, "run_month")
+    schema = ", ".join(f"{name} {kind}" for name, kind in rejected.dtypes)
+    table = PartitionedTable(decoded.sparkSession, path, schema, "run_month", ["pull_id"])
+    table.upsert(lambda: rejected, ["pull_id"], scope=dated.select("pull_id", "run_month").distinct())

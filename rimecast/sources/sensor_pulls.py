@@ -62,6 +62,6 @@ def decode_sensor_pulls(payloads: DataFrame, sites: DataFrame, sensors: DataFram
     )
 
 
-def quarantine_sensor_pulls(decoded: DataFrame, folder: str, load: str = "all") -> None:
+def quarantine_sensor_pulls(decoded: DataFrame, folder: str) -> None:
     """Write the unusable responses and records of ``decode_sensor_pulls``, each with its reason and raw fields."""
-    quarantine(decoded, ["record_no", "sensor", "raw.*"], f"{folder}/quarantine/sensor_pulls", load)
+    quarantine(decoded, ["record_no", "sensor", "raw.*"], f"{folder}/quarantine/sensor_pulls")

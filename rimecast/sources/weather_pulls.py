@@ -36,7 +36,7 @@ def decode_weather_pulls(payloads: DataFrame, sites: DataFrame) -> DataFrame:
     Nothing is dropped. A pull without hours keeps one row whose ``outcome`` is its status. For an hour, that is one of
     ``unknown_site``, ``bad_time``, ``ambiguous_time`` (clocks went back) and ``ok``.
     """
-    pulls = parse_weather_pulls(with_site_clock(payloads, sites, spread_by="pull_id", how="left"))
+    pulls = with_site_clock(parse_weather_pulls(payloads), sites, spread_by="pull_id", how="left")
     hours = pulls.select("*", F.posexplode_outer("hours").alias("position", "hour"))
     timed = with_decoded(with_decoded(hours, wall=wall_time(F.col("hour.time"))), ts=wall_time_to_instant("wall"))
     outcome = (
@@ -58,6 +58,6 @@ def decode_weather_pulls(payloads: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_weather_pulls(decoded: DataFrame, folder: str, load: str = "all") -> None:
+def quarantine_weather_pulls(decoded: DataFrame, folder: str) -> None:
     """Write the unusable responses and hours of ``decode_weather_pulls``, each with its reason."""
-    quarantine(decoded, ["kind", "hour_no", "raw_time"], f"{folder}/quarantine/weather_pulls", load)
+    quarantine(decoded, ["kind", "hour_no", "raw_time"], f"{folder}/quarantine/weather_pulls")

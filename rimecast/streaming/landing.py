@@ -8,28 +8,34 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rimecast.files import SharedPath
-from rimecast.sources.partitioned import is_written, mark_written
+from rimecast.settings import Settings
+from rimecast.sources.partitioned import appending
 from rimecast.sources.tables import SCHEMAS, read_table, table_path
 
-# A backlog is worked off in about this many batches.
-BATCHES = 3
 
+def read_stream(spark: SparkSession, data_dir: str, name: str, folder: str, settings: Settings) -> DataFrame:
+    """An input table as a stream of the files that land in its folder, at most ``batch_bytes`` of them to a batch.
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = BATCHES) -> DataFrame:
-    """An input table as a stream of the files that land in its folder.
-
-    A table that is one file has no folder to watch. Its rows are copied, once and unchanged, to several files under
-    ``landed`` in the output folder.
+    A table that is one file has no folder to watch. Its rows are copied, unchanged, to several files under ``landed``
+    in the output folder. Whenever the file has changed, the rows that it has gained are landed there too.
     """
-    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    path, batch_bytes = table_path(data_dir, name), settings.batch_bytes
     if SharedPath(spark, path).is_file():
         path = f"{folder}/landed/{name}"
-        if not is_written(spark, path):
-            table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).mode("overwrite").parquet(path)
-            mark_written(spark, path)
-        table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        _land_new_rows(spark, data_dir, name, path, settings.batches_per_file)
+        batch_bytes = min(batch_bytes, math.ceil(SharedPath(spark, path).size() / settings.batches_per_file))
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
+def _land_new_rows(spark: SparkSession, data_dir: str, name: str, path: str, n_files: int) -> None:
+    version, landed = SharedPath(spark, table_path(data_dir, name)).version(), SharedPath(spark, f"{path}/_version")
+    if landed.exists() and landed.read_text() == version:
+        return
+    rows = read_table(spark, data_dir, name)
+    if SharedPath(spark, path).exists():
+        rows = rows.exceptAll(spark.read.schema(SCHEMAS[name]).parquet(path))
+    appending(rows.write).option("maxRecordsPerFile", math.ceil(rows.count() / n_files)).parquet(path)
+    landed.write_text(version)
 
 
 def catch_up(

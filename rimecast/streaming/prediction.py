@@ -7,91 +7,104 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimecast.files import cached, output_folder
-from rimecast.keys import RUN, SITE
+from rimecast.files import materialize, output_folder
+from rimecast.keys import RUN, SITE, SITE_TARGET
 from rimecast.operators.messages import service_messages
 from rimecast.operators.ranking import keep_highest
+from rimecast.operators.readings import indoor_readings
 from rimecast.plans.prediction import predict_runs
+from rimecast.session import side_by_side
 from rimecast.settings import DEFAULTS, Settings
-from rimecast.sources.outputs import PREDICTION_SCHEMA
-from rimecast.sources.partitioned import PartitionedTable, is_written, mark_written, site_bucket, week_of
+from rimecast.sources.outputs import PREDICTION_SCHEMA, prediction_table
+from rimecast.sources.partitioned import PartitionedTable, is_written, mark_written
 from rimecast.sources.sensor_pulls import decode_sensor_pulls
-from rimecast.sources.tables import SCHEMAS, read_table, read_tables
+from rimecast.sources.tables import read_table, read_tables
 from rimecast.sources.weather_pulls import decode_weather_pulls
-from rimecast.streaming.landing import BATCHES, catch_up, read_stream
+from rimecast.streaming.landing import catch_up, read_stream
 
-_SITE_RUN = ("site_id", "target_date")
+_INPUT_SCHEMA = (
+    "site_id bigint, kind string, pull_id bigint, fetched_at timestamp, outcome string, ts timestamp, local_day date, "
+    "record_no int, sensor string, hour_ts timestamp, reading double, "
+    "hour_no int, temp_ext double, humid_ext double, sunshine_duration double, run_date date"
+)
+_PULL = ["pull_id", "kind"]
 
 
-def _response_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    """All responses so far, by the week of their run. Those of the hubs have no ``kind``."""
-    schema = f"{SCHEMAS['sensor_payloads']}, kind string, run_week date"
-    return PartitionedTable(spark, f"{folder}/responses", schema, "run_week", RUN)
-
-
-def _run_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    """The outcome of every run so far. ``prediction`` is null for a run that yields none."""
-    schema = f"{PREDICTION_SCHEMA}, batch_id bigint, bucket int"
-    return PartitionedTable(spark, f"{folder}/run_predictions", schema, "bucket", _SITE_RUN)
-
-
-def current_prediction_table(spark: SparkSession, folder: str) -> PartitionedTable:
+def current_prediction_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> PartitionedTable:
     """One row per site: its latest run that yields a prediction, or a null ``prediction`` if none does."""
-    return PartitionedTable(spark, f"{folder}/current_predictions", f"{PREDICTION_SCHEMA}, bucket int", "bucket", SITE)
+    path = f"{folder}/current_predictions"
+    return PartitionedTable(spark, path, PREDICTION_SCHEMA, None, SITE, settings.site_buckets)
 
 
 def predict_batch(
     spark: SparkSession, data_dir: str, folder: str, settings: Settings, responses: DataFrame, batch_id: int
 ) -> None:
-    """Store a batch of responses, rescore the runs that it touches, and publish what that changes."""
-    change_id = f"batch-{batch_id}"
-    stored, runs = _response_table(spark, folder), _run_table(spark, folder)
-    responses = responses.withColumn("run_week", week_of("run_date"))
-    stored.append(lambda: responses, change_id)
-    with cached(responses.select(*RUN, "run_week", site_bucket().alias("bucket")).distinct()) as touched:
-        of_runs = stored.read_partitions_of(touched).join(touched, list(RUN), "left_semi")
-        outcomes = (
-            touched.withColumnRenamed("run_date", "target_date")
-            .join(_predict(spark, data_dir, of_runs, settings), list(_SITE_RUN), "left")
-            .withColumn("batch_id", F.lit(batch_id))
-        )
-        runs.merge(outcomes, lambda rows: keep_highest(rows, _SITE_RUN, ["batch_id"]), change_id)
-        of_buckets = runs.read_partitions_of(touched)
-    standing = keep_highest(of_buckets, SITE, [F.col("prediction").isNotNull(), "target_date"]).drop("batch_id")
-    _publish(spark, data_dir, folder, standing, batch_id)
-
-
-def _predict(spark: SparkSession, data_dir: str, responses: DataFrame, settings: Settings) -> DataFrame:
+    """Rescore the runs that a batch of responses touches, and publish what that changes.
+
+    ``run_inputs`` keeps the decoded rows that features need, and ``run_predictions`` every run's outcome, which has a
+    null ``prediction`` if there is none. Both are laid out by date, so a batch reads only the dates of its own runs.
+    """
+    change_id, buckets = f"batch-{batch_id}", settings.buckets_per_period
+    inputs = PartitionedTable(spark, f"{folder}/run_inputs", _INPUT_SCHEMA, "run_date", SITE, buckets)
+    runs = prediction_table(spark, folder, settings, "run_predictions")
+    current = current_prediction_table(spark, folder, settings)
+    for table in (inputs, runs, current):
+        table.recover()
+
+    landed = materialize(_decode(spark, data_dir, responses))
+    touched = landed.select(*RUN).distinct()
+    earlier = inputs.read_matching(touched, RUN)
+    fresh = landed.join(earlier.select(_PULL).distinct(), _PULL, "left_anti").select(inputs.columns)
+    rows = earlier.unionByName(fresh)
+    predicted = predict_runs(spark, data_dir, rows.where("kind = 'sensor'"), rows.where("kind != 'sensor'"), settings)
+    outcomes = materialize(touched.toDF(*SITE_TARGET).join(predicted, list(SITE_TARGET), "left").select(runs.columns))
+    changed = materialize(_changed_predictions(outcomes, current.read_matching(touched, SITE), runs))
+    side_by_side(
+        spark,
+        lambda: inputs.append(lambda: fresh, change_id),
+        lambda: runs.upsert(lambda: outcomes, SITE_TARGET, change_id),
+        lambda: _publish(spark, data_dir, f"{folder}/live_outbox/batch={batch_id}", changed, current),
+    )
+
+
+def _decode(spark: SparkSession, data_dir: str, responses: DataFrame) -> DataFrame:
+    """The good indoor readings, with the kind 'sensor', and the good weather hours."""
     sites, sensors = read_tables(spark, data_dir, "sites", "sensors")
-    sensor_pulls = decode_sensor_pulls(responses.where("kind IS NULL"), sites, sensors)
-    weather_pulls = decode_weather_pulls(responses.where("kind IS NOT NULL"), sites)
-    return predict_runs(spark, data_dir, sensor_pulls, weather_pulls, settings)
+    readings = indoor_readings(decode_sensor_pulls(responses.where("kind IS NULL"), sites, sensors))
+    hours = decode_weather_pulls(responses.where("kind IS NOT NULL"), sites)
+    both = readings.withColumn("kind", F.lit("sensor")).unionByName(hours, allowMissingColumns=True)
+    return both.where("outcome = 'ok'")
+
+
+def _changed_predictions(outcomes: DataFrame, standing: DataFrame, runs: PartitionedTable) -> DataFrame:
+    """The new current row of each site for which it differs. Older runs matter only if the current one is withdrawn."""
+    withdrawn = standing.where("prediction IS NOT NULL").join(
+        outcomes.where("prediction IS NULL"), list(SITE_TARGET), "left_semi"
+    )
+    others = standing if withdrawn.isEmpty() else standing.unionByName(runs.read().join(withdrawn, "site_id", "semi"))
+    candidates = outcomes.unionByName(others.join(outcomes, list(SITE_TARGET), "left_anti"))
+    return keep_highest(candidates, SITE, [F.col("prediction").isNotNull(), "target_date"]).subtract(standing)
 
 
-def _publish(spark: SparkSession, data_dir: str, folder: str, standing: DataFrame, batch_id: int) -> None:
+def _publish(spark: SparkSession, data_dir: str, outbox: str, changed: DataFrame, current: PartitionedTable) -> None:
     """Write the messages of the predictions that changed, and only then the table that they are compared with."""
-    current, outbox = current_prediction_table(spark, folder), f"{folder}/live_outbox/batch={batch_id}"
     if not is_written(spark, outbox):
-        changed = standing.subtract(current.read()).where("prediction IS NOT NULL")
-        service_messages(changed, read_table(spark, data_dir, "sensors")).write.mode("overwrite").json(outbox)
+        messages = service_messages(changed.where("prediction IS NOT NULL"), read_table(spark, data_dir, "sensors"))
+        messages.write.mode("overwrite").json(outbox)
         mark_written(spark, outbox)
-    current.replace_partitions(standing)
+    current.upsert(lambda: changed, SITE)
 
 
 def stream_prediction(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    batches: int = BATCHES,
-    settings: Settings = DEFAULTS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep each site's prediction for its latest target date current, rescoring only the runs that have new pulls.
 
     A late pull of an older run never displaces a later run. The messages of each batch go to ``live_outbox``.
     """
     folder = output_folder(spark, output_dir)
-    sensor = read_stream(spark, data_dir, "sensor_payloads", folder, batches)
-    weather = read_stream(spark, data_dir, "weather_payloads", folder, batches)
+    sensor = read_stream(spark, data_dir, "sensor_payloads", folder, settings)
+    weather = read_stream(spark, data_dir, "weather_payloads", folder, settings)
     responses = sensor.unionByName(weather, allowMissingColumns=True)
     catch_up(responses, partial(predict_batch, spark, data_dir, folder, settings), folder, "current_predictions")
-    return current_prediction_table(spark, folder).read().where("prediction IS NOT NULL").drop("batch_id", "bucket")
+    return current_prediction_table(spark, folder).read().where("prediction IS NOT NULL")

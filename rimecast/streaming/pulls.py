@@ -9,35 +9,42 @@ from pyspark.sql import functions as F
 
 from rimecast.files import cached, output_folder
 from rimecast.functions.clock import utc_day
-from rimecast.keys import PULL_ORDER, SERIES_DAY
-from rimecast.operators.history import resolve_history
+from rimecast.keys import PULL_ORDER, RUN, SERIES_DAY, SERIES_INSTANT
+from rimecast.operators.history import new_or_newer
 from rimecast.operators.pulled import good_hours, newest_readings
 from rimecast.operators.ranking import keep_highest
 from rimecast.operators.weather import WEATHER_MEASURES
+from rimecast.settings import DEFAULTS, Settings
 from rimecast.sources.outputs import history_table, open_history, with_origin
 from rimecast.sources.partitioned import PartitionedTable, week_of
 from rimecast.sources.sensor_pulls import decode_sensor_pulls, quarantine_sensor_pulls
 from rimecast.sources.tables import read_table, read_tables
 from rimecast.sources.weather_pulls import decode_weather_pulls, quarantine_weather_pulls
-from rimecast.streaming.landing import BATCHES, catch_up, read_stream
+from rimecast.streaming.landing import catch_up, read_stream
 
 _WEATHER_HOUR = ("ts", "site_id", "kind", "week")
 _LATEST_WEATHER_SCHEMA = (
     "site_id bigint, kind string, ts timestamp, pull_id bigint, n_pulls bigint, temp_ext double, humid_ext double, "
     "sunshine_duration double, fetched_at timestamp, hour_no int, week date"
 )
+_SEEN_SCHEMA = "pull_id bigint, site_id bigint, run_date date, batch_id bigint, run_week date"
 
 
 def merge_sensor_batch(spark: SparkSession, data_dir: str, folder: str, payloads: DataFrame, batch_id: int) -> None:
-    """Quarantine what a batch of hub responses cannot use, and merge the rest into the days of ``history``."""
+    """Quarantine what a batch of hub responses cannot use, and merge the rest into ``history``.
+
+    New instants are appended. A folder is rewritten only if a newer pull replaces one of its rows.
+    """
     with cached(decode_sensor_pulls(payloads, *read_tables(spark, data_dir, "sites", "sensors"))) as decoded:
-        quarantine_sensor_pulls(decoded, folder, f"batch-{batch_id}")
-        readings = with_origin(newest_readings(decoded), "pulled")
-        history_table(spark, folder).merge(readings, resolve_history, f"batch-{batch_id}")
+        quarantine_sensor_pulls(decoded, folder)
+        pulled, history = with_origin(newest_readings(decoded), "pulled"), history_table(spark, folder)
+        history.upsert(
+            lambda: new_or_newer(pulled, history.read_partitions_of(pulled)), SERIES_INSTANT, f"batch-{batch_id}"
+        )
 
 
 def stream_history_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fold overlapping hub responses into ``history`` as they land, and summarise it per series and day.
 
@@ -45,8 +52,8 @@ def stream_history_merge(
     The table is the only state, so no watermark has to turn a late reading away.
     """
     folder = output_folder(spark, output_dir)
-    history = open_history(spark, data_dir, folder)
-    payloads = read_stream(spark, data_dir, "sensor_payloads", folder, batches)
+    history = open_history(spark, data_dir, folder, settings)
+    payloads = read_stream(spark, data_dir, "sensor_payloads", folder, settings)
     catch_up(payloads, partial(merge_sensor_batch, spark, data_dir, folder), folder, "history")
     return (
         history.read()
@@ -55,34 +62,50 @@ def stream_history_merge(
     )
 
 
-def latest_weather_table(spark: SparkSession, folder: str) -> PartitionedTable:
+def latest_weather_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> PartitionedTable:
     """The newest pulled row for every site, kind and instant, by week."""
-    return PartitionedTable(spark, f"{folder}/latest_weather", _LATEST_WEATHER_SCHEMA, "week", ("site_id", "ts"))
+    path, order = f"{folder}/latest_weather", ("site_id", "ts")
+    return PartitionedTable(spark, path, _LATEST_WEATHER_SCHEMA, "week", order, settings.buckets_per_period)
 
 
-def _newest_weather(rows: DataFrame) -> DataFrame:
+def _newest_weather(stored: DataFrame, pulled: DataFrame) -> DataFrame:
     newest = F.max(F.struct(*PULL_ORDER, "hour_no", *WEATHER_MEASURES)).alias("newest")
+    rows = stored.unionByName(pulled.select(stored.columns))
     hours = rows.groupBy(*_WEATHER_HOUR).agg(newest, F.sum("n_pulls").alias("n_pulls"))
     return hours.select(*_WEATHER_HOUR, "n_pulls", "newest.*")
 
 
-def merge_weather_batch(spark: SparkSession, data_dir: str, folder: str, payloads: DataFrame, batch_id: int) -> None:
-    """Upsert a batch of weather responses, none of which was in an earlier batch, into ``latest_weather``."""
+def _first_landings(decoded: DataFrame, folder: str, settings: Settings, batch_id: int) -> DataFrame:
+    """The rows of the pulls that no earlier batch held. The table ``seen_weather_pulls`` notes each pull's batch."""
+    path, buckets = f"{folder}/seen_weather_pulls", settings.buckets_per_period
+    seen = PartitionedTable(decoded.sparkSession, path, _SEEN_SCHEMA, "run_week", ["pull_id"], buckets)
+    marks = {"batch_id": F.lit(batch_id), "run_week": week_of("run_date")}
+    pulls = decoded.select("pull_id", *RUN).distinct().withColumns(marks)
+    seen.append(lambda: pulls.join(seen.read_partitions_of(pulls), "pull_id", "left_anti"), f"batch-{batch_id}")
+    return decoded.join(seen.read_partitions_of(pulls).where(F.col("batch_id") == batch_id), "pull_id", "left_semi")
+
+
+def merge_weather_batch(
+    spark: SparkSession, data_dir: str, folder: str, settings: Settings, payloads: DataFrame, batch_id: int
+) -> None:
+    """Upsert the hours of a batch's new weather responses into ``latest_weather``."""
     with cached(decode_weather_pulls(payloads, read_table(spark, data_dir, "sites"))) as decoded:
-        quarantine_weather_pulls(decoded, folder, f"batch-{batch_id}")
-        once_per_pull = keep_highest(good_hours(decoded), ["pull_id", "ts"], ["hour_no"])
+        quarantine_weather_pulls(decoded, folder)
+        fresh = good_hours(_first_landings(decoded, folder, settings, batch_id))
+        once_per_pull = keep_highest(fresh, ["pull_id", "ts"], ["hour_no"])
         hours = once_per_pull.withColumns({"n_pulls": F.lit(1), "week": week_of(utc_day("ts"))})
-        latest_weather_table(spark, folder).merge(hours, _newest_weather, f"batch-{batch_id}")
+        table, keys = latest_weather_table(spark, folder, settings), _WEATHER_HOUR
+        table.upsert(lambda: _newest_weather(table.read_matching(hours, keys), hours), keys, f"batch-{batch_id}")
 
 
 def stream_weather_latest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep the newest observed and forecast value of every hour, and the number of pulls that gave one.
 
-    The stream remembers the id of every pull, so that one that lands again, however much later, counts once.
+    A table holds the id of every pull, so that one that lands again, however much later, counts once.
     """
     folder = output_folder(spark, output_dir)
-    payloads = read_stream(spark, data_dir, "weather_payloads", folder, batches).dropDuplicates(["pull_id"])
-    catch_up(payloads, partial(merge_weather_batch, spark, data_dir, folder), folder, "latest_weather")
+    payloads = read_stream(spark, data_dir, "weather_payloads", folder, settings)
+    catch_up(payloads, partial(merge_weather_batch, spark, data_dir, folder, settings), folder, "latest_weather")
     return latest_weather_table(spark, folder).read().drop("fetched_at", "hour_no", "week")

@@ -1,7 +1,7 @@
 """Streams of readings and weather hours, kept as hourly, daily and per-sensor tables.
 
-No row is too late to count, so a watermark could never release an hour from Spark's state. Hours are therefore kept as
-sums and counts in tables, where a batch reads and rewrites only the weeks that it touches.
+No row is too late to count, so a watermark could never release an hour from Spark's state. Hours are therefore kept
+with their sums and counts in tables. A batch appends its new hours, and rewrites a folder only to revise an hour in it.
 """
 
 from __future__ import annotations
@@ -12,20 +12,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rimecast.files import cached, output_folder
-from rimecast.functions.clock import CLOCK, hours_between, local_day, local_hour, utc_day
+from rimecast.files import materialize, output_folder
+from rimecast.functions.clock import CLOCK, add_hours, hours_between, local_day, local_hour, utc_day
 from rimecast.keys import SERIES, SITE_DAY
 from rimecast.operators.lookup import with_site_clock
 from rimecast.operators.ranking import keep_highest
-from rimecast.operators.readings import INDOOR_MEASURES, indoor_readings, measured_readings, usable_readings
+from rimecast.operators.readings import INDOOR_MEASURES, indoor_totals, measured_readings
 from rimecast.operators.resample import fill_gaps
 from rimecast.operators.weather import is_observation, timed_weather
 from rimecast.settings import DEFAULTS, Settings
-from rimecast.sources.partitioned import PartitionedTable, site_bucket, week_of
+from rimecast.sources.partitioned import PartitionedTable, week_of
 from rimecast.sources.tables import read_table
-from rimecast.streaming.landing import BATCHES, catch_up, read_stream
+from rimecast.streaming.landing import catch_up, read_stream
 
-_HOURLY_SCHEMA = "site_id bigint, sensor string, hour_ts timestamp, n_readings bigint, reading_sum double, week date"
+_SERIES_HOUR = (*SERIES, "hour_ts")
+_HOURLY_SCHEMA = (
+    "site_id bigint, sensor string, hour_ts timestamp, n_readings bigint, hourly_value double, filled boolean, "
+    "week date"
+)
+_LAST_HOUR_SCHEMA = "site_id bigint, sensor string, hour_ts timestamp"
+_TEMPERATURE_HOUR = (*SITE_DAY, "hour_ts", "week")
 _TEMPERATURE_HOURS_SCHEMA = (
     "site_id bigint, hour_ts timestamp, local_day date, n_indoor bigint, indoor_sum double, n_outdoor bigint, "
     "outdoor_sum double, week date"
@@ -34,8 +40,7 @@ _DIFFERENCE_SCHEMA = (
     "site_id bigint, local_day date, n_hours bigint, diff_mean double, diff_min double, diff_max double, week date"
 )
 _STATUS_SCHEMA = (
-    "site_id bigint, sensor string, n_readings bigint, last_ts timestamp, last_reading double, silent boolean, "
-    "bucket int"
+    "site_id bigint, sensor string, n_readings bigint, last_ts timestamp, last_reading double, silent boolean"
 )
 
 
@@ -43,55 +48,66 @@ def _add_up(keys: Sequence[str], rows: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
-def _hourly_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{folder}/hourly", _HOURLY_SCHEMA, "week", ("hour_ts", *SERIES))
+def _with_week(hours: DataFrame) -> DataFrame:
+    return hours.withColumn("week", week_of(utc_day("hour_ts")))
 
 
-def merge_hourly_batch(spark: SparkSession, data_dir: str, folder: str, readings: DataFrame, batch_id: int) -> None:
-    """Add a batch of readings to the counts and sums of their hours."""
-    sums = (
-        indoor_readings(usable_readings(readings, read_table(spark, data_dir, "sites")))
-        .groupBy(*SERIES, "hour_ts")
-        .agg(F.count("*").alias("n_readings"), F.sum("reading").alias("reading_sum"))
-        .withColumn("week", week_of(utc_day("hour_ts")))
-    )
-    _hourly_table(spark, folder).merge(sums, partial(_add_up, [*SERIES, "hour_ts", "week"]), f"batch-{batch_id}")
+def hourly_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> PartitionedTable:
+    """The measured hours of the indoor series, and the hours that they fill, by week."""
+    path = f"{folder}/hourly"
+    return PartitionedTable(spark, path, _HOURLY_SCHEMA, "week", _SERIES_HOUR, settings.buckets_per_period)
 
 
-def read_hourly_series(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The measured hours of the table ``hourly``, and the hours that they fill.
+def merge_hourly_batch(
+    spark: SparkSession, data_dir: str, folder: str, settings: Settings, readings: DataFrame, batch_id: int
+) -> None:
+    """Add a batch of readings to the means of their hours, and revise the fills after those.
 
-    Fills are derived on reading, so a late reading changes one stored row and can leave no stale fill behind.
+    Nothing is filled past the end of a series, so ``last_hours`` notes where each ends, to fill there once it goes on.
     """
-    means = _hourly_table(spark, folder).read().withColumn("hourly_value", F.expr("reading_sum / n_readings"))
-    return fill_gaps(means, settings.fill_limit_hours)
+    hourly = hourly_table(spark, folder, settings)
+    ends = PartitionedTable(spark, f"{folder}/last_hours", _LAST_HOUR_SCHEMA, None, SERIES, settings.site_buckets)
+    totals = indoor_totals(readings, read_table(spark, data_dir, "sites"))
+    sums = materialize(_add_up(_SERIES_HOUR, totals.select(*_SERIES_HOUR, "n_readings", "reading_sum")))
+
+    def revised_hours() -> DataFrame:
+        sources = sums.select(*_SERIES_HOUR).unionByName(ends.read_matching(sums, SERIES))
+        ages = sources.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(settings.fill_limit_hours))))
+        reached = _with_week(ages.withColumn("hour_ts", add_hours("hour_ts", F.col("age"))))
+        stored = hourly.read_matching(reached, _SERIES_HOUR).where("NOT filled")
+        earlier = stored.selectExpr(*_SERIES_HOUR, "n_readings", "n_readings * hourly_value AS reading_sum")
+        means = _add_up(_SERIES_HOUR, sums.union(earlier)).selectExpr("*", "reading_sum / n_readings AS hourly_value")
+        return _with_week(fill_gaps(means, settings.fill_limit_hours).join(reached, list(_SERIES_HOUR), "left_semi"))
+
+    def last_hours(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SERIES).agg(F.max("hour_ts").alias("hour_ts"))
+
+    hourly.upsert(revised_hours, _SERIES_HOUR, f"batch-{batch_id}")
+    ends.merge(last_hours(sums), last_hours)
 
 
 def stream_hourly_resample(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    batches: int = BATCHES,
-    settings: Settings = DEFAULTS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep the gap-filled hourly indoor series current as readings land. Late readings revise means and fills."""
+    """Keep the gap-filled indoor series in ``hourly`` current as readings land. Late ones revise means and fills."""
     folder = output_folder(spark, output_dir)
-    readings = read_stream(spark, data_dir, "readings", folder, batches)
-    catch_up(readings, partial(merge_hourly_batch, spark, data_dir, folder), folder, "hourly")
-    return read_hourly_series(spark, folder, settings)
+    readings = read_stream(spark, data_dir, "readings", folder, settings)
+    catch_up(readings, partial(merge_hourly_batch, spark, data_dir, folder, settings), folder, "hourly")
+    return hourly_table(spark, folder).read().drop("week")
 
 
-def difference_table(spark: SparkSession, folder: str) -> PartitionedTable:
+def difference_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> PartitionedTable:
     """Indoor minus outdoor temperature per site and local day, by week."""
-    return PartitionedTable(spark, f"{folder}/daily_difference", _DIFFERENCE_SCHEMA, "week", SITE_DAY)
+    path = f"{folder}/daily_difference"
+    return PartitionedTable(spark, path, _DIFFERENCE_SCHEMA, "week", SITE_DAY, settings.buckets_per_period)
 
 
 def merge_temperature_batch(
-    spark: SparkSession, data_dir: str, folder: str, temperatures: DataFrame, batch_id: int
+    spark: SparkSession, data_dir: str, folder: str, settings: Settings, temperatures: DataFrame, batch_id: int
 ) -> None:
-    """Add ``indoor`` and ``outdoor`` temperatures to their hours, and recompute the days of the weeks they touch."""
+    """Add ``indoor`` and ``outdoor`` temperatures to their hours, and recompute the days that they touch."""
     hour = F.when(F.col("indoor").isNotNull(), local_hour("ts")).otherwise(F.col("ts"))
-    sums = (
+    sums = materialize(
         with_site_clock(temperatures, read_table(spark, data_dir, "sites"))
         .groupBy("site_id", *CLOCK, hour.alias("hour_ts"))
         .agg(
@@ -102,13 +118,18 @@ def merge_temperature_batch(
         )
         .withColumn("local_day", local_day("hour_ts"))
         .withColumn("week", week_of("local_day"))
+        .drop(*CLOCK)
     )
-    hours = PartitionedTable(spark, f"{folder}/temperature_hours", _TEMPERATURE_HOURS_SCHEMA, "week", SITE_DAY)
-    with cached(sums):
-        hours.merge(sums, partial(_add_up, [*SITE_DAY, "hour_ts", "week"]), f"batch-{batch_id}")
-        touched = hours.read_partitions_of(sums)
-    days = (
-        touched.where("n_indoor > 0 AND n_outdoor > 0")
+    path, keys, change_id = f"{folder}/temperature_hours", _TEMPERATURE_HOUR, f"batch-{batch_id}"
+    hours = PartitionedTable(spark, path, _TEMPERATURE_HOURS_SCHEMA, "week", SITE_DAY, settings.buckets_per_period)
+    hours.upsert(lambda: _add_up(keys, hours.read_matching(sums, keys).unionByName(sums)), keys, change_id)
+    days = difference_table(spark, folder, settings)
+    days.upsert(lambda: _daily_differences(hours.read_matching(sums, SITE_DAY)), SITE_DAY, change_id)
+
+
+def _daily_differences(hours: DataFrame) -> DataFrame:
+    return (
+        hours.where("n_indoor > 0 AND n_outdoor > 0")
         .withColumn("difference", F.expr("indoor_sum / n_indoor - outdoor_sum / n_outdoor"))
         .groupBy(*SITE_DAY, "week")
         .agg(
@@ -118,20 +139,19 @@ def merge_temperature_batch(
             F.max("difference").alias("diff_max"),
         )
     )
-    difference_table(spark, folder).replace_partitions(days)
 
 
 def stream_indoor_outdoor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep each day's indoor minus outdoor temperature current, however far apart the two sides of an hour arrive."""
     folder = output_folder(spark, output_dir)
-    readings = measured_readings(read_stream(spark, data_dir, "readings", folder, batches))
-    weather = timed_weather(read_stream(spark, data_dir, "weather_hours", folder, batches))
+    readings = measured_readings(read_stream(spark, data_dir, "readings", folder, settings))
+    weather = timed_weather(read_stream(spark, data_dir, "weather_hours", folder, settings))
     indoor = readings.where("sensor = 'temperature'").selectExpr("site_id", "ts", "reading AS indoor")
     outdoor = weather.where(is_observation()).selectExpr("site_id", "ts", "temp_ext AS outdoor")
-    temperatures = indoor.unionByName(outdoor, allowMissingColumns=True)
-    catch_up(temperatures, partial(merge_temperature_batch, spark, data_dir, folder), folder, "daily_difference")
+    merge_batch = partial(merge_temperature_batch, spark, data_dir, folder, settings)
+    catch_up(indoor.unionByName(outdoor, allowMissingColumns=True), merge_batch, folder, "daily_difference")
     return difference_table(spark, folder).read().drop("week")
 
 
@@ -143,28 +163,25 @@ def _current_status(fill_limit: int, rows: DataFrame) -> DataFrame:
 
 
 def stream_sensor_status(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    batches: int = BATCHES,
-    settings: Settings = DEFAULTS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep every sensor's latest state, and flag indoor sensors that lag their site by more than the fill limit.
 
-    State is one row per sensor, so this is a plain streaming aggregation whose updates go to ``sensor_status``.
+    State is one row per sensor, so this is a plain streaming aggregation. Its updates go to the buckets of
+    ``sensor_status`` that hold their sites.
     """
     folder = output_folder(spark, output_dir)
     updates = (
-        measured_readings(read_stream(spark, data_dir, "readings", folder, batches))
+        measured_readings(read_stream(spark, data_dir, "readings", folder, settings))
         .groupBy(*SERIES)
         .agg(F.count("*").alias("n_readings"), F.expr("max(struct(ts AS last_ts, reading AS last_reading)) AS latest"))
-        .select(*SERIES, "n_readings", "latest.*", site_bucket().alias("bucket"))
+        .select(*SERIES, "n_readings", "latest.*")
     )
-    table = PartitionedTable(spark, f"{folder}/sensor_status", _STATUS_SCHEMA, "bucket", SERIES)
+    table = PartitionedTable(spark, f"{folder}/sensor_status", _STATUS_SCHEMA, None, SERIES, settings.site_buckets)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         # The rows are totals, not increments, so a replayed batch does no harm.
         table.merge(batch, partial(_current_status, settings.fill_limit_hours))
 
     catch_up(updates, upsert, folder, "sensor_status", output_mode="update")
-    return table.read().drop("bucket")
+    return table.read()

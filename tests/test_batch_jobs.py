@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from rimecast.plans import history, ingest, prediction
-from rimecast.sources.history_csv import read_csv_histories, read_numbered_lines, write_csv_histories
-from rimecast.sources.outputs import history_table, prediction_table, read_outbox
-from rimecast.sources.tables import read_table
+from rimecast.sources.history_csv import read_csv_histories
+from rimecast.sources.history_folders import list_history_files, read_data_lines
+from rimecast.sources.outputs import history_table, outbox_table, prediction_table
 from tests.fleet import CATALOGS, sensor_pull, weather_pull
 from tests.support import DAY, HOUR, NAN, assert_same_rows, day, rows_of, stated_result, utc, write_tables
 
@@ -60,7 +60,7 @@ def test_daily_runs_build_on_each_other_and_recover_from_a_stop(spark, data, out
         (2, "Date: 2025-01-13 - No freezing expected (Probability: 0.88)"),
     ]
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(prediction, "write_outbox", lose_the_process)
+        patch.setattr(prediction, "store_messages", lose_the_process)
         prediction.daily_prediction_run(spark, data, out, TUESDAY)
     prediction.daily_prediction_run(spark, data, out, TUESDAY)
 
@@ -77,7 +77,7 @@ def test_daily_runs_build_on_each_other_and_recover_from_a_stop(spark, data, out
         (2, MONDAY - 2 * DAY, 20.0),
         (2, MONDAY - DAY, 20.0),
     ]
-    messages = [json.loads(row[-1]) for row in rows_of(read_outbox(spark, out))]
+    messages = [json.loads(row[-1]) for row in rows_of(outbox_table(spark, out).read())]
     assert len(messages) == 6
     call = {"type": "call_service"}
     assert messages[-2:] == [
@@ -90,6 +90,77 @@ def test_daily_runs_build_on_each_other_and_recover_from_a_stop(spark, data, out
     assert reasons(spark, out, "weather_pulls") == {"malformed": 1}
 
 
+def test_a_cleared_away_run_keeps_its_prediction_messages_and_quarantine(spark, data, out, tmp_path):
+    prediction.daily_prediction_run(spark, data, out, MONDAY)
+    # A later run must neither list nor read the folder of an old day, so what is planted there cannot disturb it.
+    planted = Path(out, "history", f"local_day={EARLIER.date()}", "made=up")
+    planted.mkdir()
+    (planted / "garbage.parquet").write_text("garbage")
+    later = write_tables(
+        tmp_path / "later",
+        **CATALOGS,
+        sensor_payloads=[sensor_pull(2, 2, MONDAY), sensor_pull(3, 1, TUESDAY, "21")],
+        weather_payloads=[weather_pull(2, 2, MONDAY, 7.0), weather_pull(3, 1, TUESDAY, 6.0)],
+    )
+    prediction.daily_prediction_run(spark, later, out)
+    runs = [(1, MONDAY), (1, TUESDAY), (2, MONDAY)]
+    assert rows_of(prediction_table(spark, out).read(), "site_id", "target_date") == runs
+    assert rows_of(outbox_table(spark, out).read(), "site_id", "target_date") == sorted(runs * 2)
+    assert reasons(spark, out, "sensor_pulls") == {"failed": 1, "bad_state": 2}
+    assert reasons(spark, out, "weather_pulls") == {"malformed": 1}
+
+
+def test_a_withdrawn_prediction_loses_its_messages(spark, data, out, tmp_path):
+    assert len(rows_of(prediction.prediction_publish(spark, data, out))) == 6
+    weather = [weather_pull(3, 1, TUESDAY, 6.0), weather_pull(9, 1, TUESDAY, None)]
+    pulls = {"sensor_payloads": [sensor_pull(3, 1, TUESDAY)], "weather_payloads": weather}
+    later = write_tables(tmp_path / "later", **CATALOGS, **pulls)
+    assert rows_of(prediction.prediction_publish(spark, later, out)) == []
+    assert rows_of(outbox_table(spark, out).read(), "target_date") == [(MONDAY,)] * 4
+
+
+def test_every_site_owes_requests_for_a_date_on_which_nothing_has_landed(spark, data, out):
+    found = ingest.due_requests(spark, data, out, day("2026-03-01"))
+    subjects = ["sensor.h", "sensor.t", "switch.b", "weather", "weather"]
+    owed = [(site_id, subject, "missing") for site_id in (1, 2) for subject in subjects]
+    assert rows_of(found, "site_id", "subject", "status") == owed
+    monday = ingest.due_requests(spark, data, out, MONDAY)
+    assert dict(rows_of(monday.groupBy("status").count())) == {"done": 4, "retry": 2, "missing": 4}
+    assert_same_rows(spark.read.parquet(f"{out}/open_requests"), monday.where("status != 'done'"))
+
+
+def test_owners_folders_are_onboarded_once_and_every_file_is_accounted_for(spark, data, out, tmp_path):
+    # The files and their faults are made up for the test.
+    line = "2025-01-02 13:00:00+01:00,19"
+    texts = {
+        "1/temperature_history.csv": f"datetime,temp_int\r\n{line}\r\n\r\n  \né,1\n{line}",
+        "1/humidity_history.csv": f"datetime,temp_int\n{line}\n",
+        "1/_Boiler_history.csv": "",
+        "1/notes.txt": "not a history",
+        "2/boiler_history.csv": "",
+        "3/temperature_history.csv": f"datetime,temp_int\n{line}\n",
+    }
+    root = tmp_path / "their folders"
+    for name, text in texts.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    for _ in range(2):
+        report = rows_of(history.onboard_history_folders(spark, data, str(root), out))
+        assert report.pop(3) == (1, "temperature", "loaded", 2, 2, EARLIER, EARLIER, 38.0)
+        assert {row[3:] for row in report} == {(0, 0, None, None, None)}
+        assert [row[:3] for row in report] == [
+            *((1, "_Boiler", "unexpected"), (1, "boiler", "absent"), (1, "humidity", "bad_header")),
+            *((2, "boiler", "empty"), (2, "humidity", "absent"), (2, "temperature", "absent")),
+            (3, "temperature", "unexpected"),
+        ]
+    assert reasons(spark, out, "history_files") == {"unexpected": 2, "bad_header": 1, "empty": 1}
+    assert {str(file.relative_to(root)): file.read_bytes().decode() for file in root.glob("*/*")} == texts
+    listed = list_history_files(spark, str(root)).where("site_id = 1 AND sensor = 'temperature'")
+    for split_bytes in (1, 7):
+        lines = rows_of(read_data_lines(listed, str(root), split_bytes), "line")
+        assert lines == [("  ",), (line,), (f"{line}\r",), ("é,1",)]
+
+
 @pytest.mark.parametrize(
     "job", [ingest.sensor_ingest, ingest.weather_ingest, ingest.weather_upsert, history.history_update]
 )
@@ -143,17 +214,21 @@ def test_an_export_replaces_the_last_and_survives_the_way_back(spark, data, out,
     assert rows_of(read_csv_histories(spark, f"{out}/csv_export"), "site_id", "sensor", "ts", "reading") == readings
 
 
-def test_an_oversized_series_is_exported_in_headed_parts_with_the_same_lines(spark, out, tmp_path):
-    hours = [*range(100), *range(140, 160)]
-    readings = [(1, "boiler", EARLIER, 1.0), *((2, "humidity", EARLIER + hour * HOUR, hour / 3) for hour in hours)]
+def test_a_series_that_spans_many_tasks_is_exported_as_one_ordered_file(spark, out, tmp_path, set_option):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    readings = [(2, "humidity", EARLIER + step // 20 * HOUR, float(step % 2)) for step in range(200)]
+    readings += [(2, "humidity", utc("1970-01-01T00:00"), 5.0), (1, "boiler", EARLIER, 1.0)]
     data = write_tables(tmp_path / "in", **CATALOGS, readings=readings)
-    write_csv_histories(history.stored_readings(spark, data), read_table(spark, data, "sensors"), out, 10)
-    texts = [file.read_text() for file in Path(out, "site_id=2").rglob("*.csv")]
-    assert len(texts) == 12
-    assert all(text.startswith("datetime,humid_int\n") for text in texts)
-    assert_same_rows(read_numbered_lines(spark, out), stated_result("history_csv_export", data))
+    expected = stated_result("history_csv_export", data)
+    assert_same_rows(history.history_csv_export(spark, data, out), expected)
+    (file,) = Path(out, "csv_export", "site_id=2").rglob("*.csv")
+    lines = [f"{time},{value}\n" for *_, time, value in rows_of(expected, "site_id", "line_no", "time_text", "reading")]
+    assert file.read_text() == "".join(["datetime,humid_int\n", *lines[1:]])
 
 
-@pytest.mark.parametrize("job", [history.history_csv_export, history.history_csv_backfill, ingest.sensor_ingest])
+@pytest.mark.parametrize(
+    "job", [history.history_csv_export, history.history_csv_backfill, ingest.sensor_ingest, ingest.due_requests]
+)
 def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
     assert rows_of(job(spark, write_tables(tmp_path))) == []

@@ -1,5 +1,6 @@
 """Appends and upserts are applied exactly once, also across failures."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -36,9 +37,9 @@ def files(table, part):
 def stop_after_first_partition(patch):
     """Make the next change reach partition 1 of the table and no other."""
 
-    def publish_partly(self, staged, action, change_id):
-        writer = self._writer(staged.where("part = 1")).option("partitionOverwriteMode", "dynamic")
-        writer.mode("append" if action == "append" else "overwrite").parquet(self.path)
+    def publish_partly(self, replacing, adding, replaced, change_id):
+        self._replace_folders(replacing.where("part = 1"))
+        self._writer(adding.where("part = 1")).mode("append").save(self.path)
         raise Stopped
 
     patch.setattr(PartitionedTable, "_publish", publish_partly)
@@ -90,3 +91,25 @@ def test_an_append_ignores_task_output_that_a_killed_process_left_behind(table):
     (left_behind / "stale.parquet").write_bytes(files(table, 1).pop().read_bytes())
     table.append(lambda: rows(table, ("b", 1, 1)))
     assert rows_of(table.read()) == [("a", 1, 1), ("b", 1, 1)]
+
+
+def test_an_upsert_appends_new_keys_and_can_empty_a_partition_also_after_a_stop(table, monkeypatch):
+    table.overwrite(rows(table, ("a", 1, 1), ("b", 1, 1), ("c", 1, 2), ("d", 1, 3)))
+    unrevised = files(table, 3)
+    new = rows(table, ("a", 2, 1), ("e", 2, 3))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_after_first_partition(patch)
+        table.upsert(lambda: new, ["key"], scope=new.union(rows(table, ("c", None, 2))))
+    table.recover()
+    assert rows_of(table.read()) == [("a", 2, 1), ("b", 1, 1), ("d", 1, 3), ("e", 2, 3)]
+    assert unrevised < files(table, 3)
+
+
+def test_a_table_keeps_the_number_of_buckets_that_it_started_with(spark, tmp_path):
+    schema = "site_id bigint, total bigint, part int"
+    started = PartitionedTable(spark, str(tmp_path), schema, "part", ["site_id"], buckets=4)
+    started.overwrite(small_table(spark, [(site_id, 0, 1) for site_id in range(20)], schema))
+    before, reopened = set(tmp_path.glob("part=1/bucket=*/*.parquet")), replace(started, buckets=1)
+    reopened.upsert(lambda: small_table(spark, [(7, 1, 1)], schema), ["site_id"])
+    assert rows_of(reopened.read()) == [(site_id, int(site_id == 7), 1) for site_id in range(20)]
+    assert (len(before), len(before & set(tmp_path.glob("part=1/bucket=*/*.parquet")))) == (4, 3)

@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rimecast import Settings
 from rimecast.operators.messages import MESSAGE_SCHEMA
 from rimecast.streaming import prediction, pulls, readings
 from tests.fleet import CATALOGS, sensor_pull, weather_pull
-from tests.support import DAY, HOUR, arrow_table, assert_same_rows, day, rows_of, stated_result, utc
+from tests.support import DAY, HOUR, arrow_table, assert_same_rows, day, rows_of, stated_result, utc, write_tables
 
 MONDAY = day("2025-01-13")
 TUESDAY = MONDAY + DAY
@@ -40,7 +41,7 @@ def landing(spark, tmp_path):
 
 @pytest.fixture
 def catch_up(spark, landing):
-    return lambda job: job(spark, landing.data, landing.out, batches=1)
+    return lambda job, **settings: job(spark, landing.data, landing.out, Settings(**settings))
 
 
 @pytest.fixture
@@ -77,6 +78,34 @@ def test_late_readings_revise_means_and_fills(landing, catch_up, fail_after):
     assert series() == [(0, 2, 15.0), (1, 0, 15.0), (2, 1, 5.0), (3, 0, 5.0), (4, 0, 5.0), (900, 1, 30.0)]
 
 
+def test_hours_that_land_in_any_order_leave_the_stored_table_complete(spark, landing, catch_up):
+    for hours in ([0, 4, 9], [2.5, 12, 30], [1, 4.5, 28, 31]):
+        landing.land(readings=[temperature(hour, hour + 10.0) for hour in hours])
+    catch_up(readings.stream_hourly_resample, batch_bytes=1)
+    n_batches = len(list(Path(landing.out, "progress", "hourly", "commits").glob("[0-9]")))
+    assert n_batches == len(list(Path(landing.data, "readings.parquet").iterdir()))
+    stored = spark.read.parquet(f"{landing.out}/hourly").drop("week")
+    assert_same_rows(stored, stated_result("stream_hourly_resample", landing.data))
+
+
+def test_a_single_file_that_has_changed_lands_its_new_rows(spark, tmp_path):
+    for rows in ([temperature(0, 20.0)], [temperature(0, 20.0), temperature(0, 20.0), temperature(1, 21.0)]):
+        status = readings.stream_sensor_status(spark, write_tables(tmp_path / "in", readings=rows), f"{tmp_path}/out")
+        assert rows_of(status, "n_readings", "last_reading") == [(len(rows), rows[-1][-1])]
+
+
+def test_a_batch_of_one_site_rewrites_only_the_folder_that_it_revises(landing, catch_up):
+    def files():
+        return set(Path(landing.out, "history").glob("local_day=*/bucket=*/*.parquet"))
+
+    landing.land(sensor_payloads=[sensor_pull(1, 1, MONDAY), sensor_pull(2, 2, MONDAY)])
+    catch_up(pulls.stream_history_merge, buckets_per_period=64)
+    before = files()
+    landing.land(sensor_payloads=[sensor_pull(3, 1, TUESDAY, "21"), sensor_pull(1, 1, MONDAY)])
+    assert [row[-1] for row in rows_of(catch_up(pulls.stream_history_merge))] == [20.0, 21.0, 21.0, 20.0, 20.0]
+    assert (len(before), len(before - files()), len(files() - before)) == (4, 1, 2)
+
+
 def test_the_two_sides_of_an_hour_meet_across_restarts(landing, catch_up, fail_after):
     landing.land(readings=[temperature(0.2, 20.0), temperature(1, 18.0)])
     assert rows_of(catch_up(readings.stream_indoor_outdoor)) == []
