@@ -16,6 +16,7 @@ from rimecast.plans import (
     prediction,
     quality,
     records,
+    rollout,
     training,
 )
 from rimecast.streaming import prediction as prediction_stream
@@ -30,6 +31,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         ingest.sensor_pull_audit,
         ingest.sensor_request_plan,
         ingest.weather_request_plan,
+        ingest.due_requests,
         ingest.sensor_ingest,
         ingest.weather_ingest,
         ingest.weather_pull_audit,
@@ -42,7 +44,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         history.history_csv_import,
         history.history_csv_backfill,
         history.history_csv_export,
+        history.onboard_history_folders,
         features.hourly_resample,
+        features.interval_resample,
         features.next_day_forecast,
         features.hourly_outer_align,
         features.aligned_hours,
@@ -89,6 +93,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         training.logistic_coefficients,
         training.per_site_models,
         training.per_site_predictions,
+        training.own_model_daily_run,
+        rollout.model_rollout,
         training.model_save_reload,
         training.retrain_and_predict,
         training.fit_random_forest,
@@ -104,5 +110,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         evaluation.feature_elimination,
         evaluation.native_importance,
         evaluation.cross_validate_candidates,
+        evaluation.model_settings_search,
     )
 }

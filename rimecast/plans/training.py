@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimecast.files import output_folder
 from rimecast.functions.sampling import random_split
-from rimecast.keys import SITE_DAY
+from rimecast.keys import SITE_DAY, SITE_TARGET
 from rimecast.ml.candidates import fit_logistic, fit_on_training_rows
 from rimecast.ml.examples import Examples, is_training
 from rimecast.ml.per_site import fit_site_models, score_with_own_models
@@ -19,10 +21,10 @@ from rimecast.operators.scoring import run_predictions
 from rimecast.plans.features import run_feature_rows, stored_features
 from rimecast.plans.ingest import landed_sensor_pulls, landed_weather_pulls
 from rimecast.plans.labels import switch_labels
-from rimecast.plans.prediction import predict_runs
+from rimecast.plans.prediction import daily_prediction_run, predict_runs, waiting_messages
 from rimecast.settings import DEFAULTS, Settings
 from rimecast.sources.outputs import PREDICTION_SCHEMA
-from rimecast.sources.partitioned import replacing_all
+from rimecast.sources.partitioned import is_written, replacing_all
 from rimecast.sources.tables import small_table, write_table
 
 _EXAMPLE = (*SITE_DAY, "label", "split")
@@ -38,6 +40,17 @@ def stored_examples(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return Examples.of(stored_features(spark, data_dir, settings), training_features(settings), settings)
 
 
+def window_examples(spark: SparkSession, data_dir: str, end: date | None, settings: Settings) -> Examples:
+    """The examples from ``training_days`` before ``end``, or before the latest day, through that day.
+
+    Only they are kept for the passes of training. A written ``feature_table`` is also pruned to their days.
+    """
+    table = stored_features(spark, data_dir, settings)
+    last_day = F.lit(end or table.agg(F.max("local_day")).first()[0]).cast("date")
+    window = table.where(F.col("local_day").between(F.date_sub(last_day, settings.training_days), last_day))
+    return Examples.of(window, training_features(settings), settings)
+
+
 def train_test_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -133,6 +146,40 @@ def per_site_predictions(
     return write_table(run_predictions(scored), f"{folder}/site_predictions")
 
 
+def own_model_daily_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target_date: date | None = None,
+    site_models_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Run the daily job on each building's own stored model, and list every prediction with its waiting messages.
+
+    Without ``site_models_dir`` the models are those in ``site_models`` of the output folder, which ``per_site_models``
+    first stores if they are not there yet. A building without a model of its own keeps its saved model.
+    """
+    folder = output_folder(spark, output_dir)
+    models_dir = site_models_dir or f"{folder}/site_models"
+    if site_models_dir is None and not is_written(spark, models_dir):
+        per_site_models(spark, data_dir, folder, settings)
+    predictions = daily_prediction_run(
+        spark, data_dir, folder, target_date, site_models_dir=models_dir, settings=settings
+    )
+    messages = (
+        waiting_messages(spark, data_dir, folder, target_date)
+        .groupBy(*SITE_TARGET)
+        .agg(
+            F.expr("max(if(message_id = 1, service, NULL)) AS service"),
+            F.max("confidence_percent").alias("confidence_percent"),
+        )
+    )
+    return predictions.join(messages, list(SITE_TARGET), "left").select(
+        *(*SITE_TARGET, "feature_day", "model_source", "prediction", "p_freezing", "confidence", "verdict"),
+        *("service", "confidence_percent"),
+    )
+
+
 def model_save_reload(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -145,9 +192,8 @@ def model_save_reload(
     save_model(spark, trained, training_record("logreg", trained, n_train, n_test, settings), folder)
 
     loaded, record = load_model(spark, folder)
-    raw_columns = [f"values[{position}] AS {name}" for position, name in enumerate(examples.features)]
-    before = trained.score_packed(examples.rows).selectExpr(*_EXAMPLE, "p_freezing AS p_trained", *raw_columns)
-    return loaded.score(before).select(
+    before = trained.score_packed(examples.rows).selectExpr(*_EXAMPLE, "p_freezing AS p_trained", "values")
+    return loaded.score(Examples(before, examples.features).unpacked()).select(
         *_EXAMPLE,
         F.lit(record["model_name"]).alias("model_name"),
         F.lit(record["training_data"]["X_train_shape"][1]).alias("n_features"),
@@ -164,10 +210,7 @@ def model_training_run(
 
     Writes the folder ``model`` and returns one row per candidate. Only the winner has test metrics.
     """
-    examples = stored_examples(spark, data_dir, settings)
-    latest_day = examples.rows.agg(F.max("local_day")).first()[0]
-    recent = examples.where(F.datediff(F.lit(latest_day), "local_day") <= settings.training_days)
-    result = train_best_model(recent, settings)
+    result = train_best_model(window_examples(spark, data_dir, settings.training_end, settings), settings)
     save_model(spark, result.model, result.record, f"{output_folder(spark, output_dir)}/model")
 
     shapes, tested = result.record["training_data"], result.record["test_metrics"]

@@ -30,6 +30,27 @@ def test_json_is_parsed_once(spark, awkward_dir, name, n_sources):
     assert optimized.count("from_json(") == n_sources
 
 
+def before_first_shuffle(rows, scanned_column: str) -> list[str]:
+    """For each scan that reads the column, the part of the plan between it and the next exchange."""
+    parts = re.split(r"\bExchange ", plan_of(rows))
+    return [part for part in parts if re.search(rf"FileScan.*\b{scanned_column}#", part)]
+
+
+def test_without_broadcasts_neither_raw_readings_nor_raw_payloads_are_shuffled(spark, awkward_dir, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    (readings,) = before_first_shuffle(JOBS["feature_table_build"](spark, awkward_dir), "reading")
+    assert "partial_sum(reading_sum" in readings
+    hubs, weather = before_first_shuffle(JOBS["run_feature_rows"](spark, awkward_dir), "payload")
+    assert all("partial_first(body" in part and "first(payload" not in part for part in (hubs, weather))
+
+
+def test_reading_a_table_leaves_the_session_alone(spark, awkward_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_table(session, awkward_dir, "sites")
+    assert session.conf.getAll == before
+
+
 def test_a_catalog_is_broadcast_only_if_its_size_is_known_and_small(spark, awkward_dir, set_option):
     sites = read_table(spark, awkward_dir, "sites")
     assert fits_broadcast(sites)
@@ -39,7 +60,7 @@ def test_a_catalog_is_broadcast_only_if_its_size_is_known_and_small(spark, awkwa
 
 
 @pytest.mark.parametrize(
-    "name", ["sensor_pull_audit", "weather_pull_audit", "hourly_outer_align", "saved_model_scores"]
+    "name", ["sensor_pull_audit", "weather_pull_audit", "hourly_outer_align", "saved_model_scores", "interval_resample"]
 )
 def test_results_do_not_need_any_broadcast(spark, awkward_dir, set_option, name):
     set_option("spark.sql.autoBroadcastJoinThreshold", "-1")

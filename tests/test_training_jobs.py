@@ -13,8 +13,9 @@ from rimecast.ml.examples import is_training
 from rimecast.ml.training_sets import TrainingSets
 from rimecast.ml.validation import holdout_metrics
 from rimecast.operators.features import LABEL, training_features
-from rimecast.plans import evaluation, prediction, records, training
-from tests.support import query, rows_of, stated_result, write_tables
+from rimecast.plans import evaluation, prediction, records, rollout, training
+from tests.fleet import CATALOGS
+from tests.support import assert_same_rows, query, rows_of, stated_result, write_tables
 
 FEATURES = list(training_features())
 KEY = ["site_id", "local_day"]
@@ -149,6 +150,52 @@ def test_runs_are_predicted_by_the_model_of_their_own_site(spark, awkward_dir, t
         assert_scored_by(ExactModel(table[table.site_id == site_id]), predicted)
 
 
+def test_the_daily_job_publishes_from_stored_site_models_without_fitting(spark, awkward_dir, table, runs, tmp_path):
+    training.per_site_models(spark, awkward_dir, str(tmp_path))
+    stored = set(tmp_path.glob("site_models/*"))
+    found = training.own_model_daily_run(spark, awkward_dir, str(tmp_path)).toArrow().to_pandas()
+    assert set(tmp_path.glob("site_models/*")) == stored
+    owners = set(table.groupby("site_id").filter(lambda days: days[LABEL].nunique() == 2).site_id)
+    own, saved = found[found.model_source == "own"].merge(runs), found[found.model_source == "saved"]
+    assert len(own) == runs.site_id.isin(owners).sum() > 0
+    for site_id, predicted in own.groupby("site_id"):
+        assert_scored_by(ExactModel(table[table.site_id == site_id]), predicted)
+    usual = stated_result("daily_prediction_run", awkward_dir).to_pandas().query("site_id not in @owners")
+    assert sorted(zip(saved.site_id, saved.verdict)) == sorted(zip(usual.site_id, usual.verdict)) != []
+    sent = own.dropna(subset=["service", "confidence_percent"])
+    assert list(sent.service) == list(sent.prediction.map({0: "turn_off", 1: "turn_on"})) != []
+    np.testing.assert_allclose(sent.confidence_percent, 100 * sent.confidence, atol=0.005)
+
+
+def test_a_rollout_promotes_the_challenger_where_it_wins_and_adds_it_once(spark, awkward_dir, table, tmp_path):
+    def f1(predicted, label):
+        return 2 * (predicted * label).sum() / max(predicted.sum() + label.sum(), 1)
+
+    rollout.model_rollout(spark, awkward_dir, str(tmp_path))
+    rows = with_features(rollout.model_rollout(spark, awkward_dir, str(tmp_path)), table)
+    days = table.groupby("site_id").local_day
+    held_out = days.rank(ascending=False) <= (days.transform("size") + 4) // 5
+    assert len(rows) == len(rows.merge(table[held_out][KEY])) == held_out.sum()
+    np.testing.assert_allclose(rows.p_challenger, ExactModel(table[~held_out]).predict(rows), atol=1e-3)
+
+    old = rows.merge(stated_result("saved_model_scores", awkward_dir).to_pandas(), on=KEY, how="left")
+    np.testing.assert_array_equal(old[["old_model_id", "old_prediction"]], old[["model_id", "prediction"]])
+    for model_id, own in rows.groupby("old_model_id", dropna=False):
+        wins = pd.isna(model_id) or f1(own.p_challenger > 0.5, own.label) > f1(own.old_prediction, own.label)
+        assert set(own.promoted) == {wins}
+        assert (own.new_prediction == (own.p_challenger > 0.5 if wins else own.old_prediction)).all()
+    for name, n_added in (("saved_models", 1), ("model_weights", 109)):
+        before, after = (spark.read.parquet(f"{it}/{name}.parquet") for it in (awkward_dir, tmp_path / "rollout"))
+        assert after.count() == before.count() + n_added
+        assert_same_rows(after.join(before, "model_id", "left_semi"), before)
+
+
+def test_a_rollout_without_both_labels_changes_nothing(spark, tmp_path):
+    data = write_tables(tmp_path / "in", **CATALOGS)
+    assert rows_of(rollout.model_rollout(spark, data, str(tmp_path))) == []
+    assert rows_of(spark.read.parquet(f"{tmp_path}/rollout/sites.parquet")) == CATALOGS["sites"]
+
+
 def test_permutation_importances_match_many_plain_shuffles(spark, awkward_dir, table):
     found = evaluation.permutation_importance(spark, awkward_dir).toArrow().to_pandas()
     terms = query(awkward_dir, "FROM model_weights JOIN saved_models USING (model_id)").to_pandas()
