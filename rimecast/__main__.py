@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from rimecast.jobs import JOBS
 from rimecast.session import build_session
 from rimecast.settings import Settings
@@ -18,15 +20,16 @@ _OPTIONS = {
     "model_dir": {"metavar": "DIR", "help": "predict for all sites with the model that a training job saved here"},
     "site_models_dir": {"metavar": "DIR", "help": "prefer each site's own model, which per_site_models wrote here"},
     "folders_dir": {"metavar": "DIR", "required": True, "help": "folder with a folder of history files for each site"},
+    "model_path": {"metavar": "FILE", "help": "tokenizer model to use"},
     "settings": {"metavar": "FILE", "type": Settings.from_toml, "help": "TOML file of settings"},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of its parameters."""
-    parser = argparse.ArgumentParser(prog="rimecast", description="Freezing predictions for fleets of buildings.")
+    parser = argparse.ArgumentParser(prog="rimecast", description="Run one job on a folder of input tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("data_dir", help="folder of the input tables")
@@ -36,10 +39,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, result_dir = options.pop("job"), options.pop("result")
-    result = JOBS[name](build_session(f"rimecast {name}"), **options)
+    result = jobs[name](build_session(f"rimecast {name}"), **options)
     if result_dir:
         result.write.parquet(result_dir)
     else:

@@ -56,7 +56,7 @@ def _for_date(payloads: DataFrame, target_date: date | None) -> DataFrame:
 
 
 def landed_runs(spark: SparkSession, data_dir: str, target_date: date | None = None) -> DataFrame:
-    """Every run that landed a response, or those for one date, with its numbers of distinct sensor and weather pulls."""
+    """The runs that landed a response, of any or one date, with their numbers of sensor and weather pulls."""
     sensor, weather = read_tables(spark, data_dir, "sensor_payloads", "weather_payloads")
     pulls = sensor.select(*RUN, "pull_id", F.lit(True).alias("of_sensor")).union(
         weather.select(*RUN, "pull_id", F.lit(False))
