@@ -3,10 +3,3 @@
 Documents are rows with an integer ``doc_id`` and a ``text``. Neither has to be unique or present, and other columns
 may have any name. Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

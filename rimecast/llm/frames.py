@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimecast.files import output_folder
 
+DOCUMENT_KEY = "doc struct<id: bigint, digest: bigint>"
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A row may hold megabytes of packed arrays, so the writer has to look at its buffer after every one.
 _STASH_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
@@ -20,13 +25,23 @@ def stash(rows: DataFrame) -> DataFrame:
     the shuffle files behind the table again, so they are released at once instead of at the next garbage collection.
     """
     spark = rows.sparkSession
-    path, cleanup = output_folder(spark, None), spark.conf.get(_SHUFFLE_CLEANUP)
+    path = output_folder(spark, None)
+    with _releasing_shuffles(spark):
+        rows.write.options(**_STASH_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only the call that turns the option on turns it off, so that concurrent calls leave the session as it was."""
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.options(**_STASH_OPTIONS).parquet(path)
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
-    return spark.read.schema(rows.schema).parquet(path)
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def document_key() -> Column:
@@ -34,9 +49,6 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("digest")).alias("doc")
 
 
-DOCUMENT_KEY = "doc struct<id: bigint, digest: bigint>"
-
-
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Each document as its key ``doc`` and a struct ``row`` of all its columns, whose names can then never clash."""
     return docs.select(document_key(), F.struct("*").alias("row"))

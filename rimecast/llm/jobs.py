@@ -128,3 +128,20 @@ def piece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = No
     """Each document's SentencePiece ids, their number, and whether they decode to its text."""
     encoded = pieces.encode_documents(read_corpus_table(spark, data_dir, "documents"), model_path)
     return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"))
+
+
+CORPUS_JOBS = {
+    job.__name__: job
+    for job in (
+        simhash_groups,
+        nearest_vectors,
+        archived_pages,
+        hilbert_shards,
+        language_predictions,
+        repeated_substrings,
+        ngram_scores,
+        benchmark_contamination,
+        deduplicated_lines,
+        piece_tokens,
+    )
+}

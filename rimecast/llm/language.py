@@ -174,9 +174,10 @@ def _sum_over_subwords(table: np.ndarray, texts: pa.Array) -> tuple[np.ndarray,
         for start in range(0, offsets[-1], step):
             borders = np.clip(offsets - start, 0, step)
             present = np.flatnonzero(np.diff(borders))
+            own, firsts = rows.start + present, borders[present]
             for buckets in _subwords(data, start, start + borders[-1]):
-                sums[rows.start + present] += np.add.reduceat(table.take(buckets, axis=0), borders[present])
-                counts[rows.start + present] += np.add.reduceat(buckets != _NO_SUBWORD, borders[present], dtype=np.int32)
+                sums[own] += np.add.reduceat(table.take(buckets, axis=0), firsts)
+                counts[own] += np.add.reduceat(buckets != _NO_SUBWORD, firsts, dtype=np.int32)
     return sums, counts
 
 

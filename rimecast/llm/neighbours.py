@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rimecast.llm import centroids as memory
@@ -107,29 +107,32 @@ def search(index: VectorIndex, queries: DataFrame, k: int = NEIGHBOURS, ratio: f
     ratio = ratio or tune_ratio(index, queries, k)
     usable = _usable(queries, index.dimensions).drop("norm")
     shared = queries.sparkSession.sparkContext.broadcast((index.centroids, index.graph))
-    routed = stash(usable.mapInArrow(partial(_routed_rows, shared, ratio, _lists_to_fill(index, k)), _with_lists(usable)))
-
-    def by_list(rows: DataFrame) -> DataFrame:
-        return rows.select("vec_id", "embedding", F.explode("lists").alias("list"))
-
-    def parts(rows: DataFrame, name: str) -> DataFrame:
-        return by_list(rows).groupBy("list").agg(F.ceil(F.count("*") / index.page_size).alias(name))
+    route = partial(_routed_rows, shared, ratio, _lists_to_fill(index, k))
+    postings, probes = _by_list(index.vectors), _by_list(stash(usable.mapInArrow(route, _with_lists(usable))))
 
+    n_parts = F.ceil(F.count("*") / index.page_size)
+    pages = postings.groupBy("list").agg(n_parts.alias("page"))
+    blocks = probes.groupBy("list").agg(n_parts.alias("block"))
     # One row for each centroid at most.
-    layout = F.broadcast(stash(parts(index.vectors, "page").join(parts(routed, "block"), "list")))
-
-    def tiled(rows: DataFrame, own: str, other: str):
-        """Each row goes to one of its own side's parts of a list, and meets all parts of the other side."""
-        dealt = by_list(rows).join(layout, "list").withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), F.col(own)))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).groupBy("list", "page", "block")
+    layout = F.broadcast(stash(pages.join(blocks, "list")))
 
     def compare(block: pa.Table, page: pa.Table) -> pa.Table:
         return pa.table(_best_in_page(block, page, k))
 
-    tiles = tiled(routed, "block", "page").cogroup(tiled(index.vectors, "page", "block"))
+    tiles = _tiled(probes, layout, "block", "page").cogroup(_tiled(postings, layout, "page", "block"))
     return _ranked(tiles.applyInArrow(compare, _HITS), k)
 
 
+def _by_list(rows: DataFrame) -> DataFrame:
+    return rows.select("vec_id", "embedding", F.explode("lists").alias("list"))
+
+
+def _tiled(rows: DataFrame, layout: DataFrame, own: str, other: str) -> GroupedData:
+    """Each row goes to one of its own side's parts of a list, and meets all parts of the other side."""
+    dealt = rows.join(layout, "list").withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), F.col(own)))
+    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).groupBy("list", "page", "block")
+
+
 def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding", F.sqrt(squares).alias("norm"))
@@ -178,7 +181,9 @@ def _posted_rows(
         yield batch.append_column("lists", list_array(lists[joins], offsets_of(joins.sum(axis=1))))
 
 
-def _routed_rows(shared: Broadcast, ratio: float, beam: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _routed_rows(
+    shared: Broadcast, ratio: float, beam: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     centroids, graph = shared.value
     for block in (batch[rows] for batch in batches for rows in memory.blocks_of(len(batch), 8 * len(centroids))):
         selected = memory.search_graph(_lift_queries(_matrix(block)), centroids, graph, ratio, beam)
@@ -186,7 +191,9 @@ def _routed_rows(shared: Broadcast, ratio: float, beam: int, batches: Iterable[p
         yield block.append_column("lists", list_array(lists, offsets_of(selected.sum(axis=1))))
 
 
-def _exhaustive_rows(queries: Broadcast, k: int, size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _exhaustive_rows(
+    queries: Broadcast, k: int, size: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), size):
             yield _best_in_page(queries.value, batch.slice(start, size), k)

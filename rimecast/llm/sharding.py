@@ -1,6 +1,6 @@
 """Shards cut from a Hilbert curve through several metadata columns, so that a filter on any of them skips files.
 
-Each column is quantised into cells of about equal numbers of rows. The rows are sorted by the place of their cell on the
+Each column is quantised into cells of about equal numbers of rows. Rows are sorted by the place of their cell on the
 curve, and that order is cut into runs of equal length. Whole rows are shuffled once; all else works on their keys.
 """
 

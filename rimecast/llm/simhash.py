@@ -20,6 +20,7 @@ from rimecast.llm.arrays import expand, hash_slices, offsets_of, owners, run_off
 from rimecast.llm.components import component_roots, unite
 from rimecast.llm.frames import DOCUMENT_KEY, document_key, keyed_rows, stash
 from rimecast.llm.words import AT_WHITESPACE, split_words
+from rimecast.operators.lookup import join_large
 
 SHINGLE_WORDS, RADIUS, TILE_SIZE = 4, 4, 16_384
 _SEED = 42
@@ -48,7 +49,7 @@ def drop_near_duplicates(
     grouped = _grouped_documents(docs, shingle_words, radius, tile_size)
     leaders = stash(grouped.where("doc = leader").groupBy("doc").count())
     rows = keyed_rows(docs)
-    kept = rows.join(leaders.where("count = 1"), "doc", "left_semi")
+    kept = join_large(rows, leaders.where("count = 1"), ["doc"], "left_semi")
     repeated = leaders.where("count > 1")
     if not repeated.isEmpty():
         kept = kept.unionByName(rows.join(repeated, "doc", "left_semi").dropDuplicates(["doc"]))
@@ -131,9 +132,9 @@ def link_tiles(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.nda
     """
     nodes = np.union1d(left, right)
     roots = np.arange(len(nodes))
-    left = left[np.argsort(_ones_per_half(left)[0])]
+    left = left[np.lexsort(_ones_per_half(left))]
     left_ones, right_ones = _ones_per_half(left), _ones_per_half(right)
-    for start, stop in pairwise(run_offsets(left_ones[0])):
+    for start, stop in pairwise(run_offsets(64 * left_ones[1] + left_ones[0])):
         reachable = right[np.abs(right_ones - left_ones[:, [start]]).sum(axis=0) <= radius]
         step = 1 + _PAIRS_AT_ONCE // (1 + len(reachable))
         for first in range(start, stop, step):

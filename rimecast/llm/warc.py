@@ -2,7 +2,7 @@
 
 An archive is a folder with ``bundles/*.warc.zst`` and the Parquet table ``index``. Executors write the bundles, so the
 folder must be one that they share and that pyarrow can open. A bundle gets its name only when it is complete, and
-counts only if the index, which Spark commits, lists it. So a lost or repeated task can neither drop nor double a record.
+counts only if the index, which Spark commits, lists it. So a lost or repeated task cannot drop or double a record.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rimecast.files import SharedPath
+from rimecast.files import SharedPath, open_file_system
 from rimecast.llm.frames import stash
 from rimecast.llm.seekable import FrameReader, FrameWriter
 
@@ -71,8 +71,9 @@ def write_archive(pages: DataFrame, folder: str, settings: ArchiveSettings | Non
     a url are percent-encoded. A record is never split, however long. Other columns are ignored.
     """
     spark, settings = pages.sparkSession, settings or ArchiveSettings()
+    payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     captures = (
-        pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+        pages.select(F.col("page_id").cast("long"), "url", payload)
         .withColumn("digest", F.unhex(F.sha1("payload")))
         .withColumn("record", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
     )
@@ -112,7 +113,7 @@ def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
 
 
 def _bundle_folder(archive_uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", f"{archive_uri}/bundles"))
+    return open_file_system(f"{archive_uri}/bundles")
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -60,7 +60,8 @@ def benchmark_table(spark, items=BENCHMARK):
 def test_hits_equal_brute_force_in_any_number_of_passes(spark, bytes_per_pass):
     docs = table(spark, DOCUMENTS)
     found = decontamination.find_contamination(docs, benchmark_table(spark), bytes_per_pass=bytes_per_pass).cache()
-    assert collected(found, "doc_id", "n_words", "n_hit", "item_ids") == in_order(plain_contamination(DOCUMENTS, BENCHMARK))
+    expected = in_order(plain_contamination(DOCUMENTS, BENCHMARK))
+    assert collected(found, "doc_id", "n_words", "n_hit", "item_ids") == expected
     first = found.where("doc_id = 1").first()
     assert (first.longest_match, first.spans) == (30, [(20, 50, "2"), (25, 37, "10")])
 
@@ -78,7 +79,8 @@ def test_longest_match_of_every_suffix_and_its_place(spark):
     docs = [(doc_id, prose(doc_id, 40, "a")) for doc_id in range(8)]
     item = words_of(prose(3, 12, "a")) + ["unseen"] + words_of(prose(99, 12, "a"))
     places = [(doc_id, at, words_of(text)[at:]) for doc_id, text in docs for at in range(40)]
-    best = [min((-len(commonprefix([item[word:], rest])), doc_id, at) for doc_id, at, rest in places) for word in range(25)]
+    suffixes = [item[word:] for word in range(len(item))]
+    best = [min((-len(commonprefix([suffix, rest])), doc_id, at) for doc_id, at, rest in places) for suffix in suffixes]
     expected = [("1", word, -length, doc_id, at) for word, (length, doc_id, at) in enumerate(best) if length]
     found = decontamination.longest_matches(table(spark, docs), benchmark_table(spark, [(1, " ".join(item))]))
     assert collected(found) == in_order(expected)
@@ -86,4 +88,5 @@ def test_longest_match_of_every_suffix_and_its_place(spark):
 
 def test_empty_tables(spark):
     assert collected(decontamination.find_contamination(table(spark, []), benchmark_table(spark))) == []
-    assert decontamination.drop_contaminated(table(spark, DOCUMENTS), benchmark_table(spark, [])).count() == len(DOCUMENTS)
+    kept = decontamination.drop_contaminated(table(spark, DOCUMENTS), benchmark_table(spark, []))
+    assert kept.count() == len(DOCUMENTS)

@@ -40,7 +40,8 @@ def test_odd_texts(spark, model):
     long_text = f"{prose(1, 2000, LETTERS['aa'])} {prose(2, 200_000, LETTERS['cc'])}"
     texts = [None, "", "12 + 3 …", "это совсем другой язык", long_text, prose(3, 9, LETTERS["cc"]).upper()]
     docs = table(spark, [*enumerate(texts), (None, texts[-1]), (None, texts[-1])])
-    found = language.identify_languages(docs, model).orderBy("doc_id").select("lang_pred", "score", "rejected").collect()
+    identified = language.identify_languages(docs, model)
+    found = identified.orderBy("doc_id").select("lang_pred", "score", "rejected").collect()
     assert found[2:5] == [("und", 0.0, True)] * 3
     assert found[5].rejected and found[5].lang_pred in LETTERS
     assert found[6].lang_pred == found[7].lang_pred == "cc"

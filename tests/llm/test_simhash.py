@@ -64,7 +64,7 @@ def test_a_very_long_text_is_read_to_its_end():
 def test_tiles_link_exactly_within_the_radius():
     draw = random.Random(4)
     seeds = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(30))]
-    prints = list({seed ^ sum(1 << bit for bit in draw.sample(range(64), flips)) for seed in seeds for flips in range(7)})
+    prints = list({seed ^ sum(1 << bit for bit in draw.sample(range(64), n)) for seed in seeds for n in range(7)})
     tile = np.array(prints, np.uint64)
     forest = zip(*(ends.tolist() for ends in simhash.link_tiles(tile, tile, 4)))
     close = [(a, b) for a in prints for b in prints if (a ^ b).bit_count() <= 4]
