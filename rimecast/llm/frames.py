@@ -44,6 +44,11 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many tasks the session deals a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def document_key() -> Column:
     """The column ``doc``, which tells documents apart even where ids are null or repeated. Equal rows share it."""
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("digest")).alias("doc")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rimecast.llm.frames import stash
+from rimecast.llm.frames import shuffle_partitions, stash
 
 N_SHARDS, CELL_BITS = 16, 6
 _MAX_CURVE_BITS = 40
@@ -77,8 +77,7 @@ def assign_shards(
 
     cells = (_equal_depth(points, axis, 1 << cell_bits).part_of(F.col(axis)) for axis in axes)
     key = sort_key("tie", *cells).alias("key")
-    n_ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = _equal_depth(stash(points.select(key)), "key", n_ranges)
+    ranges = _equal_depth(stash(points.select(key)), "key", 4 * shuffle_partitions(docs))
     ranged = rows.select("row", "tie", key).withColumn("before", ranges.rows_before(F.col("key")))
     rank = F.col("before") + F.row_number().over(Window.partitionBy("before").orderBy("key", "tie")) - 1
     placed = (

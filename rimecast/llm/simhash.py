@@ -1,12 +1,14 @@
 """Near-duplicate groups by SimHash, from an exact comparison of fingerprints in tiles.
 
 Distinct fingerprints are packed into tiles of one population count each. Two fingerprints differ in at least as many
-bits as their counts do, so only tiles whose counts lie within the radius are compared. Copies cost nothing extra, but
-the comparisons that remain grow with the square of the distinct fingerprints, at about a nanosecond each.
+bits as their counts do, so only tiles whose counts lie within the radius are compared. The same holds for the counts of
+their halves, quarters or bytes, added up, and a corpus large enough to fill such finer tiles uses those. At radius 4
+that leaves from a third down to a two-hundredth of all pairs, at one to two nanoseconds each. Copies cost nothing.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rimecast.llm.arrays import expand, hash_slices, offsets_of, owners, run_offsets, text_chunks
 from rimecast.llm.components import component_roots, unite
-from rimecast.llm.frames import DOCUMENT_KEY, document_key, keyed_rows, stash
+from rimecast.llm.frames import DOCUMENT_KEY, document_key, keyed_rows, shuffle_partitions, stash
 from rimecast.llm.words import AT_WHITESPACE, split_words
 from rimecast.operators.lookup import join_large
 
@@ -26,6 +28,7 @@ SHINGLE_WORDS, RADIUS, TILE_SIZE = 4, 4, 16_384
 _SEED = 42
 _CHUNK_BYTES = 1 << 20
 _PAIRS_AT_ONCE = 1 << 16
+_MAX_NEIGHBOUR_CELLS = 4096
 
 
 def near_duplicate_groups(
@@ -62,7 +65,7 @@ def _grouped_documents(docs: DataFrame, shingle_words: int, radius: int, tile_si
         raise ValueError("shingle_words and tile_size must be positive, and radius must not be negative")
     texts = docs.select(document_key(), "text")
     prints = stash(texts.mapInArrow(partial(_fingerprint_rows, shingle_words), f"{DOCUMENT_KEY}, fingerprint bigint"))
-    roots = component_roots(_close_fingerprints(prints, radius, tile_size)).withColumnRenamed("node", "fingerprint")
+    roots = component_roots(close_fingerprints(prints, radius, tile_size)).withColumnRenamed("node", "fingerprint")
     rooted = stash(prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
     first = F.min(F.struct(F.col("doc.id").isNull(), "doc"))["doc"]
     return rooted.join(stash(rooted.groupBy("root").agg(first.alias("leader"))), "root")
@@ -93,30 +96,59 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return np.packbits(2 * np.hstack(votes) > n_shingles[:, None], axis=1, bitorder="little").view(np.int64).ravel()
 
 
-def _close_fingerprints(prints: DataFrame, radius: int, tile_size: int) -> DataFrame:
-    """Links (a, b) that connect all fingerprints within the radius: a spanning forest for each pair of tiles."""
-    distinct = stash(prints.select("fingerprint").distinct().withColumn("ones", F.bit_count("fingerprint")))
-    # At most 65 rows, one for each population count.
-    tiles_per_count = F.broadcast(distinct.groupBy("ones").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles")))
+def close_fingerprints(prints: DataFrame, radius: int, tile_size: int, n_parts: int | None = None) -> DataFrame:
+    """Links (a, b) that connect all fingerprints within the radius: a spanning forest for each pair of tiles.
+
+    A tile's ``cell`` holds the population counts of ``n_parts`` parts of its fingerprints, one to a byte.
+    """
+    distinct = stash(prints.select("fingerprint").distinct())
+    n_parts = n_parts or _finest_parts(distinct.count(), radius, tile_size)
+    width = 64 // n_parts
+    parts = (F.shiftrightunsigned(F.shiftleft("fingerprint", width * part), 64 - width) for part in range(n_parts))
+    placed = distinct.withColumn("cell", sum(F.bit_count(bits).cast("long") * 256**at for at, bits in enumerate(parts)))
+    cells = stash(placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles")))
     tiles = stash(
-        distinct.join(tiles_per_count, "ones")
-        .groupBy("ones", F.pmod(F.xxhash64("fingerprint"), F.col("n_tiles")).alias("tile"))
+        placed.join(cells, "cell")
+        .groupBy("cell", F.pmod(F.xxhash64("fingerprint"), F.col("n_tiles")).alias("tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
+    steps = F.lit([step for step in _steps_between_cells(n_parts, radius) if step >= 0])
     schedule = (
-        tiles.select("ones", "tile", F.explode(F.sequence("ones", F.col("ones") + radius)).alias("other_ones"))
-        .join(tiles_per_count.withColumnRenamed("ones", "other_ones"), "other_ones")
+        tiles.select("cell", "tile", F.explode(steps).alias("step"))
+        .withColumn("other_cell", F.col("cell") + F.col("step"))
+        .join(cells.withColumnRenamed("cell", "other_cell"), "other_cell")
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        .where("ones < other_ones OR tile <= other_tile")
+        .where("step > 0 OR tile <= other_tile")
     )
-    others = tiles.toDF("other_ones", "other_tile", "others")
-    pairs = schedule.join(tiles, ["ones", "tile"]).join(others, ["other_ones", "other_tile"])
-    # A pair of tiles is few bytes and much work, so the tasks are sized by the cores instead of by the bytes.
-    n_tasks = 2 * prints.sparkSession.sparkContext.defaultParallelism
-    spread = pairs.select("members", "others").repartition(n_tasks)
+    others = tiles.toDF("other_cell", "other_tile", "others")
+    pairs = schedule.join(tiles, ["cell", "tile"]).join(others, ["other_cell", "other_tile"])
+    # A pair of tiles is few bytes and much work, so adaptive execution must not merge the tasks by their size.
+    spread = pairs.select("members", "others").repartition(shuffle_partitions(prints))
     return spread.mapInArrow(partial(_link_rows, radius), "a bigint, b bigint")
 
 
+def _finest_parts(n_fingerprints: int, radius: int, tile_size: int) -> int:
+    """The most parts with which a typical cell fills a quarter of a tile, and has a bounded number of neighbours."""
+
+    def suits(n_parts: int) -> bool:
+        same_cell = (math.pi * 64 / n_parts) ** (-n_parts / 2)
+        neighbours = sum(2**n * math.comb(n_parts, n) * math.comb(radius, n) for n in range(n_parts + 1))
+        return n_fingerprints * same_cell >= tile_size / 4 and neighbours <= _MAX_NEIGHBOUR_CELLS
+
+    return next(filter(suits, (8, 4, 2)), 1)
+
+
+def _steps_between_cells(n_parts: int, radius: int) -> list[int]:
+    """The differences between cells whose counts differ by at most ``radius`` in total."""
+    if n_parts == 0:
+        return [0]
+    return [
+        256 * rest + change
+        for change in range(-radius, radius + 1)
+        for rest in _steps_between_cells(n_parts - 1, radius - abs(change))
+    ]
+
+
 def _link_rows(radius: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for members, others in zip(batch["members"], batch["others"]):

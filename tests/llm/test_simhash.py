@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import xxhash
 
 from rimecast.llm import simhash
@@ -61,12 +62,13 @@ def test_a_very_long_text_is_read_to_its_end():
     assert int(simhash.fingerprints(pa.array([text]), 4).view(np.uint64)[0]) == plain_fingerprint(text)
 
 
-def test_tiles_link_exactly_within_the_radius():
+@pytest.mark.parametrize("n_parts", [1, 2, 4, 8])
+def test_tiles_of_any_fineness_link_exactly_within_the_radius(spark, n_parts):
     draw = random.Random(4)
-    seeds = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(30))]
-    prints = list({seed ^ sum(1 << bit for bit in draw.sample(range(64), n)) for seed in seeds for n in range(7)})
-    tile = np.array(prints, np.uint64)
-    forest = zip(*(ends.tolist() for ends in simhash.link_tiles(tile, tile, 4)))
+    seeds = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(150))]
+    prints = list({seed ^ sum(1 << bit for bit in draw.sample(range(64), n)) for seed in seeds for n in (0, 3, 4, 5)})
+    signed = small_table(spark, zip(np.array(prints, np.uint64).view(np.int64).tolist()), "fingerprint bigint")
+    forest = [(a % 2**64, b % 2**64) for a, b in collected(simhash.close_fingerprints(signed, 4, 20, n_parts))]
     close = [(a, b) for a in prints for b in prints if (a ^ b).bit_count() <= 4]
     assert plain_components(prints, forest) == plain_components(prints, close)
 
