@@ -105,25 +105,35 @@ def _with_attempts(requests: DataFrame, parsed_pulls: DataFrame, subject: str) -
     return requests.join(answers, [*RUN, subject], "left").fillna({"n_attempts": 0, "must_retry": True})
 
 
-def sensor_request_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """A fetcher's work list: the hub requests of each landed run, their UTC bounds, and which must be sent again."""
+def _planned_runs(spark: SparkSession, data_dir: str, target_date: date | None) -> DataFrame:
+    if target_date is None:
+        return landed_runs(spark, data_dir)
+    return read_table(spark, data_dir, "sites").select("site_id", F.lit(target_date).alias("run_date"))
+
+
+def sensor_request_plan(
+    spark: SparkSession, data_dir: str, target_date: date | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The hub requests of each landed run, or of every site for ``target_date``, and which lack an answer."""
     payloads, sensors = read_tables(spark, data_dir, "sensor_payloads", "sensors")
     entities = input_sensors(sensors).selectExpr("site_id", "entity_id AS requested_entity").distinct()
     start_time, end_time = utc_day_bounds(*lookback_days(settings))
     requests = (
-        landed_runs(spark, data_dir)
+        _planned_runs(spark, data_dir, target_date)
         .join(entities, "site_id")
         .select(*RUN, "requested_entity", start_time.alias("start_time"), end_time.alias("end_time"))
     )
     return _with_attempts(requests, parse_sensor_pulls(payloads), "requested_entity")
 
 
-def weather_request_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """A fetcher's work list: the weather requests of each landed run, their place and days, and which are open."""
+def weather_request_plan(
+    spark: SparkSession, data_dir: str, target_date: date | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The weather requests of each landed run, or of every site for ``target_date``, and which lack an answer."""
     payloads, sites = read_tables(spark, data_dir, "weather_payloads", "sites")
     start_date, end_date = requested_weather_days(settings)
     requests = (
-        landed_runs(spark, data_dir)
+        _planned_runs(spark, data_dir, target_date)
         .join(sites, "site_id")
         .withColumn("kind", F.explode(F.lit(["historical", "forecast"])))
         .select(*RUN, "kind", "latitude", "longitude", "tz", start_date.alias("start_date"), end_date.alias("end_date"))

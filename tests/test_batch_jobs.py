@@ -124,6 +124,9 @@ def test_every_site_owes_requests_for_a_date_on_which_nothing_has_landed(spark,
     subjects = ["sensor.h", "sensor.t", "switch.b", "weather", "weather"]
     owed = [(site_id, subject, "missing") for site_id in (1, 2) for subject in subjects]
     assert rows_of(found, "site_id", "subject", "status") == owed
+    for plan, n_requests in ((ingest.sensor_request_plan, 3), (ingest.weather_request_plan, 2)):
+        open_requests = plan(spark, data, day("2026-03-01")).where("must_retry").groupBy("site_id").count()
+        assert rows_of(open_requests) == [(1, n_requests), (2, n_requests)]
     monday = ingest.due_requests(spark, data, out, MONDAY)
     assert dict(rows_of(monday.groupBy("status").count())) == {"done": 4, "retry": 2, "missing": 4}
     assert_same_rows(spark.read.parquet(f"{out}/open_requests"), monday.where("status != 'done'"))
