@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimecast.llm.frames import document_key, keyed_rows, stash
+from rimecast.operators.lookup import join_large
 
 MIN_RUN, LONG_LINE_BYTES = 3, 200
 
@@ -38,7 +39,8 @@ def without_repeated_runs(
     docs: DataFrame, min_run: int = MIN_RUN, long_line_bytes: int | None = LONG_LINE_BYTES
 ) -> DataFrame:
     """``docs`` with the texts of ``delete_repeated_runs``, less the documents that those deletions leave blank."""
-    remaining = _rewritten(docs, min_run, long_line_bytes).where((F.size("deleted_lines") == 0) | _has_ink(F.col("text")))
+    stays = (F.size("deleted_lines") == 0) | _has_ink(F.col("text"))
+    remaining = _rewritten(docs, min_run, long_line_bytes).where(stays)
     return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
@@ -46,7 +48,8 @@ def _rewritten(docs: DataFrame, min_run: int, long_line_bytes: int | None) -> Da
     if min_run < 1:
         raise ValueError("min_run must be at least one line")
     deletions = _later_runs(stash(_fingerprints(docs, min_run, long_line_bytes)), min_run)
-    split = keyed_rows(docs).join(deletions, "doc", "left").select(
+    # Lists of line numbers compress tenfold, so the size of their files says too little to allow a broadcast.
+    split = join_large(keyed_rows(docs), deletions, ["doc"], "left").select(
         "row", F.split("row.text", "\n").alias("lines"), F.coalesce("deleted_lines", F.array()).alias("deleted_lines")
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "deleted_lines")
