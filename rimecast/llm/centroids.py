@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 
+from rimecast.llm.arrays import expand
+
+# The targets of all centroids' links, and their offsets.
+Graph = tuple[np.ndarray, np.ndarray]
+
 _SPLIT_ROUNDS = 8
 _DEGREE = 16
 _CELLS_AT_ONCE = 1 << 20
@@ -43,19 +48,26 @@ def nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np.n
     return found, gaps
 
 
-def neighbour_graph(centroids: np.ndarray) -> np.ndarray:
-    """Each centroid's links: its nearest others, and jumps by powers of two that keep all within a few steps."""
-    jumps = np.arange(len(centroids))[:, None] + 2 ** np.arange(len(centroids).bit_length())
-    return np.hstack([nearest(centroids, centroids, _DEGREE + 1)[0][:, 1:], jumps % max(1, len(centroids))])
+def neighbour_graph(centroids: np.ndarray) -> Graph:
+    """Links from each centroid to its nearest others and back, and jumps by powers of two that keep all connected.
+
+    The way back matters: the centroid of a tight cluster lies far from all others, and is nobody's near neighbour.
+    """
+    size = len(centroids)
+    own = np.arange(size)[:, None]
+    jumps = (own + 2 ** np.arange(size.bit_length())) % size
+    others = np.hstack([nearest(centroids, centroids, _DEGREE + 1)[0], jumps])
+    sources, targets = np.divmod(np.union1d(own * size + others, others * size + own), size)
+    return targets, np.searchsorted(sources, np.arange(size + 1))
 
 
-def search_graph(points: np.ndarray, centroids: np.ndarray, graph: np.ndarray, ratio: float, beam: int) -> np.ndarray:
+def search_graph(points: np.ndarray, centroids: np.ndarray, graph: Graph, ratio: float, beam: int) -> np.ndarray:
     """A mask of the centroids selected for each point, by a best-first walk of the graph for all points at once.
 
     A centroid is expanded, and in the end selected, while it is among the ``beam`` nearest seen or within ``ratio``
     times the distance of the nearest.
     """
-    shape, beam = (len(points), len(centroids)), min(beam, len(centroids))
+    (targets, offsets), shape, beam = graph, (len(points), len(centroids)), min(beam, len(centroids))
     seen, expanded, fresh = np.full(shape, np.inf), np.zeros(shape, bool), np.zeros(shape, bool)
     fresh[:, :: len(centroids) // beam] = True
     while True:
@@ -69,5 +81,6 @@ def search_graph(points: np.ndarray, centroids: np.ndarray, graph: np.ndarray, r
         if not len(point):
             return selected
         expanded |= selected
-        fresh[point[:, None], graph[node]] = True
+        degrees = np.diff(offsets)[node]
+        fresh[np.repeat(point, degrees), targets[expand(offsets[node], degrees)]] = True
         fresh &= np.isinf(seen)

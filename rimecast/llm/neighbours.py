@@ -29,7 +29,7 @@ from rimecast.llm.frames import stash
 
 NEIGHBOURS, TARGET_RECALL = 20, 0.97
 _HITS = "query_id bigint, ids array<bigint>, scores array<double>"
-_BEAM = 4
+_BEAM = 8
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ class VectorIndex:
 
     vectors: DataFrame
     centroids: np.ndarray
-    graph: np.ndarray
+    graph: memory.Graph
     largest_norm: float
     page_size: int
 

@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 
-from rimecast.llm import neighbours
+from rimecast.llm import centroids, neighbours
 from tests.llm.corpora import collected, in_order, table
 
 SCHEMA = "vec_id bigint, embedding array<float>"
@@ -41,6 +41,13 @@ def test_recall_with_unequal_norms_and_a_very_common_vector(spark):
     assert len(narrow) == len(exact) and recall(narrow, exact) < 1
 
 
+def test_the_graph_leads_to_centroids_that_are_nobodys_near_neighbour():
+    points = np.random.default_rng(2).normal(size=(1000, 64))
+    points[50:] /= 4
+    selected = centroids.search_graph(points[:50], points, centroids.neighbour_graph(points), ratio=1, beam=4)
+    assert selected.diagonal().mean() >= 0.98 and (selected.sum(axis=1) == 4).all()
+
+
 def test_odd_rows_and_fewer_candidates_than_ranks(spark):
     good = [(1, [1.0, 0, 0]), (2, [-1.0, 0, 0]), (3, [0, 2.0, 0]), (4, [0, 0, 1.0]), (4, [0, 0, 1.0])]
     vectors = table(spark, [*good, *enumerate(UNUSABLE, 10), (None, [5.0] * 3)], SCHEMA)
