@@ -17,9 +17,9 @@ from tests.support import arrow_table, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A local session. Its time zone is far from UTC and changes its clocks, which no result may notice."""
+    """A local session that retries a task once, in a zone far from UTC whose clock changes no result may notice."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
