@@ -5,6 +5,7 @@ import shutil
 
 import pytest
 import zstandard
+from pyspark import TaskContext
 
 from rimecast.llm import jobs, warc
 from rimecast.llm.seekable import FrameReader
@@ -56,6 +57,21 @@ def test_payloads_round_trip_and_the_leftovers_of_a_lost_task_are_ignored(spark,
     assert by_id[101] == ("response", "http://example.com/é%20b%0D%0AWARC-Type:%20revisit")
 
 
+def test_tasks_that_die_midway_neither_drop_nor_double_a_record(spark, tmp_path, monkeypatch):
+    write_bundles = warc._write_bundles
+
+    def die_after_one_bundle(*arguments):
+        for places in write_bundles(*arguments):
+            yield places
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError
+
+    monkeypatch.setattr(warc, "_write_bundles", die_after_one_bundle)
+    settings = warc.ArchiveSettings(frame_bytes=2000, frames_per_bundle=2)
+    warc.write_archive(table(spark, PAGES, SCHEMA), str(tmp_path), settings)
+    assert collected(warc.read_archive(spark, str(tmp_path)), "page_id") == in_order(page[:1] for page in PAGES)
+
+
 def test_bundles_are_plain_zstandard_and_the_index_points_into_their_frames(spark, archive):
     index = warc.read_index(spark, str(archive)).collect()
     assert max(place.frame for place in index) == 2 and any(place.offset for place in index)
