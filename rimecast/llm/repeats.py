@@ -31,6 +31,7 @@ from rimecast.llm.arrays import (
 )
 from rimecast.llm.frames import DOCUMENT_KEY, document_key, stash
 from rimecast.llm.phrases import Parser
+from rimecast.operators.lookup import join_large
 
 LENGTH, MAX_BUCKET = 200, 2000
 _CHUNK_BYTES = 2 << 20
@@ -55,7 +56,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, max_bucket: int = MAX_
 
     example = F.min(F.struct("doc", "start", "end")).alias("example")
     contexts = stash(parse.groupBy("context", "trigger").agg(F.count("*").alias("copies"), example))
-    copied = parse.join(contexts.where("copies > 1"), ["context", "trigger"], "left_semi").select("doc", "start", "end")
+    copied = join_large(parse, contexts.where("copies > 1"), ["context", "trigger"], "left_semi")
+    copied = stash(_by_stretch(copied, length))
 
     buckets = contexts.groupBy("trigger").agg(F.count("*").alias("size"), F.min("copies").alias("fewest"))
     buckets = stash(buckets.where("size > 1 AND fewest = 1"))
@@ -65,14 +67,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, max_bucket: int = MAX_
     if not crowded.isEmpty():
         spans = spans.unionByName(_crowded_repeats(_with_bytes(contexts, crowded, texts), length))
 
-    # Spans that start within one length of each other overlap, which bounds a document's list by its size.
-    stretch = F.floor(F.col("start") / length)
-    merged = spans.groupBy("doc", stretch).agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    listed = merged.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    listed = _by_stretch(spans, length).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     result = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
     return texts.join(listed, "doc", "left").mapInArrow(_cut_rows, result)
 
 
+def _by_stretch(spans: DataFrame, length: int) -> DataFrame:
+    """Join the spans that start in one stretch of ``length`` bytes. They overlap, so a document keeps few of them."""
+    stretches = spans.groupBy("doc", F.floor(F.col("start") / length).alias("stretch"))
+    return stretches.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("stretch")
+
+
 def _parse_rows(parser: Parser, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         texts = as_bytes(chunk["text"])
