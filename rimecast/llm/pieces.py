@@ -2,9 +2,10 @@
 
 A task concatenates the distinct words of a batch of texts and indexes them with a suffix array. A binary search for
 every piece of the vocabulary gives the range of its occurrences, which are the edges of a lattice. These are sorted by
-position and relaxed from left to right, for all words at once: towards the best score for a unigram model, and towards
-the one path whose neighbours all fit together for a BPE model. The ids are those of the SentencePiece library, which is
-used only to read the model and to normalise text.
+position and relaxed from left to right: towards the best score for a unigram model, and towards the one path whose
+neighbours all fit together for a BPE model. The lattice falls into *segments* wherever no edge crosses, and all of them
+are relaxed at once, so text without spaces is worked on in bulk too. The ids are those of the SentencePiece library,
+which is used only to read the model and to normalise text.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 64 << 20
 _BATCH_BYTES = 4 << 20
 _TOKENS_AT_ONCE = 1 << 20
+_PLACES_IN_BULK = 256
 # Each byte that is not valid UTF-8 decodes to one replacement character.
 _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
@@ -133,10 +135,13 @@ class Codec:
         """The ids of each word."""
         data = b"".join(words.to_numpy(zero_copy_only=False))
         lengths = pc.utf8_length(words.view(pa.large_string())).to_numpy()
-        offsets, place = offsets_of(lengths), expand(np.zeros_like(lengths), lengths).astype(np.int32)
-        last = self._relax(*self._edges(code_points(data.decode()), offsets), place)
+        offsets = offsets_of(lengths)
+        positions, pieces = self._edges(code_points(data.decode()), offsets)
+        segments = _segment_lengths(positions, self._spans[pieces], offsets[-1])
+        place = expand(np.zeros_like(segments), segments).astype(np.int32)
+        last = self._relax(positions, pieces, place)
 
-        ends_piece, cursor = np.zeros(len(place), bool), offsets[1:] - 1
+        ends_piece, cursor = np.zeros(len(place), bool), np.cumsum(segments) - 1
         while len(cursor):
             ends_piece[cursor] = True
             span = self._spans[last[cursor]]
@@ -144,7 +149,9 @@ class Codec:
 
         copies, unknown = ends_piece.astype(np.int64), ends_piece & (last == self._model.unknown)
         if self._model.byte_ids is None:
-            copies[unknown & np.roll(unknown, 1) & (place > 0)] = 0
+            follows_unknown = np.roll(unknown, 1)
+            follows_unknown[offsets[:-1]] = False
+            copies[unknown & follows_unknown] = 0
             ids = np.repeat(last, copies)
         else:
             raw = np.frombuffer(data, np.uint8)
@@ -172,14 +179,15 @@ class Codec:
         return np.concatenate(positions), np.concatenate(pieces)
 
     def _relax(self, positions: np.ndarray, pieces: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """For each character, the last piece of the encoding of its word up to there.
+        """For each character, the last piece of the encoding of its segment up to there.
 
-        Edges that start at one place in their words all end at different characters, so they are relaxed together.
+        Edges that start at one place in their segments all end at different characters, so they are relaxed together.
         """
         model = self._model
         last, best = np.full(len(place), model.unknown, np.int32), np.full(len(place), -np.inf)
         places, order = stable_sort(place[positions])
-        for first, beyond in pairwise(run_offsets(places).tolist()):
+        borders = run_offsets(places)[: _PLACES_IN_BULK + 1].tolist()
+        for first, beyond in pairwise(borders):
             start, piece = positions[order[first:beyond]], pieces[order[first:beyond]]
             end = start + self._spans[piece] - 1
             if model.is_bpe:
@@ -189,8 +197,21 @@ class Codec:
                 wins = score > best[end]
                 best[end[wins]] = score[wins]
             last[end[wins]] = piece[wins]
+        rest = order[borders[-1] :]
+        self._relax_singly(*map(memoryview, (positions[rest], pieces[rest], last, best)))
         return last
 
+    def _relax_singly(self, starts: memoryview, pieces: memoryview, last: memoryview, best: memoryview) -> None:
+        """Go on through very long segments, such as runs of one letter. They are too few to fill arrays."""
+        spans, scores, is_bpe = memoryview(self._spans), memoryview(self._model.scores), self._model.is_bpe
+        for start, piece in zip(starts, pieces):
+            end = start + spans[piece] - 1
+            if is_bpe:
+                if self._adjacency[last[start - 1] * len(spans) + piece]:
+                    last[end] = piece
+            elif (score := best[start - 1] + scores[piece]) > best[end]:
+                last[end], best[end] = piece, score
+
     def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs, order = stable_sort(left.astype(np.int64) * len(self._spans) + right)
         runs, allowed = run_offsets(pairs), np.empty(len(pairs), bool)
@@ -199,6 +220,13 @@ class Codec:
         return allowed
 
 
+def _segment_lengths(positions: np.ndarray, spans: np.ndarray, size: int) -> np.ndarray:
+    """The lengths of the stretches between the borders that no edge crosses."""
+    reach = np.zeros(size, positions.dtype)
+    np.maximum.at(reach, positions, positions + spans - 1)
+    return np.diff(np.flatnonzero(np.maximum.accumulate(reach) == np.arange(size)), prepend=-1)
+
+
 def _word_offsets(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
     """The borders of words: those of the texts, and the start of every run of marks."""
     raw, mark = np.frombuffer(data + bytes(2), np.uint8), MARK.encode()

@@ -43,9 +43,16 @@ def test_encoding_and_decoding_equal_the_library(codecs, texts):
     assert codec.decode(ids) == [library.decode(own) if own else "" for own in ids.to_pylist()]
 
 
+@pytest.mark.parametrize("unit", ["b", "ab", "=", "語\U0002a6a5", prose(1, 300, "abe").replace(" ", "")], ids=len)
+def test_very_long_words_equal_the_library(codecs, unit):
+    codec, library = codecs
+    texts = [(unit * size)[:size] for size in (255, 256, 257, 20_001)]
+    assert codec.encode(texts).to_pylist() == library.encode(texts)
+
+
 def test_documents_round_trip_with_the_ids_of_the_library(spark):
     library = SentencePieceProcessor(model_proto=bpe_model())
-    rows = [(1, f"{prose(1, 1000)} " * 900), (2, "a" * 3001 + " " * 77 + "語" * 2000), *ODD_DOCUMENTS]
+    rows = [(1, f"{prose(1, 1000)} " * 900), (2, "a" * 300_001 + " " * 77 + "語" * 200_000), *ODD_DOCUMENTS]
     encoded = pieces.encode_documents(table(spark, rows)).cache()
     expected = [(doc_id, None if text is None else library.encode(text), True) for doc_id, text in rows]
     assert collected(encoded) == in_order(expected)
