@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rimecast.llm import centroids as memory
@@ -108,7 +108,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int = NEIGHBOURS, ratio: f
     usable = _usable(queries, index.dimensions).drop("norm")
     shared = queries.sparkSession.sparkContext.broadcast((index.centroids, index.graph))
     route = partial(_routed_rows, shared, ratio, _lists_to_fill(index, k))
-    postings, probes = _by_list(index.vectors), _by_list(stash(usable.mapInArrow(route, _with_lists(usable))))
+    probes = _by_list(stash(usable.mapInArrow(route, _with_lists(usable))))
+    postings = _by_list(stash(contenders(index.vectors, k)))
 
     n_parts = F.ceil(F.count("*") / index.page_size)
     pages = postings.groupBy("list").agg(n_parts.alias("page"))
@@ -123,6 +124,17 @@ def search(index: VectorIndex, queries: DataFrame, k: int = NEIGHBOURS, ratio: f
     return _ranked(tiles.applyInArrow(compare, _HITS), k)
 
 
+def contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among the ``k`` best of any query.
+
+    Equal vectors tie, and ties go to the smaller id, so all but their ``k + 1`` smallest ids always lose; the one more
+    stands in for the query's own. Each task settles that for its rows before the shuffle, so a large group of copies
+    neither meets in one task nor is compared with itself.
+    """
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return vectors.withColumn("place", place).where(F.col("place") <= k + 1).drop("place").distinct()
+
+
 def _by_list(rows: DataFrame) -> DataFrame:
     return rows.select("vec_id", "embedding", F.explode("lists").alias("list"))
 

@@ -4,6 +4,7 @@ import numpy as np
 
 from rimecast.llm import centroids, neighbours
 from tests.llm.corpora import collected, in_order, table
+from tests.support import plan_of
 
 SCHEMA = "vec_id bigint, embedding array<float>"
 UNUSABLE = [None, [], [0.0] * 3, [1.0, None, 1.0], [1.0, math.nan, 1.0], [math.inf, 1.0, 1.0], [9.0] * 4]
@@ -41,6 +42,13 @@ def test_recall_with_unequal_norms_and_a_very_common_vector(spark):
     assert len(narrow) == len(exact) and recall(narrow, exact) < 1
 
 
+def test_ties_among_copies_are_settled_before_they_are_shuffled(spark):
+    copies = [(vec_id, [1.0, 2.0]) for vec_id in [*range(500), 0, 0, 1]]
+    remaining = neighbours.contenders(table(spark, [*copies, (700, [2.0, 1.0])], SCHEMA), k=2)
+    assert "Partial" in plan_of(remaining).split("Exchange hashpartitioning")[-1]
+    assert collected(remaining, "vec_id") == [(0,), (1,), (2,), (700,)]
+
+
 def test_the_graph_leads_to_centroids_that_are_nobodys_near_neighbour():
     points = np.random.default_rng(2).normal(size=(1000, 64))
     points[50:] /= 4
