@@ -81,9 +81,8 @@ def write_tables(folder: Path, **tables: Iterable[Sequence] | pa.Table) -> str:
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over a folder of input tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
