@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def corpus_statement(name: str) -> str:
+    """A job's result in plain SQL, in DuckDB's dialect, for documents with distinct ids. See the folder ``sql``."""
+    return (files("rimecast.llm") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether a document is in a fold, by the CRC-32 of its id as text. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

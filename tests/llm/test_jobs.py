@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from rimecast.llm.jobs import CORPUS_JOBS
+from rimecast.llm.jobs import CORPUS_JOBS, corpus_statement
 from rimecast.session import side_by_side
 from tests.llm.corpora import collected, in_order
 from tests.llm.test_decontamination import plain_contamination
@@ -19,6 +19,7 @@ from tests.llm.test_pieces import bpe_model
 from tests.llm.test_repeats import plain_removal
 from tests.llm.test_simhash import plain_groups
 from tests.llm.test_warc import plain_records
+from tests.support import query
 
 
 def sha256(data: bytes) -> str:
@@ -53,6 +54,11 @@ def results(spark, sample):
     return dict(zip(CORPUS_JOBS, side_by_side(spark, *runs)))
 
 
+@pytest.mark.parametrize("name", ["repeated_substrings", "benchmark_contamination", "deduplicated_lines"])
+def test_job_matches_its_statement(results, sample, name):
+    assert results[name] == in_order(row.values() for row in query(str(sample), corpus_statement(name)).to_pylist())
+
+
 def test_simhash_groups(results, docs):
     expected = [(doc_id, f"{fingerprint:016x}", group) for doc_id, fingerprint, group in plain_groups(docs)]
     assert results["simhash_groups"] == in_order(expected)
