@@ -8,6 +8,7 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from itertools import pairwise
@@ -104,12 +105,22 @@ def _document_spans(docs: DataFrame, benchmark: DataFrame, window: int, bytes_pe
 
 def _passes(docs: DataFrame, benchmark: DataFrame, max_bytes: int, search: Callable, schema: str) -> list[DataFrame]:
     """One search of all documents for each part of the benchmark that is small enough to broadcast."""
-    items = stash(benchmark.select(F.col("item_id").cast("string"), "text").distinct())
-    n_parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // max_bytes
     texts, context = docs.select(document_key(), "text"), docs.sparkSession.sparkContext
-    part_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-    parts = (items.where((part_of_item == part) & (F.col("text") != "")).toArrow() for part in range(n_parts))
-    return [texts.mapInArrow(partial(search, context.broadcast(part)), schema) for part in parts]
+    parts = (context.broadcast(part.toArrow()) for part in benchmark_parts(benchmark, max_bytes))
+    return [texts.mapInArrow(partial(search, part), schema) for part in parts]
+
+
+def benchmark_parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
+    """The distinct items with a text, in parts that are measured to hold at most ``max_bytes`` and one more item."""
+    items = stash(benchmark.select(F.col("item_id").cast("string"), "text").where("text != ''").distinct())
+    size, n_parts = F.octet_length(F.concat_ws("", "item_id", "text")), 1
+    while True:
+        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
+        loads = items.groupBy(part).agg((F.sum(size) - F.max(size)).alias("load"))
+        fullest = loads.agg(F.max("load")).first()[0] or 0
+        if fullest <= max_bytes:
+            return [items.where(part == number) for number in range(n_parts)]
+        n_parts = math.ceil(n_parts * fullest / max_bytes)
 
 
 class _Benchmark:

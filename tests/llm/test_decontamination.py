@@ -56,6 +56,15 @@ def benchmark_table(spark, items=BENCHMARK):
     return table(spark, items, "item_id bigint, text string")
 
 
+def test_no_part_of_a_benchmark_outgrows_its_bound(spark):
+    items = [(item_id, prose(item_id, 1 + item_id % 17)) for item_id in range(100)] + [(100, prose(100, 2000))]
+    parts = [collected(part) for part in decontamination.benchmark_parts(benchmark_table(spark, items), 1000)]
+    sizes = [sorted(len((item_id + text).encode()) for item_id, text in part) for part in parts]
+    assert all(sum(own[:-1]) <= 1000 for own in sizes)
+    assert sorted((int(item_id), text) for part in parts for item_id, text in part) == items
+    assert len(decontamination.benchmark_parts(benchmark_table(spark), 150)) > 1
+
+
 @pytest.mark.parametrize("bytes_per_pass", [10**6, 150])
 def test_hits_equal_brute_force_in_any_number_of_passes(spark, bytes_per_pass):
     docs = table(spark, DOCUMENTS)
