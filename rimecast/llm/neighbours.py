@@ -131,8 +131,9 @@ def contenders(vectors: DataFrame, k: int) -> DataFrame:
     stands in for the query's own. Each task settles that for its rows before the shuffle, so a large group of copies
     neither meets in one task nor is compared with itself.
     """
-    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    return vectors.withColumn("place", place).where(F.col("place") <= k + 1).drop("place").distinct()
+    by_id = Window.partitionBy("embedding").orderBy("vec_id")
+    marks = {"place": F.dense_rank().over(by_id), "repeated": F.row_number().over(by_id) > F.rank().over(by_id)}
+    return vectors.withColumns(marks).where((F.col("place") <= k + 1) & ~F.col("repeated")).drop(*marks)
 
 
 def _by_list(rows: DataFrame) -> DataFrame:
