@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import repeat
+from itertools import groupby, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +96,12 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
             yield batch[rows]
 
 
+def sorted_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """From rows sorted by an integer column, each of its values with a stream of its rows. No group is held whole."""
+    parts = (batch[start:stop] for batch in batches for start, stop in pairwise(run_offsets(batch[column].to_numpy())))
+    return groupby(parts, lambda part: part[column][0].as_py())
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """Each text in UTF-8. A null is empty."""
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]

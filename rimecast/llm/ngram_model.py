@@ -1,8 +1,9 @@
 """Scoring documents with an n-gram model whose quantised counts live in a log-frequency Bloom filter.
 
 Texts are tokenised once into *blocks*. Every block is counted by itself and sends each of its distinct n-grams once, so
-a very frequent word weighs no more in a shuffle than a rare one. The filter is broadcast while it is within a size
-limit. A larger one stays in its shards and the probes travel to it, with the same scores.
+a very frequent word weighs no more in a shuffle than a rare one. Its shard still hears from every block, so tasks
+stream through those rows and hold only the shard itself. The filter is broadcast while it is within a size limit. A
+larger one stays in its shards and the probes travel to it, with the same scores.
 
 Tokens are the runs between ASCII white space, with A-Z in lower case, and one end token for each text, which is also
 the history of a text's first word. Words and n-grams are told apart by 64-bit hashes.
@@ -13,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimecast.llm.arrays import GOLDEN, as_bytes, expand, offsets_of, run_offsets, scramble, text_chunks
+from rimecast.llm.arrays import (
+    GOLDEN,
+    as_bytes,
+    byte_lengths,
+    expand,
+    offsets_of,
+    run_offsets,
+    scramble,
+    sorted_groups,
+    text_chunks,
+)
 from rimecast.llm.bloom import Codebook, build_shard, probe_levels, shard_of
 from rimecast.llm.frames import stash
 from rimecast.llm.words import AT_WHITESPACE, split_words
@@ -88,8 +99,9 @@ def train_ngram_model(blocks: DataFrame, settings: NgramSettings = NgramSettings
     tables = tuple(
         stash(
             blocks.mapInArrow(partial(_count_rows, order, n_shards), "shard bigint, keys binary, counts binary")
-            .groupBy("shard")
-            .applyInArrow(_shard_builder(order, settings), "shard bigint, bits binary, keys binary, counts binary")
+            .repartition("shard")
+            .sortWithinPartitions("shard")
+            .mapInArrow(partial(_shard_rows, order, settings), "shard bigint, bits binary, keys binary, counts binary")
             .withColumns({"n_bytes": F.length("bits"), "n_keys": (F.length("keys") / 8).cast("long")})
         )
         for order in range(1, settings.order + 1)
@@ -167,7 +179,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
     return (_Block(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
 
 
-def _unpack(parts: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+def _unpack(parts: pa.Array, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(parts.to_pylist()), dtype)
 
 
@@ -189,15 +201,15 @@ def _count_rows(order: int, n_shards: int, batches: Iterable[pa.RecordBatch]) ->
         yield pa.record_batch(_by_shard(n_shards, keys=keys, counts=counts.astype(np.int32)))
 
 
-def _shard_builder(order: int, settings: NgramSettings) -> Callable[[pa.Table], pa.Table]:
-    def build(parts: pa.Table) -> pa.Table:
-        keys, place = np.unique(_unpack(parts["keys"], np.uint64), return_inverse=True)
-        counts = np.bincount(place, _unpack(parts["counts"], np.int32)).astype(np.int64)
+def _shard_rows(order: int, settings: NgramSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard, parts in sorted_groups(batches, "shard"):
+        keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        for part in parts:
+            keys, place = np.unique(np.append(keys, _unpack(part["keys"], np.uint64)), return_inverse=True)
+            counts = np.bincount(place, np.append(counts, _unpack(part["counts"], np.int32))).astype(np.int64)
         bits = build_shard(keys, settings.codebook(order).levels(counts))
         exact = (keys.tobytes(), counts.tobytes()) if order == 1 else (b"", b"")
-        return pa.table({"shard": parts["shard"][:1], "bits": [bits.tobytes()], "keys": exact[:1], "counts": exact[1:]})
-
-    return build
+        yield pa.record_batch({"shard": [shard], "bits": [bits.tobytes()], "keys": exact[:1], "counts": exact[1:]})
 
 
 def _whole_filter(table: DataFrame, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -212,18 +224,15 @@ def _consult(blocks: DataFrame, model: NgramModel, lanes: int, order: int, look_
 
     Blocks are dealt into ``lanes`` with a copy of each shard, so that a small model can score a large corpus.
     """
-
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        found = look_up(shard, _unpack(questions["keys"], np.uint64))
-        borders = offsets_of([len(keys) // 8 for keys in questions["keys"].to_pylist()])
-        values = pa.array([found[start:stop].tobytes() for start, stop in pairwise(borders)], pa.binary())
-        return questions.select(["block", "shard"]).append_column("values", values)
-
     asked = blocks.mapInArrow(partial(_question_rows, order, model.n_shards), "shard bigint, keys binary, block bigint")
     asked = asked.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
     shards = model.tables[order - 1].withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    paired = asked.groupBy("shard", "lane").cogroup(shards.groupBy("shard", "lane"))
-    answered = paired.applyInArrow(answer, "block bigint, shard bigint, values binary")
+    answered = (
+        shards.unionByName(asked, allowMissingColumns=True)
+        .repartition("shard", "lane")
+        .sortWithinPartitions("shard", F.asc_nulls_first("block"))
+        .mapInArrow(partial(_answer_rows, look_up), "block bigint, shard bigint, values binary")
+    )
     in_order = F.sort_array(F.collect_list(F.struct("shard", "values")))["values"]
     return stash(answered.groupBy("block").agg(in_order.alias("values")))
 
@@ -235,7 +244,20 @@ def _question_rows(order: int, n_shards: int, batches: Iterable[pa.RecordBatch])
         yield pa.record_batch({**packed, "block": pa.repeat(block.row["block"][0], len(packed["shard"]))})
 
 
-def _exact_counts(shard: pa.Table, keys: np.ndarray) -> np.ndarray:
+def _answer_rows(look_up: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard's own row has no block, and comes before the questions to it. A shard without any key has no row."""
+    for _, parts in sorted_groups(batches, "shard"):
+        first = next(parts)
+        shard = first[: min(1, first["block"].null_count)]
+        for part in chain([first], parts):
+            questions = part[part["block"].null_count :]
+            found = look_up(shard, _unpack(questions["keys"], np.uint64))
+            borders = offsets_of(byte_lengths(questions["keys"]) // 8)
+            values = pa.array([found[start:stop].tobytes() for start, stop in pairwise(borders)], pa.binary())
+            yield questions.select(["block", "shard"]).append_column("values", values)
+
+
+def _exact_counts(shard: pa.RecordBatch, keys: np.ndarray) -> np.ndarray:
     if not len(shard):
         return np.zeros(len(keys), np.int64)
     known = _unpack(shard["keys"], np.uint64)
@@ -243,7 +265,7 @@ def _exact_counts(shard: pa.Table, keys: np.ndarray) -> np.ndarray:
     return _unpack(shard["counts"], np.int64)[place] * (known[place] == keys)
 
 
-def _shard_levels(shard: pa.Table, keys: np.ndarray) -> np.ndarray:
+def _shard_levels(shard: pa.RecordBatch, keys: np.ndarray) -> np.ndarray:
     words = _unpack(shard["bits"], np.uint64) if len(shard) else np.zeros(1, np.uint64)
     return probe_levels(words, np.array([0, len(words)]), keys)
 

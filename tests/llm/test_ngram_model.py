@@ -75,6 +75,21 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(trained):
     assert collected(score_documents(blocks, model, max_broadcast_bytes=0)) == found
 
 
+def test_shards_whose_rows_arrive_one_at_a_time_give_the_same_scores(trained, set_option):
+    blocks, _, found = trained
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    assert collected(score_documents(blocks, train_ngram_model(blocks, SETTINGS), max_broadcast_bytes=0)) == found
+
+
+def test_a_small_model_answers_a_large_corpus_in_lanes(spark, trained):
+    small = train_ngram_model(tokenize(table(spark, ROWS[:3])), SETTINGS)
+    in_lanes = collected(score_documents(trained[0], small, max_broadcast_bytes=0))
+    known = {word for _, text in ROWS[:3] for word in ascii_words(text)}
+    expected = [(doc_id, 1 + sum(word in known for word in ascii_words(text))) for doc_id, text in ROWS]
+    assert in_order((row[0], row[3]) for row in in_lanes) == in_order(expected)
+    assert in_lanes == collected(score_documents(trained[0], small))
+
+
 def test_the_filter_never_reports_too_low_a_level_and_seldom_too_high():
     draw = np.random.default_rng(1)
     keys, levels = draw.integers(0, 2**64, 50_000, np.uint64), draw.geometric(0.4, 50_000) - 1
