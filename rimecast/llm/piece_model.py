@@ -21,31 +21,40 @@ def code_points(text: str) -> np.ndarray:
 
 
 class PieceModel:
-    """A unigram or BPE model, read from the bytes of its file. ``MARK`` stands for a space, and opens a word."""
+    """A unigram or BPE model, read from the bytes of its file. ``MARK`` stands for a space, and opens a word.
+
+    A *reserved* piece is one that the model's author defined, such as a chat marker. It is never split or merged.
+    """
 
     def __init__(self, serialized: bytes):
         model = formats.ModelProto.FromString(serialized)
         kinds, trainer, normalizer = formats.ModelProto.SentencePiece, model.trainer_spec, model.normalizer_spec
         entries = [(entry.piece, entry.score, entry.type) for entry in model.pieces]
-        self.pieces = {number: piece for number, (piece, _, kind) in enumerate(entries) if kind == kinds.NORMAL}
+        learned = {number: piece for number, (piece, _, kind) in enumerate(entries) if kind == kinds.NORMAL}
+        reserved = {number: piece for number, (piece, _, kind) in enumerate(entries) if kind == kinds.USER_DEFINED}
+        self.pieces, self.reserved = dict(sorted((learned | reserved).items())), list(reserved)
         if trainer.model_type not in (trainer.UNIGRAM, trainer.BPE) or trainer.treat_whitespace_as_suffix:
             raise ValueError("only unigram and BPE models that mark the start of a word are supported")
-        if any(kind in (kinds.USER_DEFINED, kinds.UNUSED) for _, _, kind in entries):
-            raise ValueError("user-defined and unused pieces are not supported")
-        spelling = "".join(self.pieces.values())
-        if any(MARK in piece.lstrip(MARK) for piece in self.pieces.values()) or set(spelling) - {*self.pieces.values()}:
-            raise ValueError("pieces must lie within one word, and each of their characters must be a piece")
+        if any(kind == kinds.UNUSED for _, _, kind in entries):
+            raise ValueError("unused pieces are not supported")
+        letters = "".join(piece for piece in self.pieces.values() if len(piece) == 1)
+        if any(MARK in piece.lstrip(MARK) for piece in self.pieces.values()):
+            raise ValueError("pieces must lie within one word")
+        if set().union(*learned.values()) - set(letters):
+            raise ValueError("each character of a learned piece must be a piece")
 
         self.normalize = sentencepiece.SentencePieceProcessor(model_proto=serialized).normalize
         self.is_bpe = trainer.model_type == trainer.BPE
         self.adds_space, self.trims_spaces = normalizer.add_dummy_prefix, normalizer.remove_extra_whitespaces
         self.unknown = next(number for number, (_, _, kind) in enumerate(entries) if kind == kinds.UNKNOWN)
         self.scores = np.array([score for _, score, _ in entries])
-        # The penalty that the format fixes for a character without a piece.
-        self.scores[self.unknown] = self.scores[list(self.pieces)].min() - 10
+        # The format fixes the penalty for a character without a piece, and the bonus that lets a reserved piece win.
+        self.scores[self.unknown] = self.scores[list(learned)].min() - 10
+        self.scores[self.reserved] = [0.1 * (len(piece.encode()) - 1) for piece in reserved.values()]
 
         self.lengths = np.array([len(self.pieces.get(number, "")) for number in range(len(entries))], np.int32)
-        self.characters, self.starts = code_points(spelling), offsets_of(self.lengths)[:-1]
+        self.characters, self.starts = code_points("".join(self.pieces.values())), offsets_of(self.lengths)[:-1]
+        self.alphabet = code_points(letters)
 
         byte_ids = {int(name[3:5], 16): number for number, (name, _, kind) in enumerate(entries) if kind == kinds.BYTE}
         self.byte_ids = np.array([byte_ids[byte] for byte in range(256)]) if trainer.byte_fallback else None
@@ -66,7 +75,7 @@ class Adjacency(dict):
         super().__init__()
         self._model = model
         self._priority = dict(zip(model.pieces.values(), model.scores[list(model.pieces)].tolist()))
-        self._histories = {model.unknown: [(_NO_MERGE, " ", " ")]}
+        self._histories = {number: [(_NO_MERGE, " ", " ")] for number in (model.unknown, *model.reserved)}
 
     def __missing__(self, pair: int) -> bool:
         if len(self) >= _MAX_REMEMBERED_PAIRS:

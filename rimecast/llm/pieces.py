@@ -50,8 +50,9 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     """For every row of ``docs``: doc_id, token_ids, and ``round_trip``, whether decoding them gives the text back.
 
     That fails only where the model's normalisation loses something, as with a literal word mark (U+2581). A null text
-    has null ids and an empty one none, and both count as round trips. No start or end token is added, and the names of
-    special tokens are ordinary text. The model defaults to ``DEFAULT_MODEL`` in the folder that TOKENIZER_DIR names.
+    has null ids and an empty one none, and both count as round trips. No start or end token is added. The names of
+    control tokens are ordinary text, while the model's user-defined symbols stay whole. The model defaults to
+    ``DEFAULT_MODEL`` in the folder that TOKENIZER_DIR names.
     """
     encode = partial(_encoded_rows, _broadcast_model(docs, model_path))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -137,6 +138,9 @@ class Codec:
         lengths = pc.utf8_length(words.view(pa.large_string())).to_numpy()
         offsets = offsets_of(lengths)
         positions, pieces = self._edges(code_points(data.decode()), offsets)
+        if self._model.is_bpe and self._model.reserved:
+            usable = _around_reserved(positions, self._spans[pieces], np.isin(pieces, self._model.reserved))
+            positions, pieces = positions[usable], pieces[usable]
         segments = _segment_lengths(positions, self._spans[pieces], offsets[-1])
         place = expand(np.zeros_like(segments), segments).astype(np.int32)
         last = self._relax(positions, pieces, place)
@@ -169,7 +173,7 @@ class Codec:
         symbol = np.where(in_batch, np.cumsum(in_batch) - 1, in_batch.sum()).astype(np.int32)
         index = SuffixArray(symbol[characters], offsets, int(model.lengths.max()))
 
-        positions = [np.flatnonzero(~np.isin(characters, model.characters)).astype(np.int32)]
+        positions = [np.flatnonzero(~np.isin(characters, model.alphabet)).astype(np.int32)]
         pieces = [np.full(len(positions[0]), model.unknown, np.int32)]
         for length, found, low, high in index.search(symbol[model.characters], model.starts, model.lengths):
             whole = model.lengths[found] == length
@@ -220,6 +224,19 @@ class Codec:
         return allowed
 
 
+def _around_reserved(positions: np.ndarray, spans: np.ndarray, is_reserved: np.ndarray) -> np.ndarray:
+    """The edges that BPE may use. It takes reserved pieces first, leftmost and longest, and merges only between."""
+    ends, reserved = positions + spans, np.flatnonzero(is_reserved)
+    taken, free_from = np.zeros(len(positions), bool), 0
+    for edge in reserved[np.lexsort((-spans[reserved], positions[reserved]))]:
+        if positions[edge] >= free_from:
+            taken[edge], free_from = True, ends[edge]
+    covered = np.zeros(ends.max(initial=0), bool)
+    covered[expand(positions[taken], spans[taken])] = True
+    covered_before = offsets_of(covered)
+    return taken | (covered_before[ends] == covered_before[positions])
+
+
 def _segment_lengths(positions: np.ndarray, spans: np.ndarray, size: int) -> np.ndarray:
     """The lengths of the stretches between the borders that no edge crosses."""
     reach = np.zeros(size, positions.dtype)

@@ -1,4 +1,5 @@
 import os
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from rimecast.llm import pieces
 from tests.llm.corpora import ODD_DOCUMENTS, collected, in_order, prose, table
 
 FRAGMENTS = ["a", "b", "e", " ", "   ", "▁", "the", "tion", "\n", "é", "--", "=", "<s>", "\U0002a6a5", "語", "0"]
+# Made-up markers. One starts another, one overlaps itself, and some lie inside learned pieces.
+RESERVED = ["<turn>", "<turn>>", "[[x", "eae", "▁@a", "\U0002a6a5"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1, max_size=8)
 
 
@@ -29,6 +32,13 @@ def unigram_model():
     return model.SerializeToString()
 
 
+def with_reserved_pieces(serialized):
+    model = formats.ModelProto.FromString(serialized)
+    for piece in RESERVED:
+        model.pieces.add(piece=piece, type=formats.ModelProto.SentencePiece.USER_DEFINED)
+    return model.SerializeToString()
+
+
 @pytest.fixture(scope="module", params=[bpe_model, unigram_model])
 def codecs(request):
     return pieces.Codec(request.param()), SentencePieceProcessor(model_proto=request.param())
@@ -50,6 +60,18 @@ def test_very_long_words_equal_the_library(codecs, unit):
     assert codec.encode(texts).to_pylist() == library.encode(texts)
 
 
+@pytest.mark.parametrize("model", [bpe_model, unigram_model])
+def test_reserved_pieces_stay_whole_as_in_the_library(model):
+    serialized, draw = with_reserved_pieces(model()), random.Random(1)
+    codec, library = pieces.Codec(serialized), SentencePieceProcessor(model_proto=serialized)
+    texts = ["".join(draw.choices([*FRAGMENTS, *RESERVED, "<", ">", "[", "@"], k=30)) for _ in range(500)]
+    ids = codec.encode(texts)
+    assert set(library.piece_to_id(RESERVED)) <= set(ids.flatten().to_pylist())
+    assert ids.to_pylist() == library.encode(texts)
+    assert codec.decode(ids) == library.decode(ids.to_pylist())
+    assert codec.encode([None, ""]).to_pylist() == [None, []]
+
+
 def test_documents_round_trip_with_the_ids_of_the_library(spark):
     library = SentencePieceProcessor(model_proto=bpe_model())
     rows = [(1, f"{prose(1, 1000)} " * 900), (2, "a" * 300_001 + " " * 77 + "語" * 200_000), *ODD_DOCUMENTS]
