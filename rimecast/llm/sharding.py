@@ -2,6 +2,9 @@
 
 Each column is quantised into cells of about equal numbers of rows. Rows are sorted by the place of their cell on the
 curve, and that order is cut into runs of equal length. Whole rows are shuffled once; all else works on their keys.
+
+Each task sorts one stretch of the curve, so each file holds one too. The stretches are equal in bytes, not in rows,
+because a curve through the documents' sizes brings the longest ones together.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from rimecast.llm.frames import shuffle_partitions, stash
 
 N_SHARDS, CELL_BITS = 16, 6
 _MAX_CURVE_BITS = 40
+# About what a row weighs in a sort besides its text.
+_ROW_BYTES = 128
 
 
 def write_shards(
@@ -67,7 +72,8 @@ def assign_shards(
         raise ValueError(f"there must be a shard, and 1 to {_MAX_CURVE_BITS} bits over all dimensions")
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     values = (F.col(name).alias(axis) for name, axis in zip(dimensions, axes))
-    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("tie"), *values)
+    weight = (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES).alias("weight")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("tie"), weight, *values)
     points = stash(rows.drop("row"))
 
     @F.arrow_udf("long")
@@ -77,11 +83,12 @@ def assign_shards(
 
     cells = (_equal_depth(points, axis, 1 << cell_bits).part_of(F.col(axis)) for axis in axes)
     key = sort_key("tie", *cells).alias("key")
-    ranges = _equal_depth(stash(points.select(key)), "key", 4 * shuffle_partitions(docs))
-    ranged = rows.select("row", "tie", key).withColumn("before", ranges.rows_before(F.col("key")))
-    rank = F.col("before") + F.row_number().over(Window.partitionBy("before").orderBy("key", "tie")) - 1
+    ranges = _equal_depth(stash(points.select(key, "weight")), "key", shuffle_partitions(docs), F.col("weight"))
+    ranged = rows.select("row", "tie", key).withColumn("range", ranges.place_of(F.col("key")))
+    in_range = F.row_number().over(Window.partitionBy("range").orderBy("key", "tie")) - 1
     placed = (
-        ranged.withColumn("rank", rank)
+        ranged.repartitionById(len(ranges.parts), "range")
+        .withColumn("rank", F.get(F.lit(ranges.before), "range").cast("long") + in_range)
         .withColumn("shard", F.expr(f"rank * {n_shards} div {max(1, ranges.total)}"))
         .withColumn("slot", F.expr(f"rank - (shard * {ranges.total} + {n_shards - 1}) div {n_shards}"))
     )
@@ -107,7 +114,7 @@ def hilbert_index(cells: Sequence[np.ndarray], bits: int) -> np.ndarray:
 
 
 class _Cuts(NamedTuple):
-    """Ranges of a column's values: the number of each, its lowest value, and how many rows lie below it."""
+    """One or more ranges of a column's values: the number of each, its lowest value, and the rows below it."""
 
     parts: list[int]
     lowest: list
@@ -115,33 +122,40 @@ class _Cuts(NamedTuple):
     total: int
 
     def part_of(self, value: Column) -> Column:
-        return self._look_up(self.parts, value)
-
-    def rows_before(self, value: Column) -> Column:
-        return self._look_up(self.before, value)
+        """The number of a value's range. A heavy value leaves a gap in the numbers behind it."""
+        return F.get(F.lit(self.parts), self.place_of(value)).cast("long")
 
-    def _look_up(self, answers: list[int], value: Column) -> Column:
-        if len(answers) < 2:
-            return F.lit(0).cast("long")
+    def place_of(self, value: Column) -> Column:
+        """Where a value's range stands in the lists, by binary search."""
+        if len(self.parts) == 1:
+            return F.lit(0)
 
         def advance(place: Column, step: Column) -> Column:
             return F.when(F.get(F.lit(self.lowest), place + step) <= value, place + step).otherwise(place)
 
-        halving = F.lit([1 << power for power in reversed(range(len(answers).bit_length()))])
-        return F.get(F.lit(answers), F.aggregate(halving, F.lit(0), advance)).cast("long")
+        halving = F.lit([1 << power for power in reversed(range(len(self.parts).bit_length()))])
+        return F.aggregate(halving, F.lit(0), advance)
 
 
-def _equal_depth(rows: DataFrame, column: str, n_parts: int) -> _Cuts:
-    """Exact cuts of the non-null values into at most ``n_parts`` ranges of about equal numbers of rows."""
-    counts = rows.groupBy(F.col(column).alias("value")).count().where(F.col("value").isNotNull())
+def _equal_depth(rows: DataFrame, column: str, n_parts: int, weight: Column | int = 1) -> _Cuts:
+    """Exact cuts of the non-null values into at most ``n_parts`` ranges whose rows have about equal total weights."""
+    values = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
+    counts = values.agg(F.count("*").alias("n_rows"), F.sum(F.lit(weight)).alias("weight"))
     counts = stash(counts.repartitionByRange("value").withColumn("task", F.spark_partition_id()))
-    sizes = dict(counts.groupBy("task").sum("count").collect())
-    starts = list(accumulate((sizes.get(task, 0) for task in range(max(sizes, default=0) + 1)), initial=0))
-    running = F.sum("count").over(Window.partitionBy("task").orderBy("value"))
+    tasks = counts.groupBy("task").agg(*(F.sum(name).alias(name) for name in ("n_rows", "weight"))).collect()
+    if not tasks:
+        return _Cuts([0], [None], [0], 0)
+
+    def below(name: str) -> Column:
+        sums = {row.task: row[name] for row in tasks}
+        starts = list(accumulate((sums.get(task, 0) for task in range(max(sums))), initial=0))
+        running = F.sum(name).over(Window.partitionBy("task").orderBy("value"))
+        return F.get(F.lit(starts), "task") + running - F.col(name)
+
     cuts = (
-        counts.withColumn("before", F.get(F.lit(starts), "task") + running - F.col("count"))
-        .groupBy(F.expr(f"before * {n_parts} div {max(1, starts[-1])}"))
+        counts.withColumns({"before": below("n_rows"), "load": below("weight").cast("decimal(20)")})
+        .groupBy(F.expr(f"load * {n_parts} div {sum(row.weight for row in tasks)}"))
         .agg(F.min("value"), F.min("before"))
         .collect()
     )
-    return _Cuts(*([cut[field] for cut in sorted(cuts)] for field in range(3)), starts[-1])
+    return _Cuts(*([cut[field] for cut in sorted(cuts)] for field in range(3)), sum(row.n_rows for row in tasks))

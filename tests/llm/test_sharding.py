@@ -2,9 +2,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rimecast.llm import sharding
+from rimecast.llm.frames import stash
 from tests.llm.corpora import ODD_DOCUMENTS, collected, in_order, table
+from tests.support import plan_of
 
 SCHEMA = "doc_id bigint, text string, source string, size double"
 
@@ -40,5 +43,15 @@ def test_odd_rows_and_a_crowded_cell_are_balanced_in_any_input_order(spark):
     assert {row[:2] for row in first} == {(shard, slot) for shard, size in sizes.items() for slot in range(size)}
 
 
+def test_tasks_get_equal_bytes_although_the_long_texts_lie_together(spark):
+    sizes = [5000 if doc_id % 16 == 0 else doc_id % 50 for doc_id in range(1600)]
+    rows = [(doc_id, "x" * size, "one", float(size)) for doc_id, size in enumerate(sizes)]
+    assigned = sharding.assign_shards(stash(table(spark, rows, SCHEMA)), ["size"], n_shards=1)
+    assert plan_of(assigned).count("Exchange") == 1
+    tasks = assigned.select(F.spark_partition_id().alias("task"), "size", "slot").groupBy("task")
+    loads = tasks.agg(F.sum("size"), F.max("slot") - F.min("slot") + 1 == F.count("*")).collect()
+    assert len(loads) == 8 and all(load < sum(sizes) / 5 and is_one_run for _, load, is_one_run in loads)
+
+
 def test_no_documents(spark, tmp_path):
     assert collected(sharding.write_shards(table(spark, [], SCHEMA), str(tmp_path), ["source"]), "shard", "slot") == []
