@@ -112,7 +112,8 @@ def _passes(docs: DataFrame, benchmark: DataFrame, max_bytes: int, search: Calla
 
 def benchmark_parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
     """The distinct items with a text, in parts that are measured to hold at most ``max_bytes`` and one more item."""
-    items = stash(benchmark.select(F.col("item_id").cast("string"), "text").where("text != ''").distinct())
+    item_id = F.make_valid_utf8(F.col("item_id").cast("string")).alias("item_id")
+    items = stash(benchmark.select(item_id, "text").where("text != ''").distinct())
     size, n_parts = F.octet_length(F.concat_ws("", "item_id", "text")), 1
     while True:
         part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))

@@ -83,7 +83,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_confidence: fl
 
     The whole text is read, and nothing else. ``score`` is the calibrated probability of ``lang_pred``, and a document
     is rejected if that is below ``min_confidence``. Ties go to the language that sorts first. A text that is null or
-    has no letter is 'und' with the score 0 and is rejected, as is every text if the model knows no language.
+    has no letter is 'und' with the score 0 and is rejected, as is every text if the model knows no language. Bytes
+    that are not valid UTF-8 are read as replacement characters.
     """
     verdict = _verdict(docs, model)
     columns = {"lang_pred": verdict["lang"], "score": verdict["score"], "rejected": _rejects(verdict, min_confidence)}
@@ -119,12 +120,12 @@ def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
             best = np.where(readable, chances.argmax(axis=1), len(own.languages))
             yield pa.StructArray.from_arrays([names.take(best), chances.max(axis=1) * readable], ["lang", "score"])
 
-    return classify(F.when(_has_letter(), F.col("text")))
+    return classify(F.when(_has_letter(), F.make_valid_utf8("text")))
 
 
 def _sample_passages(docs: DataFrame, training: Training) -> pa.Table:
     """Passages from all over the drawn documents. A fifth of the documents is marked to be kept out of the fit."""
-    labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
+    labelled = docs.where(F.col("lang").isNotNull()).select(F.make_valid_utf8("lang").alias("lang"), "text")
     sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).toArrow()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the column lang holds more than {MAX_LANGUAGES} languages")

@@ -30,7 +30,8 @@ def delete_repeated_runs(
     the text and by line. So the first occurrence of any line stays, and fully equal rows get equal results.
 
     Lines end at a line feed and are compared by 64-bit hashes of their bytes. Blank lines are skipped in comparisons,
-    and go only from inside a deleted run. A null text stays null and has no lines; an empty one has one.
+    and go only from inside a deleted run. A null text stays null and has no lines; an empty one has one. Bytes that
+    are not valid UTF-8 count as replacement characters, and become such in a text that loses lines.
     """
     return _rewritten(docs, min_run, long_line_bytes).select("row.doc_id", "text", "n_lines", "deleted_lines")
 

@@ -49,10 +49,10 @@ _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}
 def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """For every row of ``docs``: doc_id, token_ids, and ``round_trip``, whether decoding them gives the text back.
 
-    That fails only where the model's normalisation loses something, as with a literal word mark (U+2581). A null text
-    has null ids and an empty one none, and both count as round trips. No start or end token is added. The names of
-    control tokens are ordinary text, while the model's user-defined symbols stay whole. The model defaults to
-    ``DEFAULT_MODEL`` in the folder that TOKENIZER_DIR names.
+    That fails only where normalisation loses something, as with a literal word mark (U+2581) or a byte that is not
+    valid UTF-8, which becomes a replacement character. A null text has null ids and an empty one none, and both count
+    as round trips. No start or end token is added. The names of control tokens are ordinary text, while the model's
+    user-defined symbols stay whole. The model defaults to ``DEFAULT_MODEL`` in the folder that TOKENIZER_DIR names.
     """
     encode = partial(_encoded_rows, _broadcast_model(docs, model_path))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -79,9 +79,9 @@ def _broadcast_model(rows: DataFrame, model_path: str | None) -> Broadcast:
 def _encoded_rows(serialized: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codec = Codec(serialized.value)
     for chunk in text_chunks(batches, _BATCH_BYTES):
-        texts = chunk["text"].to_pylist()
-        ids = codec.encode(texts)
-        round_trip = [decoded == text for decoded, text in zip(codec.decode(ids), texts)]
+        stored = chunk["text"].cast(pa.large_binary())
+        ids = codec.encode([None if data is None else _as_text(data) for data in stored.to_pylist()])
+        round_trip = pc.equal(pa.array(codec.decode(ids), stored.type), stored).fill_null(True)
         yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": ids, "round_trip": round_trip})
 
 

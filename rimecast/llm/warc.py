@@ -68,12 +68,13 @@ def write_archive(pages: DataFrame, folder: str, settings: ArchiveSettings | Non
     Among pages with equal payloads, that with the largest id is the response, and the others are revisits of it. A null
     id is the smallest, and ties are settled by the record id, a hash of id, address and payload. So repeated rows are
     repeated records. A null html is an empty payload, a null url is 'about:blank', and spaces and control characters in
-    a url are percent-encoded. A record is never split, however long. Other columns are ignored.
+    a url are percent-encoded. Bytes that are not valid UTF-8 stay in a payload, and are replaced in a url. A record is
+    never split, however long. Other columns are ignored.
     """
     spark, settings = pages.sparkSession, settings or ArchiveSettings()
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     captures = (
-        pages.select(F.col("page_id").cast("long"), "url", payload)
+        pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), payload)
         .withColumn("digest", F.unhex(F.sha1("payload")))
         .withColumn("record", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
     )

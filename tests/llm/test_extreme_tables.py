@@ -1,7 +1,9 @@
 """Every corpus job, from files to result, on empty tables and on tables of extreme rows. All texts are made up."""
 
 import base64
+import hashlib
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,13 +13,16 @@ from rimecast.session import side_by_side
 from tests.llm.corpora import ODD_DOCUMENTS, collected, in_order, prose, table
 
 LONG = 400_000
-ONE_LETTER, ONE_WORD, ONE_LINE, BLOB, BLANK = range(1, 6)
+ONE_LETTER, ONE_WORD, ONE_LINE, BLOB, BLANK, BROKEN = range(1, 7)
+# Corrupted on purpose: in the written tables this character stands for two bytes that are not valid UTF-8.
+BAD, BAD_BYTES = "\ue000", b"\xff\xc3"
 TEXTS = [
     (ONE_LETTER, "a" * LONG),
     (ONE_WORD, "ha " * LONG),
     (ONE_LINE, "x\n" * LONG),
     (BLOB, base64.b32encode(random.Random(1).randbytes(LONG)).decode()),
     (BLANK, " \n" * LONG),
+    (BROKEN, f"cut{BAD} off"),
     (2**63 - 1, prose(1, 300)),
     (-(2**63), prose(1, 300)),
     *ODD_DOCUMENTS,
@@ -27,10 +32,16 @@ RESULT_NAMES = ["size", "slot", "law", "held_out", "lang_pred", "rejected", "n_t
 TABLES = {
     "documents": (
         "doc_id bigint, text string, lang string, source string, n_chars bigint",
-        [(*row, ["aa", "bb", None][at % 3], [None, "hot"][at % 2], None) for at, row in enumerate(TEXTS)],
+        [(*row, ["aa", f"b{BAD}", None][at % 3], [None, BAD][at % 2], None) for at, row in enumerate(TEXTS)],
+    ),
+    "pages": (
+        "page_id bigint, url string, html string",
+        [(page_id, BAD if page_id == BROKEN else None, html) for page_id, html in TEXTS],
+    ),
+    "benchmark": (
+        "item_id string, text string",
+        [("1", "ha " * 300), ("2", None), ("3", ""), (None, "x"), ("4", "?!"), (BAD, f"cut{BAD}")],
     ),
-    "pages": ("page_id bigint, url string, html string", [(page_id, None, html) for page_id, html in TEXTS]),
-    "benchmark": ("item_id bigint, text string", [(1, "ha " * 300), (2, None), (3, ""), (None, "x"), (4, "?!")]),
     "embeddings": (
         "vec_id bigint, embedding array<float>",
         [(0, [3e38, 3e38]), (20, [1e-45, 0.0]), (1, [-1.0, 0.0]), (40, None), (60, [0.0, -0.0]), (None, [1.0, 1.0])],
@@ -41,7 +52,9 @@ TABLES = {
 def run_all(spark, folder, with_rows):
     for name, (schema, rows) in TABLES.items():
         extended = table(spark, rows if with_rows else [], schema).withColumns({it: F.lit("") for it in RESULT_NAMES})
-        extended.write.parquet(f"{folder}/{name}.parquet")
+        texts = [column.split()[0] for column in schema.split(", ") if column.endswith(" string")]
+        broken = {it: F.replace(it, F.lit(BAD), F.lit(BAD_BYTES).cast("string")) for it in texts}
+        extended.withColumns(broken).write.parquet(f"{folder}/{name}.parquet")
     runs = [lambda job=job: job(spark, str(folder)).checkpoint() for job in CORPUS_JOBS.values()]
     return dict(zip(CORPUS_JOBS, side_by_side(spark, *runs)))
 
@@ -83,6 +96,19 @@ def test_extreme_texts_are_processed_whole(results, name, doc_id, column, expect
     assert collected(results[name].where(F.col("doc_id") == doc_id), column) == [(expected,)]
 
 
+def test_bytes_that_are_not_utf8_are_kept_or_reported(results):
+    def value(name, column):
+        return results[name].where(results[name][0] == BROKEN).first()[column]
+
+    stored = b"cut" + BAD_BYTES + b" off"
+    assert value("hilbert_shards", "text_crc32") == zlib.crc32(stored)
+    assert value("repeated_substrings", "kept_sha256") == hashlib.sha256(stored).hexdigest()
+    assert base64.b32decode(value("archived_pages", "payload_digest")) == hashlib.sha1(stored).digest()
+    assert value("benchmark_contamination", "n_items") == 1
+    assert value("language_predictions", "lang_pred") != "und"
+    assert value("piece_tokens", "n_tokens") > 0 and not value("piece_tokens", "round_trip")
+
+
 def test_the_largest_and_smallest_vectors_find_each_other(results):
     found = collected(results["nearest_vectors"], "query_id", "rank", "vec_id")
     assert found == [(0, 1, 20), (0, 2, 1), (20, 1, 0), (20, 2, 1)]
