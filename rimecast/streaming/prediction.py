@@ -28,6 +28,7 @@ _INPUT_SCHEMA = (
     "hour_no int, temp_ext double, humid_ext double, sunshine_duration double, run_date date"
 )
 _PULL = ["pull_id", "kind"]
+_RECENT_DAYS = 7
 
 
 def current_prediction_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> PartitionedTable:
@@ -81,11 +82,20 @@ def _changed_predictions(outcomes: DataFrame, standing: DataFrame, runs: Partiti
     withdrawn = standing.where("prediction IS NOT NULL").join(
         outcomes.where("prediction IS NULL"), list(SITE_TARGET), "left_semi"
     )
-    others = standing if withdrawn.isEmpty() else standing.unionByName(runs.read().join(withdrawn, "site_id", "semi"))
+    others = standing if withdrawn.isEmpty() else standing.unionByName(_earlier_runs(withdrawn, outcomes, runs))
     candidates = outcomes.unionByName(others.join(outcomes, list(SITE_TARGET), "left_anti"))
     return keep_highest(candidates, SITE, [F.col("prediction").isNotNull(), "target_date"]).subtract(standing)
 
 
+def _earlier_runs(withdrawn: DataFrame, outcomes: DataFrame, runs: PartitionedTable) -> DataFrame:
+    """The stored runs that may succeed a withdrawn one. Old dates are opened only if the days before it have none."""
+    days_before = F.explode(F.sequence(F.date_sub("target_date", _RECENT_DAYS), F.date_sub("target_date", 1)))
+    recent = runs.read_matching(withdrawn.select("site_id", days_before.alias("target_date")), SITE_TARGET)
+    successors = recent.where("prediction IS NOT NULL").join(outcomes, list(SITE_TARGET), "left_anti")
+    unsettled = withdrawn.join(successors, "site_id", "left_anti")
+    return recent if unsettled.isEmpty() else recent.unionByName(runs.read().join(unsettled, "site_id", "left_semi"))
+
+
 def _publish(spark: SparkSession, data_dir: str, outbox: str, changed: DataFrame, current: PartitionedTable) -> None:
     """Write the messages of the predictions that changed, and only then the table that they are compared with."""
     if not is_written(spark, outbox):

@@ -9,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from rimecast import Settings
 from rimecast.operators.messages import MESSAGE_SCHEMA
+from rimecast.sources.outputs import prediction_table
+from rimecast.sources.tables import small_table
 from rimecast.streaming import prediction, pulls, readings
 from tests.fleet import CATALOGS, sensor_pull, weather_pull
 from tests.support import DAY, HOUR, arrow_table, assert_same_rows, day, rows_of, stated_result, utc, write_tables
@@ -160,3 +162,18 @@ def test_predictions_follow_the_latest_run_that_yields_one(spark, landing, catch
     messages = spark.read.schema(f"{MESSAGE_SCHEMA}, batch int").json(f"{landing.out}/live_outbox")
     outbox = messages.where("message_id = 1")
     assert rows_of(outbox, "batch", "site_id", "service") == [(0, 1, "turn_on"), (0, 2, "turn_on"), (1, 1, "turn_off")]
+
+
+def test_a_withdrawal_opens_old_dates_only_if_no_recent_run_stands_in(spark, tmp_path):
+    def outcomes(*pairs):
+        return small_table(spark, [(1, date, None, verdict, None, None, None) for date, verdict in pairs], runs.schema)
+
+    def successor(*withdrawn_dates):
+        withdrawn = outcomes(*((date, None) for date in withdrawn_dates))
+        changed = prediction._changed_predictions(withdrawn, outcomes((TUESDAY, 1)), runs)
+        return rows_of(changed, "target_date"), any(str(long_ago) in file for file in changed.inputFiles())
+
+    runs, long_ago = prediction_table(spark, str(tmp_path)), MONDAY - 90 * DAY
+    runs.overwrite(outcomes((long_ago, 1), (MONDAY, 0), (TUESDAY, 1)))
+    assert successor(TUESDAY) == ([(MONDAY,)], False)
+    assert successor(TUESDAY, MONDAY) == ([(long_ago,)], True)
