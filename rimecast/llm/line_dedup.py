@@ -4,12 +4,14 @@ The smallest line hash in every window of ``min_run`` lines is a fingerprint, so
 certain to share one at the same place (Schleimer, Wilkerson and Aiken, 2003). Positions that share a fingerprint are
 extended to the left and to the right, and each extension is joined to its earliest equal. That finds the same runs as
 comparing every two positions would, while a line that a third of the corpus holds costs one row for each occurrence.
+Shorter runs are winnowed with a window of one line, so each of them is found, measured as a whole and counted.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
-from operator import and_, or_
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,38 +19,43 @@ from pyspark.sql import functions as F
 from rimecast.llm.frames import document_key, keyed_rows, stash
 from rimecast.operators.lookup import join_large
 
-MIN_RUN, LONG_LINE_BYTES = 3, 200
+MIN_RUN, MIN_BYTES, MIN_COUNT = 3, 32, 10
+# A lone word reaches any fixed count by chance as a corpus grows, so it is boilerplate from once in so many lines.
+LINES_PER_LONE_WORD = 1000
 
 
 def delete_repeated_runs(
-    docs: DataFrame, min_run: int = MIN_RUN, long_line_bytes: int | None = LONG_LINE_BYTES
+    docs: DataFrame, min_run: int = MIN_RUN, min_bytes: int | None = MIN_BYTES, min_count: int | None = MIN_COUNT
 ) -> DataFrame:
     """For every row of ``docs``: doc_id, the remaining text, n_lines and the numbers of its ``deleted_lines``, from 0.
 
-    A run goes if the same lines also start at an earlier place, and it has ``min_run`` lines or holds one of
-    ``long_line_bytes``, which is a passage by itself. Places are ordered by doc_id, with nulls first, then by a hash of
-    the text and by line. So the first occurrence of any line stays, and fully equal rows get equal results.
+    A run of one or more lines goes if the same lines also start at an earlier place, and it is no chance match: it has
+    ``min_run`` lines, or its lines add up to ``min_bytes``, or it occurs ``min_count`` times in the corpus. To go by
+    its count, a lone word must also make up one in ``LINES_PER_LONE_WORD`` lines. None switches a criterion off.
+
+    Places are ordered by doc_id, with nulls first, then by a hash of the text and by line. So the first occurrence of
+    any line stays, and fully equal rows get equal results, though each of them counts.
 
     Lines end at a line feed and are compared by 64-bit hashes of their bytes. Blank lines are skipped in comparisons,
     and go only from inside a deleted run. A null text stays null and has no lines; an empty one has one. Bytes that
     are not valid UTF-8 count as replacement characters, and become such in a text that loses lines.
     """
-    return _rewritten(docs, min_run, long_line_bytes).select("row.doc_id", "text", "n_lines", "deleted_lines")
+    return _rewritten(docs, min_run, min_bytes, min_count).select("row.doc_id", "text", "n_lines", "deleted_lines")
 
 
 def without_repeated_runs(
-    docs: DataFrame, min_run: int = MIN_RUN, long_line_bytes: int | None = LONG_LINE_BYTES
+    docs: DataFrame, min_run: int = MIN_RUN, min_bytes: int | None = MIN_BYTES, min_count: int | None = MIN_COUNT
 ) -> DataFrame:
     """``docs`` with the texts of ``delete_repeated_runs``, less the documents that those deletions leave blank."""
     stays = (F.size("deleted_lines") == 0) | _has_ink(F.col("text"))
-    remaining = _rewritten(docs, min_run, long_line_bytes).where(stays)
+    remaining = _rewritten(docs, min_run, min_bytes, min_count).where(stays)
     return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _rewritten(docs: DataFrame, min_run: int, long_line_bytes: int | None) -> DataFrame:
+def _rewritten(docs: DataFrame, min_run: int, min_bytes: int | None, min_count: int | None) -> DataFrame:
     if min_run < 1:
         raise ValueError("min_run must be at least one line")
-    deletions = _later_runs(stash(_fingerprints(docs, min_run, long_line_bytes)), min_run)
+    deletions = _later_runs(stash(_fingerprints(docs, min_run)), min_run, min_bytes, min_count)
     # Lists of line numbers compress tenfold, so the size of their files says too little to allow a broadcast.
     split = join_large(keyed_rows(docs), deletions, ["doc"], "left").select(
         "row", F.split("row.text", "\n").alias("lines"), F.coalesce("deleted_lines", F.array()).alias("deleted_lines")
@@ -67,56 +74,65 @@ def _has_ink(text: Column) -> Column:
     return text.rlike(r"\S")
 
 
-def _fingerprints(docs: DataFrame, min_run: int, long_line_bytes: int | None) -> DataFrame:
-    """A row for each selected line, with the hashes and numbers of the ``min_run - 1`` lines on either side of it."""
+def _fingerprints(docs: DataFrame, min_run: int) -> DataFrame:
+    """A row for each line, with the hashes, numbers and sizes of the ``min_run - 1`` lines on either side of it."""
 
     def describe(line: Column, number: Column) -> Column:
-        is_long = F.lit(False) if long_line_bytes is None else F.octet_length(line) >= long_line_bytes
-        facts = F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), is_long.alias("is_long"))
+        facts = F.struct(
+            F.xxhash64(line).alias("hash"),
+            number.alias("number"),
+            F.octet_length(line).alias("size"),
+            (~line.rlike(r"\S\s+\S")).alias("is_word"),
+        )
         return F.when(_has_ink(line), facts)
 
     def surround(_: Column, place: Column) -> Column:
         return F.array(*(F.get("lines", place + step) for step in range(1 - min_run, min_run)))
 
     centre = min_run - 1
-    surroundings = (
+    return (
         docs.select(document_key(), F.array_compact(F.transform(F.split("text", "\n"), describe)).alias("lines"))
         .select("doc", F.explode(F.transform("lines", surround)).alias("near"))
         .select(
             "doc",
             F.col("near")[centre]["hash"].alias("fingerprint"),
-            F.col("near")[centre]["is_long"].alias("is_long"),
+            F.col("near")[centre]["is_word"].alias("is_word"),
             F.col("near.hash").alias("hashes"),
             F.col("near.number").alias("numbers"),
+            F.col("near.size").alias("sizes"),
         )
     )
-    # A window that reaches past an end of the document holds a null, and selects nothing.
-    is_minimum = (
-        reduce(and_, (F.col("fingerprint") <= F.col("hashes")[place] for place in range(first, first + min_run)))
-        for first in range(min_run)
-    )
-    return surroundings.where(reduce(or_, is_minimum, F.col("is_long")))
 
 
-def _later_runs(fingerprints: DataFrame, min_run: int) -> DataFrame:
+def _later_runs(fingerprints: DataFrame, min_run: int, min_bytes: int | None, min_count: int | None) -> DataFrame:
     """The lines to delete from each document. Overlapping extensions add up to the maximal runs."""
+    hashes, numbers, sizes, centre = F.col("hashes"), F.col("numbers"), F.col("sizes"), min_run - 1
+    word_count = None if min_count is None else max(min_count, math.ceil(fingerprints.count() / LINES_PER_LONE_WORD))
+
+    def occurrences_needed(places: range) -> Column:
+        """From how many occurrences a run goes. Null if it never does, or if another of its lines finds it."""
+        if len(places) == min_run:
+            return F.when(reduce(and_, (F.col("fingerprint") <= hashes[place] for place in places)), 2)
+        is_passage = reduce(add, (sizes[place] for place in places)) >= F.lit(min_bytes)
+        return F.when(is_passage, 2).when(F.col("is_word") & F.lit(len(places) == 1), word_count).otherwise(min_count)
 
     def extension(first: int, last: int) -> Column:
-        hashes, numbers = F.col("hashes"), F.col("numbers")
-        content = F.xxhash64(F.lit(first), *(hashes[place] for place in range(first, last + 1)))
-        is_run = F.col("is_long") | F.lit(last - first + 1 == min_run)
-        run = F.struct(content.alias("content"), numbers[first].alias("first"), numbers[last].alias("last"))
-        return F.when(is_run & numbers[first].isNotNull() & numbers[last].isNotNull(), run)
+        places = range(first, last + 1)
+        content = F.xxhash64(F.lit(first), *(hashes[place] for place in places)).alias("content")
+        needed = occurrences_needed(places).cast("long").alias("needed")
+        return F.struct(content, needed, numbers[first].alias("first"), numbers[last].alias("last"))
 
     shared = stash(fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
-    extensions = [extension(first, last) for first in range(min_run) for last in range(min_run - 1, first + min_run)]
+    extensions = [extension(first, first + centre) for first in range(min_run)]
+    extensions += [extension(centre, last) for last in range(centre, 2 * centre)]
     runs = stash(
         fingerprints.join(shared, "fingerprint", "left_semi")
         .select("doc", "fingerprint", F.inline(F.array(*extensions)))
-        .where(F.col("content").isNotNull())
+        .dropna(subset=["needed", "first", "last"])
     )
     place, same_run = F.struct("doc", "first"), ["content", "fingerprint"]
-    origins = runs.groupBy(*same_run).agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1")
+    counted = runs.groupBy(*same_run, "needed").agg(F.min(place).alias("origin"), F.count("*").alias("n"))
+    origins = counted.where("n >= needed").select(*same_run, "origin")
     return stash(
         runs.join(stash(origins), same_run)
         .where(place > F.col("origin"))

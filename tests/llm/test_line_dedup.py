@@ -1,36 +1,71 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from rimecast.llm import line_dedup
-from tests.llm.corpora import ODD_DOCUMENTS, collected, in_order, table
+from tests.llm.corpora import ODD_DOCUMENTS, ascii_words, collected, in_order, table
 from tests.support import plan_of
 
 
-def plain_dedup(rows, min_run=3, long_line_bytes=200):
-    seen = set()
+def plain_runs(text, min_run):
+    lines = text.split("\n")
+    numbers = [number for number, line in enumerate(lines) if line.strip()]
+    for at in range(len(numbers)):
+        for size in range(1, min(min_run, len(numbers) - at) + 1):
+            yield tuple(lines[number] for number in numbers[at : at + size]), numbers[at], numbers[at + size - 1]
+
+
+def plain_dedup(rows, min_run=3, min_bytes=32, min_count=10):
+    seen, counts = set(), Counter(run for _, text in rows for run, _, _ in plain_runs(text, min_run))
+    n_lines = sum(count for run, count in counts.items() if len(run) == 1)
     for doc_id, text in sorted(rows):
         lines, deleted = text.split("\n"), set()
-        numbers = [number for number, line in enumerate(lines) if line.strip()]
-        for at in range(len(numbers)):
-            for size in range(1, min(min_run, len(numbers) - at) + 1):
-                run = tuple(lines[number] for number in numbers[at : at + size])
-                is_long = long_line_bytes and any(len(line.encode()) >= long_line_bytes for line in run)
-                if run in seen and (size == min_run or is_long):
-                    deleted.update(range(numbers[at], numbers[at + size - 1] + 1))
-                seen.add(run)
+        for run, first, last in plain_runs(text, min_run):
+            is_long = min_bytes and len("".join(run).encode()) >= min_bytes
+            is_chance = len(ascii_words(" ".join(run))) == 1 and counts[run] * 1000 < n_lines
+            is_frequent = min_count and counts[run] >= min_count and not is_chance
+            if run in seen and (len(run) == min_run or is_long or is_frequent):
+                deleted.update(range(first, last + 1))
+            seen.add(run)
         kept = [line for number, line in enumerate(lines) if number not in deleted]
         yield doc_id, "\n".join(kept), len(lines), sorted(deleted)
 
 
-@pytest.mark.parametrize("min_run, long_line_bytes", [(3, 200), (1, None), (4, None)])
-def test_deletions_equal_brute_force(spark, min_run, long_line_bytes):
+@pytest.mark.parametrize(
+    "min_run, min_bytes, min_count", [(3, 200, None), (1, None, None), (4, None, None), (4, 3, None), (3, 201, 75)]
+)
+def test_deletions_equal_brute_force(spark, min_run, min_bytes, min_count):
     draw, lines = random.Random(min_run), ["a", "b", "c", "c\r", "d", "", "  ", "é" * 100]
     rows = [(doc_id, "\n".join(draw.choices(lines, k=draw.randint(1, 14)))) for doc_id in range(80)]
-    found = line_dedup.delete_repeated_runs(table(spark, rows), min_run, long_line_bytes)
+    found = line_dedup.delete_repeated_runs(table(spark, rows), min_run, min_bytes, min_count)
     assert not re.search("Python|Arrow|Pandas", plan_of(found))
-    assert collected(found) == in_order(plain_dedup(rows, min_run, long_line_bytes))
+    assert collected(found) == in_order(plain_dedup(rows, min_run, min_bytes, min_count))
+
+
+@pytest.mark.parametrize(
+    "run, copies, goes",
+    [
+        (f"{'a' * 199}\n{'b' * 199}", 2, True),
+        (f"{'a' * 16}\n\n{'é' * 8}", 2, True),
+        ("a" * 32, 2, True),
+        ("Read more", 10, True),
+        ("Home\nMenu", 10, True),
+        ("Home", 30, True),
+        ("Yes.\nNo.", 2, False),
+        ("Thank you.", 9, False),
+        ("Yes.", 15, False),
+    ],
+    ids=lambda value: str(value)[:20],
+)
+def test_short_passages_and_boilerplate_go_but_chance_matches_stay(spark, run, copies, goes):
+    # The texts are made up for the test.
+    rows = [(doc_id, f"start {doc_id}\n{run}\nend {doc_id}") for doc_id in range(copies)]
+    others = (100, "\n".join(map(str, range(20_000))))
+    expected = [(doc_id, text.replace(f"{run}\n", "") if goes and doc_id else text) for doc_id, text in rows]
+    kept = line_dedup.without_repeated_runs(table(spark, [*rows, others]))
+    assert collected(kept, "doc_id", "text") == in_order([*expected, others])
 
 
 def test_odd_rows_stay_and_emptied_documents_go(spark):
