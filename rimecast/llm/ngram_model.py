@@ -49,13 +49,12 @@ class NgramSettings:
 
     Each order's relative frequency is interpolated with the estimate of the order below (Jelinek-Mercer). Its weight
     nears ``weight`` as the history grows frequent, and is half of that at ``half_trust`` occurrences. Single words get
-    ``pseudo_count`` added. Longer n-grams are stored from ``min_count`` occurrences. Rarer ones count as unseen,
-    so the probabilities after a history add up to somewhat less than one. Counts are quantised in steps of the
-    factor ``base``.
+    ``pseudo_count`` added. Every n-gram is stored, unless ``min_count`` is raised: longer n-grams below it then count
+    as unseen, and their probability is lost. Counts are quantised in steps of the factor ``base``.
     """
 
     order: int = 3
-    min_count: int = 2
+    min_count: int = 1
     base: float = 2.0
     weight: float = 0.4
     half_trust: float = 20.0

@@ -64,6 +64,17 @@ def test_scores_equal_brute_force_up_to_false_positives(trained):
     assert [row[5] for row in found] == pytest.approx([row[5] for row in expected], rel=0.02, abs=1.5)
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20])
+def test_ngrams_seen_once_count_once(spark, max_broadcast_bytes):
+    text = " ".join(f"w{number}" for number in range(50))
+    blocks = tokenize(table(spark, [(1, text), (2, text)]), F.col("doc_id") == 2)
+    unigram, weight = 1.1 / (51 + 0.1 * 52), 0.4 / 21
+    bigram = weight + (1 - weight) * unigram
+    trigram = weight + (1 - weight) * bigram
+    found = score_documents(blocks, train_ngram_model(blocks), max_broadcast_bytes).where("held_out").first()
+    assert found["score"] == pytest.approx(math.log10(bigram) + 50 * math.log10(trigram), rel=1e-12)
+
+
 def test_word_order_matters_to_the_model_but_not_to_its_base(trained):
     scores = {row[0]: row[4:] for row in trained[2]}
     assert scores[1][0] == pytest.approx(scores[2][0])
