@@ -1,14 +1,16 @@
 """The owners' own history folders: ``<site_id>/<sensor>_history.csv``. They are only read.
 
 Spark's readers pass over empty files and names that start with a dot or an underscore. Here every file has to be
-accounted for, so tasks list the folders and read the files themselves.
+accounted for, so tasks list the folders themselves, and read the few files whose names Spark cannot take.
 """
 
 from __future__ import annotations
 
 import io
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
@@ -23,7 +25,9 @@ from rimecast.sources.history_csv import HEADER_START
 from rimecast.sources.tables import small_table
 
 FILE_ENDING = "_history.csv"
-SPLIT_BYTES = 16 << 20
+# Spark hides names that start with a dot or an underscore, and Hadoop takes a colon for the end of a scheme.
+_HIDDEN_NAME = r"(^|/)[._]|:"
+_BATCH_BYTES = 1 << 20
 _LONGEST_HEADER = 1 << 16
 _FILES = pa.schema({"folder": pa.string(), "sensor": pa.string(), "size": pa.int64(), "header": pa.string()})
 
@@ -59,13 +63,34 @@ def check_history_files(listed: DataFrame, sites: DataFrame, sensors: DataFrame)
     return paired.withColumn("status", status).drop("data_col")
 
 
-def read_data_lines(files: DataFrame, root: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """The non-empty lines after the header of each listed file. A large file is read by many tasks."""
+def read_data_lines(files: DataFrame, root: str) -> DataFrame:
+    """The non-empty lines after the header of each loaded file. A line may still end in a carriage return."""
     spark = files.sparkSession
-    splits = files.withColumn("start", F.explode(F.sequence(F.lit(0), "size", F.lit(split_bytes))))
-    read = partial(_read_splits, SharedPath(spark, root).uri(), split_bytes)
-    spread = splits.repartition(spark.sparkContext.defaultParallelism)
-    return spread.mapInArrow(read, "site_id bigint, sensor string, line string")
+    uri, is_hidden = SharedPath(spark, root).uri(), F.col("sensor").rlike(_HIDDEN_NAME)
+    lines = _read_ordinary(files.where(~is_hidden), uri)
+    if not files.where(is_hidden).isEmpty():
+        hidden = files.where(is_hidden).repartition(spark.sparkContext.defaultParallelism)
+        lines = lines.unionByName(hidden.mapInArrow(partial(_read_hidden, uri), lines.schema))
+    # Lines have no numbers, so one copy of each file's header is taken away, however it ends. Any further copy stays.
+    like_header = F.col("line").startswith(HEADER_START)
+    headers = lines.where(like_header).withColumn("line", F.regexp_replace("line", r"(?<!\r)\z", "\r"))
+    further = headers.exceptAll(files.select(*SERIES, F.concat("header", F.lit("\r"))))
+    return lines.where(~like_header & ~F.col("line").isin("", "\r")).unionByName(further)
+
+
+def _read_ordinary(files: DataFrame, uri: str) -> DataFrame:
+    """All lines of these files. Spark is given their paths, so it never opens a refused or foreign file."""
+    names = files.select(F.concat("folder", F.lit("/"), "sensor", F.lit(FILE_ENDING))).collect()
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{unquote(uri)}/{name}") for (name,) in names]
+    text = files.sparkSession.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    depth = urlsplit(uri).path.rstrip("/").count("/")
+    below_root = F.regexp_replace("_metadata.file_path", rf"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
+    name = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+    return text.select("value", F.split(name, "/", 2).alias("parts")).select(
+        F.col("parts")[0].cast("long").alias("site_id"),
+        F.left(F.col("parts")[1], F.length(F.col("parts")[1]) - len(FILE_ENDING)).alias("sensor"),
+        F.make_valid_utf8("value").alias("line"),
+    )
 
 
 def _list_folders(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,14 +108,12 @@ def _list_folders(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.RecordBatch.from_pylist(rows, _FILES)
 
 
-def _read_splits(uri: str, split_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_hidden(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = open_file_system(uri)
     for batch in batches:
-        for place, split in enumerate(batch.to_pylist()):
-            path = f"{root}/{split['folder']}/{split['sensor']}{FILE_ENDING}"
-            with io.BufferedReader(files.open_input_file(path)) as stream:
-                stream.seek(split["start"])
-                text = (stream.read(min(split_bytes, split["size"])) + stream.readline()).decode(errors="replace")
-            # A split's first line is the header, or else it belongs to the split before.
-            lines = pa.array([line for line in text.split("\n")[1:] if line not in ("", "\r")], pa.string())
-            yield batch.select(list(SERIES)).take(pa.repeat(place, len(lines))).append_column("line", lines)
+        for place, file in enumerate(batch.to_pylist()):
+            path = f"{root}/{file['folder']}/{file['sensor']}{FILE_ENDING}"
+            with io.TextIOWrapper(files.open_input_file(path), "utf-8", errors="replace", newline="\n") as stream:
+                while lines := [line.removesuffix("\n") for line in stream.readlines(_BATCH_BYTES)]:
+                    series = batch.select(list(SERIES)).take(pa.repeat(place, len(lines)))
+                    yield series.append_column("line", pa.array(lines))

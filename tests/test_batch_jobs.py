@@ -132,7 +132,7 @@ def test_every_site_owes_requests_for_a_date_on_which_nothing_has_landed(spark,
     assert_same_rows(spark.read.parquet(f"{out}/open_requests"), monday.where("status != 'done'"))
 
 
-def test_owners_folders_are_onboarded_once_and_every_file_is_accounted_for(spark, data, out, tmp_path):
+def test_owners_folders_are_onboarded_once_and_every_file_is_accounted_for(spark, data, out, tmp_path, set_option):
     # The files and their faults are made up for the test.
     line = "2025-01-02 13:00:00+01:00,19"
     texts = {
@@ -160,10 +160,28 @@ def test_owners_folders_are_onboarded_once_and_every_file_is_accounted_for(spark
     assert {str(file.relative_to(root)): file.read_bytes().decode() for file in root.glob("*/*")} == texts
     listed = list_history_files(spark, str(root)).where("site_id = 1 AND sensor = 'temperature'")
     for split_bytes in (1, 7):
-        lines = rows_of(read_data_lines(listed, str(root), split_bytes), "line")
+        set_option("spark.sql.files.maxPartitionBytes", str(split_bytes))
+        lines = rows_of(read_data_lines(listed, str(root)), "line")
         assert lines == [("  ",), (line,), (f"{line}\r",), ("é,1",)]
 
 
+def test_spark_reads_ordinary_history_files_and_hidden_ones_give_the_same_lines(spark, tmp_path):
+    # The names and the corrupted text are made up for the test.
+    ordinary, hidden = ["t", "a b+%41é", "[a]{b,c}*?#", "x=1/t"], ["_t", ".t", "a:b", "old/_t"]
+    root = tmp_path / "their [folders] 100%+"
+    for sensor in ordinary + hidden:
+        file = root / "1" / f"{sensor}_history.csv"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(b"datetime,t\na\rb\n\r\n\ndatetime,t\r\n\xff\nlast")
+    listed = list_history_files(spark, str(root)).where("sensor IS NOT NULL").localCheckpoint()
+    found = read_data_lines(listed, str(root))
+    lines = ["a\rb", "datetime,t\r", "�", "last"]
+    assert sorted(rows_of(found)) == sorted((1, sensor, line) for sensor in ordinary + hidden for line in lines)
+    assert len(found.inputFiles()) == len(ordinary)
+    assert read_data_lines(listed.where("sensor = '_t'"), str(root)).count() == len(lines)
+    assert rows_of(read_data_lines(listed.limit(0), str(root))) == []
+
+
 @pytest.mark.parametrize(
     "job", [ingest.sensor_ingest, ingest.weather_ingest, ingest.weather_upsert, history.history_update]
 )
