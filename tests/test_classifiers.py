@@ -1,5 +1,7 @@
 """The candidate classifiers, on made-up examples whose rule is known."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
@@ -7,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from rimecast import Settings
-from rimecast.ml import saved
+from rimecast.ml import candidates, saved
 from rimecast.ml.candidates import CANDIDATES, fit_candidates, fit_on_training_rows
 from rimecast.ml.examples import Examples, is_training
 from rimecast.ml.importance import eliminate_features, linear_importances, model_importances, rescored_importances
@@ -16,7 +18,7 @@ from rimecast.ml.store import load_model, save_model
 from rimecast.ml.training_sets import TrainingSets
 from rimecast.ml.validation import cross_validate, hold_out_sites, holdout_metrics
 from rimecast.sources.tables import SCHEMAS, small_table
-from tests.support import DAY, assert_same_rows, day, rows_of
+from tests.support import DAY, assert_same_rows, day, plan_of, rows_of
 
 FEATURES = ("x", "y", "noise", "constant", "absent")
 FIRST_DAY = day("2025-01-01")
@@ -102,6 +104,19 @@ def test_cross_validation_scores_each_row_once_on_folds_shared_by_all_models(dis
     assert scores.model[scores.mean_f1.idxmax()] == "svm_rbf"
 
 
+def test_folds_share_the_cores_and_meet_without_their_models(spark, disc, monkeypatch):
+    def note_cores(n_rows, cores):
+        shares.append(cores)
+        return 1
+
+    shares = []
+    monkeypatch.setattr(candidates, "tree_tasks", note_cores)
+    scores = cross_validate(disc, Settings(candidates=("rf",), trees=2, folds=2))
+    assert shares == [math.ceil(spark.sparkContext.defaultParallelism / 2)] * 2
+    assert "UDF" not in plan_of(scores)
+    assert sum(row.n_rows for row in scores.collect()) == 1500
+
+
 def test_tied_candidates_go_by_the_alphabet():
     assert best_candidate({"rf": [0.1, 0.2, 0.3], "gb": [0.3, 0.2, 0.1], "a": [0.1, 0.1, 0.1]}) == "gb"
 
