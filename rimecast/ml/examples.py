@@ -19,6 +19,8 @@ from rimecast.settings import DEFAULTS, Settings
 
 # At most this many partial sums meet in one task, or are collected.
 _FAN_IN = 32
+# Each task of a pass loads a model or returns a Hessian, however few rows it has.
+_TASKS_PER_CORE = 2
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,8 @@ class Examples:
         cls, table: DataFrame, features: Sequence[str], settings: Settings = DEFAULTS, label: str = LABEL
     ) -> Examples:
         """The packed rows of a feature table, computed once for the many passes of training."""
-        return cls(materialize(cls.packed(table, features, settings, label).rows), tuple(features))
+        rows = materialize(cls.packed(table, features, settings, label).rows)
+        return cls(rows.coalesce(_TASKS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism), tuple(features))
 
     @classmethod
     def packed(
