@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
+from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,10 @@ from rimecast.functions.clock import clock_columns
 
 SALTS = 16
 
+# This much of the input files is some hundred megabytes once it is held as hourly rows.
+_FILE_BYTES_PER_TASK = 4 << 20
+_FILES_MEASURED = 200
+
 
 def fits_broadcast(catalog: DataFrame) -> bool:
     """Whether the files behind a catalog stay within the session's ``spark.sql.autoBroadcastJoinThreshold``.
@@ -25,6 +31,25 @@ def fits_broadcast(catalog: DataFrame) -> bool:
     return bool(files) and all(size <= limit for size in accumulate(SharedPath(spark, it).size() for it in files))
 
 
+def tasks_for(*tables: DataFrame) -> int | None:
+    """How many tasks it takes to hold the hourly rows of some tables, going by the size of the files behind them.
+
+    Adaptive execution goes by compressed bytes, and so puts more sensor data into a task than fits in its memory.
+    None leaves the choice to it, where the files are unknown or too small to need more tasks than there are cores.
+    """
+    spark, files = tables[0].sparkSession, sorted({file for table in tables for file in table.inputFiles()})
+    if not files:
+        return None
+    mean_size = fmean(SharedPath(spark, file).size() for file in files[:: math.ceil(len(files) / _FILES_MEASURED)])
+    n_tasks = math.ceil(len(files) * mean_size / _FILE_BYTES_PER_TASK)
+    return n_tasks if n_tasks > spark.sparkContext.defaultParallelism else None
+
+
+def deal(rows: DataFrame, keys: Sequence[str], n_tasks: int | None) -> DataFrame:
+    """Bring the rows of each key together, in the number of tasks that ``tasks_for`` gave."""
+    return rows.repartition(*keys) if n_tasks is None else rows.repartition(n_tasks, *keys)
+
+
 def look_up(
     facts: DataFrame,
     catalog: DataFrame,

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimecast.functions.clock import local_day, local_hour, quarter_hour
 from rimecast.functions.decode import finite, is_finite
-from rimecast.keys import SERIES
+from rimecast.keys import SITE
 from rimecast.operators.lookup import fits_broadcast, with_site_clock
 
 # The sensors that feed the features, and the names of their hourly measures.
@@ -48,14 +50,23 @@ def as_totals(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"n_readings": F.lit(1).cast("long"), "reading_sum": F.col("reading")})
 
 
-def indoor_totals(readings: DataFrame, sites: DataFrame) -> DataFrame:
+def summed_totals(totals: DataFrame, scope: Sequence[str] = SITE) -> DataFrame:
+    """One total per sensor and ``hour_ts``; or, of totals that have not met their clock, per quarter hour ``ts``."""
+    period = F.col("hour_ts") if "hour_ts" in totals.columns else quarter_hour("ts").alias("ts")
+    periods = totals.groupBy(*scope, "sensor", period)
+    return periods.agg(F.sum("n_readings").alias("n_readings"), F.sum("reading_sum").alias("reading_sum"))
+
+
+def indoor_totals(readings: DataFrame, sites: DataFrame, defer_clock: bool = False) -> DataFrame:
     """The usable indoor readings as ``n_readings`` and ``reading_sum``, in any number of rows per ``hour_ts``.
 
     If the sites are too many to broadcast, readings are reduced to quarter hours before they meet their clock. Every
-    zone's hours start on one, so no raw reading has to be shuffled.
+    zone's hours start on one, so no raw reading has to be shuffled. With ``defer_clock`` they are instead left single,
+    without ``hour_ts`` and with those of unknown sites, for ``summarise_aligned_hours`` to settle in its own shuffles.
     """
     totals = as_totals(indoor_readings(measured_readings(readings)))
     if not fits_broadcast(sites):
-        quarters = totals.groupBy(*SERIES, quarter_hour("ts").alias("ts"))
-        totals = quarters.agg(F.sum("n_readings").alias("n_readings"), F.sum("reading_sum").alias("reading_sum"))
+        if defer_clock:
+            return totals
+        totals = summed_totals(totals)
     return with_site_clock(totals, sites).withColumn("hour_ts", local_hour("ts"))

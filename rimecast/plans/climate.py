@@ -76,8 +76,8 @@ def boiler_weather_response(spark: SparkSession, data_dir: str, settings: Settin
 
 def fleet_monthly_climate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Indoor and outdoor conditions by time zone and month, with totals marked ``all``. Site days weigh the same."""
-    sites = read_table(spark, data_dir, "sites")
-    days = day_statistics(stored_totals(spark, data_dir), stored_weather(spark, data_dir), sites, settings)
+    sites, totals = read_table(spark, data_dir, "sites"), stored_totals(spark, data_dir, defer_clock=True)
+    days = day_statistics(totals, stored_weather(spark, data_dir), sites, settings)
     return (
         days.join(sites, "site_id")
         .withColumn("year_month", F.substring_index(F.col("local_day").cast("string"), "-", 2))

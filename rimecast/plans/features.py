@@ -20,9 +20,9 @@ from rimecast.settings import DEFAULTS, Settings
 from rimecast.sources.tables import read_table, read_tables
 
 
-def stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_totals(spark: SparkSession, data_dir: str, defer_clock: bool = False) -> DataFrame:
     """The stored indoor readings as counts and sums within their local hours."""
-    return indoor_totals(*read_tables(spark, data_dir, "readings", "sites"))
+    return indoor_totals(*read_tables(spark, data_dir, "readings", "sites"), defer_clock)
 
 
 def indoor_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,15 +66,15 @@ def aligned_hours(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def daily_statistics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """34 statistics of the aligned hours per site and local day, with the empty days in between."""
-    sites = read_table(spark, data_dir, "sites")
-    days = day_statistics(stored_totals(spark, data_dir), stored_weather(spark, data_dir), sites, settings)
+    sites, totals = read_table(spark, data_dir, "sites"), stored_totals(spark, data_dir, defer_clock=True)
+    days = day_statistics(totals, stored_weather(spark, data_dir), sites, settings)
     return fill_calendar(days, zeros=("n_hours", *TOTALS))
 
 
 def feature_table_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 109 features and the label ``freezing_on_tomorrow`` for every stored day that has both temperatures."""
-    sites = read_table(spark, data_dir, "sites")
-    return daily_features(stored_totals(spark, data_dir), stored_weather(spark, data_dir), sites, settings)
+    sites, totals = read_table(spark, data_dir, "sites"), stored_totals(spark, data_dir, defer_clock=True)
+    return daily_features(totals, stored_weather(spark, data_dir), sites, settings)
 
 
 def stored_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,6 +1,7 @@
 """The properties that let the jobs work on large and skewed tables."""
 
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rimecast.jobs import JOBS
 from rimecast.ml.examples import sum_over_batches
+from rimecast.operators import lookup
 from rimecast.operators.features import day_statistics
 from rimecast.operators.lookup import fits_broadcast, with_site_clock
 from rimecast.operators.readings import usable_readings
@@ -44,6 +46,20 @@ def test_without_broadcasts_neither_raw_readings_nor_raw_payloads_are_shuffled(s
     assert all("partial_first(body" in part and "first(payload" not in part for part in (hubs, weather))
 
 
+def test_hours_are_summarised_after_their_last_shuffle_in_tasks_sized_by_the_files(
+    spark, awkward_dir, set_option, monkeypatch
+):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    n_tasks = spark.sparkContext.defaultParallelism + 9
+    n_bytes = sum(Path(awkward_dir, f"{name}.parquet").stat().st_size for name in ("readings", "weather_hours"))
+    monkeypatch.setattr(lookup, "_FILE_BYTES_PER_TASK", n_bytes / (n_tasks - 0.5))
+    result = JOBS["feature_table_build"](spark, awkward_dir)
+    _, shuffled = re.split(r"\bExchange ", plan_of(result), maxsplit=1)
+    assert re.match(rf"hashpartitioning\(site_id#\d+L, {n_tasks}\)", shuffled)
+    assert not re.search("partial_min|salt", shuffled)
+    assert_same_rows(result, stated_result("feature_table_build", awkward_dir))
+
+
 def test_reading_a_table_leaves_the_session_alone(spark, awkward_dir):
     session = spark.newSession()
     before = session.conf.getAll
