@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rimecast.plans import history, ingest, prediction
-from rimecast.sources.history_csv import read_csv_histories
+from rimecast.sources.history_csv import read_csv_histories, read_numbered_lines
 from rimecast.sources.history_folders import list_history_files, read_data_lines
 from rimecast.sources.outputs import history_table, outbox_table, prediction_table
 from tests.fleet import CATALOGS, sensor_pull, weather_pull
@@ -248,6 +248,16 @@ def test_a_series_that_spans_many_tasks_is_exported_as_one_ordered_file(spark, o
     assert file.read_text() == "".join(["datetime,humid_int\n", *lines[1:]])
 
 
+def test_small_files_and_files_of_many_splits_are_numbered_alike(spark, out, tmp_path, set_option):
+    set_option("spark.sql.files.maxPartitionBytes", "1000")
+    readings = [(2, "humidity", EARLIER + step * HOUR, step / 7) for step in range(200)]
+    readings += [(1, "boiler", EARLIER + step * HOUR, 1.0) for step in range(50)]
+    data = write_tables(tmp_path / "in", **CATALOGS, readings=readings)
+    history.history_csv_export(spark, data, out)
+    lines = read_numbered_lines(spark, f"{out}/csv_export", small_file_bytes=2000)
+    assert_same_rows(lines, stated_result("history_csv_export", data))
+
+
 @pytest.mark.parametrize(
     "job", [history.history_csv_export, history.history_csv_backfill, ingest.sensor_ingest, ingest.due_requests]
 )
