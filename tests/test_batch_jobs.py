@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rimecast.plans import history, ingest, prediction
-from rimecast.sources.history_csv import read_csv_histories, read_numbered_lines
+from rimecast.sources.history_csv import land_csv_texts, read_csv_histories, read_numbered_lines
 from rimecast.sources.history_folders import list_history_files, read_data_lines
 from rimecast.sources.outputs import history_table, outbox_table, prediction_table
 from tests.fleet import CATALOGS, sensor_pull, weather_pull
@@ -258,6 +258,16 @@ def test_small_files_and_files_of_many_splits_are_numbered_alike(spark, out, tmp
     assert_same_rows(lines, stated_result("history_csv_export", data))
 
 
+def test_many_small_texts_land_as_one_plain_file_each_and_are_read_in_few_tasks(spark, out, set_option):
+    set_option("spark.sql.files.maxPartitionBytes", "1000")
+    n_files, text = 10 * spark.sparkContext.defaultParallelism, "datetime,x\n2025-01-01 00:00:00+00:00,1.5"
+    land_csv_texts(spark.range(n_files).selectExpr("id AS site_id", "'a b/c' AS sensor", f"'{text}' AS csv_text"), out)
+    assert [file.read_bytes() for file in Path(out).glob("site_id=*/*/*")] == [f"{text}\n".encode()] * n_files
+    lines = read_csv_histories(spark, out)
+    assert lines.rdd.getNumPartitions() < n_files / 2
+    assert rows_of(lines, "site_id", "sensor", "reading") == [(site_id, "a b/c", 1.5) for site_id in range(n_files)]
+
+
 @pytest.mark.parametrize(
     "job", [history.history_csv_export, history.history_csv_backfill, ingest.sensor_ingest, ingest.due_requests]
 )
