@@ -10,11 +10,10 @@ from rimecast.operators.daily import TOTALS, fill_calendar
 from rimecast.operators.features import LABEL, daily_features, day_statistics, feature_names
 from rimecast.operators.history import fold_in_pulls
 from rimecast.operators.pulled import newest_readings
-from rimecast.operators.readings import indoor_readings, indoor_totals, measured_readings
+from rimecast.operators.readings import as_totals, indoor_readings, indoor_totals, measured_readings
 from rimecast.operators.resample import fill_gaps, hourly_means, indoor_columns, resample
 from rimecast.operators.runs import run_features, run_readings
 from rimecast.operators.weather import best_weather, timed_weather, weather_of_tomorrow
-from rimecast.plans.history import stored_readings
 from rimecast.plans.ingest import landed_sensor_pulls, landed_weather_pulls, stored_and_pulled_weather
 from rimecast.settings import DEFAULTS, Settings
 from rimecast.sources.tables import read_table, read_tables
@@ -88,8 +87,9 @@ def features_with_pulls(
     spark: SparkSession, data_dir: str, sensor_pulls: DataFrame, weather_pulls: DataFrame, settings: Settings
 ) -> DataFrame:
     """The feature table of the stored history once these decoded pulls are merged into it."""
-    readings = fold_in_pulls(stored_readings(spark, data_dir), newest_readings(sensor_pulls))
-    stored, pulled = stored_and_pulled_weather(spark, data_dir, weather_pulls)
+    history = stored_totals(spark, data_dir, defer_clock=True)
+    readings = fold_in_pulls(history, as_totals(newest_readings(sensor_pulls))).select(history.columns)
+    stored, pulled = stored_and_pulled_weather(spark, data_dir, weather_pulls, defer_sites=True)
     weather = best_weather(stored.unionByName(pulled, allowMissingColumns=True))
     return daily_features(readings, weather, read_table(spark, data_dir, "sites"), settings)
 

@@ -225,9 +225,15 @@ def weather_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_and_pulled_weather(spark: SparkSession, data_dir: str, decoded_pulls: DataFrame) -> list[DataFrame]:
-    """The stored and the pulled candidates for each hour's best weather."""
-    stored = of_known_sites(*read_tables(spark, data_dir, "weather_hours", "sites"))
+def stored_and_pulled_weather(
+    spark: SparkSession, data_dir: str, decoded_pulls: DataFrame, defer_sites: bool = False
+) -> list[DataFrame]:
+    """The stored and the pulled candidates for each hour's best weather.
+
+    With ``defer_sites``, the stored rows of unknown sites are left for a later join with the catalog to drop.
+    """
+    weather, sites = read_tables(spark, data_dir, "weather_hours", "sites")
+    stored = weather if defer_sites else of_known_sites(weather, sites)
     return [weather_candidates(stored, "stored"), weather_candidates(good_hours(decoded_pulls), "pulled")]
 
 

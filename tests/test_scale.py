@@ -60,6 +60,14 @@ def test_hours_are_summarised_after_their_last_shuffle_in_tasks_sized_by_the_fil
     assert_same_rows(result, stated_result("feature_table_build", awkward_dir))
 
 
+def test_a_refresh_shuffles_no_stored_rows_just_to_look_up_their_site(spark, awkward_dir, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = JOBS["feature_table_refresh"](spark, awkward_dir)
+    scans = before_first_shuffle(result, "reading") + before_first_shuffle(result, "temp_ext")
+    assert ["salt" in scan.splitlines()[0] for scan in scans] == [False] * 3
+    assert_same_rows(result, stated_result("feature_table_refresh", awkward_dir))
+
+
 def test_reading_a_table_leaves_the_session_alone(spark, awkward_dir):
     session = spark.newSession()
     before = session.conf.getAll
