@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rimecast.functions.labels import cutoff_label
 from rimecast.keys import SITE
-from rimecast.operators.alignment import summarise_aligned_hours
+from rimecast.operators.alignment import WeatherChoice, summarise_aligned_hours
 from rimecast.operators.daily import STATISTICS, average_name, moving_averages, summarise_days
 from rimecast.settings import DEFAULTS, Settings
 
@@ -44,12 +44,15 @@ def day_statistics(
     sites: DataFrame,
     settings: Settings = DEFAULTS,
     scope: Sequence[str] = SITE,
+    choose: WeatherChoice | None = None,
 ) -> DataFrame:
     """From usable readings and timed weather to the statistics of the days that have both temperatures.
 
-    ``scope`` names the columns that keep series apart: a site, or a site and one of its runs.
+    ``scope`` names the columns that keep series apart: a site, or a site and one of its runs. All weather rows count,
+    unless ``choose`` picks among those of each site.
     """
-    return summarise_days(summarise_aligned_hours(readings, weather, sites, settings.fill_limit_hours, scope), scope)
+    hours = summarise_aligned_hours(readings, weather, sites, settings.fill_limit_hours, scope, choose)
+    return summarise_days(hours, scope)
 
 
 def daily_features(
@@ -58,8 +61,9 @@ def daily_features(
     sites: DataFrame,
     settings: Settings = DEFAULTS,
     scope: Sequence[str] = SITE,
+    choose: WeatherChoice | None = None,
 ) -> DataFrame:
     """The rows of ``day_statistics`` with the label and the moving averages."""
-    days = day_statistics(readings, weather, sites, settings, scope).drop("n_hours")
+    days = day_statistics(readings, weather, sites, settings, scope, choose).drop("n_hours")
     labelled = days.withColumn(LABEL, cutoff_label(F.col("local_day"), settings))
     return moving_averages(labelled, _AVERAGED, settings.average_windows, scope)

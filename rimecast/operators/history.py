@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimecast.keys import PULL_ORDER, SERIES, SERIES_DAY, SERIES_INSTANT
+from rimecast.keys import PULL_ORDER, SERIES, SERIES_DAY, SERIES_INSTANT, SITE
 from rimecast.operators.lookup import input_sensors, join_large
 
 
@@ -70,10 +72,12 @@ def daily_additions(batch: DataFrame, history: DataFrame, first_run_flags: DataF
     return batch.join(on_unseen_days(offered, history), list(SERIES_DAY), "left_semi")
 
 
-def fold_in_pulls(stored: DataFrame, pulled: DataFrame) -> DataFrame:
-    """All stored readings, and the pulled ones for the instants that those lack."""
-    added = join_large(pulled, stored.select(*SERIES_INSTANT).distinct(), SERIES_INSTANT, "left_anti")
-    return stored.unionByName(added, allowMissingColumns=True)
+def fold_in_pulls(stored: DataFrame, pulled: DataFrame, scope: Sequence[str] = SITE) -> DataFrame:
+    """From two tables of totals, one per sensor and instant: of all its stored readings, or else of the pulled ones."""
+    names = {name: f"pulled_{name}" for name in ("n_readings", "reading_sum")}
+    both = stored.unionByName(pulled.withColumnsRenamed(names), allowMissingColumns=True)
+    totals = (F.coalesce(F.sum(name), F.sum(fallback)).alias(name) for name, fallback in names.items())
+    return both.groupBy("ts", *scope, "sensor").agg(*totals)
 
 
 def new_or_newer(pulled: DataFrame, history: DataFrame) -> DataFrame:

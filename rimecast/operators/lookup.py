@@ -50,6 +50,14 @@ def deal(rows: DataFrame, keys: Sequence[str], n_tasks: int | None) -> DataFrame
     return rows.repartition(*keys) if n_tasks is None else rows.repartition(n_tasks, *keys)
 
 
+def deal_ahead(rows: DataFrame, keys: Sequence[str], n_tasks: int | None) -> DataFrame:
+    """Deal rows once for several later steps, each of which groups by these keys and more.
+
+    Tables that are dealt into the same number of tasks stay dealt in their union. Without a number, nothing is done.
+    """
+    return rows if n_tasks is None else deal(rows, keys, n_tasks)
+
+
 def look_up(
     facts: DataFrame,
     catalog: DataFrame,

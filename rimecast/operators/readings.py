@@ -50,10 +50,15 @@ def as_totals(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"n_readings": F.lit(1).cast("long"), "reading_sum": F.col("reading")})
 
 
+def with_quarter(readings: DataFrame) -> DataFrame:
+    """Add the start of each row's ``quarter`` of an hour, unless the rows have it."""
+    return readings if "quarter" in readings.columns else readings.withColumn("quarter", quarter_hour("ts"))
+
+
 def summed_totals(totals: DataFrame, scope: Sequence[str] = SITE) -> DataFrame:
     """One total per sensor and ``hour_ts``; or, of totals that have not met their clock, per quarter hour ``ts``."""
-    period = F.col("hour_ts") if "hour_ts" in totals.columns else quarter_hour("ts").alias("ts")
-    periods = totals.groupBy(*scope, "sensor", period)
+    period = F.col("hour_ts") if "hour_ts" in totals.columns else F.col("quarter").alias("ts")
+    periods = with_quarter(totals).groupBy(*scope, "sensor", period)
     return periods.agg(F.sum("n_readings").alias("n_readings"), F.sum("reading_sum").alias("reading_sum"))
 
 

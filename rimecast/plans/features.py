@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rimecast.keys import RUN, SITE_DAY
+from rimecast.keys import RUN, SITE, SITE_DAY
 from rimecast.operators.alignment import align_all_hours, align_hours
 from rimecast.operators.daily import TOTALS, fill_calendar
 from rimecast.operators.features import LABEL, daily_features, day_statistics, feature_names
 from rimecast.operators.history import fold_in_pulls
+from rimecast.operators.lookup import deal_ahead, tasks_for
 from rimecast.operators.pulled import newest_readings
-from rimecast.operators.readings import as_totals, indoor_readings, indoor_totals, measured_readings
+from rimecast.operators.readings import as_totals, indoor_readings, indoor_totals, measured_readings, with_quarter
 from rimecast.operators.resample import fill_gaps, hourly_means, indoor_columns, resample
 from rimecast.operators.runs import run_features, run_readings
 from rimecast.operators.weather import best_weather, timed_weather, weather_of_tomorrow
@@ -86,12 +87,20 @@ def stored_features(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def features_with_pulls(
     spark: SparkSession, data_dir: str, sensor_pulls: DataFrame, weather_pulls: DataFrame, settings: Settings
 ) -> DataFrame:
-    """The feature table of the stored history once these decoded pulls are merged into it."""
-    history = stored_totals(spark, data_dir, defer_clock=True)
-    readings = fold_in_pulls(history, as_totals(newest_readings(sensor_pulls))).select(history.columns)
+    """The feature table of the stored history once these decoded pulls are merged into it.
+
+    Readings are dealt by quarter hour, which spreads a busy site. One shuffle then serves to pick, merge and sum them.
+    """
+    stored_readings, sites = read_tables(spark, data_dir, "readings", "sites")
+    scope, n_tasks = (*SITE, "quarter"), tasks_for(stored_readings, sensor_pulls)
+    history, records = (
+        deal_ahead(with_quarter(indoor_readings(rows)), scope, n_tasks)
+        for rows in (measured_readings(stored_readings), sensor_pulls)
+    )
+    readings = fold_in_pulls(as_totals(history), as_totals(newest_readings(records, scope)), scope)
     stored, pulled = stored_and_pulled_weather(spark, data_dir, weather_pulls, defer_sites=True)
-    weather = best_weather(stored.unionByName(pulled, allowMissingColumns=True))
-    return daily_features(readings, weather, read_table(spark, data_dir, "sites"), settings)
+    weather = stored.unionByName(pulled, allowMissingColumns=True)
+    return daily_features(readings, weather, sites, settings, choose=best_weather)
 
 
 def feature_table_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

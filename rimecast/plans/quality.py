@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rimecast.files import materialize
+from rimecast.files import materialize_columns
 from rimecast.functions.clock import day_length, local_day, utc_day
 from rimecast.functions.metrics import quantiles
-from rimecast.keys import RUN, SITE_DAY
+from rimecast.keys import RUN, SITE, SITE_DAY
 from rimecast.ml.scaling import MIN_SPREAD
 from rimecast.operators.features import LABEL, feature_array, feature_at, feature_names
-from rimecast.operators.lookup import with_site_clock
+from rimecast.operators.lookup import join_large, with_site_clock
 from rimecast.operators.readings import measured_readings
 from rimecast.operators.resample import fill_gaps, long_gaps
 from rimecast.operators.runs import run_features
@@ -175,14 +175,16 @@ def feature_quantiles(spark: SparkSession, data_dir: str, settings: Settings = D
 def serving_feature_skew(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per feature, how far the values that runs scored are from those that training later sees for the same day."""
     names = feature_names(settings)
-    pulls = materialize(landed_sensor_pulls(spark, data_dir)), materialize(landed_weather_pulls(spark, data_dir))
+    pulls = [materialize_columns(landed(spark, data_dir)) for landed in (landed_sensor_pulls, landed_weather_pulls)]
     served = run_features(*pulls, read_table(spark, data_dir, "sites"), settings).select(
-        "site_id", F.col("feature_day").alias("local_day"), feature_array(names).alias("served")
+        "site_id", "feature_day", feature_array(names).alias("served")
     )
     refreshed = features_with_pulls(spark, data_dir, *pulls, settings)
     learned = refreshed.select(*SITE_DAY, feature_array(names).alias("learned"))
+    # The wide feature rows lie by site already, one per day. With the day as a join key they would all move again.
     pairs = (
-        served.join(learned, list(SITE_DAY))
+        join_large(learned, served, SITE)
+        .where("datediff(feature_day, local_day) = 0")
         .select(F.posexplode(F.arrays_zip("served", "learned")).alias("position", "pair"))
         .selectExpr("position", "pair.*", "pair.served - pair.learned AS difference")
     )

@@ -64,7 +64,7 @@ def test_a_refresh_shuffles_no_stored_rows_just_to_look_up_their_site(spark, awk
     set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
     result = JOBS["feature_table_refresh"](spark, awkward_dir)
     scans = before_first_shuffle(result, "reading") + before_first_shuffle(result, "temp_ext")
-    assert ["salt" in scan.splitlines()[0] for scan in scans] == [False] * 3
+    assert ["salt" in scan.splitlines()[0] for scan in scans] == [False] * 2
     assert_same_rows(result, stated_result("feature_table_refresh", awkward_dir))
 
 
