@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimecast.files import materialize, output_folder
+from rimecast.files import materialize, materialize_columns, output_folder
 from rimecast.keys import RUN, SITE_DAY, SITE_TARGET
 from rimecast.ml.per_site import SITE_MODEL_SCHEMA, score_with_own_models
 from rimecast.ml.store import load_model
@@ -109,8 +109,8 @@ def daily_prediction_run(
     sites, sensors = read_tables(spark, data_dir, "sites", "sensors")
     sensor_pulls, weather_pulls, history = side_by_side(
         spark,
-        lambda: materialize(landed_sensor_pulls(spark, data_dir, target_date)),
-        lambda: materialize(landed_weather_pulls(spark, data_dir, target_date)),
+        lambda: materialize_columns(landed_sensor_pulls(spark, data_dir, target_date)),
+        lambda: materialize_columns(landed_weather_pulls(spark, data_dir, target_date)),
         lambda: open_history(spark, data_dir, folder, settings),
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rimecast.keys import SERIES, SITE
 from rimecast.operators.messages import MESSAGE_SCHEMA
-from rimecast.operators.readings import usable_readings
+from rimecast.operators.readings import measured_readings, usable_readings
 from rimecast.settings import DEFAULTS, Settings
 from rimecast.sources.partitioned import PartitionedTable
 from rimecast.sources.tables import read_tables
@@ -31,10 +31,10 @@ class HistoryTable(PartitionedTable):
             self._series_list.create_if_missing(self.read().select(*SERIES).distinct())
         return self._series_list.read()
 
-    def start_with(self, rows: DataFrame) -> None:
-        """Start the table and its list of series, unless an earlier run has."""
+    def start_with(self, rows: DataFrame, series: DataFrame | None = None) -> None:
+        """Start the table and its list of series, unless an earlier run has. ``series`` may list those of the rows."""
         if not self.exists():
-            self._series_list.overwrite(rows.select(*SERIES).distinct())
+            self._series_list.overwrite(rows.select(*SERIES).distinct() if series is None else series)
             self.create_if_missing(rows)
 
     @property
@@ -65,7 +65,9 @@ def open_history(spark: SparkSession, data_dir: str, folder: str, settings: Sett
     """The history table of an output folder. The first job to need it starts it from the usable stored readings."""
     table = history_table(spark, folder, settings)
     if not table.exists():
-        table.start_with(with_origin(usable_readings(*read_tables(spark, data_dir, "readings", "sites")), "stored"))
+        readings, sites = read_tables(spark, data_dir, "readings", "sites")
+        series = measured_readings(readings).select(*SERIES).distinct().join(sites.select(*SITE).distinct(), "site_id")
+        table.start_with(with_origin(usable_readings(readings, sites), "stored"), series)
     return table
 
 

@@ -6,6 +6,8 @@ import pytest
 
 from rimecast.jobs import JOBS
 from rimecast.operators import lookup
+from rimecast.sources.outputs import open_history
+from rimecast.sources.partitioned import PartitionedTable
 from tests.support import assert_same_rows, plan_of, stated_result
 
 
@@ -28,3 +30,12 @@ def test_the_skew_report_moves_no_rows_just_to_merge_or_pair_them(spark, awkward
     assert not {"site_id, ts", "ts, site_id, sensor", "site_id, sensor, quarter", "site_id, local_day"} & set(keys)
     assert keys.count("site_id, quarter") == 2
     assert_same_rows(result, stated_result("serving_feature_skew", awkward_dir))
+
+
+def test_a_new_history_lists_its_series_without_shuffling_the_readings(spark, awkward_dir, tmp_path, monkeypatch):
+    listed, stored = [], []
+    monkeypatch.setattr(PartitionedTable, "overwrite", lambda _, rows: listed.append(rows))
+    monkeypatch.setattr(PartitionedTable, "create_if_missing", lambda _, rows: stored.append(rows))
+    open_history(spark, awkward_dir, str(tmp_path))
+    assert "salt" not in plan_of(listed[0])
+    assert_same_rows(listed[0], stored[0].select("site_id", "sensor").distinct())
