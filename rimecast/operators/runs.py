@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimecast.functions.clock import utc_day, utc_day_bounds
 from rimecast.keys import PULL_ORDER, RUN
 from rimecast.operators.features import LABEL, daily_features
-from rimecast.operators.lookup import input_sensors
+from rimecast.operators.lookup import deal_ahead, input_sensors, tasks_for
 from rimecast.operators.pulled import good_hours, newest_readings
 from rimecast.operators.ranking import keep_highest
 from rimecast.operators.weather import timed_weather
@@ -44,7 +46,9 @@ def run_requests(runs: DataFrame, sensors: DataFrame, settings: Settings = DEFAU
 
 def run_readings(decoded_sensor_pulls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each run's readings on the UTC days that it looks back on, one per sensor and instant."""
-    return newest_readings(decoded_sensor_pulls.where(utc_day("ts").between(*lookback_days(settings))), RUN)
+    records = decoded_sensor_pulls.where(utc_day("ts").between(*lookback_days(settings)))
+    # One sensor of one run has only the records of a response and its retries.
+    return newest_readings(deal_ahead(records, [*RUN, "sensor"], tasks_for(records)), RUN)
 
 
 def run_weather(decoded_weather_pulls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -62,6 +66,6 @@ def run_features(
 ) -> DataFrame:
     """The row that each run scores: the features of its last day with both temperatures, ``feature_day``."""
     readings = run_readings(decoded_sensor_pulls, settings)
-    weather = run_weather(decoded_weather_pulls, settings)
-    days = daily_features(readings, weather, sites, settings, RUN).drop(LABEL)
+    choose = partial(run_weather, settings=settings)
+    days = daily_features(readings, decoded_weather_pulls, sites, settings, RUN, choose).drop(LABEL)
     return keep_highest(days, RUN, ["local_day"]).withColumnRenamed("local_day", "feature_day")

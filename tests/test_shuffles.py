@@ -39,3 +39,10 @@ def test_a_new_history_lists_its_series_without_shuffling_the_readings(spark, aw
     open_history(spark, awkward_dir, str(tmp_path))
     assert "salt" not in plan_of(listed[0])
     assert_same_rows(listed[0], stored[0].select("site_id", "sensor").distinct())
+
+
+def test_the_inputs_of_runs_are_picked_where_they_are_summed(spark, awkward_dir):
+    result = JOBS["run_feature_rows"](spark, awkward_dir)
+    assert [keys for keys in shuffle_keys(result) if "run_date" in keys] == ["site_id, run_date, sensor"]
+    assert shuffle_keys(result, "REPARTITION").count("site_id") == 2
+    assert_same_rows(result, stated_result("run_feature_rows", awkward_dir))
