@@ -36,10 +36,14 @@ _PARTS = ("count", "sum", "min", "max")
 
 
 def align_all_hours(indoor: DataFrame, weather: DataFrame, sites: DataFrame) -> DataFrame:
-    """The eight measures for every hour that any input covers."""
+    """The eight measures for every hour that any input covers. The joins take more tasks as the inputs grow."""
+    n_tasks = tasks_for(indoor, weather)
+
+    def matched(*tables: DataFrame) -> DataFrame:
+        return join_large(*(deal_ahead(table, SITE_HOUR, n_tasks) for table in tables), SITE_HOUR, "full")
+
     historical = of_known_sites(weather.where("kind = 'historical'"), sites).withColumnRenamed("ts", "hour_ts")
-    today = join_large(historical, indoor, SITE_HOUR, "full")
-    return join_large(today, weather_of_tomorrow(weather, sites), SITE_HOUR, "full").select(*SITE_HOUR, *_MEASURES)
+    return matched(matched(historical, indoor), weather_of_tomorrow(weather, sites)).select(*SITE_HOUR, *_MEASURES)
 
 
 def align_hours(indoor: DataFrame, weather: DataFrame, sites: DataFrame) -> DataFrame:

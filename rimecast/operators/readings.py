@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rimecast.functions.clock import local_day, local_hour, quarter_hour
 from rimecast.functions.decode import finite, is_finite
 from rimecast.keys import SITE
-from rimecast.operators.lookup import fits_broadcast, with_site_clock
+from rimecast.operators.lookup import deal, fits_broadcast, site_clocks, tasks_for, with_site_clock
 
 # The sensors that feed the features, and the names of their hourly measures.
 INDOOR_MEASURES = {"temperature": "temp_int", "humidity": "humid_int"}
@@ -68,10 +68,14 @@ def indoor_totals(readings: DataFrame, sites: DataFrame, defer_clock: bool = Fal
     If the sites are too many to broadcast, readings are reduced to quarter hours before they meet their clock. Every
     zone's hours start on one, so no raw reading has to be shuffled. With ``defer_clock`` they are instead left single,
     without ``hour_ts`` and with those of unknown sites, for ``summarise_aligned_hours`` to settle in its own shuffles.
+    Otherwise the sums are dealt by site, into as many tasks as the size of the readings calls for.
     """
     totals = as_totals(indoor_readings(measured_readings(readings)))
-    if not fits_broadcast(sites):
-        if defer_clock:
-            return totals
-        totals = summed_totals(totals)
-    return with_site_clock(totals, sites).withColumn("hour_ts", local_hour("ts"))
+    if fits_broadcast(sites):
+        totals = with_site_clock(totals, sites).withColumn("hour_ts", local_hour("ts"))
+    if defer_clock:
+        return totals
+    by_site = deal(summed_totals(totals), SITE, tasks_for(readings))
+    if "hour_ts" in by_site.columns:
+        return by_site
+    return by_site.join(site_clocks(sites), "site_id").withColumn("hour_ts", local_hour("ts"))

@@ -46,3 +46,11 @@ def test_the_inputs_of_runs_are_picked_where_they_are_summed(spark, awkward_dir)
     assert [keys for keys in shuffle_keys(result) if "run_date" in keys] == ["site_id, run_date, sensor"]
     assert shuffle_keys(result, "REPARTITION").count("site_id") == 2
     assert_same_rows(result, stated_result("run_feature_rows", awkward_dir))
+
+
+def test_hours_are_filled_and_matched_in_tasks_sized_by_the_files(spark, awkward_dir):
+    result = JOBS["hourly_outer_align"](spark, awkward_dir)
+    assert shuffle_keys(result, "REPARTITION_BY_NUM") == ["site_id", *["site_id, hour_ts"] * 4]
+    unsized = shuffle_keys(result, "ENSURE_REQUIREMENTS")
+    assert not [keys for keys in unsized if "hour_ts" in keys or keys == "site_id, sensor"]
+    assert_same_rows(result, stated_result("hourly_outer_align", awkward_dir))
