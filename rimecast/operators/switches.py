@@ -7,19 +7,23 @@ from pyspark.sql import functions as F
 
 from rimecast.functions.clock import CLOCK, HOUR_MICROS, local_day, local_midnight
 from rimecast.keys import SITE_DAY
+from rimecast.operators.lookup import site_clocks
+from rimecast.operators.readings import measured_readings, usable_readings
 
 _IS_ON = "reading != 0"
 
 
-def closing_states(readings: DataFrame, sensor: str) -> DataFrame:
+def closing_states(readings: DataFrame, sites: DataFrame, sensor: str) -> DataFrame:
     """The state in which a switch ends each day, ``switch_today``, and the day after, ``switch_tomorrow``.
 
-    Days run from the switch's first reading to the day before the site's last usable reading of any sensor.
+    Days run from the switch's first reading to the day before the site's last usable reading of any sensor. Of the
+    other sensors' readings, only that last time has to meet the site's clock.
     """
     # Time and state share one number, so that a plain maximum finds the day's last state and lets on win a tie.
     last_state = F.expr(f"pmod(max(unix_micros(ts) * 2 + int({_IS_ON})), 2) AS state")
-    closings = readings.where(F.col("sensor") == sensor).groupBy(*SITE_DAY).agg(last_state)
-    ends = readings.groupBy("site_id", *CLOCK).agg(local_day(F.max("ts")).alias("last_day"))
+    closings = usable_readings(readings.where(F.col("sensor") == sensor), sites).groupBy(*SITE_DAY).agg(last_state)
+    lasts = measured_readings(readings).groupBy("site_id").agg(F.max("ts").alias("ts"))
+    ends = lasts.join(site_clocks(sites).distinct(), "site_id").select("site_id", local_day("ts").alias("last_day"))
     by_day = Window.partitionBy("site_id").orderBy("local_day")
     spans = (
         closings.withColumns({"next_day": F.lead("local_day").over(by_day), "next_state": F.lead("state").over(by_day)})

@@ -10,6 +10,7 @@ from rimecast.keys import SITE_DAY
 from rimecast.operators.switches import closing_states
 from rimecast.plans.history import stored_readings
 from rimecast.settings import DEFAULTS, Settings
+from rimecast.sources.tables import read_tables
 
 
 def season_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -21,7 +22,7 @@ def season_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def switch_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and day, whether the freezing switch was on at the end of that day and at the end of the next."""
-    return closing_states(stored_readings(spark, data_dir), "freezing")
+    return closing_states(*read_tables(spark, data_dir, "readings", "sites"), "freezing")
 
 
 def label_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -54,3 +54,10 @@ def test_hours_are_filled_and_matched_in_tasks_sized_by_the_files(spark, awkward
     unsized = shuffle_keys(result, "ENSURE_REQUIREMENTS")
     assert not [keys for keys in unsized if "hour_ts" in keys or keys == "site_id, sensor"]
     assert_same_rows(result, stated_result("hourly_outer_align", awkward_dir))
+
+
+def test_switch_labels_shuffle_no_single_readings_of_other_sensors(spark, awkward_dir):
+    result = JOBS["switch_labels"](spark, awkward_dir)
+    scans = [part for part in plan_of(result).split("Exchange ") if re.search(r"FileScan.*\breading#", part)]
+    assert ["= freezing" in scan or "partial_max(ts" in scan for scan in scans] == [True, True]
+    assert_same_rows(result, stated_result("switch_labels", awkward_dir))
