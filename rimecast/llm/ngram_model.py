@@ -3,7 +3,8 @@
 Texts are tokenised once into *blocks*. Every block is counted by itself and sends each of its distinct n-grams once, so
 a very frequent word weighs no more in a shuffle than a rare one. Its shard still hears from every block, so tasks
 stream through those rows and hold only the shard itself. The filter is broadcast while it is within a size limit. A
-larger one stays in its shards and the probes travel to it, with the same scores.
+larger one stays in its shards, with the same scores. A shard answers the blocks that it is built from on the spot, so
+their n-grams travel only once. Other blocks send their probes to it.
 
 Tokens are the runs between ASCII white space, with A-Z in lower case, and one end token for each text, which is also
 the history of a text's first word. Words and n-grams are told apart by 64-bit hashes.
@@ -12,7 +13,7 @@ the history of a text's first word. Words and n-grams are told apart by 64-bit h
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain, islice, pairwise
 
@@ -22,6 +23,7 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rimecast.llm.arrays import (
     GOLDEN,
@@ -42,6 +44,12 @@ MAX_BROADCAST_BYTES = 64 << 20
 _BLOCK_BYTES = 4 << 20
 _END_TOKEN = b""
 
+_COUNTED = "shard bigint, keys binary, counts binary, block bigint"
+# A row is either a shard, or the values with which it answers one block.
+_BUILT = pa.schema(
+    {"shard": pa.int64(), "block": pa.int64(), **dict.fromkeys(("bits", "keys", "counts", "values"), pa.binary())}
+)
+
 
 @dataclass(frozen=True)
 class NgramSettings:
@@ -73,13 +81,18 @@ class NgramSettings:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A table of filter shards for each order. That of single words also holds their exact counts."""
+    """A table of filter shards for each order. That of single words also holds their exact counts.
+
+    For each order, ``levels`` has what the shards hold of the n-grams of the table of blocks ``answered``, if any.
+    """
 
     settings: NgramSettings
     n_tokens: int
     n_distinct: int
     n_shards: int
     tables: tuple[DataFrame, ...]
+    answered: DataFrame | None = None
+    levels: tuple[DataFrame, ...] = ()
 
 
 def tokenize(docs: DataFrame, held_out: Column | bool = False) -> DataFrame:
@@ -96,17 +109,24 @@ def train_ngram_model(blocks: DataFrame, settings: NgramSettings = NgramSettings
     """Count all n-grams of all documents that are not held out. Repeated rows count each time."""
     n_tokens = _total(blocks, "n_learned")
     n_shards = 1 + n_tokens // settings.tokens_per_shard
-    tables = tuple(
+    answering = _lanes(blocks, n_shards, settings) == 1
+    # To answer, a shard's task goes through its rows a second time. They are doubled only after the shuffle.
+    built = [
         stash(
-            blocks.mapInArrow(partial(_count_rows, order, n_shards), "shard bigint, keys binary, counts binary")
+            blocks.mapInArrow(partial(_count_rows, order, n_shards, answering), _COUNTED)
             .repartition("shard")
-            .sortWithinPartitions("shard")
-            .mapInArrow(partial(_shard_rows, order, settings), "shard bigint, bits binary, keys binary, counts binary")
+            .withColumn("turn", F.explode(F.lit([0, 1] if answering else [0])))
+            .sortWithinPartitions("shard", "turn")
+            .mapInArrow(partial(_shard_rows, order, settings), from_arrow_schema(_BUILT))
             .withColumns({"n_bytes": F.length("bits"), "n_keys": (F.length("keys") / 8).cast("long")})
         )
         for order in range(1, settings.order + 1)
-    )
-    return NgramModel(settings, n_tokens, _total(tables[0], "n_keys"), n_shards, tables)
+    ]
+    tables = tuple(rows.where("block IS NULL").drop("block", "values") for rows in built)
+    model = NgramModel(settings, n_tokens, _total(tables[0], "n_keys"), n_shards, tables)
+    if not answering:
+        return model
+    return replace(model, answered=blocks, levels=tuple(rows.where("block IS NOT NULL") for rows in built))
 
 
 def score_documents(blocks: DataFrame, model: NgramModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -116,11 +136,12 @@ def score_documents(blocks: DataFrame, model: NgramModel, max_broadcast_bytes: i
     that of the additively smoothed unigram model with exact counts, and ``n_known`` counts the tokens that it has seen.
     A null or blank text is its end token. Every row is scored, whatever its id. A model that saw no text scores 0.
     """
-    lanes = 1 + _total(blocks, "n_tokens") // (2 * model.n_shards * model.settings.tokens_per_shard)
-    consult = partial(_consult, blocks, model, lanes)
+    consult = partial(_consult, blocks, model, _lanes(blocks, model.n_shards, model.settings))
     answers, shared = {"exact": consult(1, _exact_counts)}, None
     if sum(_total(table, "n_bytes") for table in model.tables) <= max_broadcast_bytes:
         shared = [blocks.sparkSession.sparkContext.broadcast(_whole_filter(it, model.n_shards)) for it in model.tables]
+    elif blocks is model.answered:
+        answers |= {f"levels_{order}": _by_block(levels) for order, levels in enumerate(model.levels, 1)}
     else:
         answers |= {f"levels_{order}": consult(order, _shard_levels) for order in range(1, len(model.tables) + 1)}
     for name, table in answers.items():
@@ -134,6 +155,11 @@ def _total(rows: DataFrame, column: str) -> int:
     return rows.agg(F.sum(column)).first()[0] or 0
 
 
+def _lanes(blocks: DataFrame, n_shards: int, settings: NgramSettings) -> int:
+    """How many tasks it takes to answer the blocks' questions to one shard."""
+    return 1 + _total(blocks, "n_tokens") // (2 * n_shards * settings.tokens_per_shard)
+
+
 def _block_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, _BLOCK_BYTES):
         words = split_words(chunk["text"], AT_WHITESPACE)
@@ -150,18 +176,22 @@ def _block_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_tokens": [len(codes)],
                 "n_learned": [lengths[~held_out].sum()],
                 "words": [hashes.tobytes()],
-                "codes": [codes.tobytes()],
+                "codes": [codes.view(np.uint8).reshape(-1, 4).T.tobytes()],
             }
         )
 
 
 class _Block:
-    """One row of a table of blocks: its sorted word hashes, and every token as a place among them."""
+    """One row of a table of blocks: its sorted word hashes, and every token as a place among them.
+
+    The places are stored with all their first bytes first, and so on, since the high bytes then compress to nothing.
+    """
 
     def __init__(self, row: pa.RecordBatch):
         self.row = row
         self.held_out, self.lengths = np.array(row["held_out"].flatten()), np.array(row["lengths"].flatten())
-        self.words, self.codes = _unpack(row["words"], np.uint64), _unpack(row["codes"], np.int32)
+        self.words = _unpack(row["words"], np.uint64)
+        self.codes = _unpack(row["codes"], np.uint8).reshape(4, -1).T.ravel().view(np.int32)
 
     def ngrams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For order 1, 2 and so on, the key of the n-gram that ends at each token, and whether it fits its text."""
@@ -194,22 +224,40 @@ def _by_shard(n_shards: int, **columns: np.ndarray) -> dict[str, pa.Array]:
     return {"shard": pa.array(shard[borders[:-1]]), **packed}
 
 
-def _count_rows(order: int, n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_rows(order: int, n_shards: int, asking: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's learned n-grams with their counts. If it is ``asking``, its other n-grams go along with count 0."""
     for block in _blocks(batches):
-        keys, fits = block.ngrams_of(order)
-        keys, counts = np.unique(keys[fits & np.repeat(~block.held_out, block.lengths)], return_counts=True)
-        yield pa.record_batch(_by_shard(n_shards, keys=keys, counts=counts.astype(np.int32)))
+        ngrams, fits = block.ngrams_of(order)
+        learned = fits & np.repeat(~block.held_out, block.lengths)
+        keys, counts = np.unique(ngrams if asking else ngrams[learned], return_counts=True)
+        if asking:
+            others, surplus = np.unique(ngrams[~learned], return_counts=True)
+            counts[np.searchsorted(keys, others)] -= surplus
+        packed = _by_shard(n_shards, keys=keys, counts=counts.astype(np.int32))
+        yield pa.record_batch({**packed, "block": pa.repeat(block.row["block"][0], len(packed["shard"]))})
 
 
 def _shard_rows(order: int, settings: NgramSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard, parts in sorted_groups(batches, "shard"):
-        keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-        for part in parts:
-            keys, place = np.unique(np.append(keys, _unpack(part["keys"], np.uint64)), return_inverse=True)
-            counts = np.bincount(place, np.append(counts, _unpack(part["counts"], np.int32))).astype(np.int64)
-        bits = build_shard(keys, settings.codebook(order).levels(counts))
-        exact = (keys.tobytes(), counts.tobytes()) if order == 1 else (b"", b"")
-        yield pa.record_batch({"shard": [shard], "bits": [bits.tobytes()], "keys": exact[:1], "counts": exact[1:]})
+        turns = sorted_groups(parts, "turn")
+        built = _built_shard(shard, order, settings, next(turns)[1])
+        yield built
+        for _, asked in turns:
+            for questions in asked:
+                yield pa.RecordBatch.from_pylist(_answers(_shard_levels, built, questions).to_pylist(), _BUILT)
+
+
+def _built_shard(shard: int, order: int, settings: NgramSettings, parts: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+    """The row of a shard, or no row if it has no learned n-gram."""
+    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for part in parts:
+        added = _unpack(part["counts"], np.int32)
+        keys, place = np.unique(np.append(keys, _unpack(part["keys"], np.uint64)[added > 0]), return_inverse=True)
+        counts = np.bincount(place, np.append(counts, added[added > 0])).astype(np.int64)
+    bits = build_shard(keys, settings.codebook(order).levels(counts))
+    exact = (keys.tobytes(), counts.tobytes()) if order == 1 else (b"", b"")
+    row = {"shard": shard, "bits": bits.tobytes(), "keys": exact[0], "counts": exact[1]}
+    return pa.RecordBatch.from_pylist([row] if len(keys) else [], _BUILT)
 
 
 def _whole_filter(table: DataFrame, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -233,6 +281,10 @@ def _consult(blocks: DataFrame, model: NgramModel, lanes: int, order: int, look_
         .sortWithinPartitions("shard", F.asc_nulls_first("block"))
         .mapInArrow(partial(_answer_rows, look_up), "block bigint, shard bigint, values binary")
     )
+    return _by_block(answered)
+
+
+def _by_block(answered: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("shard", "values")))["values"]
     return stash(answered.groupBy("block").agg(in_order.alias("values")))
 
@@ -250,11 +302,14 @@ def _answer_rows(look_up: Callable, batches: Iterable[pa.RecordBatch]) -> Iterat
         first = next(parts)
         shard = first[: min(1, first["block"].null_count)]
         for part in chain([first], parts):
-            questions = part[part["block"].null_count :]
-            found = look_up(shard, _unpack(questions["keys"], np.uint64))
-            borders = offsets_of(byte_lengths(questions["keys"]) // 8)
-            values = pa.array([found[start:stop].tobytes() for start, stop in pairwise(borders)], pa.binary())
-            yield questions.select(["block", "shard"]).append_column("values", values)
+            yield _answers(look_up, shard, part[part["block"].null_count :])
+
+
+def _answers(look_up: Callable, shard: pa.RecordBatch, questions: pa.RecordBatch) -> pa.RecordBatch:
+    found = look_up(shard, _unpack(questions["keys"], np.uint64))
+    borders = offsets_of(byte_lengths(questions["keys"]) // 8)
+    values = pa.array([found[start:stop].tobytes() for start, stop in pairwise(borders)], pa.binary())
+    return questions.select(["block", "shard"]).append_column("values", values)
 
 
 def _exact_counts(shard: pa.RecordBatch, keys: np.ndarray) -> np.ndarray:

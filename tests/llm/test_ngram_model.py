@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rimecast.llm import bloom
+from rimecast.llm import bloom, ngram_model
 from rimecast.llm.ngram_model import NgramSettings, score_documents, tokenize, train_ngram_model
 from tests.llm.corpora import ODD_DOCUMENTS, ascii_words, collected, in_order, prose, table
 
@@ -86,6 +86,19 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(trained):
     assert collected(score_documents(blocks, model, max_broadcast_bytes=0)) == found
 
 
+def test_learned_blocks_send_their_longer_ngrams_to_the_shards_only_once(spark, monkeypatch):
+    def consult_and_note(blocks, model, lanes, order, look_up):
+        asked.append(order)
+        return consult(blocks, model, lanes, order, look_up)
+
+    blocks = tokenize(table(spark, ROWS), F.col("doc_id").isin(1, 2))
+    model, consult, asked = train_ngram_model(blocks, SETTINGS), ngram_model._consult, []
+    found = collected(score_documents(blocks, model))
+    monkeypatch.setattr(ngram_model, "_consult", consult_and_note)
+    assert collected(score_documents(blocks, model, max_broadcast_bytes=0)) == found
+    assert asked == [1]
+
+
 def test_shards_whose_rows_arrive_one_at_a_time_give_the_same_scores(trained, set_option):
     blocks, _, found = trained
     set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
