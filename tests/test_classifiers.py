@@ -1,6 +1,7 @@
 """The candidate classifiers, on made-up examples whose rule is known."""
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -8,9 +9,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from rimecast import Settings
+from rimecast import Settings, TreeSettings
 from rimecast.ml import candidates, saved
 from rimecast.ml.candidates import CANDIDATES, fit_candidates, fit_on_training_rows
+from rimecast.ml.classifiers import TreeModel
 from rimecast.ml.examples import Examples, is_training
 from rimecast.ml.importance import eliminate_features, linear_importances, model_importances, rescored_importances
 from rimecast.ml.selection import best_candidate
@@ -36,6 +38,12 @@ def make_table(spark, rule):
     return small_table(spark, rows, f"site_id bigint, local_day date, target bigint, {features}")
 
 
+def as_black_box(model):
+    """The same scores, from a model whose trees cannot be looked into."""
+    names = ("scaler", "score_packed", "for_scaled_values", "native_importances")
+    return SimpleNamespace(**{name: getattr(model, name) for name in names})
+
+
 @pytest.fixture(scope="module")
 def disc_table(spark):
     return make_table(spark, lambda x, y: x**2 + y**2 < 1.4)
@@ -143,6 +151,25 @@ def test_curved_models_rely_on_the_features_of_the_rule(disc, disc_models, name)
     assert {feature for feature, loss in importances.items() if loss > 0.1} == {"x", "y"}
 
 
+@pytest.mark.parametrize("name", ["rf", "gb", "xgb"])
+def test_trees_score_few_swaps_for_the_importances_of_scoring_them_all(disc, disc_models, monkeypatch, name):
+    def count_and_score(model, rows):
+        if "position" in rows.columns:
+            n_swaps.append(rows.count())
+        return score_packed(model, rows)
+
+    n_swaps, score_packed, trees = [], TreeModel.score_packed, disc_models[name]
+    monkeypatch.setattr(TreeModel, "score_packed", count_and_score)
+    assert_same_rows(rescored_importances(trees, disc), rescored_importances(as_black_box(trees), disc))
+    assert 0 < n_swaps[0] < n_swaps[1] / 3
+
+
+def test_tied_votes_are_left_to_the_forest(disc):
+    forest = fit_on_training_rows("rf", disc, Settings(tree_models=(TreeSettings("rf", trees=2, depth=12),)))
+    assert forest.score_packed(disc.rows).where("p_freezing = 0.5").count() > 0
+    assert_same_rows(rescored_importances(forest, disc), rescored_importances(as_black_box(forest), disc))
+
+
 def test_elimination_keeps_the_smallest_set_that_still_scores_well(half_plane):
     found = eliminate_features(half_plane, keep_share=0.6, fewest=1, tolerance=0.02)
     assert rows_of(found.where("NOT excluded"), "feature", "n_features") == [("x", 1), ("y", 2)]
