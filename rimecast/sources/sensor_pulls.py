@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +12,18 @@ from rimecast.functions.decode import decimal_number, iso_instant, switch_state,
 from rimecast.operators.lookup import input_sensors, look_up, site_clocks
 from rimecast.sources.pulls import parse_once, quarantine, succeeded
 
-_RESPONSE = "array<array<struct<entity_id string, state string, last_changed string, last_updated string>>>"
+_DECODED_FIELDS = ("entity_id", "state", "last_changed")
+_RECORD_FIELDS = (*_DECODED_FIELDS, "last_updated")
+
 
+def parse_sensor_pulls(payloads: DataFrame, fields: Sequence[str] = _RECORD_FIELDS) -> DataFrame:
+    """One row per pull, with its ``status`` (failed, malformed, empty or ok) and the ``records`` of its first list.
 
-def parse_sensor_pulls(payloads: DataFrame) -> DataFrame:
-    """One row per pull, with its ``status`` (failed, malformed, empty or ok) and the ``records`` of its first list."""
+    Records have only the given ``fields``. Spark does not prune the unused ones before it shuffles a parsed response.
+    """
+    record = ", ".join(f"{name} string" for name in fields)
     lists_of_objects = F.forall("body", lambda inner: inner.isNotNull() & F.forall(inner, lambda it: it.isNotNull()))
-    pulls = parse_once(payloads, _RESPONSE).withColumn(
+    pulls = parse_once(payloads, f"array<array<struct<{record}>>>").withColumn(
         "records", F.when(lists_of_objects, F.coalesce(F.get("body", 0), F.array()))
     )
     status = (
@@ -28,9 +35,10 @@ def parse_sensor_pulls(payloads: DataFrame) -> DataFrame:
     return pulls.withColumn("status", status).drop("body")
 
 
-def state_records(payloads: DataFrame) -> DataFrame:
+def state_records(payloads: DataFrame, fields: Sequence[str] = _RECORD_FIELDS) -> DataFrame:
     """One row per record, numbered by ``record_no``. A pull without records keeps one row, where that is null."""
-    records = parse_sensor_pulls(payloads).select("*", F.posexplode_outer("records").alias("position", "record"))
+    pulls = parse_sensor_pulls(payloads, fields)
+    records = pulls.select("*", F.posexplode_outer("records").alias("position", "record"))
     flat = records.select("*", (F.col("position") + 1).alias("record_no"), "record.*")
     return flat.drop("records", "position", "record")
 
@@ -51,7 +59,8 @@ def decode_sensor_pulls(payloads: DataFrame, sites: DataFrame, sensors: DataFram
         .when(F.col("reading").isNull(), "bad_state")
         .otherwise("ok")
     )
-    routed = look_up(state_records(payloads), routes, ["site_id", "entity_id"], spread_by="pull_id", how="left")
+    records = state_records(payloads, _DECODED_FIELDS)
+    routed = look_up(records, routes, ["site_id", "entity_id"], spread_by="pull_id", how="left")
     return with_decoded(routed, ts=iso_instant(F.col("last_changed")), reading=reading).select(
         *("pull_id", "site_id", "requested_entity", "run_date", "fetched_at", "status", "n_landed"),
         *("record_no", "sensor", "ts", "reading"),

@@ -1,14 +1,26 @@
 """How often, and into how many tasks, large tables are shuffled once no catalog is broadcast."""
 
+import json
 import re
 
 import pytest
 
 from rimecast.jobs import JOBS
 from rimecast.operators import lookup
+from rimecast.plans.ingest import landed_sensor_pulls
 from rimecast.sources.outputs import open_history
 from rimecast.sources.partitioned import PartitionedTable
-from tests.support import assert_same_rows, plan_of, stated_result
+from tests.support import (
+    assert_same_rows,
+    day,
+    plan_of,
+    rows_of,
+    sensor_catalog,
+    site,
+    stated_result,
+    utc,
+    write_tables,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -61,3 +73,15 @@ def test_switch_labels_shuffle_no_single_readings_of_other_sensors(spark, awkwar
     scans = [part for part in plan_of(result).split("Exchange ") if re.search(r"FileScan.*\breading#", part)]
     assert ["= freezing" in scan or "partial_max(ts" in scan for scan in scans] == [True, True]
     assert_same_rows(result, stated_result("switch_labels", awkward_dir))
+
+
+def test_hub_records_are_decoded_without_shuffling_their_update_time(spark, tmp_path):
+    # This response is made up for the test.
+    changed, updated = "2025-01-01T10:00:00+00:00", "2025-01-01T10:05:00+00:00"
+    record = {"entity_id": "sensor.t", "state": "19.5", "last_changed": changed, "last_updated": updated}
+    pull = (1, 1, "sensor.t", day("2025-01-02"), utc("2025-01-02T01:00"), 200, json.dumps([[record]]))
+    folder = write_tables(tmp_path, sites=[site(1)], sensors=sensor_catalog(1), sensor_payloads=[pull, pull])
+    decoded = landed_sensor_pulls(spark, folder).selectExpr("sensor", "unix_seconds(ts)", "reading", "n_landed")
+    assert "last_updated" not in plan_of(decoded)
+    assert rows_of(decoded) == [("temperature", utc("2025-01-01T10:00").timestamp(), 19.5, 2)]
+    assert rows_of(JOBS["sensor_state_scan"](spark, folder), "last_updated") == [(updated,)]
