@@ -70,3 +70,22 @@ def test_no_tree_depends_on_how_the_work_is_divided(sets, monkeypatch):
 def test_impossible_tree_settings_are_refused(sets, wrong):
     with pytest.raises(ValueError, match="tree"):
         candidates.fit_trees([TreeSettings("gb", **wrong)], sets)
+
+
+def test_more_trees_cost_all_trials_and_folds_one_job_per_level(sets, monkeypatch):
+    def n_jobs(trees):
+        trials = [TreeSettings("gb", trees=trees, depth=2), TreeSettings("xgb", trees=trees, depth=2)]
+        return fit_and_count_jobs(trials, folds)[1]
+
+    monkeypatch.setattr(candidates, "tree_tasks", lambda n_rows, cores: 2)
+    folds = TrainingSets(sets.examples, [sets.examples.rows.site_id % 2 == it for it in range(2)])
+    assert n_jobs(6) - n_jobs(1) == 5 * 2
+
+
+def test_a_trial_gets_the_trees_that_it_would_get_alone(sets, monkeypatch):
+    short, long = TreeSettings("xgb", trees=2), TreeSettings("xgb", trees=3)
+    (alone,) = candidates.fit_candidates([short], sets)[short]
+    monkeypatch.setattr(candidates, "tree_tasks", lambda n_rows, cores: 2)
+    together = candidates.fit_candidates([long, short], TrainingSets(sets.examples, [~is_training(), is_training()]))
+    assert [together[it][1].trees.stages[-1].getNumTrees for it in (short, long)] == [2, 3]
+    np.testing.assert_allclose(chances(together[short][1], sets), chances(alone, sets), atol=1e-12)
