@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.functions import array_to_vector
 
 from rimecast import Settings, TreeSettings
-from rimecast.ml import candidates, ensembles
+from rimecast.ml import candidates, ensembles, histograms
 from rimecast.ml.classifiers import TreeModel
 from rimecast.ml.examples import Examples, is_training
 from rimecast.ml.training_sets import TrainingSets
@@ -34,10 +34,11 @@ def chances(model, sets):
     return np.array([row.p_freezing for row in sorted(scored.collect())])
 
 
-def fit_with_mllib(candidate, sets):
+def fit_with_mllib(candidate, sets, **parameters):
     scaler, rows = sets.scalers[0], sets.examples.rows.where(is_training())
     vectors = rows.select(array_to_vector(scaler.scaled()).alias("features"), "label").coalesce(1)
-    return TreeModel(scaler, Pipeline(stages=[candidates.tree_estimator(candidate)]).fit(vectors))
+    estimator = candidates.tree_estimator(candidate).setParams(**parameters)
+    return TreeModel(scaler, Pipeline(stages=[estimator]).fit(vectors))
 
 
 def fit_and_count_jobs(names, sets):
@@ -89,3 +90,15 @@ def test_a_trial_gets_the_trees_that_it_would_get_alone(sets, monkeypatch):
     together = candidates.fit_candidates([long, short], TrainingSets(sets.examples, [~is_training(), is_training()]))
     assert [together[it][1].trees.stages[-1].getNumTrees for it in (short, long)] == [2, 3]
     np.testing.assert_allclose(chances(together[short][1], sets), chances(alone, sets), atol=1e-12)
+
+
+@pytest.mark.parametrize("model", [TreeSettings("gb", trees=8), TreeSettings("rf", trees=2, depth=4, feature_share=1)])
+def test_importances_without_random_draws_are_those_of_mllib(sets, monkeypatch, model):
+    def grow_here(blocks, models, width, seed):
+        return [ensembles._grow_in_place(ensembles._started(models, width, seed), blocks[0].collect())]
+
+    monkeypatch.setattr(ensembles, "_grow", grow_here)
+    monkeypatch.setattr(histograms, "_poisson_quantiles", lambda mean: np.ones(1 << 16, np.uint8))
+    (grown,) = candidates.fit_candidates([model], sets)[model]
+    expected = fit_with_mllib(model, sets, **({"bootstrap": False} if model.model == "rf" else {}))
+    assert grown.native_importances() == pytest.approx(expected.native_importances(), abs=1e-7)
