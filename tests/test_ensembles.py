@@ -102,3 +102,11 @@ def test_importances_without_random_draws_are_those_of_mllib(sets, monkeypatch,
     (grown,) = candidates.fit_candidates([model], sets)[model]
     expected = fit_with_mllib(model, sets, **({"bootstrap": False} if model.model == "rf" else {}))
     assert grown.native_importances() == pytest.approx(expected.native_importances(), abs=1e-7)
+
+
+def test_boosting_gives_the_probabilities_of_mllib_in_fewer_jobs_than_it_has_levels(sets):
+    boosted = TreeSettings("gb", trees=15)
+    fitted, n_jobs = fit_and_count_jobs([boosted], sets)
+    assert n_jobs < 15 * 3
+    expected = chances(fit_with_mllib(boosted, sets), sets)
+    np.testing.assert_allclose(chances(fitted[boosted][0], sets), expected, atol=1e-7)
