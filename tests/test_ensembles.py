@@ -110,3 +110,11 @@ def test_boosting_gives_the_probabilities_of_mllib_in_fewer_jobs_than_it_has_lev
     assert n_jobs < 15 * 3
     expected = chances(fit_with_mllib(boosted, sets), sets)
     np.testing.assert_allclose(chances(fitted[boosted][0], sets), expected, atol=1e-7)
+
+
+def test_a_forest_is_close_to_that_of_mllib_and_ignores_the_order_of_rows(sets):
+    forest, rows = TreeSettings("rf", trees=100), sets.examples.rows
+    turned = TrainingSets(Examples(rows.orderBy(rows.site_id.desc()), FEATURES), [is_training()])
+    grown, again = (chances(candidates.fit_candidates([forest], it)[forest][0], sets) for it in (sets, turned))
+    np.testing.assert_allclose(grown, again, atol=1e-12)
+    assert np.abs(grown - chances(fit_with_mllib(forest, sets), sets)).mean() < 0.02
